@@ -1,0 +1,51 @@
+"""The job that replaces a fact table by its feed's newest file.
+
+Readers see the old facts until the new ones are complete, and the file is recorded after that. A
+stopped run is simply started again.
+"""
+
+from __future__ import annotations
+
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import functions as F
+
+from starloom.functions.columns import all_present
+from starloom.model import Fact
+from starloom.operators.facts import build_facts
+from starloom.plans import intake
+from starloom.plans.audit import audit_facts
+from starloom.plans.intake import LedgerEntry, LoadOptions, LoadReport
+from starloom.session import write_counting
+from starloom.sources.lake import Lake
+
+
+def rebuild_facts(lake: Lake, spec: Fact, options: LoadOptions = LoadOptions()) -> LoadReport:
+    """Take a waiting file to the silver snapshot, resolve its keys, replace the facts and check.
+
+    Of a backlog only the last file would survive, so the others are recorded without being read
+    and have no counts in the ledger.
+    """
+    return intake.run_loads(lake, spec.feed, options, partial(_rebuild, lake, spec, options))
+
+
+def _rebuild(lake: Lake, spec: Fact, options: LoadOptions, files: list[LedgerEntry]) -> LoadReport:
+    *superseded, newest = files
+    dimensions = lake.dimensions(spec)
+    snapshot = lake.snapshot(spec.feed)
+    lines = write_counting(
+        snapshot.replace,
+        intake.read_files(lake, spec.feed, [newest]),
+        rejected=F.count_if(~all_present(spec.feed.keys)),
+    )
+    lake.gold(spec).replace(build_facts(snapshot.read(), spec, dimensions, newest.processed_at))
+    audit = audit_facts(lake, spec)
+    loaded = replace(
+        newest,
+        raw_rows=lines["rows"],
+        rejected_rows=lines["rejected"],
+        added_rows=audit.sizes["fact_rows"],
+        current_rows=audit.sizes["fact_rows"],
+    )
+    return intake.record(lake, LoadReport(spec.feed.name, [*superseded, loaded], audit), options)
