@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 WHOLE_TYPES = frozenset({"tinyint", "smallint", "int", "bigint"})
 REAL_TYPES = frozenset({"float", "double"})
 
+_DIGITS = r"\A[0-9]++\z"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _WHOLE = rf"\A\s*+{_DECIMAL}\s*+\z"
 _REAL = rf"\A\s*+(?:{_DECIMAL}(?:[eE][+-]?\d++)?|NaN|[+-]?Infinity)\s*+\z"
@@ -22,7 +23,9 @@ def whole_number(text: Column, sql_type: str = "bigint") -> Column:
     """A decimal number with its fraction cut off; null if it does not fit ``sql_type``."""
     before_point = F.substring_index(text, ".", 1).try_cast(sql_type)
     zero = F.when(text.rlike(_FRACTION_ONLY), F.lit(0).cast(sql_type))
-    return F.when(text.rlike(_WHOLE), F.coalesce(before_point, zero))
+    # Nearly all values are plain digits, which are read in half the time.
+    plain = F.when(text.rlike(_DIGITS), text.try_cast(sql_type))
+    return plain.when(text.rlike(_WHOLE), F.coalesce(before_point, zero))
 
 
 def real_number(text: Column, sql_type: str = "double") -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 Columns = Mapping[str, str]
 """Column names and their Spark SQL types, in table order."""
 
+Store = Callable[..., DataFrame]
+"""Writes a frame to shared storage and reads it back, which cuts its lineage."""
+
 DELIVERY_COLUMNS: Columns = {"file_name": "string", "landed_at": "timestamp_ntz"}
 VALIDITY_COLUMNS: Columns = {
     "effective_from": "timestamp_ntz",

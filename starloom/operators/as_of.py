@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import moment, never
-from starloom.model import HistoryDimension
-from starloom.operators.conform import keep_greatest, require_keys
+from starloom.model import HistoryDimension, Store
+from starloom.operators.conform import keep_greatest, require_keys, union_all
 from starloom.operators.skew import lookup
 from starloom.operators.timeline import Timeline
 
@@ -48,57 +48,57 @@ def join_as_of(
     spec: HistoryDimension,
     time: Column,
     columns: Sequence[str],
+    store: Store,
 ) -> DataFrame:
     """Add ``effective_from`` and ``columns`` of the version valid at each row's ``time``.
 
     Every row is kept once; the added columns are null where no version is valid. Overlaps are
-    settled as in ``snapshots_at``.
+    settled as in ``snapshots_at``. ``store`` keeps an intermediate result that is read twice.
+
+    A range join would pair every row with all versions of its key. Instead the answer is the
+    version that started last, unless that has ended while an earlier one lasts. Only those cases,
+    which a sound history does not have, are looked up among the key's versions.
     """
+    keys, at, version = spec.keys, F.col("_time"), F.col("_version")
     timed = rows.withColumn("_time", time)
-    asked = require_keys(timed, [*spec.keys, "_time"]).select(*spec.keys, "_time")
-    versions = (
-        require_keys(dimension, spec.keys)
-        .where(F.col("effective_from") < version_end())
-        .select(
-            *spec.keys,
-            F.struct("effective_from", *columns, version_end().alias("_end")).alias("_version"),
-        )
+    versions = dimension.where(F.col("effective_from") < version_end()).select(
+        *keys, F.struct("effective_from", *columns, version_end().alias("_end")).alias("_version")
     )
-    answers = _valid_versions(asked, versions, spec.keys)
-    return (
-        lookup(timed, answers, [*spec.keys, "_time"], "left")
-        .select(*rows.columns, "_version.*")
-        .drop("_end")
+    candidates = store(_last_started(timed.select(*keys, at), versions, keys))
+    outlasted = candidates.where(version["_end"] <= at).drop("_version")
+    earlier_versions = (
+        lookup(versions, outlasted, keys)
+        .where((version["effective_from"] <= at) & (at < version["_end"]))
+        .groupBy(*keys, at)
+        .agg(F.max(version).alias("_version"))
     )
+    answers = candidates.where(at < version["_end"])
+    if not outlasted.isEmpty():
+        answers = answers.unionByName(store(earlier_versions))
+    bound = lookup(timed, answers, [*keys, "_time"], "left")
+    return bound.select(*rows.columns, "_version.*").drop("_end")
 
 
-def _valid_versions(asked: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The greatest valid ``_version`` for each key and ``_time`` in ``asked`` that has one.
+def _last_started(asked: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key and ``_time`` asked for that some version covers, with the last one started by then.
 
-    Versions and questions are laid on one timeline, so no question is paired with all versions of
-    its key. The version that started last is the answer, unless it has ended while an earlier one
-    lasts. Only those questions, which a sound history never raises, are joined to the versions.
+    Versions and questions are laid on one timeline, which is then read once from the left.
     """
-    time, version = F.col("_time"), F.col("_version")
-    marks = versions.withColumn("_time", version["effective_from"]).unionByName(
-        asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True
-    )
-    timeline = Timeline.of(marks, keys, ["_time"])
-    marks = marks.groupBy(*keys, "_time").agg(
-        F.max("_asked").alias("_asked"),
-        F.max(version).alias("_version"),
-        F.max(version["_end"]).alias("_reach"),
-    )
-    marks = timeline.before(marks, "_version_before", F.max, version)
-    marks = timeline.before(marks, "_reach_before", F.max, F.col("_reach"))
-    covered = marks.where(F.col("_asked") & (time < F.greatest("_reach", "_reach_before"))).select(
-        *keys, "_time", F.greatest(version, "_version_before").alias("_version")
+    at, version = F.col("_time"), F.col("_version")
+    starts = versions.withColumn("_time", version["effective_from"])
+    timeline = Timeline.of(starts.drop("_version").unionByName(asked), keys, ["_time"])
+    questions = asked.distinct().withColumn("_asked", F.lit(True))
+    marks = (
+        union_all([starts, questions])
+        .groupBy(*keys, at)
+        .agg(
+            F.max("_asked").alias("_asked"),
+            F.max(version).alias("_version"),
+            F.max(version["_end"]).alias("_reach"),
+        )
     )
-    outlasted = covered.where(version["_end"] <= time).drop("_version")
-    from_earlier_versions = (
-        versions.join(outlasted, list(keys))
-        .where((version["effective_from"] <= time) & (time < version["_end"]))
-        .groupBy(*keys, "_time")
-        .agg(F.max(version).alias("_version"))
+    return (
+        timeline.before(marks, F.max, _version_before=version, _reach_before=F.col("_reach"))
+        .where(F.col("_asked") & (at < F.greatest("_reach", "_reach_before")))
+        .select(*keys, at, F.greatest(version, "_version_before").alias("_version"))
     )
-    return covered.where(time < version["_end"]).unionByName(from_earlier_versions)

@@ -95,7 +95,7 @@ def change_log(dimension: DataFrame, spec: HistoryDimension) -> DataFrame:
         for column in (old[name].alias(f"old_{name}"), F.col(name).alias(f"new_{name}"))
     ]
     return (
-        timeline.previous(versions.distinct().withColumns(ranking), "_old", version)
+        timeline.previous(versions.distinct().withColumns(ranking), _old=version)
         .where(old["_state"] != state)
         .select(
             *spec.keys,

@@ -67,7 +67,7 @@ def broken_histories(dimension: DataFrame, spec: HistoryDimension) -> DataFrame:
     # Of the lasting versions that share a start, all but the first overlap in any case.
     overlaps = lasting - F.when(start < covered_until, 0).otherwise(1)
     return (
-        timeline.before(starts, "covered_until", F.max, F.col("reach"))
+        timeline.before(starts, F.max, covered_until=F.col("reach"))
         .groupBy(*spec.keys)
         .agg(
             total("versions").alias("versions"),

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.model import Store
 from starloom.operators.skew import lookup
 
 
@@ -25,7 +26,7 @@ def link_by_shared_values(rows: DataFrame, node: str, shared: Sequence[str]) ->
     return links.where(F.col("node") > F.col("parent")).distinct()
 
 
-def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """Every linked ``node`` but the least of its component, with that least one as ``parent``.
 
     ``links`` must point from a greater id to a lesser. ``store`` cuts the lineage between passes.

@@ -41,7 +41,9 @@ def keep_greatest(
     """
     order = [name for name in dict.fromkeys([*precedence, *rows.columns]) if name not in keys]
     aggregates = [figure.alias(name) for name, figure in figures.items()]
-    kept = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_row"), *aggregates)
+    # Spark sorts for this aggregate. A leading hash settles most comparisons in one step.
+    lead = [F.xxhash64(*keys)] if len(keys) > 1 else []
+    kept = rows.groupBy(*lead, *keys).agg(F.max(F.struct(*order)).alias("_row"), *aggregates)
     return kept.select(*keys, "_row.*", *figures).select(*rows.columns, *figures)
 
 

@@ -6,7 +6,7 @@ gained a new version, and with it a new surrogate key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.times import earliness, moment
 from starloom.model import DimensionRows, Fact, HistoryDimension
 from starloom.operators.conform import keep_greatest, require_keys
-from starloom.operators.facts import as_facts, key_owners
+from starloom.operators.facts import as_facts, key_owners, resolve_keys
 from starloom.operators.skew import join_nulls_equal, lookup
 from starloom.operators.timeline import Timeline
 
@@ -33,15 +33,21 @@ def with_grain(facts: DataFrame, dimensions: DimensionRows, how: str = "left") -
     return owned
 
 
-def one_per_grain(resolved: DataFrame, spec: Fact, *, latest: bool) -> DataFrame:
-    """Reduce delivered rows to the latest or the earliest of each grain, by ``landed_at``.
+def one_per_grain(
+    rows: DataFrame, spec: Fact, dimensions: DimensionRows, *, latest: bool
+) -> DataFrame:
+    """The latest or the earliest delivered row of each grain, by ``landed_at``, with its keys.
 
-    Ties go to the greatest values. ``source_rows`` counts the rows behind each survivor.
+    Ties go to the greatest values. ``source_rows`` counts the rows behind each survivor. Rows that
+    do not resolve are kept, with null surrogate keys.
     """
-    identity = list(dict.fromkeys([*spec.grain, *spec.surrogate_keys]))
     priority = F.col("landed_at") if latest else earliness(F.col("landed_at"))
-    candidates = resolved.select(*identity, priority.alias("_priority"), *spec.values)
-    return keep_greatest(candidates, identity, source_rows=F.count("*")).drop("_priority")
+
+    def reduce(keyed: DataFrame) -> DataFrame:
+        candidates = keyed.select(*spec.grain, priority.alias("_priority"), *spec.values)
+        return keep_greatest(candidates, spec.grain, source_rows=F.count("*")).drop("_priority")
+
+    return _resolve_around(rows, dimensions, reduce)
 
 
 def missing_facts(
@@ -78,12 +84,15 @@ def correct_facts(
     )
 
 
-def distinct_records(resolved: DataFrame, spec: Fact) -> DataFrame:
-    """Each different delivered record once, with its last ``landed_at`` and its ``source_rows``."""
-    record = dict.fromkeys([*spec.grain, *spec.surrogate_keys, *spec.values])
-    return resolved.groupBy(*record).agg(
-        F.max("landed_at").alias("landed_at"), F.count("*").alias("source_rows")
-    )
+def distinct_records(rows: DataFrame, spec: Fact, dimensions: DimensionRows) -> DataFrame:
+    """Each different delivered record with its keys, last ``landed_at`` and ``source_rows``."""
+
+    def reduce(keyed: DataFrame) -> DataFrame:
+        return keyed.groupBy(*spec.grain, *spec.values).agg(
+            F.max("landed_at").alias("landed_at"), F.count("*").alias("source_rows")
+        )
+
+    return _resolve_around(rows, dimensions, reduce)
 
 
 def restate_facts(
@@ -140,10 +149,9 @@ def correction_log(rows: DataFrame, spec: Fact) -> DataFrame:
         require_keys(rows, spec.feed.keys).select(*identity, *spec.values), identity
     )
     values = F.struct(*spec.values)
-    corrections = timeline.previous(
-        deliveries, "_old", F.struct("landed_at", values.alias("values"))
-    ).where(F.col("_old.values") != values)
-    return timeline.before(corrections, "_earlier", F.sum, F.lit(1)).select(
+    steps = timeline.previous(deliveries, _old=F.struct("landed_at", values.alias("values")))
+    corrections = steps.where(F.col("_old.values") != values)
+    return timeline.before(corrections, F.sum, _earlier=F.lit(1)).select(
         *spec.natural_grain,
         F.col("landed_at").alias("corrected_at"),
         F.col("_old.landed_at").alias("previous_at"),
@@ -151,3 +159,12 @@ def correction_log(rows: DataFrame, spec: Fact) -> DataFrame:
         *(F.col(name).alias(f"new_{name}") for name in spec.values),
         (F.coalesce("_earlier", F.lit(0)) + 1).cast("int").alias("correction_no"),
     )
+
+
+def _resolve_around(
+    rows: DataFrame, dimensions: DimensionRows, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Look up the keys that the grain needs, ``reduce``, and look up Type 2 keys for what is left."""
+    versioned = {spec: dimensions[spec] for spec in dimensions if isinstance(spec, HistoryDimension)}
+    fixed = {spec: dimensions[spec] for spec in dimensions if spec not in versioned}
+    return resolve_keys(reduce(resolve_keys(rows, fixed)), versioned, keys_from=rows)

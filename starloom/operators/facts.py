@@ -46,13 +46,17 @@ def match_members(rows: DataFrame, dimensions: DimensionRows) -> DataFrame:
     return matched
 
 
-def resolve_keys(rows: DataFrame, dimensions: DimensionRows) -> DataFrame:
-    """Add surrogate keys while keeping every row exactly once; a miss leaves the key null."""
-    resolved = rows
+def resolve_keys(
+    rows: DataFrame, dimensions: DimensionRows, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Add surrogate keys while keeping every row exactly once; a miss leaves the key null.
+
+    ``keys_from`` is passed on to ``lookup``.
+    """
+    keys_from = rows if keys_from is None else keys_from
     for spec, dimension in dimensions.items():
-        members = current_keys(dimension, spec)
-        resolved = lookup(resolved, members, spec.keys, "left", keys_from=rows)
-    return resolved
+        rows = lookup(rows, current_keys(dimension, spec), spec.keys, "left", keys_from=keys_from)
+    return rows
 
 
 def as_facts(rows: DataFrame, spec: Fact, load_time: datetime) -> DataFrame:

@@ -63,12 +63,12 @@ def derive_versions(sightings: DataFrame, spec: HistoryDimension, timeline: Time
     """
     state = tracked_state(spec)
     openings = (
-        timeline.previous(sightings, "_state_before", state)
+        timeline.previous(sightings, _state_before=state)
         .where(~F.col("_state_before").eqNullSafe(state))
         .withColumn("is_first", F.col("_state_before").isNull())
         .drop("_state_before")
     )
-    versions = timeline.next(openings, "effective_to", F.col("effective_from"))
+    versions = timeline.next(openings, effective_to=F.col("effective_from"))
     return _with_key_and_flag(versions, spec)
 
 
@@ -102,7 +102,7 @@ def restate_history(
     sightings = keep_greatest(
         require_keys(timed, identity), identity, spec.precedence, known_at=F.min("_arrival")
     )
-    sightings = timeline.after(sightings, "_newer_known_at", F.min, F.col("known_at"))
+    sightings = timeline.after(sightings, F.min, _newer_known_at=F.col("known_at"))
     arrived_late = F.coalesce(F.col("_newer_known_at") < F.col("known_at"), F.lit(False))
     return derive_versions(sightings, spec, timeline).select(
         *spec.columns, "known_at", arrived_late.alias("arrived_late")

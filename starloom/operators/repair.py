@@ -28,7 +28,7 @@ def mend_history(dimension: DataFrame, spec: HistoryDimension) -> DataFrame:
     end = F.col("_next_start")
     sound = end.eqNullSafe(F.col("effective_to")) & (end.isNull() == F.col("is_current"))
     return (
-        timeline.next(_one_per_start(keyed, spec), "_next_start", F.col("effective_from"))
+        timeline.next(_one_per_start(keyed, spec), _next_start=F.col("effective_from"))
         .withColumns({"effective_to": end, "is_current": end.isNull(), "mended": ~sound})
         .select(*spec.columns, "mended", "removed_rows")
     )

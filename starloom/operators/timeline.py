@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -44,60 +45,58 @@ class Timeline:
             return cls(keys, order)
         return cls(keys, order, is_hot, _pick_cut_points(rows.where(is_hot), F.struct(*order)))
 
-    def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add ``value`` of the row before as the column ``name``."""
-        return self._scan(rows, name, value, F.max_by(value, F.struct(*self.order)), _lag)
+    def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add columns that hold ``values`` of the row before."""
+        return self._scan(rows, values, partial(F.max_by, ord=F.struct(*self.order)), _lag)
 
-    def next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add ``value`` of the row after as the column ``name``."""
+    def next(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add columns that hold ``values`` of the row after."""
         if self.is_hot is None:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return rows.withColumn(name, F.lead(value).over(window))
-        return self._scan(rows, name, value, F.min_by(value, F.struct(*self.order)), _lag, F.desc)
+            return rows.withColumns({name: F.lead(values[name]).over(window) for name in values})
+        return self._scan(rows, values, partial(F.min_by, ord=F.struct(*self.order)), _lag, F.desc)
 
-    def before(self, rows: DataFrame, name: str, combine: Combine, value: Column) -> DataFrame:
-        """Add ``value`` combined over all earlier rows as the column ``name``."""
-        return self._scan(rows, name, value, combine(value), _running(combine))
+    def before(self, rows: DataFrame, combine: Combine, **values: Column) -> DataFrame:
+        """Add columns that hold ``values`` combined over all earlier rows."""
+        return self._scan(rows, values, combine, _running(combine))
 
-    def after(self, rows: DataFrame, name: str, combine: Combine, value: Column) -> DataFrame:
-        """Add ``value`` combined over all later rows as the column ``name``."""
-        return self._scan(rows, name, value, combine(value), _running(combine), F.desc)
+    def after(self, rows: DataFrame, combine: Combine, **values: Column) -> DataFrame:
+        """Add columns that hold ``values`` combined over all later rows."""
+        return self._scan(rows, values, combine, _running(combine), F.desc)
 
     def _scan(
         self,
         rows: DataFrame,
-        name: str,
-        value: Column,
-        summary: Column,
+        values: Mapping[str, Column],
+        summarize: Combine,
         look_back: LookBack,
         direction: Callable[[str], Column] = F.asc,
     ) -> DataFrame:
+        def looking_back(frame: DataFrame, window: WindowSpec) -> DataFrame:
+            return frame.withColumns({name: look_back(F.col(name), window) for name in values})
+
+        rows = rows.withColumns(dict(values))
         order = [direction(column) for column in self.order]
         per_key = Window.partitionBy(*self.keys)
         if self.is_hot is None:
-            return rows.withColumn(name, look_back(value, per_key.orderBy(*order)))
+            return looking_back(rows, per_key.orderBy(*order))
 
         slice_number = _count_at_most(F.col("_cut_points"), F.struct(*self.order))
         sliced = (
             rows.withColumn("_cut_points", self.cut_points)
-            .withColumn("_slice", F.when(self.is_hot, slice_number))
+            .withColumns({"_slice": F.when(self.is_hot, slice_number), "_is_row": F.lit(True)})
             .drop("_cut_points")
         )
-        carried = (
+        summaries = (
             sliced.where(self.is_hot)
             .groupBy(*self.keys, "_slice")
-            .agg(summary.alias("_value"))
-            .withColumn("_value", look_back(F.col("_value"), per_key.orderBy(direction("_slice"))))
+            .agg(*(summarize(F.col(name)).alias(name) for name in values))
             .withColumn("_is_row", F.lit(False))
         )
+        carried = looking_back(summaries, per_key.orderBy(direction("_slice")))
         per_slice = Window.partitionBy(*self.keys, "_slice").orderBy("_is_row", *order)
-        return (
-            sliced.withColumns({"_value": value, "_is_row": F.lit(True)})
-            .unionByName(carried, allowMissingColumns=True)
-            .withColumn(name, look_back(F.col("_value"), per_slice))
-            .where("_is_row")
-            .drop("_slice", "_value", "_is_row")
-        )
+        scanned = looking_back(sliced.unionByName(carried, allowMissingColumns=True), per_slice)
+        return scanned.where("_is_row").drop("_slice", "_is_row")
 
 
 def _lag(value: Column, window: WindowSpec) -> Column:

@@ -18,7 +18,7 @@ from starloom.functions.columns import all_present, total
 from starloom.model import DimensionRows, Fact
 from starloom.operators import fact_merge
 from starloom.operators.conform import union_all
-from starloom.operators.facts import find_early_arrivals, find_orphans, resolve_keys
+from starloom.operators.facts import find_early_arrivals, find_orphans
 from starloom.session import concurrently, write_counting
 from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
@@ -41,8 +41,7 @@ def append_new_facts(lake: Lake, spec: Fact, rows: DataFrame, load_time: datetim
     table, dimensions = lake.gold(spec), lake.dimensions(spec)
     stored = fact_merge.with_grain(table.read(missing_ok=True), dimensions)
     with scratch(lake.spark) as store:
-        resolved = resolve_keys(rows, dimensions)
-        delivered = store(fact_merge.one_per_grain(resolved, spec, latest=False))
+        delivered = store(fact_merge.one_per_grain(rows, spec, dimensions, latest=False))
         missing = fact_merge.missing_facts(stored, delivered, spec, load_time)
         return _report(spec, delivered, write_counting(table.append, missing)["rows"])
 
@@ -52,8 +51,7 @@ def upsert_facts(lake: Lake, spec: Fact, rows: DataFrame, load_time: datetime) -
     table, dimensions = lake.gold(spec), lake.dimensions(spec)
     stored = fact_merge.with_grain(table.read(missing_ok=True), dimensions)
     with scratch(lake.spark) as store:
-        resolved = resolve_keys(rows, dimensions)
-        delivered = store(fact_merge.one_per_grain(resolved, spec, latest=True))
+        delivered = store(fact_merge.one_per_grain(rows, spec, dimensions, latest=True))
         corrected = fact_merge.correct_facts(stored, delivered, spec, load_time)
         missing = fact_merge.missing_facts(stored, delivered, spec, load_time)
         counts = write_counting(
@@ -71,8 +69,7 @@ def restate_scopes(
     """Rebuild the facts of every delivered ``scope`` from its last delivery; keep all others."""
     table = lake.gold(spec)
     with scratch(lake.spark) as store:
-        resolved = resolve_keys(rows, lake.dimensions(spec))
-        records = store(fact_merge.distinct_records(resolved, spec))
+        records = store(fact_merge.distinct_records(rows, spec, lake.dimensions(spec)))
         stored = table.read(missing_ok=True)
         facts = fact_merge.restate_facts(stored, records, spec, scope, load_time)
         counts = write_counting(table.replace, facts, inserted=F.count_if("restated"))

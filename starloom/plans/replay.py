@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import all_present
 from starloom.functions.file_names import belongs_to, written_at
+from starloom.functions.keys import member_key
 from starloom.functions.times import earliness
 from starloom.model import Dimension, Fact, Feed, HistoryDimension
 from starloom.operators import history
 from starloom.operators.as_of import join_as_of
-from starloom.operators.conform import keep_greatest, require_keys, union_all
+from starloom.operators.conform import keep_greatest, union_all
 from starloom.operators.facts import build_facts
 from starloom.operators.members import build_members
 from starloom.operators.skew import lookup
 from starloom.plans.audit import Audit, audit_dimension, audit_star
 from starloom.session import concurrently, local_frame
+from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
 from starloom.sources.ledger import LEDGER_COLUMNS
 
@@ -81,18 +83,16 @@ def replay_star(lake: Lake, spec: Fact, deliveries: FeedRows) -> list[Audit]:
         lake.spark,
         *(partial(_replay_dimension, lake, each, deliveries[each.feed]) for each in spec.dimensions),
     )
-    rows = deliveries[spec.feed]
-    # Insert-only lookups come first: they are cheap, and thin out the rows for the others.
-    for dimension in sorted(spec.dimensions, key=lambda each: isinstance(each, HistoryDimension)):
-        rows = _bind_on_arrival(lake, dimension, rows, deliveries[dimension.feed])
-    candidates = rows.select(
-        *spec.natural_grain,
-        earliness(F.col("landed_at")).alias("_priority"),
-        *spec.values,
-        *spec.surrogate_keys,
-        F.col("landed_at").alias("load_ts"),
-    )
-    lake.gold(spec).replace(keep_greatest(candidates, spec.natural_grain))
+    with scratch(lake.spark) as store:
+        facts = store(_first_resolvable(spec, deliveries))
+        for dimension in spec.dimensions:
+            if isinstance(dimension, HistoryDimension):
+                versions, key = lake.gold(dimension).read(), [dimension.surrogate_key]
+                facts = join_as_of(facts, versions, dimension, F.col("load_ts"), key, store)
+                facts = facts.drop("effective_from")
+            else:
+                facts = facts.withColumn(dimension.surrogate_key, member_key(dimension.keys))
+        lake.gold(spec).replace(facts)
 
     audits = [audit.require_passed() for audit in audit_star(lake, spec)]
     entries = [_ledger_entries(lake, feed, lines) for feed, lines in deliveries.items()]
@@ -113,17 +113,21 @@ def _replay_dimension(lake: Lake, spec: Dimension, lines: DataFrame) -> None:
         lake.gold(spec).replace(build_members(lines, spec))
 
 
-def _bind_on_arrival(lake: Lake, spec: Dimension, rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """The rows whose member was known when they landed, with the surrogate key that it had then."""
-    if isinstance(spec, HistoryDimension):
-        versions = lake.gold(spec).read()
-        bound = join_as_of(rows, versions, spec, F.col("landed_at"), [spec.surrogate_key])
-        return require_keys(bound, [spec.surrogate_key]).drop("effective_from")
-    members = build_members(lines, spec).select(
-        *spec.keys, spec.surrogate_key, F.col("landed_at").alias("_known_since")
+def _first_resolvable(spec: Fact, deliveries: FeedRows) -> DataFrame:
+    """Each fact as first delivered once its members were known, with that time as ``load_ts``."""
+    rows = lines = deliveries[spec.feed]
+    for dimension in spec.dimensions:
+        members = deliveries[dimension.feed].groupBy(*dimension.keys)
+        known = members.agg(F.min("landed_at").alias("_known_since"))
+        rows = lookup(rows, known, dimension.keys, keys_from=lines)
+        rows = rows.where(F.col("_known_since") <= F.col("landed_at")).drop("_known_since")
+    candidates = rows.select(
+        *spec.natural_grain,
+        earliness(F.col("landed_at")).alias("_priority"),
+        *spec.values,
+        F.col("landed_at").alias("load_ts"),
     )
-    bound = lookup(rows, members, spec.keys)
-    return bound.where(F.col("_known_since") <= F.col("landed_at")).drop("_known_since")
+    return keep_greatest(candidates, spec.natural_grain).drop("_priority")
 
 
 def _ledger_entries(lake: Lake, feed: Feed, lines: DataFrame) -> DataFrame:

@@ -18,14 +18,16 @@ from starloom.sports import ATHLETES, DIM_ATHLETE, DIM_GAMES, GAMES, RESULTS
 
 SNAPSHOT_TIMES = (datetime(2012, 7, 1), datetime(2019, 1, 1), datetime(2025, 12, 31))
 
+EVENTS = Feed(
+    name="events",
+    columns={"user_id": "bigint", "event_id": "bigint", "event_type": "string", "value": "double"},
+    keys=("user_id",),
+)
+EVENT_COLUMNS = {**EVENTS.columns, "ts": "timestamp_ntz"}
 DIM_USER_ACTIVITY = HistoryDimension(
     name="dim_user_activity",
     surrogate_key="activity_sk",
-    feed=Feed(
-        name="events",
-        columns={"user_id": "bigint", "event_id": "bigint", "event_type": "string", "value": "double"},
-        keys=("user_id",),
-    ),
+    feed=EVENTS,
     tracked=("event_type",),
     precedence=("event_id", "event_type", "value"),
 )
@@ -84,7 +86,7 @@ def athlete_lost_edits(spark: SparkSession, folder: str) -> DataFrame:
 def user_activity_history(spark: SparkSession, folder: str) -> DataFrame:
     """The Type 2 load on another feed: each user's kind of event, with a time on every row."""
     extract, spec = Extract(spark, folder), DIM_USER_ACTIVITY
-    events = extract.table("events", {**spec.feed.columns, "ts": "timestamp_ntz"})
+    events = extract.table("events", EVENT_COLUMNS)
     stored = replay.backfill_history(extract.new_lake(), spec, events, F.col("ts"))
     return stored.drop(spec.surrogate_key, "event_id")
 

@@ -17,6 +17,7 @@ from starloom.plans import fact_updates, maintenance
 from starloom.quality.lookups import reconcile_files
 from starloom.queries import RUN_TIME
 from starloom.sources.extract import Extract
+from starloom.sources.filesystem import materialize
 from starloom.sports import CONTEST, DIM_ATHLETE, DIM_GAMES, FACT_RESULTS, RESULTS
 
 
@@ -76,8 +77,8 @@ def fact_as_of_binding(spark: SparkSession, folder: str) -> DataFrame:
     extract = Extract(spark, folder)
     lines = extract.typed(RESULTS).drop("landed_at")
     tie_break = ["athlete_sk", "weight", "height"]
-    time = mid_year(F.col("year"))
-    bound = join_as_of(lines, extract.gold(DIM_ATHLETE), DIM_ATHLETE, time, tie_break)
+    versions, time = extract.gold(DIM_ATHLETE), mid_year(F.col("year"))
+    bound = join_as_of(lines, versions, DIM_ATHLETE, time, tie_break, materialize)
     return bound.select(*lines.columns, "athlete_sk", "effective_from", "height", "weight")
 
 

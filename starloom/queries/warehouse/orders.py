@@ -49,7 +49,7 @@ FACT_ORDERS = Fact(
     values=("o_totalprice",),
 )
 
-_ORDER_TABLE = {
+ORDER_COLUMNS = {
     "o_orderkey": "bigint",
     "o_custkey": "bigint",
     "o_orderdate": "timestamp_ntz",
@@ -62,7 +62,7 @@ _ORDER_TABLE = {
 def revenue_by_segment(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load the order star, and report orders and revenue by customer segment and year from it."""
     extract = Extract(spark, folder)
-    orders = _trimmed(extract.table("orders", _ORDER_TABLE)).withColumns(
+    orders = _trimmed(extract.table("orders", ORDER_COLUMNS)).withColumns(
         {"c_custkey": F.col("o_custkey"), "order_year": F.year("o_orderdate")}
     )
     batches = {

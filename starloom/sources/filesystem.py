@@ -5,13 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.model import Store
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -66,7 +68,7 @@ def materialize(
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+def scratch(spark: SparkSession) -> Iterator[Store]:
     """Gives a ``materialize`` whose results last until the end of the ``with`` block.
 
     They go into a folder that is made here under a random name, and only that folder is removed.
