@@ -21,7 +21,7 @@ PLAUSIBLE_WEIGHT = (25, 250)
 
 
 def current_athletes(dimension: DataFrame) -> DataFrame:
-    """One current row per athlete of plausible height, with ``known_weight`` if that is plausible."""
+    """One current row per athlete of plausible height, with a plausible ``known_weight``."""
     current = require_keys(current_rows(dimension), ["athlete_id"]).select(
         "athlete_id", "effective_from", "weight", "height", "birth_year", "sex"
     )
@@ -63,7 +63,9 @@ def impute_weights(lake: Lake, dimension: DataFrame) -> Training:
         F.sqrt(F.avg(error * error)).alias("root_mean_squared_error"),
         F.avg(F.abs(error)).alias("mean_absolute_error"),
     )
-    path, quality = concurrently(lake.spark, partial(store_model, lake, "weight", model), errors.first)
+    path, quality = concurrently(
+        lake.spark, partial(store_model, lake, "weight", model), errors.first
+    )
     report_quality(lake, path, quality.asDict())
     return Training(_predictions(scored), path, quality.asDict())
 

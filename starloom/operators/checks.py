@@ -32,9 +32,14 @@ def not_one_current(dimension: DataFrame, spec: HistoryDimension) -> DataFrame:
     return counts.where(F.col("current_records") != 1)
 
 
+def key_counts(dimension: DataFrame, spec: Dimension) -> DataFrame:
+    """Each surrogate key with its number of rows as ``cnt``."""
+    return count_copies(dimension.select(spec.surrogate_key), "cnt")
+
+
 def repeated_keys(dimension: DataFrame, spec: Dimension) -> DataFrame:
-    """The surrogate keys that are on more than one row, with the number of rows as ``cnt``."""
-    return count_copies(dimension.select(spec.surrogate_key), "cnt").where(F.col("cnt") > 1)
+    """The ``key_counts`` of the surrogate keys that are on more than one row."""
+    return key_counts(dimension, spec).where(F.col("cnt") > 1)
 
 
 def key_collisions(dimension: DataFrame, spec: Dimension) -> DataFrame:
@@ -91,7 +96,7 @@ def referential_integrity(star: Star) -> DataFrame:
     matches = {}
     for spec, dimension in star.dimensions.items():
         name = f"_{spec.role}_matches"
-        members = count_copies(dimension.select(spec.surrogate_key), name)
+        members = key_counts(dimension, spec).withColumnRenamed("cnt", name)
         facts = lookup(facts, members, [spec.surrogate_key], "left", keys_from=star.facts)
         matches[spec.role] = F.coalesce(name, F.lit(0))
     combinations = math.prod(matches.values())
@@ -102,12 +107,7 @@ def referential_integrity(star: Star) -> DataFrame:
         F.count_if(combinations == 0).alias("orphans"),
         F.count_if(combinations > 1).alias("fanned_out"),
     )
-    sizes = [
-        dimension.agg(F.count("*")).scalar().alias(f"{spec.role}_rows")
-        for spec, dimension in star.dimensions.items()
-    ]
-    passed = F.col("orphans") + F.col("fanned_out") == 0
-    return counts.select(*sizes, "*", passed.alias("passed"))
+    return counts.withColumn("passed", F.col("orphans") + F.col("fanned_out") == 0)
 
 
 def repeated_grains(star: Star, spec: Fact) -> DataFrame:

@@ -164,7 +164,9 @@ def correction_log(rows: DataFrame, spec: Fact) -> DataFrame:
 def _resolve_around(
     rows: DataFrame, dimensions: DimensionRows, reduce: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Look up the keys that the grain needs, ``reduce``, and look up Type 2 keys for what is left."""
-    versioned = {spec: dimensions[spec] for spec in dimensions if isinstance(spec, HistoryDimension)}
-    fixed = {spec: dimensions[spec] for spec in dimensions if spec not in versioned}
+    """Look up the keys that the grain needs, ``reduce``, and look up Type 2 keys for the rest."""
+    versioned = {
+        spec: members for spec, members in dimensions.items() if isinstance(spec, HistoryDimension)
+    }
+    fixed = {spec: members for spec, members in dimensions.items() if spec not in versioned}
     return resolve_keys(reduce(resolve_keys(rows, fixed)), versioned, keys_from=rows)

@@ -28,8 +28,11 @@ def find_hot_keys(
 ) -> Column | None:
     """A condition that is true for the keys with very many rows, or None if there are none.
 
-    With ``distinct_by``, rows that agree in those columns count once. Runs one Spark job.
+    With ``distinct_by``, rows that agree in those columns count once. This runs a Spark job,
+    unless all the rows together are small enough for one task.
     """
+    if fits_broadcast(rows):
+        return None
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     size = F.count_distinct(F.xxhash64(*distinct_by)) if distinct_by else F.count("*")
     heaviest = (

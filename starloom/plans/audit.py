@@ -7,11 +7,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starloom.functions.columns import total
 from starloom.model import Dimension, Fact, HistoryDimension
 from starloom.operators import checks
-from starloom.session import concurrently, write_counting
+from starloom.session import concurrently, observed, write_counting
 from starloom.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -45,19 +46,19 @@ def audit_dimension(lake: Lake, spec: Dimension, *, intervals: bool = False) ->
     ``intervals`` also checks that versions abut. The offenders go to ``checks/<table>_<fault>``.
     """
     rows = lake.gold(spec).read()
-    findings = {"repeated_keys": checks.repeated_keys(rows, spec)}
+    key_counts, sizes = observed(checks.key_counts(rows, spec), rows=total("cnt"))
+    findings = {"repeated_keys": key_counts.where(F.col("cnt") > 1)}
     if isinstance(spec, HistoryDimension):
         findings["not_one_current"] = checks.not_one_current(rows, spec)
         if intervals:
             findings["broken_histories"] = checks.broken_histories(rows, spec)
 
-    def store(fault: str, offenders: DataFrame) -> int:
+    def store(fault: str) -> int:
         table = lake.table("checks", f"{spec.name}_{fault}")
-        return write_counting(table.replace, offenders)["rows"]
+        return write_counting(table.replace, findings[fault])["rows"]
 
-    actions = [partial(store, fault, offenders) for fault, offenders in findings.items()]
-    row_count, *counts = concurrently(lake.spark, rows.count, *actions)
-    return _logged(Audit(spec.name, {"rows": row_count}, dict(zip(findings, counts))))
+    counts = concurrently(lake.spark, *(partial(store, fault) for fault in findings))
+    return _logged(Audit(spec.name, sizes.get, dict(zip(findings, counts))))
 
 
 def audit_facts(lake: Lake, spec: Fact) -> Audit:

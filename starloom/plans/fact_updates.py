@@ -37,7 +37,7 @@ class MergeReport:
 
 
 def append_new_facts(lake: Lake, spec: Fact, rows: DataFrame, load_time: datetime) -> MergeReport:
-    """Append the grains that the table lacks, as first delivered. Stored facts are not rewritten."""
+    """Append the grains that the table lacks, as first delivered. No stored fact is rewritten."""
     table, dimensions = lake.gold(spec), lake.dimensions(spec)
     stored = fact_merge.with_grain(table.read(missing_ok=True), dimensions)
     with scratch(lake.spark) as store:

@@ -9,23 +9,21 @@ recorded. One that only the journal has changed nothing, and its files are still
 from __future__ import annotations
 
 import uuid
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.times import moment
-from starloom.model import HistoryDimension
+from starloom.model import HistoryDimension, Store
 from starloom.operators import history
 from starloom.operators.conform import keep_greatest, require_keys
 from starloom.operators.timeline import Timeline
 from starloom.plans import intake
 from starloom.plans.audit import audit_dimension
 from starloom.plans.intake import LedgerEntry, LoadOptions, LoadReport
-from starloom.session import concurrently
+from starloom.session import concurrently, observed, write_counting
 from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
 from starloom.sources.ledger import LEDGER_COLUMNS
@@ -47,33 +45,43 @@ def _load(
     lines = intake.read_files(lake, spec.feed, files)
     table = lake.gold(spec)
     table.create_if_absent()
+    reduced, line_counts = observed(
+        keep_greatest(lines, [*spec.keys, "landed_at"], spec.precedence, source_rows=F.count("*")),
+        **intake.line_figures(files, spec.feed),
+    )
+    members = require_keys(reduced, spec.keys).drop("source_rows")
     with scratch(lake.spark) as store:
-        reduced = store(
-            keep_greatest(
-                lines, [*spec.keys, "landed_at"], spec.precedence, source_rows=F.count("*")
-            )
+        members = intake.store_snapshot(lake, spec.feed, files, members, store)
+        files = intake.with_counts(files, **line_counts.get)
+        versions, _ = concurrently(
+            lake.spark,
+            partial(_delivered_versions, members, spec, files, store),
+            partial(_journal(lake, spec).replace, intake.entries_frame(lake, files), label),
         )
-        members = require_keys(reduced, spec.keys).drop("source_rows")
-        last_snapshot = members.where(F.col("landed_at") == moment(files[-1].processed_at))
+        merged = history.merge_versions(history.current_rows(table.read()), versions, spec)
+        effects = write_counting(partial(table.advance, label=label), merged, **_effects(files))
+    return _finish(lake, spec, options, files, effects, label)
+
 
-        def announce() -> list[LedgerEntry]:
-            counted = intake.with_line_counts(files, reduced, spec.feed)
-            _journal(lake, spec).replace(intake.entries_frame(lake, counted), label)
-            return counted
+def _delivered_versions(
+    members: DataFrame, spec: HistoryDimension, files: Sequence[LedgerEntry], store: Store
+) -> DataFrame:
+    if len(files) == 1:
+        return history.open_versions(members, spec, files[0].processed_at)
+    # A key has at most one row per file, so no history is long enough to need slicing.
+    timeline = Timeline(spec.keys, ["effective_from"])
+    sightings = members.withColumnRenamed("landed_at", "effective_from")
+    return store(history.derive_versions(sightings, spec, timeline))
 
-        def delivered_versions() -> DataFrame:
-            if len(files) == 1:
-                return history.open_versions(members, spec, files[0].processed_at)
-            # A key has at most one row per file, so no history is long enough to need slicing.
-            timeline = Timeline(spec.keys, ["effective_from"])
-            sightings = members.withColumnRenamed("landed_at", "effective_from")
-            return store(history.derive_versions(sightings, spec, timeline))
 
-        write_snapshot = partial(lake.snapshot(spec.feed).replace, last_snapshot)
-        counted, versions, _ = concurrently(lake.spark, announce, delivered_versions, write_snapshot)
-        current = history.current_rows(table.read())
-        stored = table.advance(history.merge_versions(current, versions, spec), label)
-    return _finish(lake, spec, options, counted, stored, label)
+def _effects(files: Sequence[LedgerEntry]) -> dict[str, Column]:
+    """What each file opened and closed, as aggregates over the rows that the load stores."""
+    closed_at = F.when(~F.col("is_current"), F.col("effective_to"))
+    return {
+        "opened": intake.per_file(files, F.col("effective_from"), F.lit(1)),
+        "closed": intake.per_file(files, closed_at, F.lit(1)),
+        "current": F.count_if("is_current"),
+    }
 
 
 def _resume(lake: Lake, spec: HistoryDimension, options: LoadOptions) -> LoadReport | None:
@@ -88,7 +96,8 @@ def _resume(lake: Lake, spec: HistoryDimension, options: LoadOptions) -> LoadRep
         return None
     files = [LedgerEntry(**row.asDict()) for row in journal.read().collect()]
     files.sort(key=lambda file: file.processed_at)
-    return _finish(lake, spec, options, files, stored, label)
+    effects = stored.agg(*(figure.alias(name) for name, figure in _effects(files).items()))
+    return _finish(lake, spec, options, files, effects.first().asDict(), label)
 
 
 def _finish(
@@ -96,32 +105,13 @@ def _finish(
     spec: HistoryDimension,
     options: LoadOptions,
     files: Sequence[LedgerEntry],
-    stored: DataFrame,
+    effects: Mapping[str, Any],
     label: str,
 ) -> LoadReport:
-    counted, audit = concurrently(
-        lake.spark, partial(_with_effects, files, stored), partial(audit_dimension, lake, spec)
-    )
-    return intake.record(lake, LoadReport(spec.feed.name, counted, audit), options, label)
-
-
-def _with_effects(files: Sequence[LedgerEntry], stored: DataFrame) -> list[LedgerEntry]:
-    """Count the versions that each file opened and closed, from the rows that the load stored."""
-    start = F.col("effective_from")
-    in_this_load = start.between(moment(files[0].processed_at), moment(files[-1].processed_at))
-    spans = stored.groupBy(
-        F.when(in_this_load, start), F.when(~F.col("is_current"), F.col("effective_to"))
-    ).count()
-    opened, closed = Counter(), Counter()
-    for opened_at, closed_at, versions in spans.collect():
-        opened[opened_at] += versions
-        closed[closed_at] += versions
-    counted = [
-        replace(file, added_rows=opened[file.processed_at], closed_rows=closed[file.processed_at])
-        for file in files
-    ]
-    still_current = closed[None]
-    return intake.with_running_size(counted, still_current)
+    files = intake.with_counts(files, added_rows=effects["opened"], closed_rows=effects["closed"])
+    files = intake.with_running_size(files, effects["current"])
+    report = LoadReport(spec.feed.name, files, audit_dimension(lake, spec))
+    return intake.record(lake, report, options, label)
 
 
 def _journal(lake: Lake, spec: HistoryDimension) -> Table:

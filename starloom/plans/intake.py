@@ -6,20 +6,21 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import all_present, total
 from starloom.functions.file_names import belongs_to
 from starloom.functions.times import moment, utc_now
-from starloom.model import Feed
+from starloom.model import Feed, Store
 from starloom.operators.conform import conform, union_all
 from starloom.plans.audit import Audit
-from starloom.session import local_frame
+from starloom.session import concurrently, local_frame, observed
 from starloom.sources.deliveries import read_delivery
 from starloom.sources.lake import Lake
-from starloom.sources.ledger import LEDGER_COLUMNS, LOAD_ORDER, unprocessed
+from starloom.sources.ledger import LEDGER_COLUMNS, LOAD_ORDER, last_loaded, unprocessed
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +44,7 @@ class LoadOptions:
     ``files_per_load`` at a time, and stamps the nth with ``run_time`` plus n seconds. A stamp is
     always later than the feed's previous one, so a restarted backlog continues its numbering.
 
-    A file older than one already loaded would bring back outdated data, and is left waiting unless
+    A file older than the one loaded last would bring back outdated data, and is left waiting unless
     ``allow_stale``. With ``strict``, failed checks stop a load before its files are recorded.
     """
 
@@ -111,32 +112,51 @@ def run_loads(
 
 
 def read_files(lake: Lake, feed: Feed, files: Sequence[LedgerEntry]) -> DataFrame:
-    """The typed lines of ``files``, with each file's stamp as ``landed_at``."""
-    lines = union_all(
-        read_delivery(lake.spark, lake.path("raw", file.file_name), feed).withColumn(
-            "landed_at", moment(file.processed_at)
-        )
-        for file in files
-    )
-    return conform(lines, feed)
-
-
-def with_line_counts(
-    files: Sequence[LedgerEntry], reduced: DataFrame, feed: Feed
-) -> list[LedgerEntry]:
-    """Fill in how many lines each file had, and how many of them lack a key.
-
-    ``reduced`` is ``read_files`` with its rows merged and counted in ``source_rows``.
+    """The typed lines of ``files``, each by its own header, with its stamp as ``landed_at``."""
+
+    def stamped_lines(file: LedgerEntry) -> DataFrame:
+        lines = read_delivery(lake.spark, lake.path("raw", file.file_name), feed)
+        return lines.withColumn("landed_at", moment(file.processed_at))
+
+    deliveries = concurrently(lake.spark, *(partial(stamped_lines, file) for file in files))
+    return conform(union_all(deliveries), feed)
+
+
+def store_snapshot(
+    lake: Lake, feed: Feed, files: Sequence[LedgerEntry], rows: DataFrame, store: Store
+) -> DataFrame:
+    """Make the last file's share of ``rows`` the silver snapshot, and return all of them stored."""
+    snapshot, last_stamp = lake.snapshot(feed), moment(files[-1].processed_at)
+    if len(files) == 1:
+        return snapshot.replace(rows).withColumn("landed_at", last_stamp)
+    stored = store(rows)
+    snapshot.replace(stored.where(F.col("landed_at") == last_stamp))
+    return stored
+
+
+def per_file(files: Sequence[LedgerEntry], stamp: Column, count: Column) -> Column:
+    """An aggregate that lists, for each file, the sum of ``count`` over the rows with its stamp."""
+    return F.array(*(total(count, where=stamp == moment(file.processed_at)) for file in files))
+
+
+def line_figures(files: Sequence[LedgerEntry], feed: Feed) -> dict[str, Column]:
+    """How many lines each file has, and how many of them lack a key.
+
+    These are aggregates over ``read_files`` with its rows merged and counted in ``source_rows``.
     """
-    per_file = reduced.groupBy("landed_at").agg(
-        total("source_rows"), total("source_rows", where=~all_present(feed.keys))
-    )
-    counts = {stamp: (lines, rejected) for stamp, lines, rejected in per_file.collect()}
-    counted = []
-    for file in files:
-        lines, rejected = counts.get(file.processed_at, (0, 0))
-        counted.append(replace(file, raw_rows=lines, rejected_rows=rejected))
-    return counted
+    stamp, lines = F.col("landed_at"), F.col("source_rows")
+    return {
+        "raw_rows": per_file(files, stamp, lines),
+        "rejected_rows": per_file(files, stamp, F.when(~all_present(feed.keys), lines)),
+    }
+
+
+def with_counts(files: Sequence[LedgerEntry], **counts: Sequence[int]) -> list[LedgerEntry]:
+    """Fill in fields of the entries from lists that have one number per file."""
+    return [
+        replace(file, **{name: numbers[index] for name, numbers in counts.items()})
+        for index, file in enumerate(files)
+    ]
 
 
 def with_running_size(files: Sequence[LedgerEntry], final_size: int) -> list[LedgerEntry]:
@@ -170,28 +190,22 @@ def _next_files(lake: Lake, feed: Feed, options: LoadOptions) -> tuple[list[Ledg
     """The stamped files for the next load, and the number of files refused as stale."""
     of_feed = belongs_to(F.col("file_name"), feed)
     ledger = lake.ledger().read(missing_ok=True).where(of_feed)
+    previous = last_loaded(ledger)
+
+    first_stamp = options.run_time + _ONE_SECOND if options.backlog else options.run_time
+    is_stale = F.lit(False)
+    if previous is not None:
+        first_stamp = max(first_stamp, previous.processed_at.replace(microsecond=0) + _ONE_SECOND)
+        if not options.allow_stale:
+            position = F.struct(moment(previous.modified_at), F.lit(previous.file_name))
+            is_stale = F.struct(*LOAD_ORDER) < position
+
     waiting = unprocessed(lake.listing().where(of_feed), ledger)
-    position = F.struct(*LOAD_ORDER)
-    last_file, last_stamp = (
-        ledger.dropna(subset="modified_at").agg(F.max(position), F.max("processed_at")).first()
-    )
-
-    stale_files = 0
-    if last_file is not None and not options.allow_stale:
-        is_stale = position < F.struct(moment(last_file.modified_at), F.lit(last_file.file_name))
-        stale_files = waiting.where(is_stale).count()
-        waiting = waiting.where(~is_stale)
-
-    if options.backlog:
-        chosen = waiting.orderBy(*LOAD_ORDER).take(options.files_per_load)
-        first_stamp = options.run_time + _ONE_SECOND
-    else:
-        chosen = waiting.orderBy(*map(F.desc, LOAD_ORDER)).take(1)
-        first_stamp = options.run_time
-    if last_stamp is not None:
-        first_stamp = max(first_stamp, last_stamp + _ONE_SECOND)
+    waiting, refused = observed(waiting, files=F.count_if(is_stale))
+    direction, count = (F.asc, options.files_per_load) if options.backlog else (F.desc, 1)
+    chosen = waiting.where(~is_stale).orderBy(*map(direction, LOAD_ORDER)).take(count)
     files = [
         LedgerEntry(file.file_name, first_stamp + index * _ONE_SECOND, file.modified_at)
         for index, file in enumerate(chosen)
     ]
-    return files, stale_files
+    return files, refused.get["files"]

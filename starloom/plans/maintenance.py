@@ -79,6 +79,16 @@ def rebind_facts(lake: Lake, spec: Fact, dimension: HistoryDimension) -> DataFra
     return logged
 
 
+def compact_star(lake: Lake, spec: Fact) -> list[str]:
+    """Merge the many small loads of the gold tables and the ledger into one each.
+
+    Nothing is deleted. Returns the folders that can go once their last readers have finished.
+    """
+    tables = [table for table in (*map(lake.gold, spec.tables), lake.ledger()) if table.exists()]
+    concurrently(lake.spark, *(table.compact for table in tables))
+    return [folder for table in tables for folder in table.superseded()]
+
+
 def rekey_star(source: Lake, target: Lake, spec: Fact) -> DataFrame:
     """Copy a star to ``target`` under reproducible keys, leaving ``source`` as it is.
 
@@ -113,9 +123,10 @@ def _rekey_dimension(source: Lake, target: Lake, spec: Dimension) -> DataFrame:
         spec.surrogate_key, repair.reproducible_key(spec)
     )
     unkeyed = rows.where(~all_present(spec.keys))
+    map_table = target.table("control", f"{spec.name}_key_map")
     key_map, *_ = concurrently(
         target.spark,
-        partial(target.table("control", f"{spec.name}_key_map").replace, repair.key_map(rows, spec)),
+        partial(map_table.replace, repair.key_map(rows, spec)),
         partial(target.gold(spec).replace, rekeyed),
         partial(target.quarantine(f"{spec.name}_unkeyed").replace, unkeyed),
     )

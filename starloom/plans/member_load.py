@@ -5,19 +5,17 @@ Adding what is missing can be repeated at will, so a stopped run is simply start
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import functions as F
 
-from starloom.functions.times import moment
 from starloom.model import Dimension
 from starloom.operators.conform import count_copies
 from starloom.operators.members import new_members
 from starloom.plans import intake
 from starloom.plans.audit import audit_dimension
 from starloom.plans.intake import LedgerEntry, LoadOptions, LoadReport
-from starloom.session import concurrently, write_counting
+from starloom.session import observed, write_counting
 from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
 
@@ -31,23 +29,21 @@ def _load(
     lake: Lake, spec: Dimension, options: LoadOptions, files: list[LedgerEntry]
 ) -> LoadReport:
     lines = intake.read_files(lake, spec.feed, files)
-    from_file = [F.col("landed_at") == moment(file.processed_at) for file in files]
     table = lake.gold(spec)
     table.create_if_absent()
+    distinct, line_counts = observed(
+        count_copies(lines, "source_rows"), **intake.line_figures(files, spec.feed)
+    )
     with scratch(lake.spark) as store:
-        reduced = store(count_copies(lines, "source_rows"))
-        unseen = new_members(table.read(), reduced, spec)
-        per_file = F.array(*map(F.count_if, from_file))
-        counted, added, _ = concurrently(
-            lake.spark,
-            partial(intake.with_line_counts, files, reduced, spec.feed),
-            partial(write_counting, table.append, unseen, per_file=per_file),
-            partial(lake.snapshot(spec.feed).replace, reduced.where(from_file[-1])),
+        distinct = intake.store_snapshot(lake, spec.feed, files, distinct, store)
+        added = write_counting(
+            table.append,
+            new_members(table.read(), distinct, spec),
+            members=intake.per_file(files, F.col("landed_at"), F.lit(1)),
         )
     audit = audit_dimension(lake, spec)
-    counted = [
-        replace(file, added_rows=members, closed_rows=0)
-        for file, members in zip(counted, added["per_file"])
-    ]
-    sized = intake.with_running_size(counted, audit.sizes["rows"])
-    return intake.record(lake, LoadReport(spec.feed.name, sized, audit), options)
+    files = intake.with_counts(
+        files, **line_counts.get, added_rows=added["members"], closed_rows=[0] * len(files)
+    )
+    files = intake.with_running_size(files, audit.sizes["rows"])
+    return intake.record(lake, LoadReport(spec.feed.name, files, audit), options)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from starloom.sources.lake import Lake
 
 
 def export_wide_table(
-    lake: Lake, spec: Fact, columns: list[str], partition_by: str
+    lake: Lake, spec: Fact, columns: Sequence[str], partition_by: str
 ) -> DataFrame:
     """Replace the mart ``<fact>_wide`` by these ``columns`` of the joined star, and return it.
 

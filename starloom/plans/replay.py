@@ -66,7 +66,8 @@ def build_star(lake: Lake, spec: Fact, batches: FeedRows, run_time: datetime) ->
         return build_members(batch, dimension)
 
     concurrently(
-        lake.spark, *(partial(lake.gold(each).replace, first_rows(each)) for each in spec.dimensions)
+        lake.spark,
+        *(partial(lake.gold(each).replace, first_rows(each)) for each in spec.dimensions),
     )
     lake.gold(spec).replace(build_facts(batches[spec.feed], spec, lake.dimensions(spec), run_time))
     return audit_star(lake, spec)
@@ -79,10 +80,8 @@ def replay_star(lake: Lake, spec: Fact, deliveries: FeedRows) -> list[Audit]:
     comes from the first batch in which its members were known, and points at the versions of then.
     """
     _require_empty(lake, spec)
-    concurrently(
-        lake.spark,
-        *(partial(_replay_dimension, lake, each, deliveries[each.feed]) for each in spec.dimensions),
-    )
+    replays = [partial(_replay_dimension, lake, each, deliveries) for each in spec.dimensions]
+    concurrently(lake.spark, *replays)
     with scratch(lake.spark) as store:
         facts = store(_first_resolvable(spec, deliveries))
         for dimension in spec.dimensions:
@@ -106,7 +105,8 @@ def _require_empty(lake: Lake, spec: Fact) -> None:
             raise FileExistsError(f"A new star needs an empty lake, but there is {table.path}")
 
 
-def _replay_dimension(lake: Lake, spec: Dimension, lines: DataFrame) -> None:
+def _replay_dimension(lake: Lake, spec: Dimension, deliveries: FeedRows) -> None:
+    lines = deliveries[spec.feed]
     if isinstance(spec, HistoryDimension):
         lake.gold(spec).replace(history.build_history(lines, spec, F.col("landed_at")))
     else:

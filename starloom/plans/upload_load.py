@@ -35,7 +35,9 @@ def ingest_uploads(lake: Lake, feed: Feed, uploads: DataFrame) -> UploadLoad:
     lines = parse_lines(files.where(F.isnull("reason")), list(feed.columns))
     table = lake.table("silver", f"{feed.name}_uploads")
     rows, refused = concurrently(
-        lake.spark, partial(table.replace, conform(lines, feed)), partial(_refuse, lake, feed, files)
+        lake.spark,
+        partial(table.replace, conform(lines, feed)),
+        partial(_refuse, lake, feed, files),
     )
     return UploadLoad(rows, refused)
 
@@ -59,8 +61,8 @@ def append_evolving_uploads(lake: Lake, feed: Feed, uploads: DataFrame) -> Uploa
             partial(_refuse, lake, feed, files),
             replace(table, columns={"file_name": "string", **feed.columns}).create_if_absent,
         )
-        for month, added_names in _added_names_by_month(by_month, feed):
-            widened = replace(feed, columns={**feed.columns, **dict.fromkeys(added_names, "string")})
+        for month, added in _added_names_by_month(by_month, feed):
+            widened = replace(feed, columns={**feed.columns, **dict.fromkeys(added, "string")})
             lines = parse_lines(by_month.where(F.col("month") == month), list(widened.columns))
             table.append(conform(lines, widened, keep=["file_name"]))
     return UploadLoad(table.read(), refused)

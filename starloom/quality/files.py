@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.csv_text import data_lines, split_fields
 from starloom.functions.file_names import feed_name
-from starloom.model import Feed
+from starloom.model import Feed, Store
 from starloom.operators.conform import union_all
+from starloom.operators.skew import lookup
 from starloom.sources.uploads import repeated_names, required_names, with_header
 
 # Independent 64-bit hashes in a file's fingerprint.
@@ -23,7 +24,8 @@ def fingerprint_files(raw: DataFrame, feed: Feed) -> DataFrame:
     It sums hashes of the lines, so repeats count and each task reduces its share to one row.
     """
     # Hashing skips nulls, so each field's length goes in too and marks where they are.
-    fields = [part for name in feed.columns for part in (F.nvl(F.octet_length(name), F.lit(-1)), name)]
+    lengths = [F.coalesce(F.octet_length(name), F.lit(-1)) for name in feed.columns]
+    fields = [*lengths, *feed.columns]
     sums = [
         F.sum(F.xxhash64(F.lit(seed), *fields).cast("decimal(28,0)"))
         for seed in range(_FINGERPRINT_HASHES)
@@ -35,12 +37,19 @@ def fingerprint_files(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def find_redeliveries(raw: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Every file, with ``copy_of`` naming the first file of its feed that had the same lines."""
-    files = union_all(fingerprint_files(lines, feed) for feed, lines in raw.items())
-    copies = Window.partitionBy("feed", "row_count", "fingerprint").orderBy("landed_at", "file_name")
-    copy_of = F.nullif(F.first("file_name").over(copies), F.col("file_name"))
-    return files.withColumn("copy_of", copy_of).drop("fingerprint")
+def find_redeliveries(raw: Mapping[Feed, DataFrame], store: Store) -> DataFrame:
+    """Every file, with ``copy_of`` naming the first file of its feed that had the same lines.
+
+    ``store`` keeps the fingerprints, so that the lines are read only once.
+    """
+    files = store(union_all(fingerprint_files(lines, feed) for feed, lines in raw.items()))
+    content = ["feed", "row_count", "fingerprint"]
+    first_name = F.min(F.struct("landed_at", "file_name"))["file_name"]
+    originals = files.groupBy(*content).agg(first_name.alias("original"))
+    copy_of = F.nullif("original", "file_name").alias("copy_of")
+    return lookup(files, originals, content).select(
+        "feed", "file_name", "landed_at", "row_count", copy_of
+    )
 
 
 def check_uploads(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -63,7 +72,9 @@ def check_uploads(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         .when(F.size(widths) == 0, "no_rows")
         .otherwise("ok")
     )
-    field_counts = F.transform(data_lines(F.col("csv_text")), lambda line: F.size(split_fields(line)))
+    field_counts = F.transform(
+        data_lines(F.col("csv_text")), lambda line: F.size(split_fields(line))
+    )
     line_counts = {
         "data_lines": widths,
         "short_lines": F.filter(widths, lambda width: width < F.size(header)),

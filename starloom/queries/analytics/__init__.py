@@ -72,7 +72,7 @@ def physique_by_sport(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def athlete_roster_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """A monthly series of the athletes on record, their mean weight and the versions turned over."""
+    """A monthly series of the athletes on record, their mean weight and versions turned over."""
     return physique.monthly_roster(Extract(spark, folder).gold(DIM_ATHLETE))
 
 
@@ -82,7 +82,7 @@ def approx_physique_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_athletes(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a small sketch of the athletes per year and sport, and estimate all totals from those."""
+    """Store a small sketch of the athletes per year and sport, and estimate totals from those."""
     extract = Extract(spark, folder)
     results = require_keys(extract.typed(RESULTS), ["athlete_id"])
     sketches = statistics.distinct_sketches(results, ["year", "sport"], "athlete_id")

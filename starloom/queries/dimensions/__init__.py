@@ -34,7 +34,7 @@ DIM_USER_ACTIVITY = HistoryDimension(
 
 
 def athlete_change_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """A dry run of the next athlete load: who is new, changed, merely edited, the same or absent."""
+    """A dry run of the next athlete load: who is new, changed, only edited, the same or absent."""
     extract = Extract(spark, folder)
     delivered = history.snapshot(extract.newest_waiting(ATHLETES), DIM_ATHLETE)
     return changes.classify_changes(extract.gold(DIM_ATHLETE), delivered, DIM_ATHLETE)
@@ -104,8 +104,10 @@ def outdated_athletes(spark: SparkSession, folder: str) -> DataFrame:
     return classified.where(F.col("change_kind") == "tracked").drop("change_kind")
 
 
-def delivered_versions(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The athletes as last delivered, each stamped as an open version that starts at ``run_time``."""
+def delivered_versions(
+    spark: SparkSession, folder: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The athletes as last delivered, each as an open version that starts at ``run_time``."""
     return _latest_versions(Extract(spark, folder), run_time).select(*DIM_ATHLETE.columns)
 
 
@@ -124,7 +126,9 @@ def versions_to_open(spark: SparkSession, folder: str, run_time: datetime = RUN_
     return history.unstored_versions(current, _latest_versions(extract, run_time), DIM_ATHLETE)
 
 
-def caught_up_athletes(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def caught_up_athletes(
+    spark: SparkSession, folder: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """The whole athlete dimension after loading the athletes as last delivered, in one batch."""
     extract = Extract(spark, folder)
     dimension = extract.gold(DIM_ATHLETE)

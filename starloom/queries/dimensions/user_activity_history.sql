@@ -9,7 +9,8 @@ WITH sightings AS (
 openings AS (
     SELECT * FROM sightings
     WINDOW history AS (PARTITION BY user_id ORDER BY effective_from)
-    QUALIFY row_number() OVER history = 1 OR event_type IS DISTINCT FROM lag(event_type) OVER history
+    QUALIFY row_number() OVER history = 1
+         OR event_type IS DISTINCT FROM lag(event_type) OVER history
 )
 SELECT *, lead(effective_from) OVER (PARTITION BY user_id ORDER BY effective_from) AS effective_to,
        effective_to IS NULL AS is_current

@@ -1,4 +1,4 @@
-"""Facts: resolving delivered results, merging them into the stored ones, and accounting for them."""
+"""Facts: resolving delivered results, merging them into the table, and accounting for them."""
 
 from __future__ import annotations
 

@@ -9,5 +9,6 @@ LEFT JOIN dim_athlete AS a
   ON a.athlete_id = r.athlete_id AND a.effective_from <= r.held_at
  AND coalesce(a.effective_to, 'infinity') > r.held_at
 QUALIFY row_number() OVER (
-    PARTITION BY line ORDER BY a.effective_from DESC, a.athlete_sk DESC, a.weight DESC, a.height DESC
+    PARTITION BY line
+    ORDER BY a.effective_from DESC, a.athlete_sk DESC, a.weight DESC, a.height DESC
 ) = 1

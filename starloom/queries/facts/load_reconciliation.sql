@@ -1,6 +1,7 @@
 WITH matched AS (
     SELECT *,
-           athlete_id IS NOT NULL AND year IS NOT NULL AND season IS NOT NULL AND city IS NOT NULL AS keyed,
+           athlete_id IS NOT NULL
+           AND year IS NOT NULL AND season IS NOT NULL AND city IS NOT NULL AS keyed,
            (SELECT count(*) FROM dim_athlete AS a
             WHERE a.athlete_id = r.athlete_id AND a.is_current) AS athletes,
            (SELECT count(*) FROM dim_games AS g

@@ -16,6 +16,7 @@ from starloom.quality import fields, files
 from starloom.session import concurrently
 from starloom.sources import ledger
 from starloom.sources.extract import Extract
+from starloom.sources.filesystem import materialize
 from starloom.sports import ATHLETES, DIM_ATHLETE, FEEDS, RESULTS
 
 
@@ -89,7 +90,7 @@ def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def redelivered_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Files that were sent again under another name, which a ledger of names cannot catch."""
     extract = Extract(spark, folder)
-    return files.find_redeliveries({feed: extract.raw(feed) for feed in FEEDS})
+    return files.find_redeliveries({feed: extract.raw(feed) for feed in FEEDS}, materialize)
 
 
 def typed_athletes(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,10 +22,12 @@ SELECT file_name, feed,
                  <> list_sort(required) THEN 'bad_header'
             WHEN lines IS NULL THEN 'no_rows'
             ELSE 'ok' END AS status,
-       coalesce(array_to_string([name FOR name IN required IF NOT list_contains(header, name)], ','),
-                '') AS missing_columns,
-       coalesce(array_to_string([name FOR name IN header IF NOT list_contains(required, name)], ','),
-                '') AS extra_columns,
+       coalesce(array_to_string(
+           [name FOR name IN required IF NOT list_contains(header, name)], ','
+       ), '') AS missing_columns,
+       coalesce(array_to_string(
+           [name FOR name IN header IF NOT list_contains(required, name)], ','
+       ), '') AS extra_columns,
        coalesce(lines, 0) AS data_lines,
        coalesce(too_short, 0) AS short_lines,
        coalesce(too_long, 0) AS long_lines

@@ -40,7 +40,12 @@ def check_unique_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """The facts against the rows of the full star, with dangling and multiplied ones apart."""
-    return checks.referential_integrity(Extract(spark, folder).star(FACT_RESULTS))
+    star = Extract(spark, folder).star(FACT_RESULTS)
+    sizes = [
+        dimension.agg(F.count("*")).scalar().alias(f"{spec.role}_rows")
+        for spec, dimension in star.dimensions.items()
+    ]
+    return checks.referential_integrity(star).select(*sizes, "*")
 
 
 def check_history_intervals(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from starloom.operators.history import latest_snapshot
 from starloom.plans import maintenance, publish
 from starloom.queries import RUN_TIME
 from starloom.sources.extract import Extract
-from starloom.sports import ATHLETES, DIM_ATHLETE, FACT_RESULTS, FEEDS, GAMES, RESULTS
+from starloom.sports import ATHLETES, DIM_ATHLETE, FACT_RESULTS, FEEDS, RESULTS, WIDE_RESULT_COLUMNS
 
 RESTORE_POINT = datetime(2024, 1, 1)
 
@@ -41,7 +41,7 @@ def warehouse_rebuild_from_raw(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_rollback(
     spark: SparkSession, folder: str, restore_point: datetime = RESTORE_POINT
 ) -> DataFrame:
-    """Return the star to its state at ``restore_point``, and list the athlete versions that stay."""
+    """Return the star to its state at ``restore_point``, and list the versions that stay."""
     lake = Extract(spark, folder).new_lake(DIM_ATHLETE, FACT_RESULTS)
     remaining = maintenance.roll_back(lake, FACT_RESULTS, restore_point)
     return remaining[DIM_ATHLETE].drop(*DIM_ATHLETE.attributes)
@@ -57,8 +57,7 @@ def surrogate_rekey(spark: SparkSession, folder: str) -> DataFrame:
 def star_results_export(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star as one wide table with a folder per year, each athlete as when loaded."""
     lake = Extract(spark, folder).new_lake(*FACT_RESULTS.tables)
-    columns = [*ATHLETES.columns, "is_current", *GAMES.columns, "sport", "event", "medal", "load_ts"]
-    return publish.export_wide_table(lake, FACT_RESULTS, columns, partition_by="year")
+    return publish.export_wide_table(lake, FACT_RESULTS, WIDE_RESULT_COLUMNS, partition_by="year")
 
 
 def gold_sql_access(
@@ -84,7 +83,7 @@ def refreshed_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bootstrapped_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the gold tables that a lake with only its athletes lacks, and count the rows of all."""
+    """Create the gold tables that a lake with only its athletes lacks, and count all rows."""
     lake = Extract(spark, folder).new_lake(DIM_ATHLETE)
     tables = {spec.name: lake.gold(spec) for spec in FACT_RESULTS.tables}
     for table in tables.values():

@@ -59,7 +59,9 @@ ORDER_COLUMNS = {
 }
 
 
-def revenue_by_segment(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def revenue_by_segment(
+    spark: SparkSession, folder: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Load the order star, and report orders and revenue by customer segment and year from it."""
     extract = Extract(spark, folder)
     orders = _trimmed(extract.table("orders", ORDER_COLUMNS)).withColumns(

@@ -19,12 +19,13 @@ _PLACEHOLDER_NAME = "name withheld"
 
 
 def career_summaries(star: Star) -> DataFrame:
-    """One record per athlete: span, games, sports, contests, medals and the longest medal streak."""
+    """One record per athlete: span, games, sports, contests, medals and longest medal streak."""
     medals = F.lit(list(MEDALS))
     rank = F.nullif(F.array_position(medals, F.col("medal")), F.lit(0)).cast("int")
     entries = require_keys(star.only(DIM_ATHLETE).weighted("athlete_id"), ["athlete_id"])
     # Editions that share a key would count its contests twice if they were joined one by one.
-    editions = star.dimensions[DIM_GAMES].groupBy("games_sk").agg(F.collect_set("year").alias("years"))
+    years = F.collect_set("year").alias("years")
+    editions = star.dimensions[DIM_GAMES].groupBy("games_sk").agg(years)
     appearances = (
         entries.groupBy("athlete_id", "games_sk", "sport", "event")
         .agg(F.min(rank).alias("rank"))
@@ -97,7 +98,9 @@ def identity_clusters(dimension: DataFrame) -> DataFrame:
         fold_case(F.col("sex")).alias("sex"),
         "birth_year",
     ).where(
-        ~F.col("name").isin("", _PLACEHOLDER_NAME) & (F.col("sex") != "") & F.isnotnull("birth_year")
+        ~F.col("name").isin("", _PLACEHOLDER_NAME)
+        & (F.col("sex") != "")
+        & F.isnotnull("birth_year")
     )
     links = link_by_shared_values(signatures, "athlete_id", ["name", "sex", "birth_year"])
     with scratch(dimension.sparkSession) as store:
@@ -122,7 +125,9 @@ def _longest_run(years: Column) -> Column:
     """The length of the longest run of consecutive numbers in an array, 0 if it is empty."""
 
     def state(last: Column, run: Column, longest: Column) -> Column:
-        return F.struct(last.cast("bigint").alias("last"), run.alias("run"), longest.alias("longest"))
+        return F.struct(
+            last.cast("bigint").alias("last"), run.alias("run"), longest.alias("longest")
+        )
 
     def extend(so_far: Column, year: Column) -> Column:
         run = F.when(year == so_far["last"] + 1, so_far["run"] + 1).otherwise(1)

@@ -125,7 +125,7 @@ def rate_by_age(star: Star) -> DataFrame:
 
 
 def load_summary(star: Star, run_time: datetime) -> DataFrame:
-    """Results, athletes and medals per games, and the results on versions opened at ``run_time``."""
+    """Results, athletes and medals per games, and results on versions opened at ``run_time``."""
     is_new_version = F.col("effective_from") == moment(run_time)
     return (
         star.weighted("athlete_id", "effective_from", *GAMES.keys)

@@ -48,8 +48,10 @@ def by_sport(star: Star) -> DataFrame:
         count = F.col(f"{name}_count")
         return F.try_divide(F.sum(count * F.col(f"{name}_mean")), F.sum(count))
 
-    count, mean, group = F.col("weight_count"), F.col("weight_mean"), Window.partitionBy("sport", "sex")
+    count, mean = F.col("weight_count"), F.col("weight_mean")
+    group = Window.partitionBy("sport", "sex")
     offset = mean - F.try_divide(F.sum(count * mean).over(group), F.sum(count).over(group))
+    deviation = F.when(F.sum(count) > 1, F.sqrt(F.sum("squares") / (F.sum(count) - 1)))
     return (
         pools.withColumn("squares", count * (F.col("variance") + offset * offset))
         .groupBy("sport", "sex")
@@ -57,7 +59,7 @@ def by_sport(star: Star) -> DataFrame:
             total("results").alias("results"),
             pooled_mean("height").alias("avg_height"),
             pooled_mean("weight").alias("avg_weight"),
-            F.when(F.sum(count) > 1, F.sqrt(F.sum("squares") / (F.sum(count) - 1))).alias("sd_weight"),
+            deviation.alias("sd_weight"),
             pooled_mean("change").alias("avg_weight_change"),
         )
     )
@@ -78,7 +80,7 @@ def percentiles(star: Star) -> DataFrame:
 
 
 def monthly_roster(dimension: DataFrame) -> DataFrame:
-    """Per month: the athletes on record as it began, their mean weight, and versions opened and closed.
+    """Per month: athletes on record as it began, their mean weight, versions opened and closed.
 
     Versions are not expanded into their months. They are reduced to spans of months and summed per
     span, and only those sums, whose number the calendar limits, are spread over the months.
@@ -119,7 +121,7 @@ def monthly_roster(dimension: DataFrame) -> DataFrame:
 
 
 def _weight_spans(versions: DataFrame, last_month: Column) -> DataFrame:
-    """Per athlete, disjoint spans of months, ``first`` to ``last``, with the weight as they began."""
+    """Per athlete, disjoint spans of months, ``first`` to ``last``, and the weight in them."""
     instant = F.expr("INTERVAL 1 MICROSECOND")
     first = month_number(F.col("effective_from") - instant) + 1
     last = F.least(month_number(F.col("effective_to") - instant), last_month)

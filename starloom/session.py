@@ -23,6 +23,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs dozens of short plans, and a stream the same ones for every batch. These two let
+    # the code generated for them be compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -37,6 +41,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     All of them have ended before the first failure, if any, is raised.
     """
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
@@ -53,14 +59,21 @@ def local_frame(
     return spark.createDataFrame(values, ddl(columns))
 
 
-def write_counting(
-    write: Callable[[DataFrame], object], rows: DataFrame, **figures: Column
-) -> dict[str, int]:
-    """Run ``write(rows)`` and return the number of ``rows`` and further aggregate ``figures``.
+def observed(frame: DataFrame, /, **figures: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that has the aggregate ``figures`` once they are used.
 
-    They are taken in passing, without reading anything twice.
+    Figures are taken in passing, without reading anything twice. Observe after a plan's last
+    shuffle: only there does a task that is run again count once.
     """
     observation = Observation()
     aggregates = [figure.alias(name) for name, figure in figures.items()]
-    write(rows.observe(observation, F.count("*").alias("rows"), *aggregates))
+    return frame.observe(observation, *aggregates), observation
+
+
+def write_counting(
+    write: Callable[[DataFrame], object], rows: DataFrame, **figures: Column
+) -> dict[str, Any]:
+    """Run ``write(rows)`` and return the number of ``rows`` and the ``observed`` figures."""
+    rows, observation = observed(rows, rows=F.count("*"), **figures)
+    write(rows)
     return observation.get

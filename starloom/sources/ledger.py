@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.functions.file_names import feed_name, written_at
 from starloom.model import Columns, Feed
 from starloom.operators.conform import keep_greatest
+from starloom.operators.timeline import Timeline
 
 # A ledger taken over from elsewhere needs only the first two columns.
 LEDGER_COLUMNS: Columns = {
@@ -35,6 +36,12 @@ def unprocessed(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     return listing.join(ledger.select("file_name"), "file_name", "left_anti")
 
 
+def last_loaded(ledger: DataFrame) -> Row | None:
+    """The most recent entry, not counting those taken over without a ``modified_at``."""
+    recent_first = map(F.desc, ("processed_at", *LOAD_ORDER))
+    return ledger.where(F.isnotnull("modified_at")).orderBy(*recent_first).first()
+
+
 def with_feed(listing: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The files that belong to one of ``feeds``, with its name as ``feed``."""
     named = listing.withColumn("feed", feed_name(F.col("file_name"), feeds))
@@ -52,18 +59,17 @@ def load_queue(listing: DataFrame, ledger: DataFrame, feeds: Sequence[Feed]) ->
 
     A file ``is_late`` if one ahead of it in the queue was written after it.
     """
-    queue = Window.partitionBy("feed").orderBy(*LOAD_ORDER)
-    latest_ahead = F.max("written_at").over(queue)
-    return (
-        with_feed(unprocessed(listing, ledger), feeds)
-        .withColumn("written_at", written_at(F.col("file_name")))
-        .select(
-            "file_name",
-            "feed",
-            "modified_at",
-            "written_at",
-            F.row_number().over(queue).alias("queue_position"),
-            F.lead("file_name").over(queue).isNull().alias("is_newest"),
-            F.coalesce(latest_ahead > F.col("written_at"), F.lit(False)).alias("is_late"),
-        )
+    files = with_feed(unprocessed(listing, ledger), feeds)
+    queue = Timeline.of(files, ["feed"], LOAD_ORDER)
+    files = files.withColumn("written_at", written_at(F.col("file_name")))
+    files = queue.before(files, F.sum, _files_ahead=F.lit(1))
+    files = queue.before(files, F.max, _latest_ahead=F.col("written_at"))
+    return queue.next(files, _next_file=F.col("file_name")).select(
+        "file_name",
+        "feed",
+        "modified_at",
+        "written_at",
+        (F.coalesce("_files_ahead", F.lit(0)) + 1).cast("int").alias("queue_position"),
+        F.isnull("_next_file").alias("is_newest"),
+        F.coalesce(F.col("_latest_ahead") > F.col("written_at"), F.lit(False)).alias("is_late"),
     )

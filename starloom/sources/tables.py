@@ -85,6 +85,11 @@ class Table:
         """Add ``rows`` and return them as stored. ``label`` works as in ``replace``."""
         return self._write(rows, "append", label)
 
+    def compact(self) -> None:
+        """Rewrite the table as one load of well-sized files, which needs no ``origin`` any more."""
+        partition = [self.partition_by] if self.partition_by else []
+        self.replace(self.read().hint("rebalance", *partition))
+
     def written_as(self, label: str) -> DataFrame | None:
         """The rows of the finished write with this label, if there is one."""
         paths = [load.path for load in self.loads() if load.label == label]

@@ -49,6 +49,16 @@ FACT_RESULTS = Fact(
     values=("medal",),
 )
 
+# A result as BI tools get it: the athlete as they were when it was loaded, the games, the outcome.
+WIDE_RESULT_COLUMNS = (
+    *ATHLETES.columns,
+    "is_current",
+    *GAMES.columns,
+    *FACT_RESULTS.details,
+    *FACT_RESULTS.values,
+    "load_ts",
+)
+
 # One sport and event at one edition of the games.
 CONTEST = ("games_sk", "sport", "event")
 

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import random
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -41,20 +42,21 @@ _ARROW_TYPES = {
 }
 _NAN, _INFINITY = float("nan"), float("inf")
 _IDS = [*range(1, 40), *[999] * 12, -7, 0, 2**53, 2**53 + 1]
-_NAMES = ["Ana Vale", "ana vale\t", "Bo, Jr", 'Cy "Ace"', "Name Withheld", "Ёлка", "\U0001f3c5", "Ａ"]
-_NAMES += ["back\\slash", "end\\", '\\"', "#hash", "", *(f"Name {n}" for n in range(40))]
-_GAMES = [(year, season, "Évora") for year in (2018, 2019, 2020, 2023) for season in ("Summer", "Winter")]
+_NAMES = ["Ana Vale", "ana vale\t", "Bo, Jr", 'Cy "Ace"', "Name Withheld", "Ёлка", "\U0001f3c5"]
+_NAMES += ["Ａ", "back\\slash", "end\\", '\\"', "#hash", "", *(f"Name {n}" for n in range(40))]
+_GAMES = [*product((2018, 2019, 2020, 2023), ("Summer", "Winter"), ["Évora"])]
 _GAMES += [(2019, "Summer", "évora"), (2019, "summer", ""), (2025, "Winter", "Oslo")]
 
 _TEXTS = {
-    "athlete_id": [*map(str, _IDS), "41", "42", "43", " 7 ", "007", "+7", "7.9", "-7.9", ".5", "7\t"]
-    + ["1e2", "NA", " ", "", None, "9" * 20, "٧", "7\xa0"],
+    "athlete_id": [*map(str, _IDS), "41", "42", "43", " 7 ", "007", "+7", "7.9", "-7.9", ".5"]
+    + ["7\t", "1e2", "NA", " ", "", None, "9" * 20, "٧", "7\xa0"],
     "full_name": [*_NAMES[:14], " Ana Vale ", "  ", None],
     "sex": ["F", "F", "M", " M", "f", None],
     "birth_year": ["1990", "1990", "1990.0", "2001", "3000000000", "199?", None],
     "height": ["180", "180", "180.0", "1.8e2", "-1", None, "NaN", "180cm", "180d"],
     "weight": ["72", "72", " 72.0", "72.5", "-1", "", "Infinity", "inf", "72,5", "0", "-0"],
-    "year": ["2019"] * 6 + ["2018", "2020", "2023", " 2025", "2019.5", "2030", "0", "10000", "TBD", None],
+    "year": ["2019"] * 6
+    + ["2018", "2020", "2023", " 2025", "2019.5", "2030", "0", "10000", "TBD", None],
     "season": ["Summer"] * 6 + ["Winter", " Winter ", "summer", "Summer\t", "", None],
     "city": ["Évora"] * 9 + ["évora", "Évora", "ÉVORA\xa0", "Evora", "Oslo", "  ", None],
     "sport": ["Luge", "Luge", " Luge", "Judo", "LUGE", " ", None],
@@ -71,7 +73,8 @@ _LANDINGS = [
     datetime(2026, 3, 9),
 ]
 _STAMPS = ["05-01-2026_06_00", "31-02-2026_10_00", "08-03-2026_02_30", "01-01-2026_24_00", "fixes"]
-_STAMPS += ["01-02-2026_00_00", "again 05-01-2026_06_00", "[é+%20]_28-12-2025_23_59", "15-01-2026_06_00"]
+_STAMPS += ["01-02-2026_00_00", "again 05-01-2026_06_00", "[é+%20]_28-12-2025_23_59"]
+_STAMPS += ["15-01-2026_06_00"]
 _HISTORY = [
     datetime(2012, 7, 1),
     datetime(2018, 3, 11, 2, 30),
@@ -106,7 +109,8 @@ def _draw(rng: random.Random, count: int, *choices: Sequence) -> list[tuple]:
 
 
 def _raw_folder(rng: random.Random) -> dict[str, list[tuple]]:
-    listing = [(name, _LANDINGS[-1]) for name in ("games.csv", "Results_x.csv", "athletes_x.csv.tmp")]
+    strays = ("games.csv", "Results_x.csv", "athletes_x.csv.tmp")
+    listing = [(name, _LANDINGS[-1]) for name in strays]
     tables = {"batch_files": listing, "processed_files": [("games_gone.csv", _LANDINGS[0])]}
     for feed, size in zip(FEEDS, (45, 4, 90)):
         lines = tables[f"raw_{feed.name}"] = []
