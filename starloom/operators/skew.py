@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import quoted
 
-SAMPLE_FRACTION = 0.01
-# A key with fewer rows is no burden for one task.
-HOT_KEY_ROWS = 20_000
+# The number of rows from which a key counts as hot. Fewer are no burden for one task.
+HOT_KEY_SETTING = "spark.starloom.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 20_000
+# The sample is sized to hold this many rows of a key that is just hot.
+SAMPLED_ROWS_PER_HOT_KEY = 200
 # Only the heaviest keys are split. Any other holds under a thousandth of the rows.
 HEAVIEST_KEYS = 1_000
 
@@ -33,14 +35,16 @@ def find_hot_keys(
     """
     if fits_broadcast(rows):
         return None
+    hot_key_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    sampled_rows = min(SAMPLED_ROWS_PER_HOT_KEY, hot_key_rows)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     size = F.count_distinct(F.xxhash64(*distinct_by)) if distinct_by else F.count("*")
     heaviest = (
         rows.select(*keys, *distinct_by)
-        .sample(SAMPLE_FRACTION, seed=0)
+        .sample(sampled_rows / hot_key_rows, seed=0)
         .groupBy(F.expr(key_hash).alias("key_hash"))
         .agg(size.alias("size"))
-        .where(F.col("size") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+        .where(F.col("size") >= sampled_rows)
         .orderBy(F.desc("size"))
         .take(HEAVIEST_KEYS)
     )
