@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 WHOLE_TYPES = frozenset({"tinyint", "smallint", "int", "bigint"})
 REAL_TYPES = frozenset({"float", "double"})
 
-_DIGITS = r"\A[0-9]++\z"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _WHOLE = rf"\A\s*+{_DECIMAL}\s*+\z"
 _REAL = rf"\A\s*+(?:{_DECIMAL}(?:[eE][+-]?\d++)?|NaN|[+-]?Infinity)\s*+\z"
@@ -23,14 +22,13 @@ def whole_number(text: Column, sql_type: str = "bigint") -> Column:
     """A decimal number with its fraction cut off; null if it does not fit ``sql_type``."""
     before_point = F.substring_index(text, ".", 1).try_cast(sql_type)
     zero = F.when(text.rlike(_FRACTION_ONLY), F.lit(0).cast(sql_type))
-    # Nearly all values are plain digits, which are read in half the time.
-    plain = F.when(text.rlike(_DIGITS), text.try_cast(sql_type))
+    plain = F.when(_is_plain(text) & ~text.contains("."), text.try_cast(sql_type))
     return plain.when(text.rlike(_WHOLE), F.coalesce(before_point, zero))
 
 
 def real_number(text: Column, sql_type: str = "double") -> Column:
     """A decimal number with an optional exponent, ``NaN`` or ``Infinity``."""
-    return F.when(text.rlike(_REAL), text.try_cast(sql_type))
+    return F.when(_is_plain(text) | text.rlike(_REAL), text.try_cast(sql_type))
 
 
 def trimmed_text(text: Column) -> Column:
@@ -47,3 +45,11 @@ def lenient_cast(text: Column, sql_type: str) -> Column:
     if sql_type in REAL_TYPES:
         return real_number(text, sql_type)
     return text.try_cast(sql_type)
+
+
+def _is_plain(text: Column) -> Column:
+    """True if the text starts with 1 to 9 and ends in a digit, as nearly every number does.
+
+    Spark's casts take nothing of that shape that the patterns refuse, so it needs no pattern.
+    """
+    return text.between("1", ":") & F.substring(text, -1, 1).between("0", "9")

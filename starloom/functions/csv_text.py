@@ -20,18 +20,24 @@ def header_names(text: Column) -> Column:
     """The lower-cased, untrimmed names of a file's header; none for a file without content."""
     line = F.regexp_extract(text, _FIRST_LINE, 1)
     names = F.transform(split_fields(line), lambda field: F.lower(unquote(field)))
-    return F.when(F.trim(line) != "", names).otherwise(F.array().cast("array<string>"))
+    return F.when(has_content(line), names).otherwise(F.array().cast("array<string>"))
 
 
-def data_lines(text: Column) -> Column:
-    """The non-blank lines after a file's header."""
-    lines = F.split(F.regexp_replace(text, _FIRST_LINE, ""), r"\r?\n")
-    return F.filter(lines, lambda line: F.trim(line) != "")
+def lines_after_header(text: Column) -> Column:
+    """The lines that follow a file's header, blank ones included."""
+    body = F.regexp_replace(text, _FIRST_LINE, "")
+    return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def has_content(line: Column) -> Column:
+    """False for a line that is empty or all spaces."""
+    return F.trim(line) != ""
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    """The fields of a line, still in their quotes. Only a line with quotes needs the pattern."""
+    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:

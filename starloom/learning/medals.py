@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.learning.models import Training, linear_score, report_quality, store_model
 from starloom.operators.conform import count_copies, require_keys
-from starloom.operators.skew import lookup
+from starloom.operators.joins import lookup
 from starloom.operators.star import Star
 from starloom.reports.measures import is_medal
 from starloom.session import concurrently

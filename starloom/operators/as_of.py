@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.times import moment, never
 from starloom.model import HistoryDimension, Store
 from starloom.operators.conform import keep_greatest, require_keys, union_all
-from starloom.operators.skew import lookup
+from starloom.operators.joins import lookup
 from starloom.operators.timeline import Timeline
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.model import HistoryDimension
 from starloom.operators.conform import require_keys
 from starloom.operators.history import current_rows, tracked_state
-from starloom.operators.skew import lookup
+from starloom.operators.joins import lookup
 from starloom.operators.timeline import Timeline
 
 
@@ -95,7 +95,7 @@ def change_log(dimension: DataFrame, spec: HistoryDimension) -> DataFrame:
         for column in (old[name].alias(f"old_{name}"), F.col(name).alias(f"new_{name}"))
     ]
     return (
-        timeline.previous(versions.distinct().withColumns(ranking), _old=version)
+        timeline.previous(timeline.gather(versions).distinct().withColumns(ranking), _old=version)
         .where(old["_state"] != state)
         .select(
             *spec.keys,

@@ -13,7 +13,7 @@ from starloom.model import Dimension, Fact, HistoryDimension
 from starloom.operators.as_of import version_end
 from starloom.operators.conform import count_copies, require_keys, union_all
 from starloom.operators.fact_merge import with_grain
-from starloom.operators.skew import lookup
+from starloom.operators.joins import lookup
 from starloom.operators.star import Star
 from starloom.operators.timeline import Timeline
 
@@ -61,13 +61,14 @@ def broken_histories(dimension: DataFrame, spec: HistoryDimension) -> DataFrame:
     """
     start, end = F.col("effective_from"), version_end()
     keyed = require_keys(dimension, spec.keys)
-    starts = keyed.groupBy(*spec.keys, "effective_from").agg(
+    timeline = Timeline.of(keyed, spec.keys, ["effective_from"])
+    by_start = timeline.gather(keyed).groupBy(*spec.keys, "effective_from")
+    starts = by_start.agg(
         F.count("*").alias("versions"),
         F.count_if(F.col("is_current") != F.isnull("effective_to")).alias("wrong_flags"),
         F.count_if(start < end).alias("lasting"),
         F.max(F.when(start < end, end)).alias("reach"),
     )
-    timeline = Timeline.of(keyed, spec.keys, ["effective_from"])
     lasting, covered_until = F.col("lasting"), F.col("covered_until")
     # Of the lasting versions that share a start, all but the first overlap in any case.
     overlaps = lasting - F.when(start < covered_until, 0).otherwise(1)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model import Store
-from starloom.operators.skew import lookup
+from starloom.operators.joins import lookup
 
 
 def link_by_shared_values(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:

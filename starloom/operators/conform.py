@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starloom.functions.casts import lenient_cast
@@ -41,12 +41,19 @@ def keep_greatest(
     """
     order = [name for name in dict.fromkeys([*precedence, *rows.columns]) if name not in keys]
     aggregates = [figure.alias(name) for name, figure in figures.items()]
-    # Spark sorts for this aggregate. A leading hash settles most comparisons in one step.
-    lead = [F.xxhash64(*keys)] if len(keys) > 1 else []
-    kept = rows.groupBy(*lead, *keys).agg(F.max(F.struct(*order)).alias("_row"), *aggregates)
+    kept = group_by_hashed(rows, keys).agg(F.max(F.struct(*order)).alias("_row"), *aggregates)
     return kept.select(*keys, "_row.*", *figures).select(*rows.columns, *figures)
 
 
+def group_by_hashed(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """``groupBy`` for aggregates of structs or text, for which Spark sorts the rows.
+
+    A leading hash of the keys settles most comparisons in one step. Select it away afterwards.
+    """
+    lead = [F.xxhash64(*keys)] if len(keys) > 1 else []
+    return rows.groupBy(*lead, *keys)
+
+
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     """The distinct rows, each with the number of times that it occurs."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))

@@ -16,7 +16,7 @@ from starloom.functions.times import earliness, moment
 from starloom.model import DimensionRows, Fact, HistoryDimension
 from starloom.operators.conform import keep_greatest, require_keys
 from starloom.operators.facts import as_facts, key_owners, resolve_keys
-from starloom.operators.skew import join_nulls_equal, lookup
+from starloom.operators.joins import lookup, unseen_rows
 from starloom.operators.timeline import Timeline
 
 
@@ -54,10 +54,9 @@ def missing_facts(
     stored: DataFrame, delivered: DataFrame, spec: Fact, load_time: datetime
 ) -> DataFrame:
     """Facts for the resolved grains of ``one_per_grain`` that ``with_grain`` does not have."""
-    stored_grains = stored.select(*spec.grain).distinct()
+    members = [name for name in spec.grain if name not in spec.details]
     resolved = require_keys(delivered, spec.surrogate_keys)
-    unseen = join_nulls_equal(resolved, stored_grains, spec.grain, "left_anti")
-    return as_facts(unseen, spec, load_time)
+    return as_facts(unseen_rows(resolved, stored.select(*spec.grain), members), spec, load_time)
 
 
 def correct_facts(
@@ -143,11 +142,9 @@ def compare_facts(old: DataFrame, new: DataFrame, spec: Fact) -> DataFrame:
 
 def correction_log(rows: DataFrame, spec: Fact) -> DataFrame:
     """One row for each time a delivery changed a fact's values, with ``old_`` and ``new_`` ones."""
-    identity = [*spec.natural_grain, "landed_at"]
-    timeline = Timeline.of(rows, spec.natural_grain, ["landed_at"])
-    deliveries = keep_greatest(
-        require_keys(rows, spec.feed.keys).select(*identity, *spec.values), identity
-    )
+    keyed = require_keys(rows, spec.feed.keys)
+    timeline = Timeline.of(keyed, spec.natural_grain, ["landed_at"])
+    deliveries = timeline.deduplicate(keyed.select(*spec.natural_grain, "landed_at", *spec.values))
     values = F.struct(*spec.values)
     steps = timeline.previous(deliveries, _old=F.struct("landed_at", values.alias("values")))
     corrections = steps.where(F.col("_old.values") != values)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import all_present
 from starloom.functions.times import always, moment, never
-from starloom.model import Dimension, DimensionRows, Fact, HistoryDimension
+from starloom.model import Dimension, DimensionRows, Fact, HistoryDimension, Store
 from starloom.operators.conform import require_keys
 from starloom.operators.history import current_rows
-from starloom.operators.skew import lookup
+from starloom.operators.joins import can_narrow, lookup, narrow_to
 
 
 def loadable_rows(dimension: DataFrame, spec: Dimension) -> DataFrame:
@@ -37,6 +37,25 @@ def key_owners(dimension: DataFrame, spec: Dimension) -> DataFrame:
     return owners.select(spec.surrogate_key, "_owner.*")
 
 
+def narrow_dimensions(dimensions: DimensionRows, batch: DataFrame, store: Store) -> DimensionRows:
+    """Cut large dimensions down to the rows that matter for merging a small typed ``batch``.
+
+    What is left is small enough to broadcast, so the merge shuffles neither a dimension nor the
+    stored facts. Rows that share a surrogate key stay together, which keeps ``key_owners`` right.
+    """
+
+    def narrowed(dimension: DataFrame, spec: Dimension) -> DataFrame:
+        if not can_narrow(dimension, batch, spec.keys):
+            return dimension
+        key = [spec.surrogate_key]
+        wanted = store(narrow_to(dimension, batch, spec.keys).select(*key))
+        if not can_narrow(dimension, wanted, key):
+            return dimension
+        return store(narrow_to(dimension, wanted, key))
+
+    return {spec: narrowed(dimension, spec) for spec, dimension in dimensions.items()}
+
+
 def match_members(rows: DataFrame, dimensions: DimensionRows) -> DataFrame:
     """Add surrogate keys by plain joins: a miss drops a row and a doubled member doubles it."""
     matched = rows

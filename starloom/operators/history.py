@@ -17,7 +17,7 @@ from starloom.functions.keys import version_key
 from starloom.functions.times import moment
 from starloom.model import HistoryDimension
 from starloom.operators.conform import keep_greatest, require_keys
-from starloom.operators.skew import lookup
+from starloom.operators.joins import lookup, narrow_to
 from starloom.operators.timeline import Timeline
 
 
@@ -75,10 +75,9 @@ def derive_versions(sightings: DataFrame, spec: HistoryDimension, timeline: Time
 def versions_from_changes(changes: DataFrame, spec: HistoryDimension, time: Column) -> DataFrame:
     """``derive_versions`` for a typed feed with duplicates and null keys, each row at ``time``."""
     timed = changes.select(*spec.feed.columns, time.alias("effective_from"))
+    timed = require_keys(timed, [*spec.keys, "effective_from"])
     timeline = Timeline.of(timed, spec.keys, ["effective_from"])
-    identity = [*spec.keys, "effective_from"]
-    sightings = keep_greatest(require_keys(timed, identity), identity, spec.precedence)
-    return derive_versions(sightings, spec, timeline)
+    return derive_versions(timeline.deduplicate(timed, spec.precedence), spec, timeline)
 
 
 def build_history(changes: DataFrame, spec: HistoryDimension, time: Column) -> DataFrame:
@@ -97,11 +96,9 @@ def restate_history(
     timed = changes.select(
         *spec.feed.columns, valid_time.alias("effective_from"), arrival_time.alias("_arrival")
     )
+    timed = require_keys(timed, [*spec.keys, "effective_from"])
     timeline = Timeline.of(timed, spec.keys, ["effective_from"])
-    identity = [*spec.keys, "effective_from"]
-    sightings = keep_greatest(
-        require_keys(timed, identity), identity, spec.precedence, known_at=F.min("_arrival")
-    )
+    sightings = timeline.deduplicate(timed, spec.precedence, known_at=F.min("_arrival"))
     sightings = timeline.after(sightings, F.min, _newer_known_at=F.col("known_at"))
     arrived_late = F.coalesce(F.col("_newer_known_at") < F.col("known_at"), F.lit(False))
     return derive_versions(sightings, spec, timeline).select(
@@ -132,8 +129,8 @@ def expire_changed(current: DataFrame, versions: DataFrame, spec: HistoryDimensi
 def unstored_versions(current: DataFrame, versions: DataFrame, spec: HistoryDimension) -> DataFrame:
     """``versions`` without those first ones that only repeat a ``current`` row."""
     state = tracked_state(spec).alias("_state")
-    stored_states = require_keys(current, spec.keys).select(*spec.keys, state).distinct()
     first = versions.where("is_first").select(*spec.columns, state)
+    stored_states = narrow_to(current, first, spec.keys).select(*spec.keys, state).distinct()
     unseen = first.join(stored_states, [*spec.keys, "_state"], "left_anti").select(*spec.columns)
     return unseen.unionByName(versions.where(~F.col("is_first")).select(*spec.columns))
 

@@ -13,7 +13,7 @@ from starloom.functions.times import moment, whole_seconds
 from starloom.model import Dimension, HistoryDimension
 from starloom.operators.conform import keep_greatest, require_keys
 from starloom.operators.facts import current_keys, key_owners
-from starloom.operators.skew import lookup
+from starloom.operators.joins import lookup
 from starloom.operators.timeline import Timeline
 
 
@@ -27,8 +27,9 @@ def mend_history(dimension: DataFrame, spec: HistoryDimension) -> DataFrame:
     timeline = Timeline.of(keyed, spec.keys, ["effective_from"])
     end = F.col("_next_start")
     sound = end.eqNullSafe(F.col("effective_to")) & (end.isNull() == F.col("is_current"))
+    kept = _one_per_start(timeline.gather(keyed), spec)
     return (
-        timeline.next(_one_per_start(keyed, spec), _next_start=F.col("effective_from"))
+        timeline.next(kept, _next_start=F.col("effective_from"))
         .withColumns({"effective_to": end, "is_current": end.isNull(), "mended": ~sound})
         .select(*spec.columns, "mended", "removed_rows")
     )

@@ -1,13 +1,12 @@
-"""Joins that stay balanced when one key, such as a catch-all id, holds much of a table.
+"""Finding the keys, such as a catch-all id, that hold too many rows for one task.
 
-Adaptive execution cannot split a skewed join whose other side has just been aggregated on the
-join key, and nearly every dimension lookup has that shape. So hot keys are salted here. The
-sample that finds them only steers partitioning; results are the same whatever it finds.
+They are found in a sample. It only steers partitioning; results are the same whatever it finds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,94 +21,50 @@ SAMPLED_ROWS_PER_HOT_KEY = 200
 # Only the heaviest keys are split. Any other holds under a thousandth of the rows.
 HEAVIEST_KEYS = 1_000
 
-_SALT = "_salt"
 
+@dataclass(frozen=True, eq=False)
+class HotKeys:
+    """Conditions on the key columns; each is None if it would hold for no key.
 
-def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], distinct_by: Sequence[str] = ()
-) -> Column | None:
-    """A condition that is true for the keys with very many rows, or None if there are none.
+    ``heavy`` keys have very many rows. ``varied`` keys still do once their repeats are merged.
+    """
+
+    heavy: Column | None = None
+    varied: Column | None = None
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], distinct_by: Sequence[str] = ()) -> HotKeys:
+    """The hot keys of ``rows``, where rows of a key that agree in ``distinct_by`` are repeats.
 
-    With ``distinct_by``, rows that agree in those columns count once. This runs a Spark job,
-    unless all the rows together are small enough for one task.
+    This runs a Spark job, unless all the rows together are small enough for one task.
     """
     if fits_broadcast(rows):
-        return None
+        return HotKeys()
     hot_key_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sampled_rows = min(SAMPLED_ROWS_PER_HOT_KEY, hot_key_rows)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    size = F.count_distinct(F.xxhash64(*distinct_by)) if distinct_by else F.count("*")
+    variety = F.count_distinct(F.xxhash64(*distinct_by)) if distinct_by else F.count("*")
     heaviest = (
         rows.select(*keys, *distinct_by)
         .sample(sampled_rows / hot_key_rows, seed=0)
         .groupBy(F.expr(key_hash).alias("key_hash"))
-        .agg(size.alias("size"))
+        .agg(F.count("*").alias("size"), variety.alias("variety"))
         .where(F.col("size") >= sampled_rows)
         .orderBy(F.desc("size"))
         .take(HEAVIEST_KEYS)
     )
-    if not heaviest:
-        return None
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in heaviest)})")
+
+    def is_one_of(hashes: Sequence[int]) -> Column | None:
+        listed = ", ".join(f"{value}L" for value in hashes)
+        return F.expr(f"{key_hash} IN ({listed})") if hashes else None
+
+    return HotKeys(
+        heavy=is_one_of([key.key_hash for key in heaviest]),
+        varied=is_one_of([key.key_hash for key in heaviest if key.variety >= sampled_rows]),
+    )
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """True if Spark's size estimate is within the session's limit for broadcast joins."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    nulls_equal: bool = False,
-    keys_from: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a ``table`` that has few rows per key.
-
-    A table within the broadcast limit is left to Spark to broadcast. For a larger one, the rows
-    of each hot key are spread over all shuffle partitions and its table rows are sent to each.
-    ``keys_from`` is a cheaper frame with the same keys as ``rows`` in which to look for hot ones.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup cannot be a {how} join")
-    join = join_nulls_equal if nulls_equal else _join
-    # Equal values of different types hash differently, so they could not be salted alike.
-    same_types = rows.select(*keys).dtypes == table.select(*keys).dtypes
-    is_hot = None
-    if same_types and not fits_broadcast(table):
-        is_hot = find_hot_keys(rows if keys_from is None else keys_from, keys)
-    if is_hot is None:
-        return join(rows, table, keys, how)
-
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Unlike a random number, the partition id is the same when a lost task is run again; unlike
-    # a hash of the row, it also spreads identical rows.
-    own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted_rows = rows.withColumn(_SALT, own_salt)
-    salted_table = table.withColumn(_SALT, every_salt)
-    return join(salted_rows, salted_table, [*keys, _SALT], how).drop(_SALT)
-
-
-def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the rows of a large ``table`` whose keys a batch lacks, if that needs no shuffle.
-
-    Use it ahead of a join of the two: a small batch then costs a scan of the table, not a shuffle.
-    """
-    wanted = batch.select(*keys).distinct()
-    return table.join(wanted, list(keys), "left_semi") if fits_broadcast(wanted) else table
-
-
-def join_nulls_equal(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null matches null. The key columns are those of ``rows``."""
-    renamed = {key: f"_table_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    return rows.join(table, list(keys), how)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.model import Dimension, DimensionRows
 from starloom.operators.conform import count_copies
-from starloom.operators.skew import lookup
+from starloom.operators.joins import lookup
 
 
 @dataclass(frozen=True, eq=False)

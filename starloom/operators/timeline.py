@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starloom.operators.conform import keep_greatest
 from starloom.operators.skew import find_hot_keys
 
 # The histories of hot keys are cut into 2 ** SLICE_BITS slices of about equal size.
@@ -26,11 +27,12 @@ class Timeline:
 
     Without hot keys every method is a plain window per key. A hot key's history is sliced at the
     ``cut_points``: the window runs per slice, and one summary row tells each slice what came
-    before it.
+    before it. A timeline ``is_balanced`` if no key has very many rows, even counting repeats.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
+    is_balanced: bool = False
     is_hot: Column | None = None
     cut_points: Column | None = None
 
@@ -40,10 +42,25 @@ class Timeline:
 
         ``rows`` may still have duplicates, so pass them before any aggregation.
         """
-        is_hot = find_hot_keys(rows, keys, distinct_by=order)
-        if is_hot is None:
-            return cls(keys, order)
-        return cls(keys, order, is_hot, _pick_cut_points(rows.where(is_hot), F.struct(*order)))
+        hot = find_hot_keys(rows, keys, distinct_by=order)
+        if hot.varied is None:
+            return cls(keys, order, is_balanced=hot.heavy is None)
+        cut_points = _pick_cut_points(rows.where(hot.varied), F.struct(*order))
+        return cls(keys, order, is_hot=hot.varied, cut_points=cut_points)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Prepare ``rows`` for an aggregate per key and position that windows are to follow.
+
+        Balanced rows are brought together by key, so that both steps share one shuffle. Others
+        stay where they are, for the aggregate to reduce them before they move.
+        """
+        return rows.repartition(*self.keys) if self.is_balanced else rows
+
+    def deduplicate(
+        self, rows: DataFrame, precedence: Sequence[str] = (), **figures: Column
+    ) -> DataFrame:
+        """``keep_greatest`` per key and position, which makes ``rows`` fit for the windows."""
+        return keep_greatest(self.gather(rows), [*self.keys, *self.order], precedence, **figures)
 
     def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add columns that hold ``values`` of the row before."""

@@ -1,6 +1,7 @@
 """Jobs that bring typed deliveries into a stored fact table, or set aside those that do not fit.
 
-Each changes the facts in a single write and can be repeated without effect.
+Each changes the facts in a single write and can be repeated without effect. For a batch that is
+small enough to broadcast, the stored tables are scanned but never shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from starloom.functions.columns import all_present, total
 from starloom.model import DimensionRows, Fact
 from starloom.operators import fact_merge
 from starloom.operators.conform import union_all
-from starloom.operators.facts import find_early_arrivals, find_orphans
+from starloom.operators.facts import find_early_arrivals, find_orphans, narrow_dimensions
+from starloom.operators.skew import fits_broadcast
 from starloom.session import concurrently, write_counting
 from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
@@ -38,9 +40,10 @@ class MergeReport:
 
 def append_new_facts(lake: Lake, spec: Fact, rows: DataFrame, load_time: datetime) -> MergeReport:
     """Append the grains that the table lacks, as first delivered. No stored fact is rewritten."""
-    table, dimensions = lake.gold(spec), lake.dimensions(spec)
-    stored = fact_merge.with_grain(table.read(missing_ok=True), dimensions)
+    table = lake.gold(spec)
     with scratch(lake.spark) as store:
+        dimensions = narrow_dimensions(lake.dimensions(spec), rows, store)
+        stored = fact_merge.with_grain(table.read(missing_ok=True), dimensions, "inner")
         delivered = store(fact_merge.one_per_grain(rows, spec, dimensions, latest=False))
         missing = fact_merge.missing_facts(stored, delivered, spec, load_time)
         return _report(spec, delivered, write_counting(table.append, missing)["rows"])
@@ -48,9 +51,13 @@ def append_new_facts(lake: Lake, spec: Fact, rows: DataFrame, load_time: datetim
 
 def upsert_facts(lake: Lake, spec: Fact, rows: DataFrame, load_time: datetime) -> MergeReport:
     """Insert the grains that the table lacks, and let the last delivery correct the others."""
-    table, dimensions = lake.gold(spec), lake.dimensions(spec)
-    stored = fact_merge.with_grain(table.read(missing_ok=True), dimensions)
+    table = lake.gold(spec)
     with scratch(lake.spark) as store:
+        dimensions = narrow_dimensions(lake.dimensions(spec), rows, store)
+        stored = fact_merge.with_grain(table.read(missing_ok=True), dimensions)
+        if not all(map(fits_broadcast, dimensions.values())):
+            # These rows are read up to three times, and each would shuffle the facts again.
+            stored = store(stored)
         delivered = store(fact_merge.one_per_grain(rows, spec, dimensions, latest=True))
         corrected = fact_merge.correct_facts(stored, delivered, spec, load_time)
         missing = fact_merge.missing_facts(stored, delivered, spec, load_time)
@@ -69,7 +76,8 @@ def restate_scopes(
     """Rebuild the facts of every delivered ``scope`` from its last delivery; keep all others."""
     table = lake.gold(spec)
     with scratch(lake.spark) as store:
-        records = store(fact_merge.distinct_records(rows, spec, lake.dimensions(spec)))
+        dimensions = narrow_dimensions(lake.dimensions(spec), rows, store)
+        records = store(fact_merge.distinct_records(rows, spec, dimensions))
         stored = table.read(missing_ok=True)
         facts = fact_merge.restate_facts(stored, records, spec, scope, load_time)
         counts = write_counting(table.replace, facts, inserted=F.count_if("restated"))

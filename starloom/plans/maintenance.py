@@ -13,7 +13,7 @@ from starloom.functions.times import moment
 from starloom.model import Dimension, Fact, HistoryDimension
 from starloom.operators import repair
 from starloom.operators.conform import count_copies, require_keys
-from starloom.operators.skew import lookup
+from starloom.operators.joins import lookup
 from starloom.plans.audit import IntegrityError, audit_dimension
 from starloom.session import concurrently
 from starloom.sources.lake import Lake

@@ -18,8 +18,8 @@ from starloom.operators import history
 from starloom.operators.as_of import join_as_of
 from starloom.operators.conform import keep_greatest, union_all
 from starloom.operators.facts import build_facts
+from starloom.operators.joins import lookup
 from starloom.operators.members import build_members
-from starloom.operators.skew import lookup
 from starloom.plans.audit import Audit, audit_dimension, audit_star
 from starloom.session import concurrently, local_frame
 from starloom.sources.filesystem import scratch
@@ -46,10 +46,13 @@ def restate_by_written_time(lake: Lake, spec: HistoryDimension, changes: DataFra
     in its name counts as written when it landed. Returns the versions with their ``known_at`` and
     ``arrived_late``, which are kept in the mart ``<dimension>_arrivals``.
     """
-    landed_at = F.col("landed_at")
-    valid_time = F.coalesce(written_at(F.col("file_name")), landed_at)
-    versions = history.restate_history(changes, spec, valid_time, landed_at)
-    stored = lake.table("marts", f"{spec.name}_arrivals").replace(versions)
+    with scratch(lake.spark) as store:
+        names = changes.select("file_name").distinct()
+        files = store(names.withColumn("written_at", written_at(F.col("file_name"))))
+        stamped = lookup(changes, files, ["file_name"], "left")
+        valid_time = F.coalesce("written_at", "landed_at")
+        versions = history.restate_history(stamped, spec, valid_time, F.col("landed_at"))
+        stored = lake.table("marts", f"{spec.name}_arrivals").replace(versions)
     lake.gold(spec).replace(stored)
     audit_dimension(lake, spec, intervals=True).require_passed()
     return stored

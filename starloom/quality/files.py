@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.csv_text import data_lines, split_fields
+from starloom.functions.csv_text import has_content, lines_after_header, split_fields
 from starloom.functions.file_names import feed_name
 from starloom.model import Feed, Store
 from starloom.operators.conform import union_all
-from starloom.operators.skew import lookup
+from starloom.operators.joins import lookup
 from starloom.sources.uploads import repeated_names, required_names, with_header
 
 # Independent 64-bit hashes in a file's fingerprint.
@@ -72,9 +72,8 @@ def check_uploads(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         .when(F.size(widths) == 0, "no_rows")
         .otherwise("ok")
     )
-    field_counts = F.transform(
-        data_lines(F.col("csv_text")), lambda line: F.size(split_fields(line))
-    )
+    data_lines = F.filter(lines_after_header(F.col("csv_text")), has_content)
+    field_counts = F.transform(data_lines, lambda line: F.size(split_fields(line)))
     line_counts = {
         "data_lines": widths,
         "short_lines": F.filter(widths, lambda width: width < F.size(header)),

@@ -12,7 +12,7 @@ from starloom.functions.text import fold_spelling
 from starloom.model import Dimension, DimensionRows, Fact
 from starloom.operators.conform import count_copies, require_keys
 from starloom.operators.facts import loadable_rows
-from starloom.operators.skew import lookup
+from starloom.operators.joins import lookup
 
 
 def reconcile_files(rows: DataFrame, spec: Fact, dimensions: DimensionRows) -> DataFrame:
@@ -22,7 +22,7 @@ def reconcile_files(rows: DataFrame, spec: Fact, dimensions: DimensionRows) -> D
     dimension and ``resolved_rows``. ``fact_rows`` is what a rebuild from the file would store,
     where doubled members multiply rows, and ``repeated_rows`` are copies of another row in it.
     """
-    lines = rows.select("file_name", *spec.feed.columns)
+    lines = count_copies(rows.select("file_name", *spec.feed.columns))
     matches = []
     for dimension, stored in dimensions.items():
         members = loadable_rows(stored, dimension).select(*dimension.keys)
@@ -36,16 +36,12 @@ def reconcile_files(rows: DataFrame, spec: Fact, dimensions: DimensionRows) -> D
         lost = remaining & match_count.isNull()
         losses.append(total("copies", where=lost).alias(f"no_{role}_rows"))
         remaining = remaining & match_count.isNotNull()
-    return (
-        count_copies(lines)
-        .groupBy("file_name")
-        .agg(
-            total("copies").alias("raw_rows"),
-            *losses,
-            total("copies", where=remaining).alias("resolved_rows"),
-            total(F.col("copies") * math.prod(count for _, count in matches)).alias("fact_rows"),
-            total(F.col("copies") - 1).alias("repeated_rows"),
-        )
+    return lines.groupBy("file_name").agg(
+        total("copies").alias("raw_rows"),
+        *losses,
+        total("copies", where=remaining).alias("resolved_rows"),
+        total(F.col("copies") * math.prod(count for _, count in matches)).alias("fact_rows"),
+        total(F.col("copies") - 1).alias("repeated_rows"),
     )
 
 

@@ -9,7 +9,7 @@ from starloom.functions.columns import total
 from starloom.functions.text import fold_case
 from starloom.operators.components import connected_components, link_by_shared_values
 from starloom.operators.conform import count_copies, require_keys
-from starloom.operators.skew import lookup
+from starloom.operators.joins import lookup
 from starloom.operators.star import Star
 from starloom.sources.filesystem import materialize, scratch
 from starloom.sports import DIM_ATHLETE, DIM_GAMES, MEDALS

@@ -9,7 +9,7 @@ from starloom.functions.columns import total
 from starloom.functions.times import month_number, month_start
 from starloom.operators.conform import count_copies, require_keys, union_all
 from starloom.operators.history import current_rows
-from starloom.operators.skew import lookup
+from starloom.operators.joins import lookup
 from starloom.operators.star import Star
 from starloom.operators.statistics import weighted_quantiles
 from starloom.reports.measures import usable

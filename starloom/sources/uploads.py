@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.csv_text import data_lines, header_names, split_fields, unquote
+from starloom.functions import csv_text
 from starloom.functions.file_names import belongs_to
 from starloom.functions.times import in_utc
 from starloom.model import Columns, Feed
@@ -39,7 +39,8 @@ def with_header(uploads: DataFrame) -> DataFrame:
     """The uploads with the lower-cased names of each one's ``header``."""
     # As a generated column the header is parsed once; a plain one is parsed again for every
     # mention in a filter that Spark pushes below it.
-    return uploads.withColumn("header", F.explode(F.array(header_names(F.col("csv_text")))))
+    header = csv_text.header_names(F.col("csv_text"))
+    return uploads.withColumn("header", F.explode(F.array(header)))
 
 
 def feed_files(uploads: DataFrame, feed: Feed, *, keeps_extras: bool = False) -> DataFrame:
@@ -78,10 +79,14 @@ def parse_lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
     A field is null if its file has no such column or its line ends before it.
     """
     positions = F.array(*(F.array_position("header", name.lower()) - 1 for name in names))
-    located = files.withColumn("_positions", positions.cast("array<int>"))
-    lines = located.withColumn("_line", F.explode(data_lines(F.col("csv_text"))))
     fields = [
-        unquote(F.get("_fields", F.col("_positions")[index])).alias(name)
+        csv_text.unquote(F.get("_fields", F.col("_positions")[index])).alias(name)
         for index, name in enumerate(names)
     ]
-    return lines.withColumn("_fields", split_fields(F.col("_line"))).select("file_name", *fields)
+    return (
+        files.withColumn("_positions", positions.cast("array<int>"))
+        .withColumn("_line", F.explode(csv_text.lines_after_header(F.col("csv_text"))))
+        .where(csv_text.has_content(F.col("_line")))
+        .withColumn("_fields", csv_text.split_fields(F.col("_line")))
+        .select("file_name", *fields)
+    )

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.model import Dimension, HistoryDimension
 from starloom.operators import history
 from starloom.operators.conform import conform, keep_greatest, require_keys
+from starloom.operators.joins import lookup
 from starloom.operators.members import new_members
-from starloom.operators.skew import lookup
 from starloom.operators.timeline import Timeline
 from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake

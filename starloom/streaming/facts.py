@@ -11,8 +11,8 @@ from starloom.functions.columns import all_present
 from starloom.functions.times import utc_now
 from starloom.model import Fact
 from starloom.operators.conform import conform, require_keys
-from starloom.operators.facts import as_facts, resolve_keys
-from starloom.operators.skew import join_nulls_equal, narrow_to
+from starloom.operators.facts import as_facts, narrow_dimensions, resolve_keys
+from starloom.operators.joins import unseen_rows
 from starloom.session import concurrently
 from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
@@ -33,12 +33,14 @@ def stream_facts(
     record = [*spec.surrogate_keys, *spec.details, *spec.values]
 
     def ingest(batch: DataFrame, label: str) -> None:
+        lines = conform(batch, spec.feed)
         with scratch(lake.spark) as store:
-            resolved = store(resolve_keys(conform(batch, spec.feed), lake.dimensions(spec)))
+            dimensions = narrow_dimensions(lake.dimensions(spec), lines, store)
+            resolved = store(resolve_keys(lines, dimensions))
             unresolved = resolved.where(~all_present(spec.surrogate_keys))
-            records = require_keys(resolved, spec.surrogate_keys).select(*record).distinct()
-            stored = narrow_to(table.read().select(*record), resolved, spec.surrogate_keys)
-            unseen = join_nulls_equal(records, stored, record, "left_anti")
+            records = require_keys(resolved, spec.surrogate_keys).select(*record)
+            stored = table.read().select(*record)
+            unseen = unseen_rows(records, stored, spec.surrogate_keys, distinct=True)
             concurrently(
                 lake.spark,
                 partial(table.append, as_facts(unseen, spec, utc_now()), label),

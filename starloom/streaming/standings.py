@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.model import Columns
-from starloom.operators.conform import conform, keep_greatest, require_keys
-from starloom.operators.skew import narrow_to
-from starloom.sources.filesystem import scratch
+from starloom.operators.conform import conform, group_by_hashed, require_keys
+from starloom.operators.joins import narrow_to
 from starloom.sources.lake import Lake
 from starloom.sources.tables import Table
 from starloom.sports import FACT_RESULTS, GAMES, MEDALS, RESULTS
@@ -50,9 +49,7 @@ def stream_standings(lake: Lake, raw: DataFrame, every: str | None = None) -> St
 
     def update(batch: DataFrame, label: str) -> None:
         lines = require_keys(conform(batch, RESULTS, keep=["landed_at"]), RESULTS.keys)
-        with scratch(lake.spark) as store:
-            delivered = store(keep_greatest(lines, _RESULT, ["landed_at", "medal"]))
-            moves = log.append(_moves(delivered, log.read(missing_ok=True)), label)
+        moves = log.append(_moves(lines, log.read(missing_ok=True)), label)
         standings.replace(_add_moves(standings.read(), moves), label)
 
     return start_stream(lake, "medal_standings", raw, update, every=every)
@@ -61,12 +58,11 @@ def stream_standings(lake: Lake, raw: DataFrame, every: str | None = None) -> St
 def _moves(delivered: DataFrame, log: DataFrame) -> DataFrame:
     """The delivered results that are new, or outrank what the log has for them."""
     statement = F.struct("landed_at", "medal")
-    logged = narrow_to(log, delivered, RESULTS.keys).select(*_RESULT, statement.alias("old"))
+    logged = narrow_to(log, delivered, _RESULT).select(*_RESULT, statement.alias("old"))
     old, new = F.col("old"), F.col("new")
+    news = delivered.select(*_RESULT, statement.alias("new"))
     return (
-        delivered.select(*_RESULT, statement.alias("new"))
-        .unionByName(logged, allowMissingColumns=True)
-        .groupBy(*_RESULT)
+        group_by_hashed(news.unionByName(logged, allowMissingColumns=True), _RESULT)
         .agg(F.max(old).alias("old"), F.max(new).alias("new"))
         .where(old.isNull() | (new > old))
         .withColumns({"is_first": old.isNull(), "replaced_medal": old["medal"]})

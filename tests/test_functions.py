@@ -1,6 +1,8 @@
 """Column expressions. The malformed texts are made up for the tests."""
 
+import re
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +44,15 @@ def test_fields_are_read_leniently(spark, sql_type, ansi):
     assert_maps(session, lambda text: lenient_cast(text, sql_type), READINGS[sql_type])
 
 
+def test_every_short_text_is_read_as_the_rules_say(spark):
+    texts = ["".join(text) for size in range(5) for text in product("017.:-edx \0", repeat=size)]
+    decimal = r" *-?([0-9]+\.?[0-9]*|\.[0-9]+)"
+    wholes = {text: int(float(text)) for text in texts if re.fullmatch(rf"{decimal} *", text)}
+    reals = {text: float(text) for text in texts if re.fullmatch(rf"{decimal}(e-?\d+)? *", text)}
+    assert_maps(spark, lambda text: lenient_cast(text, "int"), dict.fromkeys(texts) | wholes)
+    assert_maps(spark, lambda text: lenient_cast(text, "double"), dict.fromkeys(texts) | reals)
+
+
 def test_member_keys_chain_the_hashes_of_their_parts(spark):
     members = frame(spark, {"year": "int", "city": "string"}, [(2020, "Évora"), (2020, None)])
     hashed = members.select(keys.member_key(["year", "city"])).collect()
@@ -99,7 +110,11 @@ def test_lines_split_at_commas_outside_leading_quotes(spark):
 def test_byte_order_marks_and_blank_lines_do_not_count(spark):
     texts = ["﻿\r\nA, b\r\n\r\n1,2\r\n3", "A, b\n1,2\n\n3\n"]
     assert_maps(spark, csv_text.header_names, {**dict.fromkeys(texts, ["a", " b"]), "\n": []})
-    assert_maps(spark, csv_text.data_lines, {**dict.fromkeys(texts, ["1,2", "3"]), "a,b": []})
+
+    def data_lines(text):
+        return F.filter(csv_text.lines_after_header(text), csv_text.has_content)
+
+    assert_maps(spark, data_lines, {**dict.fromkeys(texts, ["1,2", "3"]), "a,b": []})
 
 
 def test_spellings_fold_but_keep_their_accents(spark):

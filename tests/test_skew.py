@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators import skew
+from starloom.operators import joins, skew
 from starloom.operators.timeline import Timeline
+from tests.support.plans import shuffles
 from tests.support.rows import bag
 
 ROWS = 24_000
@@ -39,29 +40,41 @@ def largest_share(result):
 
 
 def test_only_heavy_keys_are_hot(rows):
-    assert set(bag(rows.where(skew.find_hot_keys(rows, ["key"])), "key")) == {(0,), (None,)}
-    assert skew.find_hot_keys(rows, ["id"]) is None
-    assert skew.find_hot_keys(rows, ["key"], distinct_by=["key"]) is None
+    assert set(bag(rows.where(skew.find_hot_keys(rows, ["key"]).heavy), "key")) == {(0,), (None,)}
+    assert skew.find_hot_keys(rows, ["id"]).heavy is None
+    repeats_only = skew.find_hot_keys(rows, ["key"], distinct_by=["key"])
+    assert repeats_only.heavy is not None and repeats_only.varied is None
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(rows, table, how):
-    assert bag(skew.lookup(rows, table, ["key"], how)) == bag(rows.join(table, "key", how))
+    assert bag(joins.lookup(rows, table, ["key"], how)) == bag(rows.join(table, "key", how))
 
 
 def test_a_salted_lookup_can_match_nulls(rows, table):
-    matched = skew.lookup(rows, table, ["key"], "left_semi", nulls_equal=True)
+    matched = joins.lookup(rows, table, ["key"], "left_semi", nulls_equal=True)
     assert matched.where("key IS NULL").count() == ROWS // 10
 
 
 def test_a_lookup_spreads_a_hot_key(rows, table):
     assert largest_share(rows.join(table, "key", "left")) > 0.5
-    assert largest_share(skew.lookup(rows, table, ["key"], "left")) < 0.2
+    assert largest_share(joins.lookup(rows, table, ["key"], "left")) < 0.2
 
 
 def test_a_lookup_refuses_joins_that_salting_would_falsify(rows, table):
     with pytest.raises(ValueError, match="full"):
-        skew.lookup(rows, table, ["key"], "full")
+        joins.lookup(rows, table, ["key"], "full")
+
+
+@pytest.mark.parametrize("distinct", [False, True])
+def test_unseen_rows_take_nulls_as_equal_and_shuffle_each_side_once(rows, distinct):
+    records = rows.dropna(subset="key").select("id", "key", "value")
+    known, delivered = (records.where(half).drop("id") for half in ("id < 3000", "id >= 3000"))
+    unseen = joins.unseen_rows(delivered, known, ["key"], distinct=distinct)
+    assert shuffles(unseen) == 2
+    seen = bag(known)
+    wanted = [row for row in bag(delivered).elements() if row not in seen]
+    assert bag(unseen) == bag(set(wanted) if distinct else wanted)
 
 
 def test_only_tables_within_the_limit_count_as_broadcastable(spark):
@@ -86,3 +99,14 @@ def test_a_sliced_history_equals_the_plain_window(rows, scan):
 
 def test_a_long_history_is_spread(rows):
     assert largest_share(SCANS["previous"](Timeline.of(rows, ["key"], ["id"]), rows).dropna()) < 0.2
+
+
+def test_balanced_histories_are_deduplicated_and_scanned_in_one_shuffle(rows):
+    balanced = rows.where("key > 0")
+    timeline = Timeline.of(balanced, ["key"], ["value"])
+    assert shuffles(timeline.previous(timeline.deduplicate(balanced), seen=F.col("id"))) == 1
+
+
+def test_the_repeats_of_a_heavy_key_are_merged_before_they_move(rows):
+    timeline = Timeline.of(rows.withColumn("at", F.col("id") % 3), ["key"], ["at"])
+    assert timeline.is_hot is None and timeline.gather(rows) is rows

@@ -29,7 +29,7 @@ def restate_contests(lake, spec, rows, load_time):
 
 def count(extract, table):
     with connect(extract.folder) as connection:
-        return connection.sql(with_common_tables(f"SELECT count(*) FROM {table}")).fetchone()[0]
+        return connection.sql(with_common_tables(f"SELECT count(*) FROM {table}")).fetchall()[0][0]
 
 
 @pytest.mark.parametrize(
