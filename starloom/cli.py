@@ -13,15 +13,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import jobs
+from starloom.functions.times import utc_now
+from starloom.learning.medals import predict_medals
+from starloom.learning.weights import impute_weights
 from starloom.operators.star import Star
-from starloom.plans import maintenance, publish
+from starloom.plans import consolidation, maintenance, publish
 from starloom.plans.audit import IntegrityError, audit_star
-from starloom.plans.intake import LoadOptions, NothingToLoadError
-from starloom.reports import careers, medals, physique
+from starloom.plans.intake import FactMode, LoadOptions, NothingToLoadError
+from starloom.reports import careers, identities, medals, physique
 from starloom.session import build_session
 from starloom.sources.lake import Lake
 from starloom.sources.ledger import load_queue
-from starloom.sports import DIM_ATHLETE, FACT_RESULTS, FEEDS, WIDE_RESULT_COLUMNS
+from starloom.sports import (
+    ATHLETES,
+    DIM_ATHLETE,
+    DIM_GAMES,
+    FACT_RESULTS,
+    FEEDS,
+    WIDE_RESULT_COLUMNS,
+)
 from starloom.streaming.runner import await_all
 from starloom.streaming.triggers import watch_raw_folder
 
@@ -44,11 +54,21 @@ REPORTS: Mapping[str, Callable[[Star], DataFrame]] = {
     "podiums": medals.podiums,
     "careers": careers.career_summaries,
     "participation": careers.participation,
-    "identity_clusters": lambda star: careers.identity_clusters(star.dimensions[DIM_ATHLETE]),
+    "identity_clusters": lambda star: identities.clusters(star.dimensions[DIM_ATHLETE]),
+    "master_records": lambda star: identities.master_records(star.dimensions[DIM_ATHLETE]),
     "physique": physique.by_sport,
     "physique_percentiles": physique.percentiles,
     "monthly_roster": lambda star: physique.monthly_roster(star.dimensions[DIM_ATHLETE]),
 }
+CLEANUPS: Mapping[str, Callable[[Lake], object]] = {
+    "lost_edits": lambda lake: maintenance.apply_edits(
+        lake, DIM_ATHLETE, lake.snapshot(ATHLETES).read()
+    ),
+    "idle_versions": lambda lake: consolidation.squash_history(lake, FACT_RESULTS, DIM_ATHLETE),
+    "twin_games": lambda lake: consolidation.merge_misspelt_members(lake, FACT_RESULTS, DIM_GAMES),
+    "reloaded_facts": lambda lake: consolidation.drop_reloaded_facts(lake, FACT_RESULTS),
+    "expired_keys": lambda lake: maintenance.rebind_facts(lake, FACT_RESULTS, DIM_ATHLETE),
+}
 
 
 def load(lake: Lake, arguments: argparse.Namespace) -> None:
@@ -58,13 +78,15 @@ def load(lake: Lake, arguments: argparse.Namespace) -> None:
         backlog=arguments.backlog,
         allow_stale=arguments.allow_stale,
         strict=arguments.strict,
+        fact_mode=FactMode(arguments.facts),
     )
     LOADS[arguments.feed](lake.spark, lake.base_path, options)
 
 
 def watch(lake: Lake, arguments: argparse.Namespace) -> None:
     """Start each feed's job when one of its files lands."""
-    await_all(*watch_raw_folder(lake, FACT_RESULTS, every=arguments.every))
+    options = LoadOptions(fact_mode=FactMode(arguments.facts))
+    await_all(*watch_raw_folder(lake, FACT_RESULTS, options, arguments.every))
 
 
 def rebuild(lake: Lake, arguments: argparse.Namespace) -> None:
@@ -89,6 +111,16 @@ def repair(lake: Lake, arguments: argparse.Namespace) -> None:
     maintenance.repair_history(lake, DIM_ATHLETE)
 
 
+def clean(lake: Lake, arguments: argparse.Namespace) -> None:
+    """Rid the stored star of one kind of flaw that loads leave behind."""
+    CLEANUPS[arguments.flaw](lake)
+
+
+def rekey(lake: Lake, arguments: argparse.Namespace) -> None:
+    """Copy the star to another lake under reproducible surrogate keys."""
+    maintenance.rekey_star(lake, Lake(lake.spark, arguments.target), FACT_RESULTS)
+
+
 def rollback(lake: Lake, arguments: argparse.Namespace) -> None:
     """Undo the loads after a point in time, and let their files wait again."""
     maintenance.roll_back(lake, FACT_RESULTS, arguments.restore_point)
@@ -102,7 +134,7 @@ def compact(lake: Lake, arguments: argparse.Namespace) -> None:
 
 def export(lake: Lake, arguments: argparse.Namespace) -> None:
     """Publish the star under marts/ as one wide table with a folder per year."""
-    publish.export_wide_table(lake, FACT_RESULTS, WIDE_RESULT_COLUMNS, partition_by="year")
+    publish.export_wide_table(lake, FACT_RESULTS, WIDE_RESULT_COLUMNS, "year", arguments.view)
 
 
 def report(lake: Lake, arguments: argparse.Namespace) -> None:
@@ -111,6 +143,15 @@ def report(lake: Lake, arguments: argparse.Namespace) -> None:
     lake.table("marts", arguments.name).replace(rows).show(arguments.rows, truncate=False)
 
 
+def train(lake: Lake, arguments: argparse.Namespace) -> None:
+    """Train a model on the star, and store its predictions under marts/."""
+    if arguments.model == "medal":
+        training = predict_medals(lake, lake.star(FACT_RESULTS), arguments.score_from)
+    else:
+        training = impute_weights(lake, lake.gold(DIM_ATHLETE).read())
+    lake.table("marts", f"{arguments.model}_predictions").replace(training.predictions)
+
+
 def sql(lake: Lake, arguments: argparse.Namespace) -> None:
     """Run Spark SQL over dim_athlete, dim_games and fact_results."""
     publish.query_gold(lake, FACT_RESULTS, arguments.statement).show(arguments.rows, truncate=False)
@@ -133,10 +174,22 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--backlog", action="store_true", help="take all files, oldest first")
     loading.add_argument("--allow-stale", action="store_true", help="take outdated files too")
     loading.add_argument("--strict", action="store_true", help="fail if a check fails")
-    add(watch).add_argument("--every", help="such as '1 minute'; default: look once and end")
+    watching = add(watch)
+    watching.add_argument("--every", help="such as '1 minute'; default: look once and end")
+    for feeding in (loading, watching):
+        modes = [mode.value for mode in FactMode]
+        feeding.add_argument("--facts", choices=modes, default=FactMode.REBUILD.value)
+
     add(rollback).add_argument("restore_point", type=datetime.fromisoformat)
-    for command in (rebuild, check, repair, compact, export):
+    add(clean).add_argument("flaw", choices=CLEANUPS)
+    add(rekey).add_argument("target", help="base path of the new lake")
+    for command in (rebuild, check, repair, compact):
         add(command)
+
+    add(export).add_argument("--view", help="a view in Spark's catalog to point at the export")
+    training = add(train)
+    training.add_argument("model", choices=["medal", "weight"])
+    training.add_argument("--score-from", type=int, default=utc_now().year, metavar="YEAR")
     reporting, querying = add(report), add(sql)
     reporting.add_argument("name", choices=REPORTS)
     querying.add_argument("statement")

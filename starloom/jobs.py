@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model import Feed
 from starloom.operators.conform import conform
 from starloom.plans.audit import Audit
-from starloom.plans.fact_rebuild import rebuild_facts
+from starloom.plans.fact_load import load_facts
 from starloom.plans.history_load import load_history
 from starloom.plans.intake import LoadOptions, LoadReport
 from starloom.plans.member_load import load_members
 from starloom.plans.replay import replay_star
 from starloom.plans.star_load import load_star
 from starloom.sources.deliveries import read_deliveries
+from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
 from starloom.sports import DIM_ATHLETE, DIM_GAMES, FACT_RESULTS, FEEDS
 
@@ -41,8 +42,8 @@ def load_games(
 def load_results(
     spark: SparkSession, base_path: str, options: LoadOptions = LoadOptions(), **lake_options: Any
 ) -> LoadReport:
-    """Replace the fact table by the newest results file. Both dimensions must exist."""
-    return rebuild_facts(Lake(spark, base_path, **lake_options), FACT_RESULTS, options)
+    """Rebuild the facts from a results file, or merge it in. Both dimensions must exist."""
+    return load_facts(Lake(spark, base_path, **lake_options), FACT_RESULTS, options)
 
 
 def load_warehouse(
@@ -60,6 +61,10 @@ def rebuild_warehouse(
     The batches are the files of the raw folder, or the raw lines per feed in ``archive``.
     """
     lake = Lake(spark, base_path)
-    archive = archive or {feed: read_deliveries(spark, lake.raw_folder, feed) for feed in FEEDS}
-    typed = {feed: conform(lines, feed) for feed, lines in archive.items()}
-    return replay_star(lake, FACT_RESULTS, typed)
+    with scratch(spark) as store:
+        # A replay passes over each feed several times; its CSV text is parsed only once.
+        archive = archive or {
+            feed: store(read_deliveries(spark, lake.raw_folder, feed)) for feed in FEEDS
+        }
+        typed = {feed: conform(lines, feed) for feed, lines in archive.items()}
+        return replay_star(lake, FACT_RESULTS, typed)

@@ -141,8 +141,8 @@ class Fact:
         return [*(key for dimension in self.dimensions for key in dimension.keys), *self.details]
 
     @property
-    def grain(self) -> list[str]:
-        """What identifies a fact across loads.
+    def members(self) -> list[str]:
+        """What identifies a fact's dimension members across loads.
 
         A Type 2 member gets a new surrogate key with every version, so its business key counts.
         """
@@ -150,7 +150,12 @@ class Fact:
             dimension.keys if isinstance(dimension, HistoryDimension) else [dimension.surrogate_key]
             for dimension in self.dimensions
         ]
-        return [*(name for member in members for name in member), *self.details]
+        return [name for member in members for name in member]
+
+    @property
+    def grain(self) -> list[str]:
+        """What identifies a fact across loads."""
+        return [*self.members, *self.details]
 
     @property
     def columns(self) -> Columns:

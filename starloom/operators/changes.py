@@ -48,10 +48,6 @@ def lost_edits(dimension: DataFrame, members: DataFrame, spec: HistoryDimension)
 
     Returns one row per key, ``attribute`` and ``stored_value``, with both values as text.
     """
-    state = tracked_state(spec)
-    delivered = members.select(
-        *spec.keys, state.alias("_state"), F.struct(*spec.untracked).alias("_delivered")
-    )
 
     def edit(name: str) -> Column:
         stored_value, delivered_value = F.col(name), F.col("_delivered")[name]
@@ -63,13 +59,29 @@ def lost_edits(dimension: DataFrame, members: DataFrame, spec: HistoryDimension)
         return F.when(~stored_value.eqNullSafe(delivered_value), values)
 
     return (
-        lookup(current_rows(dimension), delivered, spec.keys)
-        .where((F.col("_state") == state) & (F.col("_delivered") != F.struct(*spec.untracked)))
+        lookup(current_rows(dimension), _delivered_values(members, spec), spec.keys)
+        .where(F.col("_state") == tracked_state(spec))
+        .where(F.col("_delivered") != F.struct(*spec.untracked))
         .select(*spec.keys, F.inline(F.array_compact(F.array(*map(edit, spec.untracked)))))
         .distinct()
     )
 
 
+def overwrite_edits(current: DataFrame, members: DataFrame, spec: HistoryDimension) -> DataFrame:
+    """The ``current`` rows with the ``lost_edits`` applied in place (Type 1), marked ``edited``.
+
+    A delivered null, which may just be an unreadable field, never replaces a stored value.
+    """
+    delivered = F.when(F.col("_state") == tracked_state(spec), F.col("_delivered"))
+    values = {name: F.coalesce(delivered[name], name).alias(name) for name in spec.untracked}
+    edited = F.struct(*values.values()) != F.struct(*spec.untracked)
+    return (
+        lookup(current, _delivered_values(members, spec), spec.keys, "left")
+        .withColumns({**values, "edited": edited})
+        .select(*spec.columns, "edited")
+    )
+
+
 def change_log(dimension: DataFrame, spec: HistoryDimension) -> DataFrame:
     """One row per pair of neighbouring versions that differ, with ``old_`` and ``new_`` values.
 
@@ -104,3 +116,8 @@ def change_log(dimension: DataFrame, spec: HistoryDimension) -> DataFrame:
             F.datediff("effective_from", old["effective_from"]).alias("days_held"),
         )
     )
+
+
+def _delivered_values(members: DataFrame, spec: HistoryDimension) -> DataFrame:
+    untracked = F.struct(*spec.untracked).alias("_delivered")
+    return members.select(*spec.keys, tracked_state(spec).alias("_state"), untracked)

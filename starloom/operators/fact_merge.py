@@ -1,7 +1,8 @@
 """Bringing deliveries into a stored fact table without rebuilding it.
 
 Facts are compared on ``Fact.grain``, so a result is recognised even after its Type 2 member has
-gained a new version, and with it a new surrogate key.
+gained a new version, and with it a new surrogate key. Delivered rows are ordered by their
+``landed_at``; rows without that column are one delivery.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.times import earliness, moment
+from starloom.functions.times import always, earliness, moment
 from starloom.model import DimensionRows, Fact, HistoryDimension
 from starloom.operators.conform import keep_greatest, require_keys
 from starloom.operators.facts import as_facts, key_owners, resolve_keys
@@ -54,9 +55,9 @@ def missing_facts(
     stored: DataFrame, delivered: DataFrame, spec: Fact, load_time: datetime
 ) -> DataFrame:
     """Facts for the resolved grains of ``one_per_grain`` that ``with_grain`` does not have."""
-    members = [name for name in spec.grain if name not in spec.details]
     resolved = require_keys(delivered, spec.surrogate_keys)
-    return as_facts(unseen_rows(resolved, stored.select(*spec.grain), members), spec, load_time)
+    unseen = unseen_rows(resolved, stored.select(*spec.grain), spec.members)
+    return as_facts(unseen, spec, load_time)
 
 
 def correct_facts(
@@ -162,6 +163,8 @@ def _resolve_around(
     rows: DataFrame, dimensions: DimensionRows, reduce: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Look up the keys that the grain needs, ``reduce``, and look up Type 2 keys for the rest."""
+    if "landed_at" not in rows.columns:
+        rows = rows.withColumn("landed_at", always())
     versioned = {
         spec: members for spec, members in dimensions.items() if isinstance(spec, HistoryDimension)
     }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import all_present
 from starloom.functions.times import always, moment, never
 from starloom.model import Dimension, DimensionRows, Fact, HistoryDimension, Store
-from starloom.operators.conform import require_keys
+from starloom.operators.conform import count_copies, require_keys
 from starloom.operators.history import current_rows
 from starloom.operators.joins import can_narrow, lookup, narrow_to
 
@@ -37,6 +37,12 @@ def key_owners(dimension: DataFrame, spec: Dimension) -> DataFrame:
     return owners.select(spec.surrogate_key, "_owner.*")
 
 
+def with_fact_rows(dimension: DataFrame, facts: DataFrame, spec: Dimension) -> DataFrame:
+    """The dimension's rows, each with the number of ``fact_rows`` that have its surrogate key."""
+    usage = count_copies(facts.select(spec.surrogate_key), "fact_rows")
+    return lookup(dimension, usage, [spec.surrogate_key], "left").fillna(0, "fact_rows")
+
+
 def narrow_dimensions(dimensions: DimensionRows, batch: DataFrame, store: Store) -> DimensionRows:
     """Cut large dimensions down to the rows that matter for merging a small typed ``batch``.
 

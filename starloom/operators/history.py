@@ -55,6 +55,17 @@ def open_versions(members: DataFrame, spec: HistoryDimension, run_time: datetime
     return _with_key_and_flag(members.withColumns(validity), spec)
 
 
+def placeholder_versions(
+    dimension: DataFrame, rows: DataFrame, spec: HistoryDimension, run_time: datetime
+) -> DataFrame:
+    """A first version with null attributes for each key in ``rows`` that the dimension lacks."""
+    named = require_keys(rows.select(*spec.keys).distinct(), spec.keys)
+    known = narrow_to(dimension, rows, spec.keys).select(*spec.keys).distinct()
+    blanks = {name: F.lit(None).cast(spec.columns[name]) for name in spec.attributes}
+    unknown = named.join(known, spec.keys, "left_anti").withColumns(blanks)
+    return open_versions(unknown, spec, run_time).select(*spec.columns)
+
+
 def derive_versions(sightings: DataFrame, spec: HistoryDimension, timeline: Timeline) -> DataFrame:
     """The versions implied by ``sightings``, which hold one row per key and ``effective_from``.
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import member_key
+from starloom.functions.text import fold_spelling
 from starloom.functions.times import earliness
 from starloom.model import Dimension
 from starloom.operators.conform import keep_greatest, require_keys
@@ -36,3 +37,11 @@ def new_members(dimension: DataFrame, batch: DataFrame, spec: Dimension) -> Data
 def add_members(dimension: DataFrame, batch: DataFrame, spec: Dimension) -> DataFrame:
     """The whole dimension after loading a batch. Applying it again changes nothing."""
     return dimension.unionByName(new_members(dimension, batch, spec).select(*spec.columns))
+
+
+def folded_keys(spec: Dimension) -> dict[str, Column]:
+    """New columns that are equal for natural keys that differ only in spelling."""
+    return {
+        f"_folded_{key}": fold_spelling(F.col(key)) if spec.columns[key] == "string" else F.col(key)
+        for key in spec.keys
+    }

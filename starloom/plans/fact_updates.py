@@ -16,10 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import all_present, total
-from starloom.model import DimensionRows, Fact
+from starloom.model import DimensionRows, Fact, HistoryDimension
 from starloom.operators import fact_merge
 from starloom.operators.conform import union_all
-from starloom.operators.facts import find_early_arrivals, find_orphans, narrow_dimensions
+from starloom.operators.facts import (
+    build_facts,
+    find_early_arrivals,
+    find_orphans,
+    narrow_dimensions,
+)
+from starloom.operators.history import placeholder_versions
 from starloom.operators.skew import fits_broadcast
 from starloom.session import concurrently, write_counting
 from starloom.sources.filesystem import scratch
@@ -30,12 +36,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MergeReport:
-    """The facts that a job inserted and updated, and the delivered rows that it had to drop."""
+    """The facts that a job inserted and updated, and the delivered rows that a merge dropped."""
 
     table: str
     inserted: int
-    updated: int
-    unresolved: int
+    updated: int = 0
+    unresolved: int | None = None
+
+
+def rebuild_facts(lake: Lake, spec: Fact, rows: DataFrame, load_time: datetime) -> MergeReport:
+    """Replace the table by the rows that match every dimension, repeats included."""
+    facts = build_facts(rows, spec, lake.dimensions(spec), load_time)
+    return MergeReport(spec.name, write_counting(lake.gold(spec).replace, facts)["rows"])
 
 
 def append_new_facts(lake: Lake, spec: Fact, rows: DataFrame, load_time: datetime) -> MergeReport:
@@ -90,6 +102,18 @@ def quarantine_orphans(lake: Lake, spec: Fact, rows: DataFrame) -> DataFrame:
     return lake.quarantine(f"{spec.name}_orphans").replace(orphans)
 
 
+def infer_members(
+    lake: Lake, spec: HistoryDimension, rows: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Add and return a placeholder for each member that ``rows`` name and the dimension lacks.
+
+    Run ahead of a fact load, this keeps the facts that would be dropped. When the member itself is
+    delivered, its load closes the placeholder like any other version.
+    """
+    table = lake.gold(spec)
+    return table.append(placeholder_versions(table.read(missing_ok=True), rows, spec, run_time))
+
+
 def park_early_arrivals(
     lake: Lake, spec: Fact, rows: DataFrame, deliveries: DimensionRows
 ) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
+from enum import Enum
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,14 @@ class StaleDeliveryError(NothingToLoadError):
     """A feed's waiting files are all older than one that has been loaded."""
 
 
+class FactMode(Enum):
+    """What a file does to a fact table: replace it, add to it, or add to it and correct it."""
+
+    REBUILD = "rebuild"
+    APPEND = "append"
+    UPSERT = "upsert"
+
+
 @dataclass(frozen=True)
 class LoadOptions:
     """How a load chooses and stamps its files.
@@ -53,6 +62,7 @@ class LoadOptions:
     files_per_load: int = 64
     allow_stale: bool = False
     strict: bool = False
+    fact_mode: FactMode = FactMode.REBUILD
 
     def __post_init__(self) -> None:
         if self.files_per_load < 1:

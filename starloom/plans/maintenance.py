@@ -12,10 +12,13 @@ from starloom.functions.columns import all_present
 from starloom.functions.times import moment
 from starloom.model import Dimension, Fact, HistoryDimension
 from starloom.operators import repair
-from starloom.operators.conform import count_copies, require_keys
+from starloom.operators.changes import overwrite_edits
+from starloom.operators.conform import require_keys
+from starloom.operators.facts import with_fact_rows
+from starloom.operators.history import current_rows
 from starloom.operators.joins import lookup
 from starloom.plans.audit import IntegrityError, audit_dimension
-from starloom.session import concurrently
+from starloom.session import concurrently, write_counting
 from starloom.sources.lake import Lake
 
 
@@ -43,6 +46,16 @@ def repair_history(lake: Lake, spec: HistoryDimension) -> DataFrame:
     return mended
 
 
+def apply_edits(lake: Lake, spec: HistoryDimension, members: DataFrame) -> int:
+    """Write the snapshot's edits of untracked columns into the current rows, and count those.
+
+    No version opens and no key changes, so the facts stay as they are.
+    """
+    table = lake.gold(spec)
+    current = overwrite_edits(current_rows(table.read()), members, spec)
+    return write_counting(table.advance, current, edited=F.count_if("edited"))["edited"]
+
+
 def roll_back(
     lake: Lake, spec: Fact, restore_point: datetime
 ) -> dict[HistoryDimension, DataFrame]:
@@ -61,9 +74,7 @@ def roll_back(
             table = lake.gold(dimension)
             versions = repair.rewind_history(table.read(), restore_point)
             table.replace(versions)
-            usage = count_copies(facts.select(dimension.surrogate_key), "fact_rows")
-            used = lookup(versions, usage, [dimension.surrogate_key], "left")
-            remaining[dimension] = used.fillna(0, "fact_rows")
+            remaining[dimension] = with_fact_rows(versions, facts, dimension)
     ledger = lake.ledger()
     if ledger.exists():
         ledger.replace(ledger.read().where(F.col("processed_at") <= point))

@@ -7,21 +7,27 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from starloom.functions.columns import quoted
 from starloom.model import Fact
+from starloom.sources import filesystem
 from starloom.sources.lake import Lake
 
 
 def export_wide_table(
-    lake: Lake, spec: Fact, columns: Sequence[str], partition_by: str
+    lake: Lake, spec: Fact, columns: Sequence[str], partition_by: str, view: str | None = None
 ) -> DataFrame:
     """Replace the mart ``<fact>_wide`` by these ``columns`` of the joined star, and return it.
 
-    It has one folder per value of ``partition_by``.
+    It is plain Parquet with one folder per value of ``partition_by``. ``view`` names a view in
+    Spark's catalog that switches to each new export once it is complete, for tools to read.
     """
     wide = lake.star(spec).joined().select(*columns)
     table = lake.table("marts", f"{spec.name}_wide", dict(wide.dtypes), partition_by)
     # Without rebalancing, every task would write a sliver into every folder.
-    return table.replace(wide.hint("rebalance", partition_by))
+    stored = table.replace(wide.hint("rebalance", partition_by))
+    if view is not None:
+        _point_view_at(view, table.loads()[-1].path, stored)
+    return stored
 
 
 def open_gold_tables(lake: Lake, spec: Fact) -> None:
@@ -36,3 +42,15 @@ def query_gold(
     """Run Spark SQL over the gold tables. ``parameters`` fill the statement's ``:name`` markers."""
     open_gold_tables(lake, spec)
     return lake.spark.sql(statement, args=dict(parameters or {}))
+
+
+def _point_view_at(view: str, folder: str, stored: DataFrame) -> None:
+    # An empty export has no file from which Spark could learn its columns.
+    is_empty = stored.isEmpty()
+    values = ", ".join(
+        f"CAST({'NULL' if is_empty else quoted(name)} AS {sql_type}) AS {quoted(name)}"
+        for name, sql_type in stored.dtypes
+    )
+    source = "WHERE false" if is_empty else f"FROM parquet.{quoted(filesystem.literal(folder))}"
+    name = ".".join(map(quoted, view.split(".")))
+    stored.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {values} {source}")

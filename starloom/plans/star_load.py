@@ -8,7 +8,7 @@ from functools import partial
 
 from starloom.functions.times import utc_now
 from starloom.model import Dimension, Fact, HistoryDimension
-from starloom.plans.fact_rebuild import rebuild_facts
+from starloom.plans.fact_load import load_facts
 from starloom.plans.history_load import load_history
 from starloom.plans.intake import LoadOptions, LoadReport, NothingToLoadError
 from starloom.plans.member_load import load_members
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 def load_table(lake: Lake, spec: Dimension | Fact, options: LoadOptions) -> LoadReport:
     """Run the job that belongs to this kind of table."""
     if isinstance(spec, Fact):
-        return rebuild_facts(lake, spec, options)
+        return load_facts(lake, spec, options)
     if isinstance(spec, HistoryDimension):
         return load_history(lake, spec, options)
     return load_members(lake, spec, options)

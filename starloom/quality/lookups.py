@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import all_present, total
-from starloom.functions.text import fold_spelling
 from starloom.model import Dimension, DimensionRows, Fact
 from starloom.operators.conform import count_copies, require_keys
 from starloom.operators.facts import loadable_rows
 from starloom.operators.joins import lookup
+from starloom.operators.members import folded_keys
 
 
 def reconcile_files(rows: DataFrame, spec: Fact, dimensions: DimensionRows) -> DataFrame:
@@ -51,10 +51,7 @@ def suggest_members(rows: DataFrame, dimension: DataFrame, spec: Dimension) -> D
     A member is a candidate if it differs only in case, outer white space or Unicode form. Returns
     one row per key and candidate, or one with a null surrogate key, and the key's ``row_count``.
     """
-    folded = {
-        f"_folded_{key}": fold_spelling(F.col(key)) if spec.columns[key] == "string" else F.col(key)
-        for key in spec.keys
-    }
+    folded = folded_keys(spec)
     spellings = require_keys(count_copies(rows.select(*spec.keys), "row_count"), spec.keys)
     unknown = spellings.join(dimension.select(*spec.keys).distinct(), spec.keys, "left_anti")
     members = dimension.withColumns(folded).select(*folded, spec.surrogate_key).distinct()

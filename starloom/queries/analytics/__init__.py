@@ -8,7 +8,7 @@ from starloom.learning.medals import predict_medals
 from starloom.learning.weights import impute_weights
 from starloom.operators import statistics
 from starloom.operators.conform import require_keys
-from starloom.reports import careers, medals, physique
+from starloom.reports import careers, identities, medals, physique
 from starloom.sources.extract import Extract
 from starloom.sports import DIM_ATHLETE, FACT_RESULTS, RESULTS
 
@@ -63,7 +63,12 @@ def participation_by_games(spark: SparkSession, folder: str) -> DataFrame:
 
 def athlete_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The people who are registered under several athlete ids, through chains of name changes."""
-    return careers.identity_clusters(Extract(spark, folder).gold(DIM_ATHLETE))
+    return identities.clusters(Extract(spark, folder).gold(DIM_ATHLETE))
+
+
+def athlete_master_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per person across all their ids, with the last known value of each attribute."""
+    return identities.master_records(Extract(spark, folder).gold(DIM_ATHLETE))
 
 
 def physique_by_sport(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1,2 @@
-WITH RECURSIVE signatures AS (
-    SELECT DISTINCT athlete_id, birth_year,
-           nullif(nullif(lower(trim(full_name, ' ' || chr(9))), ''), 'name withheld') AS name,
-           nullif(lower(trim(sex, ' ' || chr(9))), '') AS sex
-    FROM dim_athlete WHERE athlete_id IS NOT NULL
-),
-links AS (
-    SELECT DISTINCT a.athlete_id AS near, b.athlete_id AS far
-    FROM signatures AS a JOIN signatures AS b USING (name, sex, birth_year)
-),
-reachable(athlete_id, other) AS (
-    SELECT DISTINCT athlete_id, athlete_id FROM signatures
-    UNION
-    SELECT athlete_id, far FROM reachable JOIN links ON near = other
-)
 SELECT athlete_id, min(other) AS cluster_id, count(*) AS cluster_size
-FROM reachable GROUP BY athlete_id
+FROM same_person GROUP BY athlete_id

@@ -130,6 +130,21 @@ owned_facts AS (
     LEFT JOIN (SELECT athlete_sk, min(athlete_id) AS athlete_id FROM dim_athlete GROUP BY ALL)
     USING (athlete_sk)
 ),
+signatures AS (
+    SELECT DISTINCT athlete_id, birth_year,
+           nullif(nullif(lower(trim(full_name, ' ' || chr(9))), ''), 'name withheld') AS name,
+           nullif(lower(trim(sex, ' ' || chr(9))), '') AS sex
+    FROM dim_athlete WHERE athlete_id IS NOT NULL
+),
+signature_links AS (
+    SELECT DISTINCT a.athlete_id AS near, b.athlete_id AS far
+    FROM signatures AS a JOIN signatures AS b USING (name, sex, birth_year)
+),
+same_person(athlete_id, other) AS (
+    SELECT DISTINCT athlete_id, athlete_id FROM signatures
+    UNION
+    SELECT athlete_id, far FROM same_person JOIN signature_links ON near = other
+),
 star AS (
     SELECT *, coalesce(medal IN ('Gold', 'Silver', 'Bronze'), false) AS is_medal
     FROM fact_results JOIN dim_athlete USING (athlete_sk) JOIN dim_games USING (games_sk)

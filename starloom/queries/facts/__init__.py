@@ -13,6 +13,7 @@ from starloom.operators import fact_merge
 from starloom.operators.as_of import join_as_of
 from starloom.operators.conform import require_keys
 from starloom.operators.facts import build_facts, match_members, resolve_keys
+from starloom.operators.star import Star
 from starloom.plans import fact_updates, maintenance
 from starloom.quality.lookups import reconcile_files
 from starloom.queries import RUN_TIME
@@ -72,6 +73,19 @@ def fact_orphan_retry(spark: SparkSession, folder: str) -> DataFrame:
     return released.unionByName(parked).withColumn("waited_for", in_a_word).drop("file_name")
 
 
+def facts_of_inferred_athletes(
+    spark: SparkSession, folder: str, load_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Append new results with placeholders for unknown athletes, and list the results so kept."""
+    extract = Extract(spark, folder)
+    lake, lines = extract.new_lake(*FACT_RESULTS.tables), extract.typed(RESULTS)
+    placeholders = fact_updates.infer_members(lake, DIM_ATHLETE, lines, load_time)
+    fact_updates.append_new_facts(lake, FACT_RESULTS, lines, load_time)
+    dimensions = {DIM_ATHLETE: placeholders, DIM_GAMES: lake.gold(DIM_GAMES).read()}
+    kept = Star(lake.gold(FACT_RESULTS).read(), dimensions).joined()
+    return kept.select(*RESULTS.columns, "load_ts")
+
+
 def fact_as_of_binding(spark: SparkSession, folder: str) -> DataFrame:
     """Each result with the athlete version valid in the year of the games, not at load time."""
     extract = Extract(spark, folder)

@@ -6,7 +6,9 @@ parallel writers deliver large batches.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,12 @@ from pyspark.sql.streaming import DataStreamReader
 from starloom.functions.columns import ddl, quoted
 from starloom.functions.times import in_utc
 from starloom.model import Columns, Feed
-from starloom.session import local_frame
+from starloom.operators.conform import union_all
+from starloom.session import concurrently, local_frame
 from starloom.sources import filesystem
 
+Reader = DataFrameReader | DataStreamReader
+
 LISTING_COLUMNS: Columns = {"file_name": "string", "modified_at": "timestamp_ntz"}
 
 
@@ -45,62 +50,81 @@ def read_delivery(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     Columns bind by name, ignoring case and order, and others are dropped. An empty field is null,
     a short line is padded with nulls and a long one is cut.
     """
-    # Without enforceSchema=False, a part with another column order would be misread silently.
-    lines = spark.read.csv(filesystem.literal(path), header=True, enforceSchema=False)
-    spellings = {name.lower(): name for name in lines.columns}
-    occurrences = Counter(name.lower() for name in lines.columns)
-    unusable = [name for name in feed.columns if occurrences[name.lower()] != 1]
-    if unusable:
-        raise BadHeaderError(f"{path} lacks or repeats the column {', '.join(unusable)}")
-    return lines.select(
-        *(F.col(quoted(spellings[name.lower()])).alias(name) for name in feed.columns)
-    )
+    header = _read_header(spark, path, feed)
+    lines = _csv_reader(spark.read, header).load(filesystem.literal(path))
+    return lines.select(*_feed_columns(header, feed))
 
 
 def read_deliveries(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The lines of all the feed's files in one scan, with the columns of ``Feed.raw_columns``.
+    """The lines of all the feed's deliveries, with the columns of ``Feed.raw_columns``.
 
-    One scan has one declared schema, so a file whose header differs from the feed's columns, even
-    in order, is an error.
+    Each is read as by ``read_delivery``, and all that have the same header in one scan.
     """
-    if not filesystem.find(spark, folder, f"{feed.name}_*.csv"):
-        return local_frame(spark, feed.raw_columns)
-    return _raw_lines(spark, spark.read, folder, feed)
+    paths = filesystem.find(spark, folder, f"{feed.name}_*.csv", skip_empty=True)
+    headers = concurrently(spark, *(partial(_read_header, spark, path, feed) for path in paths))
+    alike = defaultdict(list)
+    for path, header in zip(paths, headers):
+        alike[header].append(filesystem.literal(path))
+    scans = [_csv_reader(spark.read, header).load(group) for header, group in alike.items()]
+    nothing = local_frame(spark, feed.raw_columns)
+    return union_all([nothing, *(_raw_lines(lines, folder, feed) for lines in scans)])
 
 
 def stream_deliveries(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """``read_deliveries`` as a stream of the files as they land."""
-    filesystem.make_folder(spark, folder)
-    return _raw_lines(spark, spark.readStream, folder, feed)
+    """``read_deliveries`` as a stream of the files as they land.
+
+    A stream has one declared schema, so here a header must list the feed's columns in their order.
+    """
+    reader = _csv_reader(_watcher(spark, folder), list(feed.columns))
+    return _raw_lines(reader.load(_pattern(folder, feed)), folder, feed)
 
 
 def stream_arrivals(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The ``path`` of each of the feed's files as it lands. No file is opened."""
-    filesystem.make_folder(spark, folder)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    arrivals = spark.readStream.format("binaryFile").schema(schema).load(_pattern(folder, feed))
-    return arrivals.select("path")
+    reader = _watcher(spark, folder).format("binaryFile").schema(schema)
+    return reader.load(_pattern(folder, feed)).select("path")
 
 
 def stream_archive(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Raw lines that arrive as Parquet files with the columns of ``Feed.raw_columns``."""
+    reader = _watcher(spark, folder).schema(ddl(feed.raw_columns))
+    return reader.parquet(filesystem.literal(folder), recursiveFileLookup=True)
+
+
+def _watcher(spark: SparkSession, folder: str) -> DataStreamReader:
     filesystem.make_folder(spark, folder)
-    reader = spark.readStream.schema(ddl(feed.raw_columns)).option("recursiveFileLookup", True)
-    return reader.parquet(filesystem.literal(folder))
+    # By default Spark ignores a file that is a week older than the newest one that it has seen.
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
-def _raw_lines(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed
-) -> DataFrame:
-    lines = reader.schema(ddl(feed.text_columns)).csv(
-        _pattern(folder, feed), header=True, enforceSchema=False
-    )
+def _read_header(spark: SparkSession, path: str, feed: Feed) -> tuple[str, ...]:
+    header = tuple(spark.read.csv(filesystem.literal(path), header=True).columns)
+    names = [name.lower() for name in header]
+    unusable = [name for name in feed.columns if names.count(name.lower()) != 1]
+    if unusable:
+        raise BadHeaderError(f"{path} lacks or repeats the column {', '.join(unusable)}")
+    return header
+
+
+def _csv_reader(reader: Reader, header: Sequence[str]) -> Reader:
+    # Without enforceSchema=False, a part with another column order would be misread silently.
+    options = {"header": True, "enforceSchema": False}
+    return reader.format("csv").schema(ddl(dict.fromkeys(header, "string"))).options(**options)
+
+
+def _feed_columns(header: Sequence[str], feed: Feed) -> list[Column]:
+    spellings = {name.lower(): name for name in header}
+    return [F.col(quoted(spellings[name.lower()])).alias(name) for name in feed.columns]
+
+
+def _raw_lines(lines: DataFrame, folder: str, feed: Feed) -> DataFrame:
     # The path is percent-encoded, and url_decode would take a plus sign for a space.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return lines.select(
-        _delivery_name(spark, folder, path).alias("file_name"),
+        _delivery_name(lines.sparkSession, folder, path).alias("file_name"),
         in_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
-        *feed.columns,
+        *_feed_columns(lines.columns, feed),
     )
 
 

@@ -33,10 +33,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match the glob ``pattern``."""
+def find(spark: SparkSession, folder: str, pattern: str, *, skip_empty: bool = False) -> list[str]:
+    """The paths below ``folder`` that match the glob ``pattern``, if asked without empty files."""
     file_system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    return [
+        status.getPath().toString()
+        for status in file_system.globStatus(location) or ()
+        if not (skip_empty and status.isFile() and status.getLen() == 0)
+    ]
 
 
 def new_work_path(spark: SparkSession) -> str:
@@ -47,7 +51,7 @@ def new_work_path(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
         shared = context.getCheckpointDir()

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
 
 def start_stream(
     lake: Lake,
@@ -42,10 +46,17 @@ def start_stream(
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait for the streams to end. If one fails, the others are stopped."""
+    """Wait until all the streams have ended, and only then raise the first failure, if any."""
+    failures = []
     try:
         for query in queries:
-            query.awaitTermination()
+            try:
+                query.awaitTermination()
+            except StreamingQueryException as failure:
+                log.error("Stream %s has failed; any others go on", query.id)
+                failures.append(failure)
     finally:
         for query in queries:
             query.stop()
+    if failures:
+        raise failures[0]

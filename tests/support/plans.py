@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 from pyspark.sql import DataFrame
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as output:
-        rows.explain()
-    return output.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def shuffles(rows: DataFrame) -> int:

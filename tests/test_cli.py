@@ -20,7 +20,10 @@ def test_a_lake_is_loaded_served_and_mended(spark, lake, capsys):
     statement = "SELECT full_name, medal FROM fact_results JOIN dim_athlete USING (athlete_sk)"
     assert "|Ada      |Gold  |" in output_of("sql", statement)
     assert "Luge" in output_of("report", "top_medalists")
-    assert starloom("export") == 0
+    assert starloom("export", "--view", "wide_results") == 0
+    assert bag(spark.table("wide_results"), "year") == bag([(2020,)] * 3)
+    assert starloom("train", "weight") == 0
+    assert lake.table("marts", "weight_predictions").read().count() == 3
     assert lake.table("marts", "fact_results_wide").read().count() == 3
 
     athletes = lake.gold(DIM_ATHLETE)
@@ -34,6 +37,8 @@ def test_a_lake_is_loaded_served_and_mended(spark, lake, capsys):
     athletes.append(athletes.read())
     assert starloom("check") == cli.CHECK_FAILED
     assert starloom("repair") == 0
+    lake.gold(FACT_RESULTS).append(lake.gold(FACT_RESULTS).read())
+    assert starloom("clean", "reloaded_facts") == 0
     assert "gold/dim_athlete/load=000001" in output_of("compact")
     assert starloom("check") == 0
     assert bag(athletes.read()) == sound

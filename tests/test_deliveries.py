@@ -43,11 +43,19 @@ def test_files_and_folders_of_parts_are_deliveries(lake):
     assert deliveries.read_deliveries(lake.spark, lake.raw_folder, RESULTS).isEmpty()
 
 
-def test_one_scan_never_misreads_a_reordered_file(lake):
+def test_a_whole_feed_is_read_with_each_file_by_its_own_header(lake):
     deliver(lake, GAMES, day(1), "2020,Winter,Oslo")
-    deliver(lake, GAMES, day(2), "2020,Oslo,Winter", header="year,city,season")
-    with pytest.raises(Exception, match="games_02-01-2026"):
-        deliveries.read_deliveries(lake.spark, lake.raw_folder, GAMES).collect()
+    deliver(lake, GAMES, day(2), "x,2020,Oslo,Winter,y", header="note,year,CITY,season,note")
+    write_file(lake, "games_still_empty.csv", day(3), "")
+    lines = deliveries.read_deliveries(lake.spark, lake.raw_folder, GAMES)
+    assert bag(lines, *GAMES.columns) == bag([("2020", "Winter", "Oslo")] * 2)
+
+
+def test_a_reordered_part_is_never_misread(lake):
+    write_file(lake, "games_large.csv/part-0.csv", day(2), "year,season,city\n2,a,b\n")
+    write_file(lake, "games_large.csv/part-1.csv", day(2), "year,city,season\n3,b,a\n")
+    with pytest.raises(Exception, match="games_large"):
+        read(lake, "games_large.csv").collect()
 
 
 def test_a_bad_upload_does_not_stop_the_others(lake):

@@ -4,7 +4,7 @@ import pytest
 
 from starloom import jobs
 from starloom.plans.audit import IntegrityError
-from starloom.plans.intake import LoadOptions, NothingToLoadError, StaleDeliveryError
+from starloom.plans.intake import FactMode, LoadOptions, NothingToLoadError, StaleDeliveryError
 from starloom.sources.deliveries import BadHeaderError
 from starloom.sources.tables import MissingTableError
 from starloom.sports import ATHLETES, DIM_ATHLETE, DIM_GAMES, FACT_RESULTS, GAMES, RESULTS
@@ -89,6 +89,18 @@ def test_a_backlog_may_take_several_loads(lake):
     assert history(lake) == bag(versions_at(day(20, 1), day(20, 2), day(20, 3)))
 
 
+@pytest.mark.parametrize("mode, medal", [(FactMode.APPEND, "Silver"), (FactMode.UPSERT, "Gold")])
+def test_merged_results_survive_their_omission_and_a_stop(lake, mode, medal):
+    land(lake, 1, 2, 3)
+    run(jobs.load_warehouse, lake, LoadOptions(day(11), fact_mode=mode))
+    land(lake, 6)
+    with crash_while_writing("control/processed_files"):
+        run(jobs.load_results, lake, LoadOptions(day(12), fact_mode=mode))
+    assert run(jobs.load_results, lake, LoadOptions(day(12), fact_mode=mode)).files[0].raw_rows == 3
+    stored = bag(lake.star(FACT_RESULTS).joined(), "athlete_id", "medal")
+    assert stored == bag([(1, "Gold"), (2, medal), (3, None)])
+
+
 def test_a_member_counts_for_the_first_file_that_brings_it(lake):
     land(lake, 2, 5)
     assert run(jobs.load_games, lake, BACKLOG).audit.sizes == {"rows": 2}

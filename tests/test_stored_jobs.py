@@ -108,6 +108,14 @@ def test_a_second_export_replaces_the_first(extract, loaded_lake):
     assert loaded_lake.table("marts", "fact_results_wide").read().count() == count(extract, "star")
 
 
+def test_a_view_follows_the_exports_even_to_an_empty_one(spark, loaded_lake):
+    facts = loaded_lake.gold(FACT_RESULTS)
+    for condition in ("medal = 'Gold'", "false"):
+        facts.replace(facts.read().where(condition))
+        wide = publish.export_wide_table(loaded_lake, FACT_RESULTS, ["year", "medal"], "year", "bi")
+        assert (spark.table("bi").dtypes, bag(spark.table("bi"))) == (wide.dtypes, bag(wide))
+
+
 def test_sql_over_the_gold_tables_takes_parameters(extract, loaded_lake):
     statement = "SELECT count(*) FROM fact_results WHERE medal = :medal"
     golds = publish.query_gold(loaded_lake, FACT_RESULTS, statement, {"medal": "Gold"})

@@ -52,6 +52,12 @@ def test_the_member_stream_adds_each_member_once(lake):
     assert bag(lake.gold(DIM_GAMES).read(), "city") == bag([("Oslo",), ("Graz",)])
 
 
+def test_a_stream_never_misreads_a_reordered_file(lake):
+    deliver(lake, GAMES, day(2), "2020,Oslo,Winter", header="year,city,season")
+    with pytest.raises(StreamingQueryException, match="games_02-01-2026"):
+        await_all(stream_members(lake, DIM_GAMES, lines(lake, GAMES)))
+
+
 def test_the_fact_stream_doubles_neither_facts_nor_orphans(spark, lake):
     def run():
         await_all(stream_facts(lake, FACT_RESULTS, lines(lake, RESULTS)))
