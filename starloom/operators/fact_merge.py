@@ -95,25 +95,24 @@ def distinct_records(rows: DataFrame, spec: Fact, dimensions: DimensionRows) ->
     return _resolve_around(rows, dimensions, reduce)
 
 
+def last_deliveries(records: DataFrame, spec: Fact, scope: Sequence[str]) -> DataFrame:
+    """Each ``scope``, such as a contest, of ``distinct_records`` with its last ``landed_at``."""
+    scoped = records.dropna(subset=[key for key in spec.surrogate_keys if key in scope])
+    return scoped.groupBy(*scope).agg(F.max("landed_at").alias("landed_at"))
+
+
 def restate_facts(
-    stored: DataFrame, records: DataFrame, spec: Fact, scope: Sequence[str], load_time: datetime
+    stored: DataFrame, records: DataFrame, scopes: DataFrame, spec: Fact, load_time: datetime
 ) -> DataFrame:
-    """Replace the facts of every delivered ``scope`` by the records of its last delivery.
+    """Replace the facts of the ``scopes`` of ``last_deliveries`` by the records of that delivery.
 
-    A scope, such as a contest, is always delivered whole, so what its last delivery omits is gone.
-    ``records`` come from ``distinct_records``. Facts of other scopes stay as they are, and
-    ``restated`` tells the new facts from them.
+    A scope is always delivered whole, so what its last delivery omits is gone. Facts of other
+    scopes stay as they are, and ``restated`` tells the new facts from them.
     """
-    scoped = records.dropna(subset=[key for key in spec.surrogate_keys if key in scope])
-    last_deliveries = scoped.groupBy(*scope).agg(F.max("landed_at").alias("landed_at"))
-    untouched = lookup(stored, last_deliveries, scope, "left_anti", nulls_equal=True)
-    restated = lookup(
-        require_keys(scoped, spec.surrogate_keys),
-        last_deliveries,
-        [*scope, "landed_at"],
-        "left_semi",
-        nulls_equal=True,
-    )
+    scope = scopes.drop("landed_at").columns
+    untouched = lookup(stored, scopes, scope, "left_anti", nulls_equal=True)
+    resolved = require_keys(records, spec.surrogate_keys)
+    restated = lookup(resolved, scopes, scopes.columns, "left_semi", nulls_equal=True)
     return untouched.withColumn("restated", F.lit(False)).unionByName(
         as_facts(restated, spec, load_time).withColumn("restated", F.lit(True))
     )

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.casts import WHOLE_TYPES
 from starloom.operators.skew import find_hot_keys, fits_broadcast
 
 _SALT = "_salt"
@@ -61,7 +62,8 @@ def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     """
     if not can_narrow(table, batch, keys):
         return table
-    return _join_nulls_equal(table, batch.select(*keys).distinct(), keys, "left_semi")
+    wanted = batch.select(*keys)
+    return _join_nulls_equal(_within_ranges(table, wanted), wanted.distinct(), keys, "left_semi")
 
 
 def can_narrow(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> bool:
@@ -88,6 +90,20 @@ def unseen_rows(
     return unseen.select("*", "_packed.*").select(*rows.columns)
 
 
+def _within_ranges(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Filter by the range of each whole-number key, as literals that let the scan skip files.
+
+    Tables grow in order of time, so a batch about recent events then reads only recent files.
+    """
+    numbers = [name for name, sql_type in wanted.dtypes if sql_type in WHOLE_TYPES]
+    if not numbers:
+        return table
+    ranges = wanted.agg(*(F.array(F.min(name), F.max(name)) for name in numbers)).first()
+    for name, (least, greatest) in zip(numbers, ranges):
+        table = table.where(F.col(name).between(least, greatest) | F.isnull(name))
+    return table
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     return rows.join(table, list(keys), how)
 

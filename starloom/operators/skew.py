@@ -46,7 +46,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], distinct_by: Sequence[st
     variety = F.count_distinct(F.xxhash64(*distinct_by)) if distinct_by else F.count("*")
     heaviest = (
         rows.select(*keys, *distinct_by)
-        .sample(sampled_rows / hot_key_rows, seed=0)
+        # Unlike sample(), a filter moves below the expressions that compute the keys.
+        .where(F.rand(seed=0) < sampled_rows / hot_key_rows)
         .groupBy(F.expr(key_hash).alias("key_hash"))
         .agg(F.count("*").alias("size"), variety.alias("variety"))
         .where(F.col("size") >= sampled_rows)

@@ -45,7 +45,7 @@ class Timeline:
         hot = find_hot_keys(rows, keys, distinct_by=order)
         if hot.varied is None:
             return cls(keys, order, is_balanced=hot.heavy is None)
-        cut_points = _pick_cut_points(rows.where(hot.varied), F.struct(*order))
+        cut_points = _pick_cut_points(rows.where(hot.varied), _position(order))
         return cls(keys, order, is_hot=hot.varied, cut_points=cut_points)
 
     def gather(self, rows: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ class Timeline:
         if self.is_hot is None:
             return looking_back(rows, per_key.orderBy(*order))
 
-        slice_number = _count_at_most(F.col("_cut_points"), F.struct(*self.order))
+        slice_number = _count_at_most(F.col("_cut_points"), _position(self.order))
         sliced = (
             rows.withColumn("_cut_points", self.cut_points)
             .withColumns({"_slice": F.when(self.is_hot, slice_number), "_is_row": F.lit(True)})
@@ -127,6 +127,11 @@ def _running(combine: Combine) -> LookBack:
     return over_earlier_rows
 
 
+def _position(order: Sequence[str]) -> Column:
+    """The order as one value. A plain column compares several times faster than a struct."""
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
 def _pick_cut_points(rows: DataFrame, position: Column) -> Column:
     """A sorted array of positions, picked by hash so that every evaluation picks the same."""
     return (

@@ -91,7 +91,8 @@ def restate_scopes(
         dimensions = narrow_dimensions(lake.dimensions(spec), rows, store)
         records = store(fact_merge.distinct_records(rows, spec, dimensions))
         stored = table.read(missing_ok=True)
-        facts = fact_merge.restate_facts(stored, records, spec, scope, load_time)
+        scopes = store(fact_merge.last_deliveries(records, spec, scope))
+        facts = fact_merge.restate_facts(stored, records, scopes, spec, load_time)
         counts = write_counting(table.replace, facts, inserted=F.count_if("restated"))
         return _report(spec, records, counts["inserted"])
 

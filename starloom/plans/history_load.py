@@ -34,10 +34,28 @@ def load_history(
     lake: Lake, spec: HistoryDimension, options: LoadOptions = LoadOptions()
 ) -> LoadReport:
     """Take waiting files to the silver snapshot, merge them, check the result and record them."""
-    resumed = _resume(lake, spec, options)
+    resumed = finish_stopped_load(lake, spec, options)
     return intake.run_loads(lake, spec.feed, options, partial(_load, lake, spec, options), resumed)
 
 
+def finish_stopped_load(
+    lake: Lake, spec: HistoryDimension, options: LoadOptions = LoadOptions()
+) -> LoadReport | None:
+    """Record the load that an earlier run stored before it stopped, if there is one."""
+    journal = _journal(lake, spec)
+    announced = journal.loads()
+    if not announced:
+        return None
+    label = announced[-1].label
+    stored = lake.gold(spec).written_as(label)
+    if stored is None or lake.ledger().written_as(label) is not None:
+        return None
+    files = [LedgerEntry(**row.asDict()) for row in journal.read().collect()]
+    files.sort(key=lambda file: file.processed_at)
+    effects = stored.agg(*(figure.alias(name) for name, figure in _effects(files).items()))
+    return _finish(lake, spec, options, files, effects.first().asDict(), label)
+
+
 def _load(
     lake: Lake, spec: HistoryDimension, options: LoadOptions, files: list[LedgerEntry]
 ) -> LoadReport:
@@ -84,22 +102,6 @@ def _effects(files: Sequence[LedgerEntry]) -> dict[str, Column]:
     }
 
 
-def _resume(lake: Lake, spec: HistoryDimension, options: LoadOptions) -> LoadReport | None:
-    """Record the load that an earlier run stored before it stopped, if there is one."""
-    journal = _journal(lake, spec)
-    announced = journal.loads()
-    if not announced:
-        return None
-    label = announced[-1].label
-    stored = lake.gold(spec).written_as(label)
-    if stored is None or lake.ledger().written_as(label) is not None:
-        return None
-    files = [LedgerEntry(**row.asDict()) for row in journal.read().collect()]
-    files.sort(key=lambda file: file.processed_at)
-    effects = stored.agg(*(figure.alias(name) for name, figure in _effects(files).items()))
-    return _finish(lake, spec, options, files, effects.first().asDict(), label)
-
-
 def _finish(
     lake: Lake,
     spec: HistoryDimension,

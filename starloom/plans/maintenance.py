@@ -18,6 +18,7 @@ from starloom.operators.facts import with_fact_rows
 from starloom.operators.history import current_rows
 from starloom.operators.joins import lookup
 from starloom.plans.audit import IntegrityError, audit_dimension
+from starloom.plans.history_load import finish_stopped_load
 from starloom.session import concurrently, write_counting
 from starloom.sources.lake import Lake
 
@@ -71,6 +72,8 @@ def roll_back(
     remaining = {}
     for dimension in spec.dimensions:
         if isinstance(dimension, HistoryDimension):
+            # Otherwise the next load would record files whose versions are about to be removed.
+            finish_stopped_load(lake, dimension)
             table = lake.gold(dimension)
             versions = repair.rewind_history(table.read(), restore_point)
             table.replace(versions)
@@ -93,11 +96,11 @@ def rebind_facts(lake: Lake, spec: Fact, dimension: HistoryDimension) -> DataFra
 def compact_star(lake: Lake, spec: Fact) -> list[str]:
     """Merge the many small loads of the gold tables and the ledger into one each.
 
-    Nothing is deleted. Returns the folders that can go once their last readers have finished.
+    Nothing is deleted. Returns the lake's folders that can go once their readers have finished.
     """
     tables = [table for table in (*map(lake.gold, spec.tables), lake.ledger()) if table.exists()]
     concurrently(lake.spark, *(table.compact for table in tables))
-    return [folder for table in tables for folder in table.superseded()]
+    return lake.superseded()
 
 
 def rekey_star(source: Lake, target: Lake, spec: Fact) -> DataFrame:

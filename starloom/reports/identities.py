@@ -76,11 +76,13 @@ def _is_named() -> Column:
 
 def _aliases(versions: DataFrame) -> DataFrame:
     """Every ``athlete_id`` but the least of a person, with that least one as ``cluster_id``."""
-    signatures = (
+    signature = ["full_name", "sex", "birth_year"]
+    signed = (
         versions.where(_is_named() & F.isnotnull("birth_year"))
         .withColumns({name: fold_case(F.col(name)) for name in ("full_name", "sex")})
         .where(F.col("sex") != "")
+        .select("athlete_id", *signature)
     )
-    links = link_by_shared_values(signatures, "athlete_id", ["full_name", "sex", "birth_year"])
     with scratch(versions.sparkSession) as store:
+        links = link_by_shared_values(store(signed), "athlete_id", signature)
         return materialize(connected_components(links, store).toDF("athlete_id", "cluster_id"))

@@ -27,6 +27,8 @@ SETTINGS = {
     # the code generated for them be compiled once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Where a dimension's partitions turn out this small, the facts are joined without a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
 }
 
 

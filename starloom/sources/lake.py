@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import Columns, Dimension, DimensionRows, Fact, Feed, HistoryDimension
 from starloom.operators.star import Star
+from starloom.sources import filesystem
 from starloom.sources.deliveries import list_deliveries
 from starloom.sources.ledger import LEDGER_COLUMNS
 from starloom.sources.tables import HistoryTable, Table
 
 LEDGER = "processed_files"
+TABLE_ZONES = ("silver", "gold", "marts", "quarantine", "checks", "control", "models")
 
 
 @dataclass(frozen=True, eq=False)
@@ -80,3 +82,12 @@ class Lake:
 
     def star(self, spec: Fact) -> Star:
         return Star(self.gold(spec).read(), self.dimensions(spec))
+
+    def superseded(self) -> list[str]:
+        """The folders of all tables that later writes have made obsolete."""
+        return [
+            folder
+            for zone in TABLE_ZONES
+            for path in filesystem.find(self.spark, self.path(zone), "*")
+            for folder in Table(self.spark, path).superseded()
+        ]

@@ -39,7 +39,9 @@ def test_a_lake_is_loaded_served_and_mended(spark, lake, capsys):
     assert starloom("repair") == 0
     lake.gold(FACT_RESULTS).append(lake.gold(FACT_RESULTS).read())
     assert starloom("clean", "reloaded_facts") == 0
-    assert "gold/dim_athlete/load=000001" in output_of("compact")
+    obsolete = output_of("compact")
+    assert "gold/dim_athlete/load=000001" in obsolete
+    assert obsolete.count("silver/athletes_snapshot/") == 1
     assert starloom("check") == 0
     assert bag(athletes.read()) == sound
     assert lake.gold(FACT_RESULTS).read().count() == 3

@@ -3,6 +3,7 @@
 import pytest
 
 from starloom import jobs
+from starloom.plans import maintenance
 from starloom.plans.audit import IntegrityError
 from starloom.plans.intake import FactMode, LoadOptions, NothingToLoadError, StaleDeliveryError
 from starloom.sources.deliveries import BadHeaderError
@@ -82,6 +83,16 @@ def test_a_stopped_history_load_ends_like_an_undisturbed_one(lake, table):
     assert ledger_counts(lake) == wanted
 
 
+def test_a_rollback_after_a_stopped_load_lets_exactly_the_undone_files_wait(lake):
+    land(lake, 1, 4, 7)
+    lake.gold(FACT_RESULTS).create_if_absent()
+    with crash_while_writing("control/processed_files"):
+        run(jobs.load_athletes, lake, BACKLOG)
+    maintenance.roll_back(lake, FACT_RESULTS, day(20, 1))
+    assert len(run(jobs.load_athletes, lake, BACKLOG).files) == 2
+    assert history(lake) == bag(versions_at(day(20, 1), day(20, 2), day(20, 3)))
+
+
 def test_a_backlog_may_take_several_loads(lake):
     land(lake, 1, 4, 7)
     report = run(jobs.load_athletes, lake, LoadOptions(day(20), backlog=True, files_per_load=2))

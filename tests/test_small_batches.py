@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import fact_merge, history
 from starloom.operators.facts import narrow_dimensions
-from starloom.operators.joins import can_narrow
+from starloom.operators.joins import can_narrow, narrow_to
 from starloom.plans import fact_updates
 from starloom.queries import RUN_TIME
 from starloom.sources.extract import Extract
@@ -13,7 +13,7 @@ from starloom.sources.filesystem import materialize
 from starloom.sports import ATHLETES, DIM_ATHLETE, FACT_RESULTS, RESULTS
 from tests.support.duck import assert_same_rows
 from tests.support.plans import plan_of
-from tests.support.rows import bag
+from tests.support.rows import bag, frame
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +72,15 @@ def test_rows_that_share_a_key_stay_together(large):
     has_key = F.col("athlete_sk") == athlete.athlete_sk
     assert 1 < dimension.where(has_key).count() == narrowed.where(has_key).count()
     assert narrowed.count() < dimension.count()
+
+
+@pytest.mark.parametrize("wanted", [[], [None], [7, None, 9]])
+def test_narrowing_keeps_exactly_the_wanted_keys(large, wanted):
+    table = materialize(large.spark.range(50_000).selectExpr("nullif(id, 0) AS id"))
+    batch = frame(large.spark, {"id": "bigint"}, zip(wanted))
+    assert bag(narrow_to(table, batch, ["id"])) == bag(zip(wanted))
+
+
+def test_narrowing_lets_the_scan_skip_files(large):
+    narrowed = narrow_to(materialize(large.spark.range(50_000)), large.spark.range(7, 9), ["id"])
+    assert "GreaterThanOrEqual(id,7)" in plan_of(narrowed).partition("PushedFilters")[2]
