@@ -1,9 +1,11 @@
 """Folding of text for comparisons that forgive case, white space and Unicode form."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark has no function for Unicode forms, but ships this class of the ICU library.
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
 
 def fold_case(text: Column, padding: str = " \t") -> Column:
     """Lower-case text without the outer characters in ``padding``."""
@@ -11,13 +13,7 @@ def fold_case(text: Column, padding: str = " \t") -> Column:
 
 
 def fold_spelling(text: Column) -> Column:
-    """``fold_case`` that also strips no-break spaces and composes accents (Unicode form NFC).
-
-    Spark has no function for NFC, so this runs in Python: apply it to distinct values only.
-    """
-
-    @F.pandas_udf("string")
-    def composed(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFC")
-
-    return composed(fold_case(text, " \t\N{NO-BREAK SPACE}"))
+    """``fold_case`` that also strips no-break spaces and composes accents (Unicode form NFC)."""
+    folded = fold_case(text, " \t\N{NO-BREAK SPACE}")
+    composed = F.java_method(F.lit(_NORMALIZER), F.lit("compose"), folded, F.lit(False))
+    return F.when(text.isNotNull(), composed)

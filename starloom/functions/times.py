@@ -17,9 +17,9 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def moment(time: datetime | str) -> Column:
+def moment(time: datetime | str | None) -> Column:
     """A ``timestamp_ntz`` literal."""
-    return F.lit(str(time)).cast("timestamp_ntz")
+    return F.lit(None if time is None else str(time)).cast("timestamp_ntz")
 
 
 def always() -> Column:

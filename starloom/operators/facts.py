@@ -1,4 +1,4 @@
-"""Fact tables: swapping natural keys for surrogate keys, and finding the rows where that fails."""
+"""Fact tables: swapping natural keys for surrogate keys, and back."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import all_present
-from starloom.functions.times import always, moment, never
+from starloom.functions.times import moment
 from starloom.model import Dimension, DimensionRows, Fact, HistoryDimension, Store
 from starloom.operators.conform import count_copies, require_keys
 from starloom.operators.history import current_rows
@@ -94,52 +93,3 @@ def build_facts(
 ) -> DataFrame:
     """The fact table that one typed batch gives, repeats included."""
     return as_facts(match_members(batch, dimensions), spec, load_time)
-
-
-def find_orphans(rows: DataFrame, dimensions: DimensionRows) -> DataFrame:
-    """The rows that a fact load would drop, with a column ``<role>_problem`` per dimension.
-
-    A problem is ``null_key``, ``unknown``, or ``no_current`` if the member has only expired rows.
-    """
-    judged = rows
-    for spec, dimension in dimensions.items():
-        loadable = F.col("is_current") if isinstance(spec, HistoryDimension) else F.lit(True)
-        members = dimension.groupBy(*spec.keys).agg(F.max(loadable).alias("_loadable"))
-        problem = (
-            F.when(~all_present(spec.keys), "null_key")
-            .when(F.col("_loadable").isNull(), "unknown")
-            .when(~F.col("_loadable"), "no_current")
-        )
-        judged = lookup(judged, members, spec.keys, "left", keys_from=rows)
-        judged = judged.withColumn(f"{spec.role}_problem", problem).drop("_loadable")
-    problems = [f"{spec.role}_problem" for spec in dimensions]
-    return judged.where(F.coalesce(*problems).isNotNull()).select(*rows.columns, *problems)
-
-
-def find_early_arrivals(
-    rows: DataFrame, dimensions: DimensionRows, deliveries: DimensionRows
-) -> DataFrame:
-    """The rows that landed before one of their members was stored or delivered.
-
-    ``deliveries`` holds each dimension's typed feed. ``waited_for`` lists the roles that were
-    missing on arrival, and ``released_at`` is when the last of them came, or null if one never did.
-    """
-    timed = rows
-    known_since = {}
-    for spec, dimension in dimensions.items():
-        name = f"_{spec.role}_known_since"
-        stored = loadable_rows(dimension, spec).select(*spec.keys, always().alias("landed_at"))
-        members = (
-            stored.unionByName(deliveries[spec].select(*spec.keys, "landed_at"))
-            .groupBy(*spec.keys)
-            .agg(F.min("landed_at").alias(name))
-        )
-        timed = lookup(timed, members, spec.keys, "left", keys_from=rows)
-        known_since[spec.role] = F.coalesce(name, never())
-    missing = [F.when(since > F.col("landed_at"), role) for role, since in known_since.items()]
-    complete_at = F.greatest("landed_at", *known_since.values())
-    return timed.where(complete_at > F.col("landed_at")).select(
-        *rows.columns,
-        F.array_compact(F.array(*missing)).alias("waited_for"),
-        F.nullif(complete_at, never()).alias("released_at"),
-    )

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.casts import WHOLE_TYPES
+from starloom.functions.columns import all_present
+from starloom.model import Store
 from starloom.operators.skew import find_hot_keys, fits_broadcast
 
 _SALT = "_salt"
@@ -54,6 +56,34 @@ def lookup(
     return join(salted_rows, salted_table, [*keys, _SALT], how).drop(_SALT)
 
 
+def sparse_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    usual: Column,
+    store: Store,
+    *,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """A left ``lookup`` in a table of one value per key, where most rows get the ``usual`` value.
+
+    The exceptions are found from the distinct keys and stored. Unless there are very many, Spark
+    then broadcasts them, and the full rows are never shuffled however large the table is.
+    """
+    if fits_broadcast(table):
+        return _join(rows, table, keys, "left")
+    keys_from = rows if keys_from is None else keys_from
+    (value,) = table.drop(*keys).columns
+    answers = _join(keys_from.select(*keys).distinct(), table, keys, "left")
+    exceptions = answers.where(~F.col(value).eqNullSafe(usual)).withColumn("_unusual", F.lit(True))
+    is_usual = F.isnull("_unusual") & all_present(keys)
+    return (
+        lookup(rows, store(exceptions), keys, "left", keys_from=keys_from)
+        .withColumn(value, F.when(is_usual, usual).otherwise(F.col(value)))
+        .drop("_unusual")
+    )
+
+
 def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows of a large ``table`` whose keys a batch lacks, if that needs no shuffle.
 

@@ -10,42 +10,50 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import all_present
 from starloom.functions.keys import member_key, version_key
 from starloom.functions.times import moment, whole_seconds
-from starloom.model import Dimension, HistoryDimension
-from starloom.operators.conform import keep_greatest, require_keys
+from starloom.model import Dimension, HistoryDimension, Store
+from starloom.operators.conform import require_keys
 from starloom.operators.facts import current_keys, key_owners
 from starloom.operators.joins import lookup
 from starloom.operators.timeline import Timeline
 
+_MENDED_COLUMNS = ("effective_to", "is_current")
+
 
 def mend_history(dimension: DataFrame, spec: HistoryDimension) -> DataFrame:
     """One version per key and start, each lasting until the next; only the last is current.
 
-    Equal neighbours stay separate, since facts may point at either. ``mended`` marks versions whose
-    end or flag changed, and ``removed_rows`` counts the other rows that had the same start.
+    Equal neighbours stay separate, since facts may point at either. A version is ``mended`` if its
+    end or flag differs from ``old_effective_to`` or ``old_is_current``. ``removed_rows`` counts the
+    other rows that had the same start.
     """
     keyed = require_keys(dimension, spec.keys)
     timeline = Timeline.of(keyed, spec.keys, ["effective_from"])
+    precedence = ["is_current", "effective_to", spec.surrogate_key, *spec.precedence]
+    kept = timeline.deduplicate(keyed, precedence, removed_rows=F.count("*") - 1)
     end = F.col("_next_start")
     sound = end.eqNullSafe(F.col("effective_to")) & (end.isNull() == F.col("is_current"))
-    kept = _one_per_start(timeline.gather(keyed), spec)
+    old_values = {f"old_{name}": F.col(name) for name in _MENDED_COLUMNS}
     return (
         timeline.next(kept, _next_start=F.col("effective_from"))
-        .withColumns({"effective_to": end, "is_current": end.isNull(), "mended": ~sound})
-        .select(*spec.columns, "mended", "removed_rows")
+        .withColumns({**old_values, "mended": ~sound})
+        .withColumns({"effective_to": end, "is_current": end.isNull()})
+        .select(*spec.columns, *old_values, "mended", "removed_rows")
     )
 
 
-def surplus_versions(dimension: DataFrame, spec: HistoryDimension) -> DataFrame:
-    """The rows that ``mend_history`` removes, each once with its number of removed ``copies``."""
+def surplus_versions(
+    dimension: DataFrame, mended: DataFrame, spec: HistoryDimension, store: Store
+) -> DataFrame:
+    """The rows that ``mend_history`` removed, each once with its number of removed ``copies``."""
     start = [*spec.keys, "effective_from"]
     survivors = (
-        _one_per_start(require_keys(dimension, spec.keys), spec)
-        .where(F.col("removed_rows") > 0)
+        mended.where(F.col("removed_rows") > 0)
+        .withColumns({name: F.col(f"old_{name}") for name in _MENDED_COLUMNS})
         .select(*start, F.struct(*spec.columns).alias("_survivor"))
     )
     is_survivor = F.col("_survivor").eqNullSafe(F.struct(*spec.columns))
     return (
-        lookup(dimension, survivors, start, "left")
+        lookup(dimension, store(survivors), start, "left")
         .where(F.col("_survivor").isNotNull() | ~all_present(spec.keys))
         .groupBy(*spec.columns)
         .agg((F.count("*") - F.max(is_survivor.cast("int"))).alias("copies"))
@@ -101,12 +109,3 @@ def key_map(dimension: DataFrame, spec: Dimension) -> DataFrame:
     new_key = reproducible_key(spec)
     agreed = F.when(F.min(new_key) == F.max(new_key), F.min(new_key))
     return dimension.groupBy(spec.surrogate_key).agg(agreed.alias(f"new_{spec.surrogate_key}"))
-
-
-def _one_per_start(versions: DataFrame, spec: HistoryDimension) -> DataFrame:
-    return keep_greatest(
-        versions,
-        [*spec.keys, "effective_from"],
-        ["is_current", "effective_to", spec.surrogate_key, *spec.precedence],
-        removed_rows=F.count("*") - 1,
-    )

@@ -44,6 +44,8 @@ def weighted_quantiles(
     ]
     return (
         summaries.select(*groups, "_mass", F.explode("_points").alias("_point"))
+        .groupBy(*groups, "_point")
+        .agg(F.sum("_mass").alias("_mass"))
         .withColumn("_share", share_up_to)
         .groupBy(*groups)
         .agg(F.expr(f"sum(_mass) div {_SUMMARY_POINTS}").alias("value_count"), *estimates)

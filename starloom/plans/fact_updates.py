@@ -19,13 +19,9 @@ from starloom.functions.columns import all_present, total
 from starloom.model import DimensionRows, Fact, HistoryDimension
 from starloom.operators import fact_merge
 from starloom.operators.conform import union_all
-from starloom.operators.facts import (
-    build_facts,
-    find_early_arrivals,
-    find_orphans,
-    narrow_dimensions,
-)
+from starloom.operators.facts import build_facts, narrow_dimensions
 from starloom.operators.history import placeholder_versions
+from starloom.operators.orphans import find_early_arrivals, find_orphans
 from starloom.operators.skew import fits_broadcast
 from starloom.session import concurrently, write_counting
 from starloom.sources.filesystem import scratch
@@ -99,8 +95,9 @@ def restate_scopes(
 
 def quarantine_orphans(lake: Lake, spec: Fact, rows: DataFrame) -> DataFrame:
     """Store and return the rows that a load would drop, with the lookups that failed."""
-    orphans = find_orphans(rows, lake.dimensions(spec))
-    return lake.quarantine(f"{spec.name}_orphans").replace(orphans)
+    with scratch(lake.spark) as store:
+        orphans = find_orphans(rows, lake.dimensions(spec), store)
+        return lake.quarantine(f"{spec.name}_orphans").replace(orphans)
 
 
 def infer_members(
@@ -125,7 +122,7 @@ def park_early_arrivals(
     released = lake.table("silver", f"{spec.name}_released")
     parked = lake.quarantine(f"{spec.name}_parked")
     with scratch(lake.spark) as store:
-        early = store(find_early_arrivals(rows, lake.dimensions(spec), deliveries))
+        early = store(find_early_arrivals(rows, lake.dimensions(spec), deliveries, store))
         released_rows, parked_rows = concurrently(
             lake.spark,
             partial(released.replace, early.where(F.isnotnull("released_at"))),

@@ -20,31 +20,27 @@ from starloom.operators.joins import lookup
 from starloom.plans.audit import IntegrityError, audit_dimension
 from starloom.plans.history_load import finish_stopped_load
 from starloom.session import concurrently, write_counting
+from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
 
 
 def repair_history(lake: Lake, spec: HistoryDimension) -> DataFrame:
     """Leave every key with abutting versions and one current row; quarantine what is removed.
 
-    Returns the kept versions with ``mended`` and ``removed_rows``, which the lake keeps as
-    ``checks/<dimension>_repair``.
+    Returns the kept versions with ``mended`` and ``removed_rows``. The lake keeps them, with their
+    old ends and flags, as ``checks/<dimension>_repair``.
     """
     table = lake.gold(spec)
     damaged = table.read()
-    mended, _ = concurrently(
-        lake.spark,
-        lambda: lake.table("checks", f"{spec.name}_repair").replace(
-            repair.mend_history(damaged, spec)
-        ),
-        lambda: lake.quarantine(f"{spec.name}_removed").append(
-            repair.surplus_versions(damaged, spec)
-        ),
-    )
+    mended = lake.table("checks", f"{spec.name}_repair").replace(repair.mend_history(damaged, spec))
+    with scratch(lake.spark) as store:
+        removed = repair.surplus_versions(damaged, mended, spec, store)
+        lake.quarantine(f"{spec.name}_removed").append(removed)
     table.replace(mended)
     # Keys that collide across members are beyond this job: facts point at them.
     if audit_dimension(lake, spec).faults["not_one_current"]:
         raise IntegrityError(f"{spec.name} still has keys without exactly one current row")
-    return mended
+    return mended.select(*spec.columns, "mended", "removed_rows")
 
 
 def apply_edits(lake: Lake, spec: HistoryDimension, members: DataFrame) -> int:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import all_present
 from starloom.functions.file_names import belongs_to, written_at
 from starloom.functions.keys import member_key
-from starloom.functions.times import earliness
-from starloom.model import Dimension, Fact, Feed, HistoryDimension
+from starloom.functions.times import always, earliness, moment
+from starloom.model import Dimension, Fact, Feed, HistoryDimension, Store
 from starloom.operators import history
 from starloom.operators.as_of import join_as_of
 from starloom.operators.conform import keep_greatest, union_all
 from starloom.operators.facts import build_facts
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, sparse_lookup
 from starloom.operators.members import build_members
 from starloom.plans.audit import Audit, audit_dimension, audit_star
 from starloom.session import concurrently, local_frame
@@ -86,7 +86,7 @@ def replay_star(lake: Lake, spec: Fact, deliveries: FeedRows) -> list[Audit]:
     replays = [partial(_replay_dimension, lake, each, deliveries) for each in spec.dimensions]
     concurrently(lake.spark, *replays)
     with scratch(lake.spark) as store:
-        facts = store(_first_resolvable(spec, deliveries))
+        facts = store(_first_resolvable(spec, deliveries, store))
         for dimension in spec.dimensions:
             if isinstance(dimension, HistoryDimension):
                 versions, key = lake.gold(dimension).read(), [dimension.surrogate_key]
@@ -116,13 +116,15 @@ def _replay_dimension(lake: Lake, spec: Dimension, deliveries: FeedRows) -> None
         lake.gold(spec).replace(build_members(lines, spec))
 
 
-def _first_resolvable(spec: Fact, deliveries: FeedRows) -> DataFrame:
+def _first_resolvable(spec: Fact, deliveries: FeedRows, store: Store) -> DataFrame:
     """Each fact as first delivered once its members were known, with that time as ``load_ts``."""
     rows = lines = deliveries[spec.feed]
+    # For the facts, a member that came before the first of them has always been known.
+    is_late = F.min("landed_at") > moment(lines.agg(F.min("landed_at")).first()[0])
+    known_since = F.when(is_late, F.min("landed_at")).otherwise(always()).alias("_known_since")
     for dimension in spec.dimensions:
-        members = deliveries[dimension.feed].groupBy(*dimension.keys)
-        known = members.agg(F.min("landed_at").alias("_known_since"))
-        rows = lookup(rows, known, dimension.keys, keys_from=lines)
+        known = deliveries[dimension.feed].groupBy(*dimension.keys).agg(known_since)
+        rows = sparse_lookup(rows, known, dimension.keys, always(), store, keys_from=lines)
         rows = rows.where(F.col("_known_since") <= F.col("landed_at")).drop("_known_since")
     candidates = rows.select(
         *spec.natural_grain,

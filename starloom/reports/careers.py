@@ -31,16 +31,18 @@ def career_summaries(star: Star) -> DataFrame:
         )
     )
     medal_years = F.flatten(F.collect_set(F.when(F.isnotnull("rank"), F.col("years"))))
+    in_sport = Window.partitionBy("athlete_id", "sport").orderBy("games_sk")
     return (
         lookup(appearances, editions, ["games_sk"], keys_from=star.facts)
         # An athlete has one row per games and sport at most, whatever their number of results.
         .repartition("athlete_id")
+        .withColumn("is_new_sport", (F.row_number().over(in_sport) == 1) & F.isnotnull("sport"))
         .groupBy("athlete_id")
         .agg(
             F.min(F.array_min("years")).alias("first_year"),
             F.max(F.array_max("years")).alias("last_year"),
             F.size(F.collect_set("games_sk")).cast("bigint").alias("games_count"),
-            F.count_distinct("sport").alias("sports"),
+            F.count_if("is_new_sport").alias("sports"),
             total("contests").alias("contests"),
             total("medal_contests").alias("medal_contests"),
             F.get(medals, F.min("rank") - 1).alias("best_medal"),

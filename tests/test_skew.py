@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import joins, skew
 from starloom.operators.timeline import Timeline
+from starloom.sources.filesystem import materialize
 from tests.support.plans import shuffles
 from tests.support.rows import bag
 
@@ -61,6 +62,13 @@ def test_a_lookup_spreads_a_hot_key(rows, table):
     assert largest_share(joins.lookup(rows, table, ["key"], "left")) < 0.2
 
 
+def test_a_sparse_lookup_equals_the_plain_join(session, rows):
+    status = F.when(F.col("id") % 50 > 1, "usual").when(F.col("id") % 50 == 0, "rare")
+    statuses = session.range(900).select(F.col("id").alias("key"), status.alias("status"))
+    found = joins.sparse_lookup(rows, statuses, ["key"], F.lit("usual"), materialize)
+    assert bag(found) == bag(rows.join(statuses, "key", "left"))
+
+
 def test_a_lookup_refuses_joins_that_salting_would_falsify(rows, table):
     with pytest.raises(ValueError, match="full"):
         joins.lookup(rows, table, ["key"], "full")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.operators import fact_merge, history
 from starloom.operators.facts import narrow_dimensions
 from starloom.operators.joins import can_narrow, narrow_to
+from starloom.operators.orphans import find_orphans
 from starloom.plans import fact_updates
 from starloom.queries import RUN_TIME
 from starloom.sources.extract import Extract
@@ -64,6 +65,11 @@ def test_narrowing_does_not_change_a_history_merge(plain, large):
     assert_same_rows(narrowed.collect(), merged(plain).collect())
 
 
+def test_orphans_are_found_without_shuffling_the_results(large):
+    orphans = find_orphans(large.typed(RESULTS), large.dimensions(FACT_RESULTS), materialize)
+    assert "SortMergeJoin" not in plan_of(orphans)
+
+
 def test_rows_that_share_a_key_stay_together(large):
     dimension = materialize(large.gold(DIM_ATHLETE).withColumn("athlete_sk", F.col("birth_year")))
     athlete = dimension.dropna().first()
