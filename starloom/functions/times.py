@@ -11,6 +11,9 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = "1970-01-01"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 
 def utc_now() -> datetime:
     """The wall clock in UTC, in whole seconds and without zone."""
@@ -44,7 +47,12 @@ def earliness(time: Column) -> Column:
 
 def in_utc(instant: Column) -> Column:
     """The UTC clock time of a timestamp with zone, such as a file's modification time."""
-    return moment("1970-01-01") + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    return moment(_EPOCH) + F.unix_micros(instant) * F.expr(_MICROSECOND)
+
+
+def microseconds(time: Column) -> Column:
+    """The time as a whole number of microseconds since 1970."""
+    return F.call_function("div", time - moment(_EPOCH), F.expr(_MICROSECOND))
 
 
 def mid_year(year: Column) -> Column:

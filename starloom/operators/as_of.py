@@ -8,10 +8,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.times import moment, never
+from starloom.functions.times import microseconds, moment, never
 from starloom.model import HistoryDimension, Store
 from starloom.operators.conform import keep_greatest, require_keys, union_all
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, narrow_to
 from starloom.operators.timeline import Timeline
 
 
@@ -57,7 +57,7 @@ def join_as_of(
 
     A range join would pair every row with all versions of its key. Instead the answer is the
     version that started last, unless that has ended while an earlier one lasts. Only those cases,
-    which a sound history does not have, are looked up among the key's versions.
+    which a sound history does not have, take a further search.
     """
     keys, at, version = spec.keys, F.col("_time"), F.col("_version")
     timed = rows.withColumn("_time", time)
@@ -66,15 +66,9 @@ def join_as_of(
     )
     candidates = store(_last_started(timed.select(*keys, at), versions, keys))
     outlasted = candidates.where(version["_end"] <= at).drop("_version")
-    earlier_versions = (
-        lookup(versions, outlasted, keys)
-        .where((version["effective_from"] <= at) & (at < version["_end"]))
-        .groupBy(*keys, at)
-        .agg(F.max(version).alias("_version"))
-    )
     answers = candidates.where(at < version["_end"])
     if not outlasted.isEmpty():
-        answers = answers.unionByName(store(earlier_versions))
+        answers = answers.unionByName(store(_last_covering(outlasted, versions, keys, store)))
     bound = lookup(timed, answers, [*keys, "_time"], "left")
     return bound.select(*rows.columns, "_version.*").drop("_end")
 
@@ -102,3 +96,37 @@ def _last_started(asked: DataFrame, versions: DataFrame, keys: Sequence[str]) ->
         .where(F.col("_asked") & (at < F.greatest("_reach", "_reach_before")))
         .select(*keys, at, F.greatest(version, "_version_before").alias("_version"))
     )
+
+
+def _last_covering(
+    asked: DataFrame, versions: DataFrame, keys: Sequence[str], store: Store
+) -> DataFrame:
+    """Each key and ``_time`` asked for, with the greatest of the versions that cover it.
+
+    Time is cut into blocks of 1, 2, 4, ... microseconds. A time lies in one block of each size, and
+    a version is made up of its first and last whole block of each size. So both sides are reduced
+    per block, and no time meets every version of its key.
+    """
+    block, version = [*keys, "_size", "_block"], F.col("_version")
+    every_size = F.explode(F.sequence(F.lit(0), F.lit(62)))
+
+    def block_of(tick: str, offset: int = 0) -> Column:
+        return F.call_function("shiftright", F.col(tick) + offset, F.col("_size"))
+
+    questions = store(
+        asked.withColumn("_tick", microseconds(F.col("_time")))
+        .withColumn("_size", every_size)
+        .select(*keys, "_time", "_size", block_of("_tick").alias("_block"))
+    )
+    ticks = {"_from": microseconds(version["effective_from"]), "_to": microseconds(version["_end"])}
+    first, last = block_of("_from", -1) + 1, block_of("_to") - 1
+    pieces = (
+        lookup(versions, asked.select(*keys).distinct(), keys, "left_semi")
+        .withColumns(ticks)
+        .withColumn("_size", every_size)
+        .where(first <= last)
+        .withColumn("_block", F.explode(F.array(first, last)))
+    )
+    greatest = F.max(version).alias("_version")
+    covers = narrow_to(pieces, questions, block).groupBy(*block).agg(greatest)
+    return lookup(questions, store(covers), block).groupBy(*keys, "_time").agg(greatest)

@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.model import Dimension, HistoryDimension
 from starloom.operators import history
-from starloom.operators.conform import conform, keep_greatest, require_keys
+from starloom.operators.conform import conform, require_keys
 from starloom.operators.joins import lookup
 from starloom.operators.members import new_members
-from starloom.operators.timeline import Timeline
 from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
 from starloom.streaming.runner import start_stream
@@ -28,19 +27,15 @@ def stream_history(
     """
     table = lake.gold(spec)
     table.create_if_absent()
-    identity = [*spec.keys, "effective_from"]
 
     def merge(batch: DataFrame, label: str) -> None:
         if table.written_as(label) is not None:
             return
-        lines = require_keys(conform(batch, spec.feed, keep=["landed_at"]), spec.keys)
-        lines = lines.withColumnRenamed("landed_at", "effective_from")
+        lines = require_keys(conform(batch, spec.feed), spec.keys)
         current = history.current_rows(table.read())
+        in_time = _set_aside_late(lake, spec, lines, current, label)
         with scratch(lake.spark) as store:
-            sightings = store(keep_greatest(lines, identity, spec.precedence))
-            timeline = Timeline.of(sightings, spec.keys, ["effective_from"])
-            in_time = _set_aside_late(lake, spec, sightings, current, label)
-            versions = store(history.derive_versions(in_time, spec, timeline))
+            versions = store(history.versions_from_changes(in_time, spec, F.col("landed_at")))
             table.advance(history.merge_versions(current, versions, spec), label)
 
     return start_stream(lake, spec.name, raw, merge, every=every)
@@ -60,14 +55,14 @@ def stream_members(
 
 
 def _set_aside_late(
-    lake: Lake, spec: HistoryDimension, sightings: DataFrame, current: DataFrame, label: str
+    lake: Lake, spec: HistoryDimension, lines: DataFrame, current: DataFrame, label: str
 ) -> DataFrame:
-    """Quarantine the sightings that are too old to merge, and return the others."""
-    time = F.col("effective_from")
-    if sightings.where(time <= current.agg(F.max(time)).scalar()).isEmpty():
-        return sightings
-    opened = current.groupBy(*spec.keys).agg(F.max(time).alias("current_since"))
-    judged = lookup(sightings, opened, spec.keys, "left")
-    is_late = F.coalesce(time <= F.col("current_since"), F.lit(False))
+    """Quarantine the lines that are too old to merge, and return the others."""
+    landed_at, last_start = F.col("landed_at"), F.max("effective_from")
+    if lines.where(landed_at <= current.agg(last_start).scalar()).count() == 0:
+        return lines
+    opened = current.groupBy(*spec.keys).agg(last_start.alias("current_since"))
+    judged = lookup(lines, opened, spec.keys, "left")
+    is_late = F.coalesce(landed_at <= F.col("current_since"), F.lit(False))
     lake.quarantine(f"{spec.name}_late").append(judged.where(is_late), label)
     return judged.where(~is_late).drop("current_since")

@@ -1,4 +1,4 @@
-"""The streams on CSV files that land over time, with crashes and restarts in between."""
+"""The streams on made-up CSV files that land over time, with crashes and restarts in between."""
 
 from datetime import date
 
