@@ -20,6 +20,7 @@ from starloom.operators.star import Star
 from starloom.plans import consolidation, maintenance, publish
 from starloom.plans.audit import IntegrityError, audit_star
 from starloom.plans.intake import FactMode, LoadOptions, NothingToLoadError
+from starloom.quality import inspections
 from starloom.reports import careers, identities, medals, physique
 from starloom.session import build_session
 from starloom.sources.lake import Lake
@@ -46,6 +47,14 @@ LOADS = {
     "games": jobs.load_games,
     "results": jobs.load_results,
 }
+INSPECTIONS: Mapping[str, Callable[[Lake], DataFrame]] = {
+    "column_profile": inspections.column_profile,
+    "bad_fields": inspections.bad_fields,
+    "resent_files": inspections.resent_files,
+    "athlete_changes": inspections.athlete_changes,
+    "lost_results": inspections.lost_results,
+    "games_spellings": inspections.games_spellings,
+}
 REPORTS: Mapping[str, Callable[[Star], DataFrame]] = {
     "medal_rollup": medals.rollup,
     "medals_by_host": medals.by_host,
@@ -100,6 +109,12 @@ def queue(lake: Lake, arguments: argparse.Namespace) -> None:
     files.orderBy("feed", "queue_position").show(arguments.rows, truncate=False)
 
 
+def inspect(lake: Lake, arguments: argparse.Namespace) -> None:
+    """Store a report on the delivered files under checks/ and show its first rows."""
+    findings = INSPECTIONS[arguments.name](lake)
+    lake.table("checks", arguments.name).replace(findings).show(arguments.rows, truncate=False)
+
+
 def check(lake: Lake, arguments: argparse.Namespace) -> None:
     """Check the stored star, and keep the offending keys under checks/."""
     for audit in audit_star(lake, FACT_RESULTS):
@@ -190,10 +205,11 @@ def build_parser() -> argparse.ArgumentParser:
     training = add(train)
     training.add_argument("model", choices=["medal", "weight"])
     training.add_argument("--score-from", type=int, default=utc_now().year, metavar="YEAR")
-    reporting, querying = add(report), add(sql)
+    inspecting, reporting, querying = add(inspect), add(report), add(sql)
+    inspecting.add_argument("name", choices=INSPECTIONS)
     reporting.add_argument("name", choices=REPORTS)
     querying.add_argument("statement")
-    for showing in (reporting, querying, add(queue)):
+    for showing in (inspecting, reporting, querying, add(queue)):
         showing.add_argument("--rows", type=int, default=50, help="how many rows to show")
     return parser
 

@@ -19,7 +19,6 @@ from starloom.plans.intake import LoadOptions, LoadReport
 from starloom.plans.member_load import load_members
 from starloom.plans.replay import replay_star
 from starloom.plans.star_load import load_star
-from starloom.sources.deliveries import read_deliveries
 from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
 from starloom.sports import DIM_ATHLETE, DIM_GAMES, FACT_RESULTS, FEEDS
@@ -63,8 +62,6 @@ def rebuild_warehouse(
     lake = Lake(spark, base_path)
     with scratch(spark) as store:
         # A replay passes over each feed several times; its CSV text is parsed only once.
-        archive = archive or {
-            feed: store(read_deliveries(spark, lake.raw_folder, feed)) for feed in FEEDS
-        }
+        archive = archive or {feed: store(lake.raw(feed)) for feed in FEEDS}
         typed = {feed: conform(lines, feed) for feed, lines in archive.items()}
         return replay_star(lake, FACT_RESULTS, typed)

@@ -115,6 +115,9 @@ class Fact:
 
     The dimension members and the ``details`` together say which fact a row is about. The
     ``values`` are what is recorded about it, and what a later delivery may correct.
+
+    ``partition_by`` may name the surrogate key of a small insert-only dimension. The facts are then
+    stored in a folder per member, and a merge reads and writes only those that its batch touches.
     """
 
     name: str
@@ -122,9 +125,12 @@ class Fact:
     dimensions: tuple[Dimension, ...]
     details: tuple[str, ...]
     values: tuple[str, ...]
+    partition_by: str | None = None
 
     def __post_init__(self) -> None:
         self.feed.require(*self.natural_grain, *self.values)
+        if self.partition_by not in {None, *set(self.members) & set(self.surrogate_keys)}:
+            raise ValueError(f"{self.partition_by} is not the key of an insert-only dimension")
 
     @property
     def tables(self) -> tuple[Dimension | Fact, ...]:

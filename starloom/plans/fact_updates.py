@@ -26,6 +26,7 @@ from starloom.operators.skew import fits_broadcast
 from starloom.session import concurrently, write_counting
 from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
+from starloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +52,8 @@ def append_new_facts(lake: Lake, spec: Fact, rows: DataFrame, load_time: datetim
     table = lake.gold(spec)
     with scratch(lake.spark) as store:
         dimensions = narrow_dimensions(lake.dimensions(spec), rows, store)
-        stored = fact_merge.with_grain(table.read(missing_ok=True), dimensions, "inner")
         delivered = store(fact_merge.one_per_grain(rows, spec, dimensions, latest=False))
+        stored = fact_merge.with_grain(_touched_facts(table, delivered), dimensions, "inner")
         missing = fact_merge.missing_facts(stored, delivered, spec, load_time)
         return _report(spec, delivered, write_counting(table.append, missing)["rows"])
 
@@ -62,15 +63,15 @@ def upsert_facts(lake: Lake, spec: Fact, rows: DataFrame, load_time: datetime) -
     table = lake.gold(spec)
     with scratch(lake.spark) as store:
         dimensions = narrow_dimensions(lake.dimensions(spec), rows, store)
-        stored = fact_merge.with_grain(table.read(missing_ok=True), dimensions)
+        delivered = store(fact_merge.one_per_grain(rows, spec, dimensions, latest=True))
+        stored = fact_merge.with_grain(_touched_facts(table, delivered), dimensions)
         if not all(map(fits_broadcast, dimensions.values())):
             # These rows are read up to three times, and each would shuffle the facts again.
             stored = store(stored)
-        delivered = store(fact_merge.one_per_grain(rows, spec, dimensions, latest=True))
         corrected = fact_merge.correct_facts(stored, delivered, spec, load_time)
         missing = fact_merge.missing_facts(stored, delivered, spec, load_time)
         counts = write_counting(
-            table.replace,
+            table.replace if spec.partition_by is None else table.replace_partitions,
             union_all([corrected, missing.withColumn("inserted", F.lit(True))]),
             inserted=F.count_if("inserted"),
             updated=F.count_if("corrected"),
@@ -131,6 +132,16 @@ def park_early_arrivals(
     return released_rows, parked_rows
 
 
+def _touched_facts(table: Table, delivered: DataFrame) -> DataFrame:
+    """The stored facts; of a partitioned table, only the partitions with ``delivered`` rows."""
+    facts = table.read(missing_ok=True)
+    if table.partition_by is None:
+        return facts
+    # One value per folder, and as literals they keep the scan out of the other folders.
+    partitions = [key for (key,) in delivered.select(table.partition_by).distinct().collect()]
+    return facts.where(F.col(table.partition_by).isin(partitions))
+
+
 def _report(spec: Fact, delivered: DataFrame, inserted: int, updated: int = 0) -> MergeReport:
     unresolved = delivered.agg(total("source_rows", where=~all_present(spec.surrogate_keys)))
     report = MergeReport(spec.name, inserted, updated, unresolved.first()[0])

@@ -13,7 +13,7 @@ from starloom.functions.columns import all_present
 from starloom.model import Columns, Feed, HistoryDimension
 from starloom.operators.conform import conform, count_copies, keep_greatest, require_keys
 from starloom.plans.audit import IntegrityError
-from starloom.quality.fields import field_problems, has_problem
+from starloom.quality.fields import has_problem, offending_lines
 from starloom.session import concurrently, write_counting
 from starloom.sources.lake import Lake
 from starloom.sources.tables import PartitionedTable
@@ -67,7 +67,7 @@ def screen_feed(lake: Lake, feed: Feed, raw: DataFrame) -> DataFrame:
 
     Returns the quarantined rows, untouched and with their ``problems``.
     """
-    offending = raw.where(has_problem(feed)).withColumn("problems", field_problems(feed))
+    offending = offending_lines(raw, feed)
     quarantine = lake.table("quarantine", f"{feed.name}_lines", dict(offending.dtypes))
     passed = lake.table("silver", f"{feed.name}_screened")
     held, kept, delivered = concurrently(

@@ -29,8 +29,13 @@ def field_problems(feed: Feed) -> Column:
     return F.array_compact(F.array(*(F.when(applies, problem) for applies, problem in rules)))
 
 
+def offending_lines(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The raw lines that have ``problems``, untouched."""
+    return raw.where(has_problem(feed)).withColumn("problems", field_problems(feed))
+
+
 def summarize_problems(quarantined: DataFrame, feed: Feed) -> DataFrame:
-    """How often each offending value occurs per file, from lines with their ``problems``."""
+    """How often each offending value occurs per file, from ``offending_lines``."""
     problems = quarantined.select(F.lit(feed.name).alias("feed"), "file_name", F.inline("problems"))
     return count_copies(problems, "row_count")
 

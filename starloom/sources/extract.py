@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.functions.columns import ddl
 from starloom.model import Columns, Dimension, DimensionRows, Fact, Feed
@@ -14,7 +13,7 @@ from starloom.operators.star import Star
 from starloom.sources import filesystem
 from starloom.sources.deliveries import LISTING_COLUMNS
 from starloom.sources.lake import LEDGER, Lake
-from starloom.sources.ledger import LEDGER_COLUMNS, newest_per_feed, unprocessed
+from starloom.sources.ledger import LEDGER_COLUMNS, is_newest_waiting
 from starloom.sources.uploads import UPLOAD_COLUMNS
 
 
@@ -41,10 +40,7 @@ class Extract:
 
     def newest_waiting(self, feed: Feed) -> DataFrame:
         """The typed lines of the file that the feed's next load would take; none without one."""
-        newest = newest_per_feed(unprocessed(self.listing(), self.ledger()), [feed]).first()
-        # As a literal, the name reaches the scan, which then skips the other files' data.
-        wanted = F.lit(False) if newest is None else F.col("file_name") == newest.file_name
-        return self.typed(feed).where(wanted)
+        return self.typed(feed).where(is_newest_waiting(self.listing(), self.ledger(), feed))
 
     def listing(self) -> DataFrame:
         """The listing of the raw folder."""

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model import Columns, Dimension, DimensionRows, Fact, Feed, HistoryDimension
 from starloom.operators.star import Star
 from starloom.sources import filesystem
-from starloom.sources.deliveries import list_deliveries
+from starloom.sources.deliveries import list_deliveries, read_deliveries
 from starloom.sources.ledger import LEDGER_COLUMNS
-from starloom.sources.tables import HistoryTable, Table
+from starloom.sources.tables import HistoryTable, PartitionedTable, Table
 
 LEDGER = "processed_files"
 TABLE_ZONES = ("silver", "gold", "marts", "quarantine", "checks", "control", "models")
@@ -54,6 +54,10 @@ class Lake:
             return self.inventory
         return list_deliveries(self.spark, self.raw_folder)
 
+    def raw(self, feed: Feed) -> DataFrame:
+        """Every line that the feed has delivered, as text."""
+        return read_deliveries(self.spark, self.raw_folder, feed)
+
     def table(
         self, zone: str, name: str, columns: Columns | None = None, partition_by: str | None = None
     ) -> Table:
@@ -69,9 +73,12 @@ class Lake:
         return self.table("silver", f"{feed.name}_snapshot", feed.columns)
 
     def gold(self, spec: Dimension | Fact) -> Table:
-        kind = HistoryTable if isinstance(spec, HistoryDimension) else Table
-        path = self.path("gold", spec.name)
-        return kind(self.spark, path, spec.columns, origin=self.origins.get(spec.name))
+        path, origin = self.path("gold", spec.name), self.origins.get(spec.name)
+        if isinstance(spec, HistoryDimension):
+            return HistoryTable(self.spark, path, spec.columns, origin=origin)
+        if isinstance(spec, Fact) and spec.partition_by is not None:
+            return PartitionedTable(self.spark, path, spec.columns, spec.partition_by, origin)
+        return Table(self.spark, path, spec.columns, origin=origin)
 
     def quarantine(self, name: str) -> Table:
         return self.table("quarantine", name)

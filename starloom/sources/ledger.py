@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.functions.file_names import feed_name, written_at
@@ -54,6 +54,13 @@ def newest_per_feed(listing: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return keep_greatest(files, ["feed"], LOAD_ORDER, files=F.count("*"))
 
 
+def is_newest_waiting(listing: DataFrame, ledger: DataFrame, feed: Feed) -> Column:
+    """True for the raw lines of the file that the feed's next load would take, if there is one."""
+    newest = newest_per_feed(unprocessed(listing, ledger), [feed]).first()
+    # As a literal, the name reaches the scan, which then skips the other files' data.
+    return F.lit(False) if newest is None else F.col("file_name") == newest.file_name
+
+
 def load_queue(listing: DataFrame, ledger: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The waiting files with their ``queue_position`` in their feed.
 

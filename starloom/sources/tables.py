@@ -131,11 +131,14 @@ class Table:
     def _rows(self, loads: Sequence[Load]) -> DataFrame:
         live = _since(loads, "replace")
         parts = [self._scan(self._folders(live))] if live else []
-        if self.origin is not None and not (live and live[0].mode == "replace"):
+        if self._reads_origin(loads):
             reader = self.spark.read.schema(ddl(self.columns)) if self.columns else self.spark.read
             parts.insert(0, reader.parquet(filesystem.literal(self.origin)))
         return union_all(parts) if parts else local_frame(self.spark, self.columns)
 
+    def _reads_origin(self, loads: Sequence[Load]) -> bool:
+        return self.origin is not None and all(load.mode != "replace" for load in loads)
+
     def _folders(self, live: Sequence[Load]) -> list[str]:
         return [load.path for load in live]
 
@@ -154,7 +157,12 @@ class PartitionedTable(Table):
     """A table whose partitions can be written again one by one."""
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
-        """Replace the partitions that ``rows`` has rows for, and return those rows as stored."""
+        """Replace the partitions that ``rows`` has rows for, and return those rows as stored.
+
+        An ``origin`` has no partitions of its own, so the first call copies it into the table.
+        """
+        if self._reads_origin(self.loads()):
+            self.compact()
         return self._write(rows, "partitions", None)
 
     def _folders(self, live: Sequence[Load]) -> list[str]:

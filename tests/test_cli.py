@@ -16,6 +16,7 @@ def test_a_lake_is_loaded_served_and_mended(spark, lake, capsys):
 
     assert starloom("load", "--feed", "athletes") == cli.NOTHING_TO_LOAD
     land(lake, 1, 2, 3)
+    assert "bad_number" in output_of("inspect", "bad_fields")
     assert starloom("load", "--run-time", "2026-01-11") == 0
     statement = "SELECT full_name, medal FROM fact_results JOIN dim_athlete USING (athlete_sk)"
     assert "|Ada      |Gold  |" in output_of("sql", statement)

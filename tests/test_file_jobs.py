@@ -1,4 +1,4 @@
-"""The jobs from made-up CSV files to gold tables, undisturbed and stopped at each of their writes."""
+"""The jobs from made-up CSV files to gold tables, undisturbed and stopped at each write."""
 
 import pytest
 

@@ -81,6 +81,14 @@ def test_partitions_are_replaced_one_by_one(spark, tmp_path):
     assert bag(table.read()) == bag([("007", 1), ("a=b/[c]", 4)])
 
 
+def test_a_replaced_partition_hides_the_rows_of_the_origin(spark, tmp_path):
+    columns, origin = {"part": "bigint", "id": "bigint"}, str(tmp_path / "origin")
+    frame(spark, columns, [(1, 1), (2, 2)]).write.parquet(origin)
+    table = PartitionedTable(spark, str(tmp_path / "table"), columns, "part", origin)
+    table.replace_partitions(frame(spark, columns, [(2, 3)]))
+    assert bag(table.read()) == bag([(1, 1), (2, 3)])
+
+
 def test_advancing_a_history_leaves_closed_versions_where_they_are(spark, tmp_path):
     columns = {"id": "bigint", "is_current": "boolean"}
     table = HistoryTable(spark, str(tmp_path), columns)
