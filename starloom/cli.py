@@ -195,13 +195,13 @@ def build_parser() -> argparse.ArgumentParser:
         modes = [mode.value for mode in FactMode]
         feeding.add_argument("--facts", choices=modes, default=FactMode.REBUILD.value)
 
-    add(rollback).add_argument("restore_point", type=datetime.fromisoformat)
+    add(rollback).add_argument("restore_point", type=datetime.fromisoformat, help="in UTC")
     add(clean).add_argument("flaw", choices=CLEANUPS)
     add(rekey).add_argument("target", help="base path of the new lake")
     for command in (rebuild, check, repair, compact):
         add(command)
 
-    add(export).add_argument("--view", help="a view in Spark's catalog to point at the export")
+    add(export).add_argument("--view", help="a view in your metastore to point at the export")
     training = add(train)
     training.add_argument("model", choices=["medal", "weight"])
     training.add_argument("--score-from", type=int, default=utc_now().year, metavar="YEAR")

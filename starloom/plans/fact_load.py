@@ -30,8 +30,11 @@ def load_facts(lake: Lake, spec: Fact, options: LoadOptions = LoadOptions()) ->
     """Take waiting files to the silver snapshot, resolve their keys, store the facts and check.
 
     A backlog is stored in one write, and the ledger credits its last file with the added rows. In a
-    rebuild only that file would survive, so the others are recorded without being read.
+    rebuild only that file would survive, so the others are recorded without being read. A merge
+    needs every file, so it always takes the backlog.
     """
+    if options.fact_mode is not FactMode.REBUILD:
+        options = replace(options, backlog=True)
     return intake.run_loads(lake, spec.feed, options, partial(_load, lake, spec, options))
 
 

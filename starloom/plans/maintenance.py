@@ -100,7 +100,7 @@ def compact_star(lake: Lake, spec: Fact) -> list[str]:
 
 
 def rekey_star(source: Lake, target: Lake, spec: Fact) -> DataFrame:
-    """Copy a star to ``target`` under reproducible keys, leaving ``source`` as it is.
+    """Copy a star and its ledger to ``target`` under reproducible keys; ``source`` stays as it is.
 
     The three tables cannot change keys in one write, so readers switch lakes once this is done.
     The old-to-new maps go to ``control/<dimension>_key_map``, and rows that get no new key to the
@@ -124,6 +124,8 @@ def rekey_star(source: Lake, target: Lake, spec: Fact) -> DataFrame:
         partial(target.gold(spec).replace, rekeyed),
         partial(target.quarantine(f"{spec.name}_unkeyed").replace, mapped.where(~complete)),
     )
+    if source.ledger().exists():
+        target.ledger().replace(source.ledger().read())
     return mapped
 
 

@@ -1,12 +1,12 @@
 """The command line, in the order in which an operator would use it."""
 
-from starloom import cli
+from starloom import Lake, cli
 from starloom.sports import DIM_ATHLETE, FACT_RESULTS
 from tests.support.rows import bag
 from tests.support.story import land
 
 
-def test_a_lake_is_loaded_served_and_mended(spark, lake, capsys):
+def test_a_lake_is_loaded_served_and_mended(spark, lake, tmp_path, capsys):
     def starloom(command, *arguments):
         return cli.main([command, lake.base_path, *arguments], spark)
 
@@ -46,3 +46,8 @@ def test_a_lake_is_loaded_served_and_mended(spark, lake, capsys):
     assert starloom("check") == 0
     assert bag(athletes.read()) == sound
     assert lake.gold(FACT_RESULTS).read().count() == 3
+
+    copy = Lake(spark, str(tmp_path / "rekeyed"))
+    assert starloom("rekey", copy.base_path) == 0
+    assert bag(copy.gold(DIM_ATHLETE).read()) == sound
+    assert bag(copy.ledger().read()) == bag(lake.ledger().read())

@@ -112,6 +112,13 @@ def test_merged_results_survive_their_omission_and_a_stop(lake, mode, medal):
     assert stored == bag([(1, "Gold"), (2, medal), (3, None)])
 
 
+def test_a_merge_skips_no_waiting_file(lake):
+    land(lake, 1, 2, 3, 6)
+    reports = run(jobs.load_warehouse, lake, LoadOptions(day(11), fact_mode=FactMode.UPSERT))
+    assert [file.raw_rows for file in reports[-1].files] == [4, 3]
+    assert bag(lake.gold(FACT_RESULTS).read(), "medal") == bag([("Gold",), ("Gold",), (None,)])
+
+
 def test_a_member_counts_for_the_first_file_that_brings_it(lake):
     land(lake, 2, 5)
     assert run(jobs.load_games, lake, BACKLOG).audit.sizes == {"rows": 2}
