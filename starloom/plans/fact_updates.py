@@ -26,7 +26,7 @@ from starloom.operators.skew import fits_broadcast
 from starloom.session import concurrently, write_counting
 from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
-from starloom.sources.tables import Table
+from starloom.sources.tables import PartitionedTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +71,7 @@ def upsert_facts(lake: Lake, spec: Fact, rows: DataFrame, load_time: datetime) -
         corrected = fact_merge.correct_facts(stored, delivered, spec, load_time)
         missing = fact_merge.missing_facts(stored, delivered, spec, load_time)
         counts = write_counting(
-            table.replace if spec.partition_by is None else table.replace_partitions,
+            table.replace_partitions if isinstance(table, PartitionedTable) else table.replace,
             union_all([corrected, missing.withColumn("inserted", F.lit(True))]),
             inserted=F.count_if("inserted"),
             updated=F.count_if("corrected"),

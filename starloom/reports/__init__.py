@@ -1 +1 @@
-"""Analyses of the sports star: medals, careers, physique, identities and quick estimates."""
+"""Analyses of the sports star: medals, careers, physique and identities."""

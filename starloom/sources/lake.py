@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import overload
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +28,7 @@ class Lake:
     ``gold``        dimensions and facts
     ``marts``       tables derived for readers
     ``quarantine``  rows and files that a job set aside
-    ``checks``      the findings of the last integrity checks
+    ``checks``      the findings of checks, inspections and repairs
     ``control``     the ledger, journals and stream checkpoints
     ``models``      trained models
 
@@ -72,7 +73,14 @@ class Lake:
         """The typed rows of the feed's last loaded file."""
         return self.table("silver", f"{feed.name}_snapshot", feed.columns)
 
+    @overload
+    def gold(self, spec: HistoryDimension) -> HistoryTable: ...
+
+    @overload
+    def gold(self, spec: Dimension | Fact) -> Table: ...
+
     def gold(self, spec: Dimension | Fact) -> Table:
+        """The stored table of a dimension or a fact."""
         path, origin = self.path("gold", spec.name), self.origins.get(spec.name)
         if isinstance(spec, HistoryDimension):
             return HistoryTable(self.spark, path, spec.columns, origin=origin)
