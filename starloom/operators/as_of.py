@@ -53,7 +53,7 @@ def join_as_of(
     """Add ``effective_from`` and ``columns`` of the version valid at each row's ``time``.
 
     Every row is kept once; the added columns are null where no version is valid. Overlaps are
-    settled as in ``snapshots_at``. ``store`` keeps an intermediate result that is read twice.
+    settled as in ``snapshots_at``. ``store`` keeps the intermediate results that are read twice.
 
     A range join would pair every row with all versions of its key. Instead the answer is the
     version that started last, unless that has ended while an earlier one lasts. Only those cases,
@@ -61,10 +61,12 @@ def join_as_of(
     """
     keys, at, version = spec.keys, F.col("_time"), F.col("_version")
     timed = rows.withColumn("_time", time)
-    versions = dimension.where(F.col("effective_from") < version_end()).select(
+    lasting = require_keys(dimension, keys).where(F.col("effective_from") < version_end())
+    versions = lasting.select(
         *keys, F.struct("effective_from", *columns, version_end().alias("_end")).alias("_version")
     )
-    candidates = store(_last_started(timed.select(*keys, at), versions, keys))
+    asked = store(timed.select(*keys, at).distinct())
+    candidates = store(_last_started(asked, versions, keys))
     outlasted = candidates.where(version["_end"] <= at).drop("_version")
     answers = candidates.where(at < version["_end"])
     if not outlasted.isEmpty():
@@ -81,9 +83,8 @@ def _last_started(asked: DataFrame, versions: DataFrame, keys: Sequence[str]) ->
     at, version = F.col("_time"), F.col("_version")
     starts = versions.withColumn("_time", version["effective_from"])
     timeline = Timeline.of(starts.drop("_version").unionByName(asked), keys, ["_time"])
-    questions = asked.distinct().withColumn("_asked", F.lit(True))
     marks = (
-        union_all([starts, questions])
+        timeline.gather(union_all([starts, asked.withColumn("_asked", F.lit(True))]))
         .groupBy(*keys, at)
         .agg(
             F.max("_asked").alias("_asked"),
