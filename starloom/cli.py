@@ -142,8 +142,8 @@ def rollback(lake: Lake, arguments: argparse.Namespace) -> None:
 
 
 def compact(lake: Lake, arguments: argparse.Namespace) -> None:
-    """Rewrite the gold tables and the ledger, and print the folders that are no longer read."""
-    for folder in maintenance.compact_star(lake, FACT_RESULTS):
+    """Merge the small writes of each table, and print the folders that are no longer read."""
+    for folder in maintenance.compact_lake(lake, FACT_RESULTS):
         print(folder)
 
 

@@ -21,7 +21,7 @@ from starloom.plans.audit import IntegrityError, audit_dimension
 from starloom.plans.history_load import finish_stopped_load
 from starloom.session import concurrently, write_counting
 from starloom.sources.filesystem import scratch
-from starloom.sources.lake import Lake
+from starloom.sources.lake import SIDE_ZONES, Lake
 
 
 def repair_history(lake: Lake, spec: HistoryDimension) -> DataFrame:
@@ -89,14 +89,19 @@ def rebind_facts(lake: Lake, spec: Fact, dimension: HistoryDimension) -> DataFra
     return logged
 
 
-def compact_star(lake: Lake, spec: Fact) -> list[str]:
-    """Merge the many small loads of the gold tables and the ledger into one each.
+def compact_lake(lake: Lake, spec: Fact) -> list[str]:
+    """Merge the many small loads of the star, the ledger and all appended tables into one each.
 
-    Nothing is deleted. Returns the lake's folders that can go once their readers have finished.
+    Nothing is deleted. Returns the folders that can go once their readers have finished and any
+    stopped load or stream has been run again.
     """
-    tables = [table for table in (*map(lake.gold, spec.tables), lake.ledger()) if table.exists()]
-    concurrently(lake.spark, *(table.compact for table in tables))
-    return lake.superseded()
+    ledger = lake.ledger()
+    declared = [table for table in (*map(lake.gold, spec.tables), ledger) if table.exists()]
+    others = [table for table in lake.tables_in(*SIDE_ZONES) if table.path != ledger.path]
+    appended = [table for table in others if table.has_new_appends()]
+    concurrently(lake.spark, *(table.compact for table in (*declared, *appended)))
+    stored = lake.tables_in("gold", *SIDE_ZONES)
+    return [folder for table in stored for folder in table.superseded()]
 
 
 def rekey_star(source: Lake, target: Lake, spec: Fact) -> DataFrame:

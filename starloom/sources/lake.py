@@ -16,7 +16,8 @@ from starloom.sources.ledger import LEDGER_COLUMNS
 from starloom.sources.tables import HistoryTable, PartitionedTable, Table
 
 LEDGER = "processed_files"
-TABLE_ZONES = ("silver", "gold", "marts", "quarantine", "checks", "control", "models")
+# The zones whose tables, unlike the gold ones, can be read without their declarations.
+SIDE_ZONES = ("silver", "marts", "quarantine", "checks", "control", "models")
 
 
 @dataclass(frozen=True, eq=False)
@@ -98,11 +99,10 @@ class Lake:
     def star(self, spec: Fact) -> Star:
         return Star(self.gold(spec).read(), self.dimensions(spec))
 
-    def superseded(self) -> list[str]:
-        """The folders of all tables that later writes have made obsolete."""
+    def tables_in(self, *zones: str) -> list[Table]:
+        """Whatever is stored in these zones, as tables without declared columns."""
         return [
-            folder
-            for zone in TABLE_ZONES
+            self.table(zone, path.rpartition("/")[2])
+            for zone in zones
             for path in filesystem.find(self.spark, self.path(zone), "*")
-            for folder in Table(self.spark, path).superseded()
         ]

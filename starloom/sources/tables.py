@@ -85,6 +85,10 @@ class Table:
         """Add ``rows`` and return them as stored. ``label`` works as in ``replace``."""
         return self._write(rows, "append", label)
 
+    def has_new_appends(self) -> bool:
+        """True if the table has grown by appends since it was created or last replaced."""
+        return any(load.mode == "append" for load in _since(self.loads(), "replace")[1:])
+
     def compact(self) -> None:
         """Rewrite the table as one load of well-sized files, which needs no ``origin`` any more."""
         partition = [self.partition_by] if self.partition_by else []

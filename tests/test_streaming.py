@@ -1,11 +1,13 @@
 """The streams on made-up CSV files that land over time, with crashes and restarts in between."""
 
+import shutil
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom.plans.intake import LoadOptions
+from starloom.plans.maintenance import compact_lake
 from starloom.sources.deliveries import stream_deliveries
 from starloom.sports import ATHLETES, DIM_ATHLETE, DIM_GAMES, FACT_RESULTS, FEEDS, GAMES, RESULTS
 from starloom.streaming.dimensions import stream_history, stream_members
@@ -96,6 +98,26 @@ def test_corrections_move_medals_in_the_standings_and_outdated_lines_do_not(lake
     )
 
 
+def test_streams_go_on_after_compaction_and_the_removal_of_obsolete_folders(lake):
+    def run(*days):
+        land(lake, *days)
+        history = stream_history(lake, DIM_ATHLETE, lines(lake, ATHLETES))
+        await_all(history, stream_standings(lake, lines(lake, RESULTS)))
+
+    run(1, 3)
+    run(4, 6)
+    for folder in compact_lake(lake, FACT_RESULTS):
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert len(lake.table("control", "medal_moves").loads()) == 1
+
+    deliver(lake, RESULTS, day(8), "2,2020,Winter,Oslo,Luge,Double,Bronze")
+    run(7)
+    stored = lake.gold(DIM_ATHLETE).read()
+    assert bag(stored, *VERSION_COLUMNS) == bag(versions_at(day(1), day(4), day(7)))
+    standings = bag(standings_table(lake).read(), "sport", "results", "gold", "bronze")
+    assert standings == bag([("Luge", 3, 1, 1), ("Judo", 1, 0, 1)])
+
+
 def test_the_monitor_counts_every_line_once_however_late(lake):
     def run():
         await_all(stream_feed_figures(lake, {feed: lines(lake, feed) for feed in FEEDS}))
