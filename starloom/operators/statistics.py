@@ -13,6 +13,8 @@ _SUMMARY_POINTS = 500
 _SKETCH_ACCURACY = 2_000
 # 2 ** 14 registers count distinct values with a standard error of 0.8%.
 _SKETCH_BITS = 14
+# The tasks' sketches are merged into this many before one task merges those.
+_MERGE_GROUPS = 256
 
 
 def weighted_quantiles(
@@ -87,20 +89,26 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     Every value with that share is returned, and none with under half of it. A count is off by at
     most a tenth of that share of the rows. Each task sends on one sketch of fixed size per column.
     """
-    candidates = math.ceil(2 / share)
-    tracked = math.ceil(40 / share)
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function(
-                "approx_top_k", F.col(name).cast("string"), F.lit(candidates), F.lit(tracked)
-            ).alias("top"),
-        )
-        for name in columns
-    ]
+    candidates, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(40 / share))
+
+    def sketch(name: str) -> Column:
+        values = F.col(name).cast("string")
+        return F.call_function("approx_top_k_accumulate", values, tracked).alias(name)
+
+    def top_values(name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(name), tracked)
+        top = F.call_function("approx_top_k_estimate", merged, candidates)
+        return F.struct(F.lit(name).alias("column_name"), top.alias("top"))
+
+    tops = F.array(*map(top_values, columns))
     return (
-        rows.agg(F.count("*").alias("total_rows"), F.array(*sketches).alias("sketches"))
-        .select("total_rows", F.inline("sketches"))
+        rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(F.count("*").alias("_rows"), *map(sketch, columns))
+        # With a key, no rows give no result instead of a merge of no sketches.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("_rows").alias("total_rows"), tops.alias("tops"))
+        .select("total_rows", F.inline("tops"))
         .select("column_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
         .where(F.isnotnull("key_value"))
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

@@ -5,7 +5,7 @@ from math import ceil
 
 import pytest
 
-from starloom.operators.statistics import weighted_quantiles
+from starloom.operators.statistics import frequent_values, weighted_quantiles
 from starloom.queries import analytics
 from starloom.queries.statements import with_common_tables
 from tests.support.duck import connect
@@ -64,6 +64,16 @@ def test_hot_keys_hold_all_frequent_values_and_no_rare_ones(spark, folder):
     assert all(count < 0.01 * total for count in truth.values())
 
 
+def test_the_sketches_of_many_tasks_are_merged(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(90_000, numPartitions=300).selectExpr(
+        "if(id % 3 = 0, 0, id) AS skewed", "CAST(NULL AS STRING) AS unfilled"
+    )
+    [found] = frequent_values(rows, rows.columns, share=0.01).collect()
+    assert found == ("skewed", "0", pytest.approx(30_000, abs=90), 90_000)
+
+
 def test_percentiles_are_within_one_percent_of_their_rank(spark, folder):
     groups = exact(
         folder,
