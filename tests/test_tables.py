@@ -113,3 +113,13 @@ def test_a_cluster_gets_no_local_scratch_space():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=filesystem.CHECKPOINT_SETTING):
         filesystem.new_work_path(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_single_machine_without_the_setting_gets_a_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    path = filesystem.new_work_path(SimpleNamespace(conf={}, sparkContext=context))
+    assert Path(path).parent == Path(chosen[-1]) and tmp_path in Path(path).parents
