@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import partial
 from typing import Any
 
@@ -33,6 +33,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, which must not exist yet."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def find(spark: SparkSession, folder: str, pattern: str, *, skip_empty: bool = False) -> list[str]:
     """The paths below ``folder`` that match the glob ``pattern``, if asked without empty files."""
     file_system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
