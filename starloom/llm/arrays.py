@@ -18,11 +18,10 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """Each word as its place in ``vocabulary`` and the byte at which it starts."""
+    """Each word as its place in ``vocabulary``."""
 
     vocabulary: pa.Array
     codes: np.ndarray
-    starts: np.ndarray
     offsets: np.ndarray
 
 
@@ -53,6 +52,39 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``. Where key and place fit in one number, sorting those is far faster."""
+    if not len(keys):
+        return np.empty(0, np.intp)
+    least, place_bits = keys.min(), (len(keys) - 1).bit_length()
+    key_bits = (int(keys.max()) - int(least)).bit_length()
+    if key_bits + place_bits > 63:
+        return np.argsort(keys, kind="stable")
+    packed = (keys - least).astype(np.uint32 if key_bits + place_bits <= 32 else np.int64)
+    packed <<= place_bits
+    packed |= np.arange(len(keys), dtype=packed.dtype)
+    packed.sort()
+    packed &= (1 << place_bits) - 1
+    return packed.astype(np.intp, copy=False)
+
+
+def order_by_hash(hashes: np.ndarray, *more: np.ndarray) -> np.ndarray:
+    """A stable order by signed 64-bit hashes and then ``more`` columns.
+
+    The leading bits of a hash decide nearly always, so only their ties are sorted in full.
+    """
+    leading = hashes >> len(hashes).bit_length() + 1
+    order = stable_order(leading)
+    offsets = run_offsets(leading[order])
+    columns = [column[order] for column in (hashes, *more)]
+    finer = run_offsets(*columns)
+    if len(finer) > len(offsets):
+        mixed = np.flatnonzero(np.diff(np.searchsorted(finer, offsets)) > 1)
+        tied = ranges(offsets[mixed], np.diff(offsets)[mixed])
+        order[tied] = order[tied[np.lexsort([column[tied] for column in reversed(columns)])]]
+    return order
+
+
 def slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
     """Consecutive ranges of whole texts with about ``size`` elements each."""
     for start, end in pairwise(run_offsets(offsets[:-1] // size).tolist()):
@@ -86,6 +118,12 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Stretches of the bytes, which may overlap, as a binary array."""
+    whole, bounds = data.tobytes(), zip(starts.tolist(), (starts + sizes).tolist())
+    return pa.array([whole[start:end] for start, end in bounds], pa.large_binary())
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
@@ -106,18 +144,26 @@ def character_table(test: str) -> np.ndarray:
     return getattr(np.char, test)(np.arange(0x110000, dtype=np.uint32).view("U1"))
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The runs of bytes between ASCII white space."""
-    data, offsets = byte_view(texts)
-    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of bytes between ASCII white space start and end."""
+    in_word = _in_word(data)
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = in_word[1:] & in_word[:-1]
     continues[offsets] = False
-    starts = np.flatnonzero(in_word & ~continues[:-1])
-    ends = np.flatnonzero(in_word & ~continues[1:]) + 1
-    words = binary_array(data[in_word], offsets_of(ends - starts)).dictionary_encode()
+    return np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
+
+
+def split_words(texts: pa.Array) -> Words:
+    """The words between the ``word_bounds``."""
+    data, offsets = byte_view(texts)
+    starts, ends = word_bounds(data, offsets)
+    words = binary_array(data[_in_word(data)], offsets_of(ends - starts)).dictionary_encode()
     codes = words.indices.to_numpy().astype(np.intp)
-    return Words(words.dictionary, codes, starts, np.searchsorted(starts, offsets))
+    return Words(words.dictionary, codes, np.searchsorted(starts, offsets))
+
+
+def _in_word(data: np.ndarray) -> np.ndarray:
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:

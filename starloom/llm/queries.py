@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from starloom.llm.bpe import encode_documents
 from starloom.llm.decontamination import find_contamination
 from starloom.llm.exact_dedup import find_exact_duplicates, without_white_space
+from starloom.llm.jaccard_join import near_duplicate_classes
 from starloom.llm.language_id import identify_languages, train_language_model
 from starloom.llm.pretokens import tokenizer_file
 from starloom.llm.quality import score_quality, train_quality_model
+from starloom.llm.substring_dedup import remove_repeated_passages
+from starloom.llm.suffix_dedup import remove_repeated_strings
 from starloom.llm.tasks import whole_text
 from starloom.llm.token_counts import count_tokens
 from starloom.sources import filesystem
@@ -83,6 +86,27 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 20 words that the corpus has had before."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
+    spaced = F.regexp_replace("kept_text", r"[\x09-\x0D]\s*|\x20\s+", " ")
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    )
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 200 bytes that occur anywhere else."""
+    size = F.octet_length(whole_text()).cast("bigint")
+    return remove_repeated_strings(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_bytes").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document, with the one that stays of those that equal it but for white space."""
     groups = find_exact_duplicates(read_table(spark, folder, "documents"), *longest_layout_wins())
@@ -102,6 +126,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document, with the first of those that chains of similar texts connect it to."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again."""
     docs = read_table(spark, folder, "documents")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starloom.functions.columns import total
 from starloom.llm.arrays import byte_view, slices
 from starloom.sources import filesystem
 
@@ -39,6 +40,11 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.where(F.isnotnull("doc_id"))
 
 
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts, at the cost of a scan."""
+    return docs.agg(total(F.octet_length(F.col("text").cast("string")))).first()[0]
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator:
     """The batches, cut between rows into pieces with about ``size`` bytes of ``text``."""
     for batch in batches:
