@@ -16,13 +16,16 @@ from starloom import jobs
 from starloom.functions.times import utc_now
 from starloom.learning.medals import predict_medals
 from starloom.learning.weights import impute_weights
+from starloom.model import Store
 from starloom.operators.star import Star
 from starloom.plans import consolidation, maintenance, publish
 from starloom.plans.audit import IntegrityError, audit_star
+from starloom.plans.inbox_load import load_inbox
 from starloom.plans.intake import FactMode, LoadOptions, NothingToLoadError
 from starloom.quality import inspections
 from starloom.reports import careers, identities, medals, physique
 from starloom.session import build_session
+from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
 from starloom.sources.ledger import load_queue
 from starloom.sports import (
@@ -63,12 +66,14 @@ REPORTS: Mapping[str, Callable[[Star], DataFrame]] = {
     "podiums": medals.podiums,
     "careers": careers.career_summaries,
     "participation": careers.participation,
-    "identity_clusters": lambda star: identities.clusters(star.dimensions[DIM_ATHLETE]),
-    "master_records": lambda star: identities.master_records(star.dimensions[DIM_ATHLETE]),
     "physique": physique.by_sport,
     "physique_percentiles": physique.percentiles,
     "monthly_roster": lambda star: physique.monthly_roster(star.dimensions[DIM_ATHLETE]),
 }
+IDENTITY_REPORTS: Mapping[str, Callable[[DataFrame, Store], DataFrame]] = {
+    "identity_clusters": identities.clusters,
+    "master_records": identities.master_records,
+}
 CLEANUPS: Mapping[str, Callable[[Lake], object]] = {
     "lost_edits": lambda lake: maintenance.apply_edits(
         lake, DIM_ATHLETE, lake.snapshot(ATHLETES).read()
@@ -98,6 +103,11 @@ def watch(lake: Lake, arguments: argparse.Namespace) -> None:
     await_all(*watch_raw_folder(lake, FACT_RESULTS, options, arguments.every))
 
 
+def inbox(lake: Lake, arguments: argparse.Namespace) -> None:
+    """Load the small files that wait under uploads/inbox/, and archive them."""
+    load_inbox(lake, FACT_RESULTS)
+
+
 def rebuild(lake: Lake, arguments: argparse.Namespace) -> None:
     """Build the star in a lake without gold tables from every file in its raw folder."""
     jobs.rebuild_warehouse(lake.spark, lake.base_path)
@@ -147,6 +157,11 @@ def compact(lake: Lake, arguments: argparse.Namespace) -> None:
         print(folder)
 
 
+def views(lake: Lake, arguments: argparse.Namespace) -> None:
+    """Publish the gold tables as views in your metastore, which every later load keeps current."""
+    publish.publish_gold_tables(lake, FACT_RESULTS, arguments.database)
+
+
 def export(lake: Lake, arguments: argparse.Namespace) -> None:
     """Publish the star under marts/ as one wide table with a folder per year."""
     publish.export_wide_table(lake, FACT_RESULTS, WIDE_RESULT_COLUMNS, "year", arguments.view)
@@ -154,8 +169,13 @@ def export(lake: Lake, arguments: argparse.Namespace) -> None:
 
 def report(lake: Lake, arguments: argparse.Namespace) -> None:
     """Store a report under marts/ and show its first rows."""
-    rows = REPORTS[arguments.name](lake.star(FACT_RESULTS))
-    lake.table("marts", arguments.name).replace(rows).show(arguments.rows, truncate=False)
+    star = lake.star(FACT_RESULTS)
+    with scratch(lake.spark) as store:
+        if arguments.name in IDENTITY_REPORTS:
+            rows = IDENTITY_REPORTS[arguments.name](star.dimensions[DIM_ATHLETE], store)
+        else:
+            rows = REPORTS[arguments.name](star)
+        lake.table("marts", arguments.name).replace(rows).show(arguments.rows, truncate=False)
 
 
 def train(lake: Lake, arguments: argparse.Namespace) -> None:
@@ -198,16 +218,17 @@ def build_parser() -> argparse.ArgumentParser:
     add(rollback).add_argument("restore_point", type=datetime.fromisoformat, help="in UTC")
     add(clean).add_argument("flaw", choices=CLEANUPS)
     add(rekey).add_argument("target", help="base path of the new lake")
-    for command in (rebuild, check, repair, compact):
+    for command in (inbox, rebuild, check, repair, compact):
         add(command)
 
+    add(views).add_argument("database", help="where the views are to appear")
     add(export).add_argument("--view", help="a view in your metastore to point at the export")
     training = add(train)
     training.add_argument("model", choices=["medal", "weight"])
     training.add_argument("--score-from", type=int, default=utc_now().year, metavar="YEAR")
     inspecting, reporting, querying = add(inspect), add(report), add(sql)
     inspecting.add_argument("name", choices=INSPECTIONS)
-    reporting.add_argument("name", choices=REPORTS)
+    reporting.add_argument("name", choices=[*REPORTS, *IDENTITY_REPORTS])
     querying.add_argument("statement")
     for showing in (inspecting, reporting, querying, add(queue)):
         showing.add_argument("--rows", type=int, default=50, help="how many rows to show")

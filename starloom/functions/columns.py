@@ -17,6 +17,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """The text as an SQL literal, for statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def ddl(columns: Columns) -> str:
     """The schema string for ``columns``."""
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())

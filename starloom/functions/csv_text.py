@@ -16,13 +16,18 @@ _FIELD = rf',((?:"{_QUOTED_BODY})?+[^,]*+)'
 _QUOTED_FIELD = rf'\A"({_QUOTED_BODY})"?'
 
 
-def header_names(text: Column) -> Column:
-    """The lower-cased, untrimmed names of a file's header; none for a file without content."""
+def header_fields(text: Column) -> Column:
+    """The names of a file's header as they are written; none for a file without content."""
     line = F.regexp_extract(text, _FIRST_LINE, 1)
-    names = F.transform(split_fields(line), lambda field: F.lower(unquote(field)))
+    names = F.transform(split_fields(line), unquote)
     return F.when(has_content(line), names).otherwise(F.array().cast("array<string>"))
 
 
+def header_names(text: Column) -> Column:
+    """The ``header_fields`` in lower case, untrimmed."""
+    return F.transform(header_fields(text), F.lower)
+
+
 def lines_after_header(text: Column) -> Column:
     """The lines that follow a file's header, blank ones included."""
     body = F.regexp_replace(text, _FIRST_LINE, "")

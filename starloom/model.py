@@ -89,11 +89,15 @@ class HistoryDimension(Dimension):
     null and as a placeholder, ``null_as`` names the placeholder, so that switching between the
     two is no change. Of several rows for one key at one time, the greatest by ``precedence`` and
     then by the other attributes is kept.
+
+    A stream splits the current rows into ``parts`` by their keys, and writes only those parts that
+    a micro-batch changes. Choose about one part per few million members; it can be changed later.
     """
 
     tracked: tuple[str, ...]
     precedence: tuple[str, ...] = ()
     null_as: float | str | None = None
+    parts: int = 16
 
     def __post_init__(self) -> None:
         if not self.tracked:

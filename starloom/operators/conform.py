@@ -12,6 +12,8 @@ from starloom.functions.casts import lenient_cast
 from starloom.functions.columns import all_present, quoted
 from starloom.model import DELIVERY_COLUMNS, Feed
 
+_COPIES_PER_BLOCK = 10_000
+
 
 def conform(raw: DataFrame, feed: Feed, keep: Iterable[str] = DELIVERY_COLUMNS) -> DataFrame:
     """Pick the feed's columns by name and type them.
@@ -59,6 +61,13 @@ def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
 
+def expand_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
+    """The inverse of ``count_copies``. Very many copies are made in blocks, not from one array."""
+    left = F.explode(F.sequence(F.col(name), F.lit(1), F.lit(-_COPIES_PER_BLOCK)))
+    each = F.explode(F.sequence(F.lit(1), F.least(name, F.lit(_COPIES_PER_BLOCK))))
+    return rows.withColumn(name, left).withColumn(name, each).drop(name)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, with columns matched by name and missing ones null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -10,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.times import always, earliness, moment
+from starloom.functions.times import always, earliness
 from starloom.model import DimensionRows, Fact, HistoryDimension
-from starloom.operators.conform import keep_greatest, require_keys
-from starloom.operators.facts import as_facts, key_owners, resolve_keys
-from starloom.operators.joins import lookup, unseen_rows
+from starloom.operators.conform import count_copies, expand_copies, keep_greatest, require_keys
+from starloom.operators.facts import as_facts, key_owners, load_stamp, resolve_keys
+from starloom.operators.joins import join_nulls_equal, lookup, narrow_to, unseen_rows
 from starloom.operators.timeline import Timeline
 
 
@@ -34,56 +34,104 @@ def with_grain(facts: DataFrame, dimensions: DimensionRows, how: str = "left") -
     return owned
 
 
-def one_per_grain(
-    rows: DataFrame, spec: Fact, dimensions: DimensionRows, *, latest: bool
-) -> DataFrame:
-    """The latest or the earliest delivered row of each grain, by ``landed_at``, with its keys.
+def first_per_grain(rows: DataFrame, spec: Fact, dimensions: DimensionRows) -> DataFrame:
+    """The earliest delivered row of each grain, by ``landed_at``, with its keys.
 
     Ties go to the greatest values. ``source_rows`` counts the rows behind each survivor. Rows that
     do not resolve are kept, with null surrogate keys.
     """
-    priority = F.col("landed_at") if latest else earliness(F.col("landed_at"))
 
     def reduce(keyed: DataFrame) -> DataFrame:
-        candidates = keyed.select(*spec.grain, priority.alias("_priority"), *spec.values)
+        priority = earliness(F.col("landed_at")).alias("_priority")
+        candidates = keyed.select(*spec.grain, priority, *spec.values, "landed_at")
         return keep_greatest(candidates, spec.grain, source_rows=F.count("*")).drop("_priority")
 
     return _resolve_around(rows, dimensions, reduce)
 
 
 def missing_facts(
-    stored: DataFrame, delivered: DataFrame, spec: Fact, load_time: datetime
+    stored: DataFrame, delivered: DataFrame, spec: Fact, load_time: datetime | None
 ) -> DataFrame:
-    """Facts for the resolved grains of ``one_per_grain`` that ``with_grain`` does not have."""
+    """Facts for the resolved grains of ``first_per_grain`` that ``with_grain`` does not have."""
     resolved = require_keys(delivered, spec.surrogate_keys)
     unseen = unseen_rows(resolved, stored.select(*spec.grain), spec.members)
     return as_facts(unseen, spec, load_time)
 
 
-def correct_facts(
-    stored: DataFrame, delivered: DataFrame, spec: Fact, load_time: datetime
+def states_per_grain(
+    rows: DataFrame, spec: Fact, dimensions: DimensionRows, load_time: datetime | None
 ) -> DataFrame:
-    """Every stored fact, with the delivered values and ``load_time`` where these differ.
+    """Like ``first_per_grain``, with the ``states`` that loading the rows in order gives the grain.
 
-    A fact keeps its surrogate keys. ``corrected`` marks the ones that changed.
+    A state has a ``load_ts`` and the values last delivered for it, and differs from the one before.
+    With a ``load_time`` there is just one; without, at most one for each of a few ``landed_at``.
     """
-    values = F.struct(*spec.values)
-    news = require_keys(delivered, spec.surrogate_keys).select(*spec.grain, values.alias("_new"))
-    corrected = F.coalesce(F.col("_new") != values, F.lit(False))
-    updates = {name: F.col("_new")[name] for name in spec.values} | {"load_ts": moment(load_time)}
+    state = F.struct("load_ts", *spec.values)
+
+    def reduce(keyed: DataFrame) -> DataFrame:
+        stamp = load_stamp(load_time).alias("load_ts")
+        candidates = keyed.select(*spec.grain, stamp, "landed_at", *spec.values)
+        loads = keep_greatest(candidates, [*spec.grain, "load_ts"], source_rows=F.count("*"))
+        if load_time is not None:
+            return loads.select(*spec.grain, F.array(state).alias("states"), "source_rows")
+        grains = loads.groupBy(*spec.grain).agg(
+            F.sort_array(F.collect_list(state)).alias("states"),
+            F.sum("source_rows").alias("source_rows"),
+        )
+        return grains.withColumn("states", _without_repeats(F.col("states"), spec))
+
+    return _resolve_around(rows, dimensions, reduce)
+
+
+def changed_facts(stored: DataFrame, delivered: DataFrame, spec: Fact) -> DataFrame:
+    """The facts that ``states_per_grain`` inserts into, or corrects in, those of ``with_grain``.
+
+    Each has its keys and details, its ``copies`` and the ``states`` that it goes through. Unless it
+    ``is_new``, the first of these is the stored one. A stored fact keeps its surrogate keys.
+    """
+    resolved = require_keys(delivered, spec.surrogate_keys)
+    old = count_copies(narrow_to(stored, resolved, spec.grain)).select(
+        *spec.grain,
+        F.struct(*spec.surrogate_keys).alias("_keys"),
+        F.array(F.struct("load_ts", *spec.values)).alias("_stored"),
+        "copies",
+    )
     return (
-        lookup(stored, news, spec.grain, "left", nulls_equal=True)
-        .withColumn("corrected", corrected)
-        .withColumns(
-            {
-                name: F.when(F.col("corrected"), update).otherwise(F.col(name))
-                for name, update in updates.items()
-            }
+        join_nulls_equal(resolved, old, spec.grain, "left")
+        .withColumn("states", F.coalesce(F.concat("_stored", "states"), "states"))
+        .select(
+            *(F.coalesce(F.col("_keys")[key], key).alias(key) for key in spec.surrogate_keys),
+            *spec.details,
+            _without_repeats(F.col("states"), spec).alias("states"),
+            F.coalesce("copies", F.lit(1)).alias("copies"),
+            F.isnull("_stored").alias("is_new"),
         )
-        .select(*spec.columns, "corrected")
+        .where(F.col("is_new") | (F.size("states") > 1))
     )
 
 
+def final_facts(changes: DataFrame, spec: Fact) -> DataFrame:
+    """The ``changed_facts`` as they end up."""
+    final = changes.select("*", F.inline(F.slice("states", -1, 1)))
+    return expand_copies(final.select(*spec.columns, "copies"))
+
+
+def replaced_facts(changes: DataFrame, spec: Fact) -> DataFrame:
+    """Each other state of the ``changed_facts``, with its ``copies`` and when it is ``replaced_at``."""
+    earlier = F.posexplode(F.slice("states", 1, F.size("states") - 1)).alias("_place", "_state")
+    replaced_at = F.get("states", F.col("_place") + 1)["load_ts"].alias("replaced_at")
+    states = changes.select("*", earlier).select("*", "_state.*")
+    return states.select(*spec.columns, "copies", replaced_at)
+
+
+def apply_changes(facts: DataFrame, changes: DataFrame, spec: Fact) -> DataFrame:
+    """The stored ``facts`` after the ``changed_facts``. No dimension is needed any more."""
+    outdated = changes.where(~F.col("is_new")).select("*", F.inline(F.slice("states", 1, 1)))
+    columns = list(spec.columns)
+    unchanged = lookup(facts, outdated.select(columns), columns, "left_anti", nulls_equal=True)
+    return unchanged.unionByName(final_facts(changes, spec))
+
+
 def distinct_records(rows: DataFrame, spec: Fact, dimensions: DimensionRows) -> DataFrame:
     """Each different delivered record with its keys, last ``landed_at`` and ``source_rows``."""
 
@@ -101,21 +149,16 @@ def last_deliveries(records: DataFrame, spec: Fact, scope: Sequence[str]) -> Dat
     return scoped.groupBy(*scope).agg(F.max("landed_at").alias("landed_at"))
 
 
-def restate_facts(
-    stored: DataFrame, records: DataFrame, scopes: DataFrame, spec: Fact, load_time: datetime
+def restated_facts(
+    records: DataFrame, scopes: DataFrame, spec: Fact, load_time: datetime
 ) -> DataFrame:
-    """Replace the facts of the ``scopes`` of ``last_deliveries`` by the records of that delivery.
+    """The facts of the ``scopes`` of ``last_deliveries``, from the records of that delivery.
 
-    A scope is always delivered whole, so what its last delivery omits is gone. Facts of other
-    scopes stay as they are, and ``restated`` tells the new facts from them.
+    A scope is always delivered whole, so what its last delivery omits is gone.
     """
-    scope = scopes.drop("landed_at").columns
-    untouched = lookup(stored, scopes, scope, "left_anti", nulls_equal=True)
     resolved = require_keys(records, spec.surrogate_keys)
     restated = lookup(resolved, scopes, scopes.columns, "left_semi", nulls_equal=True)
-    return untouched.withColumn("restated", F.lit(False)).unionByName(
-        as_facts(restated, spec, load_time).withColumn("restated", F.lit(True))
-    )
+    return as_facts(restated, spec, load_time)
 
 
 def compare_facts(old: DataFrame, new: DataFrame, spec: Fact) -> DataFrame:
@@ -158,6 +201,13 @@ def correction_log(rows: DataFrame, spec: Fact) -> DataFrame:
     )
 
 
+def _without_repeats(states: Column, spec: Fact) -> Column:
+    def values(state: Column) -> Column:
+        return F.struct(*(state[name].alias(name) for name in spec.values))
+
+    return F.filter(states, lambda each, n: (n == 0) | (values(each) != values(F.get(states, n - 1))))
+
+
 def _resolve_around(
     rows: DataFrame, dimensions: DimensionRows, reduce: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -83,9 +83,14 @@ def resolve_keys(
     return rows
 
 
-def as_facts(rows: DataFrame, spec: Fact, load_time: datetime) -> DataFrame:
-    """Rows with surrogate keys in the shape of the fact table, stamped with ``load_time``."""
-    return rows.withColumn("load_ts", moment(load_time)).select(*spec.columns)
+def load_stamp(load_time: datetime | None) -> Column:
+    """The ``load_ts`` of new facts: ``load_time``, or for None each row's own ``landed_at``."""
+    return F.col("landed_at") if load_time is None else moment(load_time)
+
+
+def as_facts(rows: DataFrame, spec: Fact, load_time: datetime | None) -> DataFrame:
+    """Rows with surrogate keys in the shape of the fact table, with their ``load_stamp``."""
+    return rows.withColumn("load_ts", load_stamp(load_time)).select(*spec.columns)
 
 
 def build_facts(

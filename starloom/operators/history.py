@@ -9,11 +9,13 @@ is, and gives the same rows and keys as loading its batches one by one.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import version_key
+from starloom.functions.keys import member_key, version_key
 from starloom.functions.times import moment
 from starloom.model import HistoryDimension
 from starloom.operators.conform import keep_greatest, require_keys
@@ -26,11 +28,14 @@ def current_rows(dimension: DataFrame) -> DataFrame:
     return dimension.where("is_current")
 
 
-def tracked_state(spec: HistoryDimension) -> Column:
-    """The tracked columns as one value that differs between two rows if they are a change."""
-    if spec.null_as is None:
-        return F.struct(*spec.tracked)
-    return F.struct(*(F.coalesce(name, F.lit(spec.null_as)).alias(name) for name in spec.tracked))
+def tracked_state(spec: HistoryDimension, row: Column | None = None) -> Column:
+    """The tracked columns, or fields of ``row``, as one value that differs where they change."""
+
+    def value(name: str) -> Column:
+        own = F.col(name) if row is None else row[name]
+        return own if spec.null_as is None else F.coalesce(own, F.lit(spec.null_as))
+
+    return F.struct(*(value(name).alias(name) for name in spec.tracked))
 
 
 def snapshot(batch: DataFrame, spec: HistoryDimension) -> DataFrame:
@@ -58,12 +63,22 @@ def open_versions(members: DataFrame, spec: HistoryDimension, run_time: datetime
 def placeholder_versions(
     dimension: DataFrame, rows: DataFrame, spec: HistoryDimension, run_time: datetime
 ) -> DataFrame:
-    """A first version with null attributes for each key in ``rows`` that the dimension lacks."""
+    """A first version with null attributes for each key in ``rows`` that the dimension lacks.
+
+    Its mark is its surrogate key, which unlike that of a delivered version has no time in it.
+    """
     named = require_keys(rows.select(*spec.keys).distinct(), spec.keys)
     known = narrow_to(dimension, rows, spec.keys).select(*spec.keys).distinct()
     blanks = {name: F.lit(None).cast(spec.columns[name]) for name in spec.attributes}
     unknown = named.join(known, spec.keys, "left_anti").withColumns(blanks)
-    return open_versions(unknown, spec, run_time).select(*spec.columns)
+    versions = open_versions(unknown, spec, run_time)
+    return versions.withColumn(spec.surrogate_key, member_key(spec.keys)).select(*spec.columns)
+
+
+def is_placeholder(spec: HistoryDimension) -> Column:
+    """True for the ``placeholder_versions`` that no delivery has filled in yet."""
+    is_blank = reduce(and_, map(F.isnull, spec.attributes))
+    return is_blank & F.col(spec.surrogate_key).eqNullSafe(member_key(spec.keys))
 
 
 def derive_versions(sightings: DataFrame, spec: HistoryDimension, timeline: Timeline) -> DataFrame:
@@ -120,30 +135,50 @@ def restate_history(
 def expire_changed(current: DataFrame, versions: DataFrame, spec: HistoryDimension) -> DataFrame:
     """The ``current`` rows, each closed when the first of ``versions`` that differs from it starts.
 
-    Rows of keys that were not delivered, or never differ, stay as they are.
+    Rows of keys that were not delivered, or never differ, stay as they are. A placeholder takes the
+    attributes of its key's first version, and keeps its own surrogate key and start.
     """
-    state = tracked_state(spec)
     first = versions.where("is_first").select(
         *spec.keys,
-        state.alias("_state"),
+        F.struct(*spec.attributes).alias("_new"),
         F.col("effective_from").alias("_start"),
         F.col("effective_to").alias("_end"),
     )
-    closed_at = F.when(F.col("_state") == state, F.col("_end")).otherwise(F.col("_start"))
-    closing = {
-        "effective_to": F.coalesce(closed_at, "effective_to"),
-        "is_current": closed_at.isNull(),
-    }
-    return lookup(current, first, spec.keys, "left").withColumns(closing).select(*spec.columns)
+    new, is_blank = F.col("_new"), F.col("_is_placeholder")
+    stays = is_blank | (tracked_state(spec, new) == tracked_state(spec))
+    closed_at = F.when(stays, F.col("_end")).otherwise(F.col("_start"))
+    changes = {name: F.when(is_blank, new[name]).otherwise(F.col(name)) for name in spec.attributes}
+    changes["effective_to"] = F.coalesce(closed_at, "effective_to")
+    changes["is_current"] = closed_at.isNull()
+    return (
+        lookup(current, first, spec.keys, "left")
+        .withColumn("_is_placeholder", is_placeholder(spec))
+        .withColumns(changes)
+        .select(*spec.columns)
+    )
 
 
 def unstored_versions(current: DataFrame, versions: DataFrame, spec: HistoryDimension) -> DataFrame:
-    """``versions`` without those first ones that only repeat a ``current`` row."""
+    """``versions`` without those first ones that repeat a ``current`` row or fill a placeholder."""
     state = tracked_state(spec).alias("_state")
     first = versions.where("is_first").select(*spec.columns, state)
     stored_states = narrow_to(current, first, spec.keys).select(*spec.keys, state).distinct()
-    unseen = first.join(stored_states, [*spec.keys, "_state"], "left_anti").select(*spec.columns)
-    return unseen.unionByName(versions.where(~F.col("is_first")).select(*spec.columns))
+    placeholders = current.where(is_placeholder(spec)).select(*spec.keys)
+    return (
+        first.join(stored_states, [*spec.keys, "_state"], "left_anti")
+        .join(placeholders, spec.keys, "left_anti")
+        .select(*spec.columns)
+        .unionByName(versions.where(~F.col("is_first")).select(*spec.columns))
+    )
+
+
+def effective_versions(current: DataFrame, versions: DataFrame, spec: HistoryDimension) -> DataFrame:
+    """``versions`` without those of the keys for which ``merge_versions`` would change nothing."""
+    state = tracked_state(spec)
+    is_settled = (F.min(state) == F.max(state)) & ~F.bool_or(is_placeholder(spec))
+    known = current.groupBy(*spec.keys).agg(F.when(is_settled, F.min(state)).alias("_known"))
+    only_repeats = F.col("is_first") & F.col("is_current") & state.eqNullSafe(F.col("_known"))
+    return lookup(versions, known, spec.keys, "left").where(~only_repeats).drop("_known")
 
 
 def merge_versions(current: DataFrame, versions: DataFrame, spec: HistoryDimension) -> DataFrame:

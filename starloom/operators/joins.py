@@ -37,7 +37,7 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    join = _join_nulls_equal if nulls_equal else _join
+    join = join_nulls_equal if nulls_equal else _join
     # Equal values of different types hash differently, so they could not be salted alike.
     same_types = rows.select(*keys).dtypes == table.select(*keys).dtypes
     is_hot = None
@@ -93,7 +93,7 @@ def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     if not can_narrow(table, batch, keys):
         return table
     wanted = batch.select(*keys)
-    return _join_nulls_equal(_within_ranges(table, wanted), wanted.distinct(), keys, "left_semi")
+    return join_nulls_equal(_within_ranges(table, wanted), wanted.distinct(), keys, "left_semi")
 
 
 def can_narrow(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> bool:
@@ -138,9 +138,10 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> D
     return rows.join(table, list(keys), how)
 
 
-def _join_nulls_equal(
+def join_nulls_equal(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:
+    """A plain join in which null keys match each other."""
     renamed = {key: f"_table_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

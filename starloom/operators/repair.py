@@ -74,16 +74,20 @@ def rewind_history(dimension: DataFrame, restore_point: datetime) -> DataFrame:
     )
 
 
-def rebind_to_current(facts: DataFrame, dimension: DataFrame, spec: HistoryDimension) -> DataFrame:
-    """Point each fact at its member's current version, keeping the stored key as ``old_<key>``.
+def key_moves(dimension: DataFrame, spec: HistoryDimension) -> DataFrame:
+    """Each surrogate key of a member, with the ``current_key`` of that member, if it has one."""
+    targets = current_keys(dimension, spec).withColumnRenamed(spec.surrogate_key, "current_key")
+    return lookup(key_owners(dimension, spec), targets, spec.keys, "left", keys_from=dimension)
+
+
+def rebind_to_current(facts: DataFrame, moves: DataFrame, spec: HistoryDimension) -> DataFrame:
+    """Point each fact where the ``key_moves`` say, keeping the stored key as ``old_<key>``.
 
     ``status`` is ``moved`` or ``kept``, or says why the fact cannot move: ``no_<role>`` if its key
     dangles, ``no_current`` if its member has only expired versions.
     """
-    key, target = F.col(spec.surrogate_key), F.col("_current_key")
-    targets = current_keys(dimension, spec).withColumnRenamed(spec.surrogate_key, "_current_key")
+    key, target = F.col(spec.surrogate_key), F.col("current_key")
     status = F.when(target.isNull(), "no_current").when(target == key, "kept").otherwise("moved")
-    moves = lookup(key_owners(dimension, spec), targets, spec.keys, "left", keys_from=dimension)
     moves = moves.select(key, target, status.alias("_status"))
     rebound = {
         spec.surrogate_key: F.coalesce(target, key),

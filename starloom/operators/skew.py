@@ -6,7 +6,8 @@ They are found in a sample. It only steers partitioning; results are the same wh
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,18 +37,36 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], distinct_by: Sequence[str] = ()) -> HotKeys:
     """The hot keys of ``rows``, where rows of a key that agree in ``distinct_by`` are repeats.
 
-    This runs a Spark job, unless all the rows together are small enough for one task.
+    This runs a Spark job, unless all the rows together are small enough for one task, or the same
+    keys of the same plan have just been searched.
     """
     if fits_broadcast(rows):
         return HotKeys()
     hot_key_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    rows = rows.select(*keys, *distinct_by)
+    plan = _Plan(rows.sparkSession.sparkContext.applicationId, rows.semanticHash(), rows)
+    return _search(plan, tuple(keys), tuple(distinct_by), hot_key_rows)
+
+
+@dataclass(frozen=True)
+class _Plan:
+    """A frame that is equal to any other with the same plan."""
+
+    application: str
+    semantic_hash: int
+    rows: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=32)
+def _search(
+    plan: _Plan, keys: Sequence[str], distinct_by: Sequence[str], hot_key_rows: int
+) -> HotKeys:
     sampled_rows = min(SAMPLED_ROWS_PER_HOT_KEY, hot_key_rows)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     variety = F.count_distinct(F.xxhash64(*distinct_by)) if distinct_by else F.count("*")
     heaviest = (
-        rows.select(*keys, *distinct_by)
         # Unlike sample(), a filter moves below the expressions that compute the keys.
-        .where(F.rand(seed=0) < sampled_rows / hot_key_rows)
+        plan.rows.where(F.rand(seed=0) < sampled_rows / hot_key_rows)
         .groupBy(F.expr(key_hash).alias("key_hash"))
         .agg(F.count("*").alias("size"), variety.alias("variety"))
         .where(F.col("size") >= sampled_rows)

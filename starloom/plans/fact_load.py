@@ -19,37 +19,36 @@ from starloom.session import observed
 from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
 
-_UPDATES = {
-    FactMode.REBUILD: fact_updates.rebuild_facts,
-    FactMode.APPEND: fact_updates.append_new_facts,
-    FactMode.UPSERT: fact_updates.upsert_facts,
-}
-
 
 def load_facts(lake: Lake, spec: Fact, options: LoadOptions = LoadOptions()) -> LoadReport:
     """Take waiting files to the silver snapshot, resolve their keys, store the facts and check.
 
-    A backlog is stored in one write, and the ledger credits its last file with the added rows. In a
-    rebuild only that file would survive, so the others are recorded without being read. A merge
-    needs every file, so it always takes the backlog.
+    In a backlog of rebuilds each file gets the whole job. A merge needs every file, so it always
+    takes the backlog, late files too: these add facts but correct none. Many files are merged in
+    one write, with the rows and stamps that merging them one by one would give.
     """
-    if options.fact_mode is not FactMode.REBUILD:
-        options = replace(options, backlog=True)
+    if options.fact_mode is FactMode.REBUILD:
+        options = replace(options, files_per_load=1)
+    else:
+        options = replace(options, backlog=True, allow_stale=True)
     return intake.run_loads(lake, spec.feed, options, partial(_load, lake, spec, options))
 
 
 def _load(lake: Lake, spec: Fact, options: LoadOptions, files: list[LedgerEntry]) -> LoadReport:
-    superseded = files[:-1] if options.fact_mode is FactMode.REBUILD else []
-    files = files[len(superseded) :]
     lines, line_counts = observed(
         intake.read_files(lake, spec.feed, files).withColumn("source_rows", F.lit(1)),
         **intake.line_figures(files, spec.feed),
     )
     with scratch(lake.spark) as store:
         rows = intake.store_snapshot(lake, spec.feed, files, lines.drop("source_rows"), store)
-        update = _UPDATES[options.fact_mode](lake, spec, rows, files[-1].processed_at)
+        if options.fact_mode is FactMode.REBUILD:
+            update = fact_updates.rebuild_facts(lake, spec, rows, files[0].processed_at)
+        elif options.fact_mode is FactMode.UPSERT and not files[0].is_late:
+            update = fact_updates.upsert_facts(lake, spec, rows, None)
+        else:
+            update = fact_updates.append_new_facts(lake, spec, rows, None)
     audit = audit_facts(lake, spec)
-    *earlier, last = intake.with_counts(files, **line_counts.get)
-    last = replace(last, added_rows=update.inserted, current_rows=audit.sizes["fact_rows"])
-    report = LoadReport(spec.feed.name, [*superseded, *earlier, last], audit)
-    return intake.record(lake, report, options)
+    added = [update.inserted_at.get(file.processed_at, 0) for file in files]
+    files = intake.with_counts(files, **line_counts.get, added_rows=added)
+    files = intake.with_running_size(files, audit.sizes["fact_rows"])
+    return intake.record(lake, LoadReport(spec.feed.name, files, audit), options)

@@ -1,13 +1,14 @@
 """Jobs that bring typed deliveries into a stored fact table, or set aside those that do not fit.
 
-Each changes the facts in a single write and can be repeated without effect. For a batch that is
-small enough to broadcast, the stored tables are scanned but never shuffled.
+Each changes the facts in a single write and can be repeated without effect. Of a partitioned table
+it reads only the partitions that the batch names, and writes only those that change. A ``load_time``
+of None stamps each fact with the ``landed_at`` of its row, as if the deliveries came one by one.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -16,67 +17,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import all_present, total
-from starloom.model import DimensionRows, Fact, HistoryDimension
+from starloom.functions.times import moment
+from starloom.model import DimensionRows, Fact, HistoryDimension, Store
 from starloom.operators import fact_merge
-from starloom.operators.conform import union_all
+from starloom.operators.conform import count_copies
 from starloom.operators.facts import build_facts, narrow_dimensions
 from starloom.operators.history import placeholder_versions
+from starloom.operators.joins import lookup
 from starloom.operators.orphans import find_early_arrivals, find_orphans
-from starloom.operators.skew import fits_broadcast
-from starloom.session import concurrently, write_counting
+from starloom.plans import fact_undo
+from starloom.session import concurrently, observed
 from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
-from starloom.sources.tables import PartitionedTable, Table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class MergeReport:
-    """The facts that a job inserted and updated, and the delivered rows that a merge dropped."""
+    """The facts that a job inserted at each time and updated, and the rows that a merge dropped."""
 
     table: str
-    inserted: int
+    inserted_at: Mapping[datetime, int]
     updated: int = 0
     unresolved: int | None = None
 
+    @property
+    def inserted(self) -> int:
+        return sum(self.inserted_at.values())
+
 
 def rebuild_facts(lake: Lake, spec: Fact, rows: DataFrame, load_time: datetime) -> MergeReport:
     """Replace the table by the rows that match every dimension, repeats included."""
     facts = build_facts(rows, spec, lake.dimensions(spec), load_time)
-    return MergeReport(spec.name, write_counting(lake.gold(spec).replace, facts)["rows"])
+    fact_undo.note_rebuild(lake, spec, load_time)
+    return MergeReport(spec.name, {load_time: lake.gold(spec).replace(facts).count()})
 
 
-def append_new_facts(lake: Lake, spec: Fact, rows: DataFrame, load_time: datetime) -> MergeReport:
+def append_new_facts(
+    lake: Lake, spec: Fact, rows: DataFrame, load_time: datetime | None
+) -> MergeReport:
     """Append the grains that the table lacks, as first delivered. No stored fact is rewritten."""
     table = lake.gold(spec)
     with scratch(lake.spark) as store:
         dimensions = narrow_dimensions(lake.dimensions(spec), rows, store)
-        delivered = store(fact_merge.one_per_grain(rows, spec, dimensions, latest=False))
-        stored = fact_merge.with_grain(_touched_facts(table, delivered), dimensions, "inner")
-        missing = fact_merge.missing_facts(stored, delivered, spec, load_time)
-        return _report(spec, delivered, write_counting(table.append, missing)["rows"])
+        first = fact_merge.first_per_grain(rows, spec, dimensions)
+        delivered, unresolved = _store_resolved(first, spec, store)
+        stored = fact_merge.with_grain(table.read_for(delivered), dimensions, "inner")
+        added = table.append(fact_merge.missing_facts(stored, delivered, spec, load_time))
+    return _report(spec, dict(added.groupBy("load_ts").count().collect()), 0, unresolved)
 
 
-def upsert_facts(lake: Lake, spec: Fact, rows: DataFrame, load_time: datetime) -> MergeReport:
+def upsert_facts(
+    lake: Lake, spec: Fact, rows: DataFrame, load_time: datetime | None
+) -> MergeReport:
     """Insert the grains that the table lacks, and let the last delivery correct the others."""
-    table = lake.gold(spec)
+    table, is_new = lake.gold(spec), F.col("is_new")
     with scratch(lake.spark) as store:
         dimensions = narrow_dimensions(lake.dimensions(spec), rows, store)
-        delivered = store(fact_merge.one_per_grain(rows, spec, dimensions, latest=True))
-        stored = fact_merge.with_grain(_touched_facts(table, delivered), dimensions)
-        if not all(map(fits_broadcast, dimensions.values())):
-            # These rows are read up to three times, and each would shuffle the facts again.
-            stored = store(stored)
-        corrected = fact_merge.correct_facts(stored, delivered, spec, load_time)
-        missing = fact_merge.missing_facts(stored, delivered, spec, load_time)
-        counts = write_counting(
-            table.replace_partitions if isinstance(table, PartitionedTable) else table.replace,
-            union_all([corrected, missing.withColumn("inserted", F.lit(True))]),
-            inserted=F.count_if("inserted"),
-            updated=F.count_if("corrected"),
+        states = fact_merge.states_per_grain(rows, spec, dimensions, load_time)
+        delivered, unresolved = _store_resolved(states, spec, store)
+        stored = fact_merge.with_grain(table.read_for(delivered), dimensions, "inner")
+        changes = store(fact_merge.changed_facts(stored, delivered, spec))
+        by_insertion = changes.groupBy(F.when(is_new, F.col("states")[0]["load_ts"]))
+        counts, _ = concurrently(
+            lake.spark,
+            by_insertion.sum("copies").collect,
+            partial(fact_undo.note_replaced, lake, spec, fact_merge.replaced_facts(changes, spec)),
         )
-        return _report(spec, delivered, counts["inserted"], counts["updated"])
+        inserted_at = dict(counts)
+        if updated := inserted_at.pop(None, 0):
+            table.replace_for(changes, lambda facts: fact_merge.apply_changes(facts, changes, spec))
+        else:
+            table.append(fact_merge.final_facts(changes, spec))
+    return _report(spec, inserted_at, updated, unresolved)
 
 
 def restate_scopes(
@@ -86,12 +100,26 @@ def restate_scopes(
     table = lake.gold(spec)
     with scratch(lake.spark) as store:
         dimensions = narrow_dimensions(lake.dimensions(spec), rows, store)
-        records = store(fact_merge.distinct_records(rows, spec, dimensions))
-        stored = table.read(missing_ok=True)
+        distinct = fact_merge.distinct_records(rows, spec, dimensions)
+        records, unresolved = _store_resolved(distinct, spec, store)
         scopes = store(fact_merge.last_deliveries(records, spec, scope))
-        facts = fact_merge.restate_facts(stored, records, scopes, spec, load_time)
-        counts = write_counting(table.replace, facts, inserted=F.count_if("restated"))
-        return _report(spec, records, counts["inserted"])
+        restated = fact_merge.restated_facts(records, scopes, spec, load_time)
+
+        def restate(facts: DataFrame) -> DataFrame:
+            return lookup(facts, scopes, scope, "left_anti", nulls_equal=True).unionByName(restated)
+
+        names_partitions = spec.partition_by in scope
+        stored = table.read_for(scopes) if names_partitions else table.read(missing_ok=True)
+        gone = count_copies(lookup(stored, scopes, scope, "left_semi", nulls_equal=True))
+        gone = gone.withColumn("replaced_at", moment(load_time))
+        inserted, _ = concurrently(
+            lake.spark, restated.count, partial(fact_undo.note_replaced, lake, spec, gone)
+        )
+        if names_partitions:
+            table.replace_for(scopes, restate)
+        else:
+            table.replace(restate(stored))
+    return _report(spec, {load_time: inserted}, 0, unresolved)
 
 
 def quarantine_orphans(lake: Lake, spec: Fact, rows: DataFrame) -> DataFrame:
@@ -107,7 +135,7 @@ def infer_members(
     """Add and return a placeholder for each member that ``rows`` name and the dimension lacks.
 
     Run ahead of a fact load, this keeps the facts that would be dropped. When the member itself is
-    delivered, its load closes the placeholder like any other version.
+    delivered, its load fills the placeholder in, so that those facts show the real attributes.
     """
     table = lake.gold(spec)
     return table.append(placeholder_versions(table.read(missing_ok=True), rows, spec, run_time))
@@ -132,18 +160,17 @@ def park_early_arrivals(
     return released_rows, parked_rows
 
 
-def _touched_facts(table: Table, delivered: DataFrame) -> DataFrame:
-    """The stored facts; of a partitioned table, only the partitions with ``delivered`` rows."""
-    facts = table.read(missing_ok=True)
-    if table.partition_by is None:
-        return facts
-    # One value per folder, and as literals they keep the scan out of the other folders.
-    partitions = [key for (key,) in delivered.select(table.partition_by).distinct().collect()]
-    return facts.where(F.col(table.partition_by).isin(partitions))
+def _store_resolved(delivered: DataFrame, spec: Fact, store: Store) -> tuple[DataFrame, int]:
+    """The stored rows, and how many ``source_rows`` are behind those that lack a surrogate key."""
+    is_unresolved = ~all_present(spec.surrogate_keys)
+    delivered, figures = observed(delivered, unresolved=total("source_rows", where=is_unresolved))
+    return store(delivered), figures.get["unresolved"]
 
 
-def _report(spec: Fact, delivered: DataFrame, inserted: int, updated: int = 0) -> MergeReport:
-    unresolved = delivered.agg(total("source_rows", where=~all_present(spec.surrogate_keys)))
-    report = MergeReport(spec.name, inserted, updated, unresolved.first()[0])
-    log.info("%s", report)
+def _report(
+    spec: Fact, inserted_at: Mapping[datetime, int], updated: int, unresolved: int
+) -> MergeReport:
+    report = MergeReport(spec.name, inserted_at, updated, unresolved)
+    outcome = f"{report.inserted} inserted, {updated} updated, {unresolved} unresolved"
+    log.info("%s: %s", spec.name, outcome)
     return report

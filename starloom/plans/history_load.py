@@ -38,6 +38,21 @@ def load_history(
     return intake.run_loads(lake, spec.feed, options, partial(_load, lake, spec, options), resumed)
 
 
+def merge_batch(
+    lake: Lake,
+    spec: HistoryDimension,
+    batch: DataFrame,
+    run_time: datetime,
+    label: str | None = None,
+) -> None:
+    """Merge typed rows that did not come from the raw folder, as one batch at ``run_time``."""
+    table = lake.gold(spec)
+    with scratch(lake.spark) as store:
+        versions = history.open_versions(store(history.snapshot(batch, spec)), spec, run_time)
+        current = history.current_rows(table.read(missing_ok=True))
+        table.advance(history.merge_versions(current, versions, spec), label)
+
+
 def finish_stopped_load(
     lake: Lake, spec: HistoryDimension, options: LoadOptions = LoadOptions()
 ) -> LoadReport | None:
@@ -50,6 +65,7 @@ def finish_stopped_load(
     stored = lake.gold(spec).written_as(label)
     if stored is None or lake.ledger().written_as(label) is not None:
         return None
+    lake.gold(spec).refresh_views()
     files = [LedgerEntry(**row.asDict()) for row in journal.read().collect()]
     files.sort(key=lambda file: file.processed_at)
     effects = stored.agg(*(figure.alias(name) for name, figure in _effects(files).items()))

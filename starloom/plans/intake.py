@@ -8,20 +8,21 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 from enum import Enum
 from functools import partial
+from itertools import accumulate, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import all_present, total
 from starloom.functions.file_names import belongs_to
 from starloom.functions.times import moment, utc_now
 from starloom.model import Feed, Store
-from starloom.operators.conform import conform, union_all
+from starloom.operators.conform import conform
 from starloom.plans.audit import Audit
-from starloom.session import concurrently, local_frame, observed
-from starloom.sources.deliveries import read_delivery
+from starloom.session import concurrently, local_frame
+from starloom.sources.deliveries import read_deliveries
 from starloom.sources.lake import Lake
-from starloom.sources.ledger import LEDGER_COLUMNS, LOAD_ORDER, last_loaded, unprocessed
+from starloom.sources.ledger import LEDGER_COLUMNS, LOAD_ORDER, progress, unprocessed
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +54,9 @@ class LoadOptions:
     ``files_per_load`` at a time, and stamps the nth with ``run_time`` plus n seconds. A stamp is
     always later than the feed's previous one, so a restarted backlog continues its numbering.
 
-    A file older than the one loaded last would bring back outdated data, and is left waiting unless
-    ``allow_stale``. With ``strict``, failed checks stop a load before its files are recorded.
+    In a Type 2 dimension or a rebuilt fact table, a file older than one already loaded would bring
+    back outdated data, and is left waiting unless ``allow_stale``. Other loads refuse no file. With
+    ``strict``, failed checks stop a load before its files are recorded.
     """
 
     run_time: datetime | None = None
@@ -71,7 +73,10 @@ class LoadOptions:
 
 @dataclass(frozen=True)
 class LedgerEntry:
-    """One file's row in the ledger. The counts are filled in as its load goes on."""
+    """One file's row in the ledger. The counts are filled in as its load goes on.
+
+    A file ``is_late`` if a newer one of its feed was loaded before it.
+    """
 
     file_name: str
     processed_at: datetime
@@ -81,6 +86,7 @@ class LedgerEntry:
     added_rows: int | None = None
     closed_rows: int | None = None
     current_rows: int | None = None
+    is_late: bool = False
 
 
 @dataclass(frozen=True)
@@ -100,17 +106,18 @@ def run_loads(
     load: Callable[[list[LedgerEntry]], LoadReport],
     resumed: LoadReport | None = None,
 ) -> LoadReport:
-    """Hand the feed's waiting files to ``load``, which has to ``record`` them."""
+    """Hand the feed's waiting files to ``load``, which has to ``record`` them.
+
+    The feed is listed, and the ledger read, once per run. Late files are never mixed with others.
+    """
     options = replace(options, run_time=options.run_time or utc_now())
-    report = resumed or LoadReport(feed.name)
-    while True:
-        files, stale_files = _next_files(lake, feed, options)
-        report = replace(report, stale_files=stale_files)
-        if files:
-            loaded = load(files)
+    files, stale_files = _choose_files(lake, feed, options)
+    report = replace(resumed or LoadReport(feed.name), stale_files=stale_files)
+    for is_late in (True, False):
+        alike = [file for file in files if file.is_late == is_late]
+        for start in range(0, len(alike), options.files_per_load):
+            loaded = load(alike[start : start + options.files_per_load])
             report = replace(report, files=[*report.files, *loaded.files], audit=loaded.audit)
-        if not options.backlog or len(files) < options.files_per_load:
-            break
     refusal = f"Refused {stale_files} {feed.name} files that are older than the last one loaded"
     if not (report.files or options.backlog):
         if stale_files:
@@ -123,13 +130,13 @@ def run_loads(
 
 def read_files(lake: Lake, feed: Feed, files: Sequence[LedgerEntry]) -> DataFrame:
     """The typed lines of ``files``, each by its own header, with its stamp as ``landed_at``."""
-
-    def stamped_lines(file: LedgerEntry) -> DataFrame:
-        lines = read_delivery(lake.spark, lake.path("raw", file.file_name), feed)
-        return lines.withColumn("landed_at", moment(file.processed_at))
-
-    deliveries = concurrently(lake.spark, *(partial(stamped_lines, file) for file in files))
-    return conform(union_all(deliveries), feed)
+    names = [file.file_name for file in files]
+    stamp = moment(files[-1].processed_at)
+    if len(files) > 1:
+        stamps = F.lit([str(file.processed_at) for file in files]).cast("array<timestamp_ntz>")
+        stamp = F.map_from_arrays(F.lit(names), stamps)[F.col("file_name")]
+    lines = read_deliveries(lake.spark, lake.raw_folder, feed, names)
+    return conform(lines.withColumn("landed_at", stamp), feed, keep=["landed_at"])
 
 
 def store_snapshot(
@@ -171,12 +178,9 @@ def with_counts(files: Sequence[LedgerEntry], **counts: Sequence[int]) -> list[L
 
 def with_running_size(files: Sequence[LedgerEntry], final_size: int) -> list[LedgerEntry]:
     """Fill in the table's current rows after each file, given their number after the last."""
-    size = final_size - sum(file.added_rows - file.closed_rows for file in files)
-    sized = []
-    for file in files:
-        size += file.added_rows - file.closed_rows
-        sized.append(replace(file, current_rows=size))
-    return sized
+    growth = [file.added_rows - (file.closed_rows or 0) for file in files]
+    _, *sizes = accumulate(growth, initial=final_size - sum(growth))
+    return with_counts(files, current_rows=sizes)
 
 
 def entries_frame(lake: Lake, files: Sequence[LedgerEntry]) -> DataFrame:
@@ -196,26 +200,25 @@ def record(
     return report
 
 
-def _next_files(lake: Lake, feed: Feed, options: LoadOptions) -> tuple[list[LedgerEntry], int]:
-    """The stamped files for the next load, and the number of files refused as stale."""
-    of_feed = belongs_to(F.col("file_name"), feed)
-    ledger = lake.ledger().read(missing_ok=True).where(of_feed)
-    previous = last_loaded(ledger)
+def _choose_files(lake: Lake, feed: Feed, options: LoadOptions) -> tuple[list[LedgerEntry], int]:
+    """The stamped files of this run, oldest first, and the number of files refused as stale."""
+    ledger = lake.ledger().read(missing_ok=True).where(belongs_to(F.col("file_name"), feed))
+    (last_stamp, newest), waiting = concurrently(
+        lake.spark,
+        partial(progress, ledger),
+        unprocessed(lake.listing(feed), ledger).select(*LOAD_ORDER).collect,
+    )
+
+    def is_late(file: Row) -> bool:
+        return newest is not None and file < newest
 
     first_stamp = options.run_time + _ONE_SECOND if options.backlog else options.run_time
-    is_stale = F.lit(False)
-    if previous is not None:
-        first_stamp = max(first_stamp, previous.processed_at.replace(microsecond=0) + _ONE_SECOND)
-        if not options.allow_stale:
-            position = F.struct(moment(previous.modified_at), F.lit(previous.file_name))
-            is_stale = F.struct(*LOAD_ORDER) < position
-
-    waiting = unprocessed(lake.listing().where(of_feed), ledger)
-    waiting, refused = observed(waiting, files=F.count_if(is_stale))
-    direction, count = (F.asc, options.files_per_load) if options.backlog else (F.desc, 1)
-    chosen = waiting.where(~is_stale).orderBy(*map(direction, LOAD_ORDER)).take(count)
+    if last_stamp is not None:
+        first_stamp = max(first_stamp, last_stamp.replace(microsecond=0) + _ONE_SECOND)
+    allowed = sorted(file for file in waiting if options.allow_stale or not is_late(file))
+    stamps = (first_stamp + index * _ONE_SECOND for index in count())
     files = [
-        LedgerEntry(file.file_name, first_stamp + index * _ONE_SECOND, file.modified_at)
-        for index, file in enumerate(chosen)
+        LedgerEntry(file.file_name, stamp, file.modified_at, is_late=is_late(file))
+        for file, stamp in zip(allowed if options.backlog else allowed[-1:], stamps)
     ]
-    return files, refused.get["files"]
+    return files, len(waiting) - len(allowed)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +21,25 @@ from starloom.operators.facts import with_fact_rows
 from starloom.operators.history import current_rows
 from starloom.operators.joins import lookup
 from starloom.plans.audit import IntegrityError, audit_dimension
+from starloom.plans.fact_undo import restore_facts
 from starloom.plans.history_load import finish_stopped_load
 from starloom.session import concurrently, write_counting
-from starloom.sources.filesystem import scratch
+from starloom.sources import filesystem
 from starloom.sources.lake import SIDE_ZONES, Lake
+from starloom.sources.tables import Table
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Compaction:
+    """A table's data files before and after, and the ``obsolete`` folders left for you to remove."""
+
+    files_before: int
+    bytes_before: int
+    files_after: int
+    bytes_after: int
+    obsolete: list[str]
 
 
 def repair_history(lake: Lake, spec: HistoryDimension) -> DataFrame:
@@ -33,7 +51,7 @@ def repair_history(lake: Lake, spec: HistoryDimension) -> DataFrame:
     table = lake.gold(spec)
     damaged = table.read()
     mended = lake.table("checks", f"{spec.name}_repair").replace(repair.mend_history(damaged, spec))
-    with scratch(lake.spark) as store:
+    with filesystem.scratch(lake.spark) as store:
         removed = repair.surplus_versions(damaged, mended, spec, store)
         lake.quarantine(f"{spec.name}_removed").append(removed)
     table.replace(mended)
@@ -58,13 +76,13 @@ def roll_back(
 ) -> dict[HistoryDimension, DataFrame]:
     """Undo what was loaded after ``restore_point``, and let its files wait in the queue again.
 
-    Facts go first, so that none dangles in between; after a stop, run the job again. Insert-only
-    dimensions keep their members. Returns the remaining versions of each Type 2 dimension, with
-    ``reopened`` and the number of ``fact_rows`` that point at them.
+    Rebuilt, corrected and restated facts come back as they were. Facts go first, so that none
+    dangles in between; after a stop, run the job again. Insert-only dimensions keep their members.
+    Returns the remaining versions of each Type 2 dimension, with ``reopened`` and the number of
+    ``fact_rows`` that point at them.
     """
     point = moment(restore_point)
-    fact_table = lake.gold(spec)
-    facts = fact_table.replace(fact_table.read().where(F.col("load_ts") <= point))
+    facts = restore_facts(lake, spec, restore_point)
     remaining = {}
     for dimension in spec.dimensions:
         if isinstance(dimension, HistoryDimension):
@@ -81,12 +99,29 @@ def roll_back(
 
 
 def rebind_facts(lake: Lake, spec: Fact, dimension: HistoryDimension) -> DataFrame:
-    """Point the stored facts at current versions, and return them with what became of each."""
-    table = lake.gold(spec)
-    rebound = repair.rebind_to_current(table.read(), lake.gold(dimension).read(), dimension)
-    logged = lake.table("checks", f"{spec.name}_rebinding").replace(rebound)
-    table.replace(logged)
-    return logged
+    """Point the stored facts at current versions, and return them with what became of each.
+
+    Where each key has gone is kept as ``checks/<fact>_rebinding``.
+    """
+    table, moves = lake.gold(spec), repair.key_moves(lake.gold(dimension).read(), dimension)
+    moves = lake.table("checks", f"{spec.name}_rebinding").replace(moves)
+    rebound = repair.rebind_to_current(table.read(), moves, dimension)
+    table.replace(rebound)
+    return rebound
+
+
+def compact_table(table: Table) -> Compaction:
+    """Rewrite a table as few files, each partition's rows together, and free the replaced ones.
+
+    Only folders that this process wrote are deleted, once the new files are live. Stop readers of
+    the old ones first. A rebuild whose earlier files are gone can no longer be rolled back.
+    """
+    before = _footprint(table)
+    table.compact()
+    left = [at for at in table.superseded() if not filesystem.remove_own_folder(table.spark, at)]
+    compaction = Compaction(*before, *_footprint(table), left)
+    log.info("%s: %s", table.path, compaction)
+    return compaction
 
 
 def compact_lake(lake: Lake, spec: Fact) -> list[str]:
@@ -119,9 +154,7 @@ def rekey_star(source: Lake, target: Lake, spec: Fact) -> DataFrame:
     for key, key_map in zip(spec.surrogate_keys, key_maps):
         mapped = lookup(mapped, key_map, [key], "left", keys_from=facts)
     new_keys = {key: f"new_{key}" for key in spec.surrogate_keys}
-    mapped = target.table("control", f"{spec.name}_key_map").replace(
-        mapped.select(*spec.columns, *new_keys.values())
-    )
+    mapped = mapped.select(*spec.columns, *new_keys.values())
     complete = all_present(new_keys.values())
     rekeyed = mapped.where(complete).withColumns({key: F.col(new) for key, new in new_keys.items()})
     concurrently(
@@ -134,6 +167,14 @@ def rekey_star(source: Lake, target: Lake, spec: Fact) -> DataFrame:
     return mapped
 
 
+def _footprint(table: Table) -> tuple[int, int]:
+    """The number of a table's data files and their bytes."""
+    files = [filesystem.literal(unquote(path)) for path in table.read().inputFiles()]
+    if not files:
+        return 0, 0
+    return len(files), table.spark.read.load(files, "binaryFile").agg(F.sum("length")).first()[0]
+
+
 def _rekey_dimension(source: Lake, target: Lake, spec: Dimension) -> DataFrame:
     rows = source.gold(spec).read()
     rekeyed = require_keys(rows, spec.keys).withColumn(

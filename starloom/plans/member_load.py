@@ -5,6 +5,7 @@ Adding what is missing can be repeated at will, so a stopped run is simply start
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import functions as F
@@ -21,7 +22,11 @@ from starloom.sources.lake import Lake
 
 
 def load_members(lake: Lake, spec: Dimension, options: LoadOptions = LoadOptions()) -> LoadReport:
-    """Take waiting files to the silver snapshot, append unseen members, check and record."""
+    """Take waiting files to the silver snapshot, append unseen members, check and record.
+
+    No file can outdate a member, so a late one is never refused.
+    """
+    options = replace(options, allow_stale=True)
     return intake.run_loads(lake, spec.feed, options, partial(_load, lake, spec, options))
 
 

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.columns import quoted
+from starloom.functions.columns import quoted, text_literal
 from starloom.model import Fact
 from starloom.sources import filesystem
 from starloom.sources.lake import Lake
@@ -23,13 +23,24 @@ def export_wide_table(
     """
     wide = lake.star(spec).joined().select(*columns)
     table = lake.table("marts", f"{spec.name}_wide", dict(wide.dtypes), partition_by)
-    # Without rebalancing, every task would write a sliver into every folder.
-    stored = table.replace(wide.hint("rebalance", partition_by))
+    stored = table.replace(wide)
     if view is not None:
-        _point_view_at(view, table.loads()[-1].path, stored)
+        table.publish(view)
     return stored
 
 
+def publish_gold_tables(lake: Lake, spec: Fact, database: str) -> None:
+    """Show the star's tables as views in a ``database`` of Spark's catalog, under their names.
+
+    This is needed once. The lake remembers the views, and every finished write moves them on, so
+    plain SQL in any session sees exactly the live rows. With a metastore they outlast the cluster.
+    """
+    location = text_literal(filesystem.qualified(lake.spark, lake.path("catalog", database)))
+    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
+    for table in spec.tables:
+        lake.gold(table).publish(f"{database}.{table.name}")
+
+
 def open_gold_tables(lake: Lake, spec: Fact) -> None:
     """Make the fact table and its dimensions, as they are now, views under their names."""
     for table in spec.tables:
@@ -42,15 +53,3 @@ def query_gold(
     """Run Spark SQL over the gold tables. ``parameters`` fill the statement's ``:name`` markers."""
     open_gold_tables(lake, spec)
     return lake.spark.sql(statement, args=dict(parameters or {}))
-
-
-def _point_view_at(view: str, folder: str, stored: DataFrame) -> None:
-    # An empty export has no file from which Spark could learn its columns.
-    is_empty = stored.isEmpty()
-    values = ", ".join(
-        f"CAST({'NULL' if is_empty else quoted(name)} AS {sql_type}) AS {quoted(name)}"
-        for name, sql_type in stored.dtypes
-    )
-    source = "WHERE false" if is_empty else f"FROM parquet.{quoted(filesystem.literal(folder))}"
-    name = ".".join(map(quoted, view.split(".")))
-    stored.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {values} {source}")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import all_present
-from starloom.functions.file_names import belongs_to, written_at
+from starloom.functions.file_names import written_at
 from starloom.functions.keys import member_key
 from starloom.functions.times import always, earliness, moment
 from starloom.model import Dimension, Fact, Feed, HistoryDimension, Store
@@ -137,12 +137,11 @@ def _first_resolvable(spec: Fact, deliveries: FeedRows, store: Store) -> DataFra
 
 def _ledger_entries(lake: Lake, feed: Feed, lines: DataFrame) -> DataFrame:
     """An entry for each file that has lines, and for each listed one that has none."""
-    listed = lake.listing().where(belongs_to(F.col("file_name"), feed))
     judged = lines.select(
         "file_name", F.col("landed_at").alias("modified_at"), all_present(feed.keys).alias("keyed")
     )
     return (
-        union_all([judged, listed])
+        union_all([judged, lake.listing(feed)])
         .groupBy("file_name")
         .agg(
             F.max("modified_at").alias("processed_at"),

@@ -16,7 +16,6 @@ from starloom.plans.audit import IntegrityError
 from starloom.quality.fields import has_problem, offending_lines
 from starloom.session import concurrently, write_counting
 from starloom.sources.lake import Lake
-from starloom.sources.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -85,8 +84,6 @@ def screen_feed(lake: Lake, feed: Feed, raw: DataFrame) -> DataFrame:
 
 def _replace_files(lake: Lake, feed: Feed, rows: DataFrame, extra: Columns) -> DataFrame:
     columns = {"file_name": "string", **feed.columns, **extra}
-    path = lake.path("silver", f"{feed.name}_batches")
-    table = PartitionedTable(lake.spark, path, columns, partition_by="file_name")
-    # Rebalancing gives a small batch one Parquet file, and still splits a large one over tasks.
-    table.replace_partitions(rows.hint("rebalance", "file_name"))
+    table = lake.table("silver", f"{feed.name}_batches", columns, partition_by="file_name")
+    table.replace_partitions(rows)
     return table.read()

@@ -1,4 +1,4 @@
-"""The quality reports on the raw folder of a sports lake. They change nothing that is stored."""
+"""The quality reports on the raw folder of a sports lake. They load nothing."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from starloom.operators.changes import classify_changes
 from starloom.operators.conform import conform, union_all
 from starloom.operators.history import snapshot
 from starloom.quality import fields, files, lookups
-from starloom.sources.filesystem import materialize
 from starloom.sources.lake import Lake
 from starloom.sources.ledger import is_newest_waiting
 from starloom.sports import ATHLETES, DIM_ATHLETE, DIM_GAMES, FACT_RESULTS, FEEDS, RESULTS
@@ -29,12 +28,14 @@ def bad_fields(lake: Lake) -> DataFrame:
 
 def resent_files(lake: Lake) -> DataFrame:
     """Every file, with the earlier one that it repeats under another name."""
-    return files.find_redeliveries({feed: lake.raw(feed) for feed in FEEDS}, materialize)
+    fingerprints = lake.table("checks", "file_fingerprints")
+    return files.find_redeliveries({feed: lake.raw(feed) for feed in FEEDS}, fingerprints.replace)
 
 
 def athlete_changes(lake: Lake) -> DataFrame:
     """What the next athlete load would do to each athlete."""
-    is_next = is_newest_waiting(lake.listing(), lake.ledger().read(missing_ok=True), ATHLETES)
+    ledger = lake.ledger().read(missing_ok=True)
+    is_next = is_newest_waiting(lake.listing(ATHLETES), ledger, ATHLETES)
     delivered = snapshot(conform(lake.raw(ATHLETES).where(is_next), ATHLETES), DIM_ATHLETE)
     return classify_changes(lake.gold(DIM_ATHLETE).read(missing_ok=True), delivered, DIM_ATHLETE)
 

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.times import mid_year
-from starloom.model import Dimension
+from starloom.model import Dimension, Store
 from starloom.operators import fact_merge
 from starloom.operators.as_of import join_as_of
 from starloom.operators.conform import require_keys
 from starloom.operators.facts import build_facts, match_members, resolve_keys
 from starloom.operators.star import Star
 from starloom.plans import fact_updates, maintenance
+from starloom.plans.history_load import merge_batch
 from starloom.quality.lookups import reconcile_files
 from starloom.queries import RUN_TIME
 from starloom.sources.extract import Extract
 from starloom.sources.filesystem import materialize
-from starloom.sports import CONTEST, DIM_ATHLETE, DIM_GAMES, FACT_RESULTS, RESULTS
+from starloom.sports import ATHLETES, CONTEST, DIM_ATHLETE, DIM_GAMES, FACT_RESULTS, RESULTS
 
 
 def fact_incremental_append(
@@ -76,23 +77,28 @@ def fact_orphan_retry(spark: SparkSession, folder: str) -> DataFrame:
 def facts_of_inferred_athletes(
     spark: SparkSession, folder: str, load_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Append new results with placeholders for unknown athletes, and list the results so kept."""
+    """Keep the results of unknown athletes by placeholders, and load the athletes a day later.
+
+    Returns the results so kept, each with its athlete as the star shows them in the end.
+    """
     extract = Extract(spark, folder)
     lake, lines = extract.new_lake(*FACT_RESULTS.tables), extract.typed(RESULTS)
     placeholders = fact_updates.infer_members(lake, DIM_ATHLETE, lines, load_time)
     fact_updates.append_new_facts(lake, FACT_RESULTS, lines, load_time)
-    dimensions = {DIM_ATHLETE: placeholders, DIM_GAMES: lake.gold(DIM_GAMES).read()}
+    merge_batch(lake, DIM_ATHLETE, extract.typed(ATHLETES), load_time + timedelta(days=1))
+    dimensions = dict(lake.dimensions(FACT_RESULTS))
+    dimensions[DIM_ATHLETE] = dimensions[DIM_ATHLETE].join(placeholders, "athlete_sk", "left_semi")
     kept = Star(lake.gold(FACT_RESULTS).read(), dimensions).joined()
-    return kept.select(*RESULTS.columns, "load_ts")
+    return kept.select(*RESULTS.columns, "load_ts", *DIM_ATHLETE.attributes)
 
 
-def fact_as_of_binding(spark: SparkSession, folder: str) -> DataFrame:
+def fact_as_of_binding(spark: SparkSession, folder: str, store: Store = materialize) -> DataFrame:
     """Each result with the athlete version valid in the year of the games, not at load time."""
     extract = Extract(spark, folder)
     lines = extract.typed(RESULTS).drop("landed_at")
     tie_break = ["athlete_sk", "weight", "height"]
     versions, time = extract.gold(DIM_ATHLETE), mid_year(F.col("year"))
-    bound = join_as_of(lines, versions, DIM_ATHLETE, time, tie_break, materialize)
+    bound = join_as_of(lines, versions, DIM_ATHLETE, time, tie_break, store)
     return bound.select(*lines.columns, "athlete_sk", "effective_from", "height", "weight")
 
 

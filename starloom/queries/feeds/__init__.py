@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.casts import real_number, trimmed_text, whole_number
-from starloom.model import Feed
+from starloom.model import Feed, Store
 from starloom.operators.conform import count_copies, require_keys, union_all
 from starloom.operators.history import latest_snapshot
 from starloom.plans import silver, upload_load
@@ -87,10 +87,10 @@ def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(fields.profile_columns(extract.raw(feed), feed) for feed in FEEDS)
 
 
-def redelivered_batches(spark: SparkSession, folder: str) -> DataFrame:
+def redelivered_batches(spark: SparkSession, folder: str, store: Store = materialize) -> DataFrame:
     """Files that were sent again under another name, which a ledger of names cannot catch."""
     extract = Extract(spark, folder)
-    return files.find_redeliveries({feed: extract.raw(feed) for feed in FEEDS}, materialize)
+    return files.find_redeliveries({feed: extract.raw(feed) for feed in FEEDS}, store)
 
 
 def typed_athletes(spark: SparkSession, folder: str) -> DataFrame:

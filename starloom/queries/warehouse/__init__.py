@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom import jobs
 from starloom.operators.checks import row_counts
 from starloom.operators.facts import build_facts
-from starloom.operators.history import latest_snapshot
+from starloom.operators.history import current_rows, latest_snapshot
 from starloom.plans import maintenance, publish
 from starloom.queries import RUN_TIME
 from starloom.sources.extract import Extract
@@ -75,9 +75,10 @@ def stored_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refreshed_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Overwrite the silver athlete snapshot with every athlete as last delivered."""
+    """Overwrite the silver snapshot of the stored athletes with every athlete as last delivered."""
     extract = Extract(spark, folder)
     snapshot = extract.new_lake().snapshot(ATHLETES)
+    snapshot.replace(current_rows(extract.gold(DIM_ATHLETE)))
     snapshot.replace(latest_snapshot(extract.typed(ATHLETES), DIM_ATHLETE))
     return snapshot.read()
 

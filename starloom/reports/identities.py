@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import fold_case
+from starloom.model import Store
 from starloom.operators.components import connected_components, link_by_shared_values
 from starloom.operators.conform import count_copies, require_keys
 from starloom.operators.joins import lookup
@@ -20,10 +21,10 @@ from starloom.sources.filesystem import materialize, scratch
 _PLACEHOLDER_NAME = "name withheld"
 
 
-def clusters(dimension: DataFrame) -> DataFrame:
+def clusters(dimension: DataFrame, store: Store = materialize) -> DataFrame:
     """Each athlete id with the least id, and the number of ids, of the same person."""
     versions = require_keys(dimension, ["athlete_id"])
-    aliases = _aliases(versions)
+    aliases = _aliases(versions, store)
     sizes = count_copies(aliases.select("cluster_id"), "aliases")
     linked = lookup(aliases, sizes, ["cluster_id"]).unionByName(
         sizes.withColumn("athlete_id", F.col("cluster_id"))
@@ -40,7 +41,7 @@ def clusters(dimension: DataFrame) -> DataFrame:
     )
 
 
-def master_records(dimension: DataFrame) -> DataFrame:
+def master_records(dimension: DataFrame, store: Store = materialize) -> DataFrame:
     """One row per person, under their least id, with the last known value of every attribute.
 
     Values are taken one by one, so a later version with a gap does not hide what was known before.
@@ -59,7 +60,7 @@ def master_records(dimension: DataFrame) -> DataFrame:
 
     versions = require_keys(dimension, ["athlete_id"])
     return (
-        lookup(versions, _aliases(versions), ["athlete_id"], "left")
+        lookup(versions, _aliases(versions, store), ["athlete_id"], "left")
         .groupBy(F.coalesce("cluster_id", "athlete_id").alias("cluster_id"))
         .agg(
             *(last_known(value).alias(name) for name, value in known_values.items()),
@@ -74,7 +75,7 @@ def _is_named() -> Column:
     return ~fold_case(F.col("full_name")).isin("", _PLACEHOLDER_NAME)
 
 
-def _aliases(versions: DataFrame) -> DataFrame:
+def _aliases(versions: DataFrame, store: Store) -> DataFrame:
     """Every ``athlete_id`` but the least of a person, with that least one as ``cluster_id``."""
     signature = ["full_name", "sex", "birth_year"]
     signed = (
@@ -83,6 +84,6 @@ def _aliases(versions: DataFrame) -> DataFrame:
         .where(F.col("sex") != "")
         .select("athlete_id", *signature)
     )
-    with scratch(versions.sparkSession) as store:
-        links = link_by_shared_values(store(signed), "athlete_id", signature)
-        return materialize(connected_components(links, store).toDF("athlete_id", "cluster_id"))
+    with scratch(versions.sparkSession) as keep:
+        links = link_by_shared_values(keep(signed), "athlete_id", signature)
+        return store(connected_components(links, keep).toDF("athlete_id", "cluster_id"))

@@ -29,6 +29,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Where a dimension's partitions turn out this small, the facts are joined without a sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Listing a table's few dozen partition folders takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 

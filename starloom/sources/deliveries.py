@@ -1,89 +1,151 @@
 """The raw folder: listing and reading delivered CSV files.
 
 A delivery is one file, or a folder of that name with any number of headered parts, which is how
-parallel writers deliver large batches.
+parallel writers deliver large batches. It has landed when its last part has.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from starloom.functions import csv_text
 from starloom.functions.columns import ddl, quoted
 from starloom.functions.times import in_utc
 from starloom.model import Columns, Feed
 from starloom.operators.conform import union_all
+from starloom.operators.joins import lookup
 from starloom.session import concurrently, local_frame
 from starloom.sources import filesystem
 
-Reader = DataFrameReader | DataStreamReader
-
 LISTING_COLUMNS: Columns = {"file_name": "string", "modified_at": "timestamp_ntz"}
 
+# Files up to this size are read whole for their headers, all of them in one job.
+SMALL_FILE_BYTES = 8 << 20
+_HEADER_BYTES = 1 << 16
+_FILE_COLUMNS: Columns = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+}
+
 
 class BadHeaderError(ValueError):
     """A file does not name each of its feed's columns exactly once."""
 
 
-def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and ``modified_at`` (UTC) of every delivery. No file is opened.
+@dataclass(frozen=True)
+class Part:
+    """One file of the delivery ``file_name``."""
+
+    path: str
+    file_name: str
+    modified_at: datetime
+    size: int
+    header: Sequence[str]
+
 
-    Files of zero bytes are not listed: they have no header yet.
+@dataclass(frozen=True, eq=False)
+class Arrivals:
+    """A stream with the ``path`` of each file that lands in ``folder``.
+
+    A job takes a micro-batch in steps of whole deliveries, about ``bytes_per_step`` at a time.
+    """
+
+    files: DataFrame
+    folder: str
+    bytes_per_step: int
+
+
+def list_deliveries(spark: SparkSession, folder: str, feed: Feed | None = None) -> DataFrame:
+    """The ``file_name`` and ``modified_at`` (UTC) of every delivery, or of one feed's.
+
+    No file is opened. Files of zero bytes are not listed: they have no header yet.
     """
-    filesystem.make_folder(spark, folder)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return (
-        reader.load(filesystem.literal(folder))
+        _matching_files(spark, folder, feed)
         .groupBy(_delivery_name(spark, folder, F.col("path")).alias("file_name"))
         .agg(in_utc(F.max("modificationTime")).alias("modified_at"))
     )
 
 
 def read_delivery(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """The feed's columns of a headered CSV delivery, as untouched text.
+    """The feed's columns of one delivery, as ``read_deliveries`` gives them."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return read_deliveries(spark, folder, feed, [name]).select(*map(quoted, feed.columns))
+
+
+def read_deliveries(
+    spark: SparkSession, folder: str, feed: Feed, names: Sequence[str] | None = None
+) -> DataFrame:
+    """The untouched lines of the feed's deliveries, all or those named, as ``Feed.raw_columns``.
 
     Columns bind by name, ignoring case and order, and others are dropped. An empty field is null,
     a short line is padded with nulls and a long one is cut.
     """
-    header = _read_header(spark, path, feed)
-    lines = _csv_reader(spark.read, header).load(filesystem.literal(path))
-    return lines.select(*_feed_columns(header, feed))
+    if names is None:
+        parts = _describe(_matching_files(spark, folder, feed), folder)
+    else:
+        parts = describe_parts(spark, folder, [f"{folder}/{name}" for name in names])
+    empty = set(names or ()) - {part.file_name for part in parts}
+    if faults := dict.fromkeys(empty, "has no header") | header_faults(parts, feed):
+        raise BadHeaderError(f"{folder}/{min(faults)} {faults[min(faults)]}")
+    return read_parts(spark, folder, feed, parts)
 
 
-def read_deliveries(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The lines of all the feed's deliveries, with the columns of ``Feed.raw_columns``.
+def describe_parts(spark: SparkSession, folder: str, paths: Sequence[str]) -> list[Part]:
+    """The files at or below ``paths``, each with its header."""
+    return _describe(_files(spark, list(map(filesystem.literal, paths))), folder) if paths else []
 
-    Each is read as by ``read_delivery``, and all that have the same header in one scan.
-    """
-    paths = filesystem.find(spark, folder, f"{feed.name}_*.csv", skip_empty=True)
-    headers = concurrently(spark, *(partial(_read_header, spark, path, feed) for path in paths))
-    alike = defaultdict(list)
-    for path, header in zip(paths, headers):
-        alike[header].append(filesystem.literal(path))
-    scans = [_csv_reader(spark.read, header).load(group) for header, group in alike.items()]
-    nothing = local_frame(spark, feed.raw_columns)
-    return union_all([nothing, *(_raw_lines(lines, folder, feed) for lines in scans)])
 
+def header_faults(parts: Sequence[Part], feed: Feed) -> dict[str, str]:
+    """What is wrong with each delivery that has a part whose header does not fit the feed."""
+    faults = {}
+    for part in parts:
+        names = [name.lower() for name in part.header]
+        if unusable := [name for name in feed.columns if names.count(name.lower()) != 1]:
+            faults[part.file_name] = f"lacks or repeats the column {', '.join(unusable)}"
+    return faults
 
-def stream_deliveries(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """``read_deliveries`` as a stream of the files as they land.
 
-    A stream has one declared schema, so here a header must list the feed's columns in their order.
-    """
-    reader = _csv_reader(_watcher(spark, folder), list(feed.columns))
-    return _raw_lines(reader.load(_pattern(folder, feed)), folder, feed)
+def landing_times(parts: Sequence[Part]) -> dict[str, datetime]:
+    """The time of each delivery's last part."""
+    return {part.file_name: part.modified_at for part in sorted(parts, key=lambda p: p.modified_at)}
+
+
+def read_parts(spark: SparkSession, folder: str, feed: Feed, parts: Sequence[Part]) -> DataFrame:
+    """The lines of parts without ``header_faults``, in one scan for all that share a header."""
+    alike = defaultdict(list)
+    for part in parts:
+        alike[tuple(part.header)].append(filesystem.literal(part.path))
+    scans = [_scan(spark, folder, feed, header, paths) for header, paths in alike.items()]
+    lines = union_all(scans) if scans else local_frame(spark, feed.raw_columns)
+
+    landed = landing_times(parts)
+    drawn_out = {part.file_name for part in parts if part.modified_at < landed[part.file_name]}
+    if not drawn_out:
+        return lines
+    ends = [{"file_name": name, "modified_at": landed[name]} for name in drawn_out]
+    timed = lookup(lines, local_frame(spark, LISTING_COLUMNS, ends), ["file_name"], "left")
+    timed = timed.withColumn("landed_at", F.coalesce("modified_at", "landed_at"))
+    return timed.drop("modified_at")
 
 
-def stream_arrivals(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The ``path`` of each of the feed's files as it lands. No file is opened."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = _watcher(spark, folder).format("binaryFile").schema(schema)
-    return reader.load(_pattern(folder, feed)).select("path")
+def stream_deliveries(
+    spark: SparkSession, folder: str, feed: Feed, bytes_per_step: int = 16 << 30
+) -> Arrivals:
+    """The feed's files as they land, for the streaming jobs. No file is opened yet."""
+    reader = _watcher(spark, folder).format("binaryFile").schema(ddl(_FILE_COLUMNS))
+    return Arrivals(reader.load(_pattern(folder, feed)).select("path"), folder, bytes_per_step)
 
 
 def stream_archive(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
@@ -98,33 +160,60 @@ def _watcher(spark: SparkSession, folder: str) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
-def _read_header(spark: SparkSession, path: str, feed: Feed) -> tuple[str, ...]:
-    header = tuple(spark.read.csv(filesystem.literal(path), header=True).columns)
-    names = [name.lower() for name in header]
-    unusable = [name for name in feed.columns if names.count(name.lower()) != 1]
-    if unusable:
-        raise BadHeaderError(f"{path} lacks or repeats the column {', '.join(unusable)}")
-    return header
-
-
-def _csv_reader(reader: Reader, header: Sequence[str]) -> Reader:
+def _files(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(patterns)
+
+
+def _matching_files(spark: SparkSession, folder: str, feed: Feed | None) -> DataFrame:
+    try:
+        return _files(spark, [_pattern(folder, feed) if feed else filesystem.literal(folder)])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return local_frame(spark, _FILE_COLUMNS)
+
+
+def _describe(files: DataFrame, folder: str) -> list[Part]:
+    """Of a delivery's large or compressed parts only one is opened, for its first line."""
+    spark = files.sparkSession
+    facts = [
+        "path",
+        _delivery_name(spark, folder, F.col("path")),
+        in_utc(F.col("modificationTime")),
+        "length",
+    ]
+    start = F.translate(F.substring("content", 1, _HEADER_BYTES).cast("string"), "\r", "\n")
+    header = F.when(F.col("path").endswith(".csv"), csv_text.header_fields(start))
+    small = files.where(F.col("length") <= SMALL_FILE_BYTES).select(*facts, header)
+    large = files.where(F.col("length") > SMALL_FILE_BYTES).select(*facts, F.lit(None))
+    parts = [Part(*row) for row in small.union(large).collect()]
+    unread = {part.file_name: part.path for part in parts if part.header is None}
+    found = concurrently(spark, *(partial(_read_header, spark, path) for path in unread.values()))
+    headers = dict(zip(unread, found))
+    return [replace(p, header=headers[p.file_name]) if p.header is None else p for p in parts]
+
+
+def _read_header(spark: SparkSession, path: str) -> Sequence[str]:
+    line = F.col("value")
+    lines = spark.read.text(filesystem.literal(path)).where(csv_text.has_content(line))
+    first = lines.select(csv_text.header_fields(line)).first()
+    return first[0] if first else []
+
+
+def _scan(
+    spark: SparkSession, folder: str, feed: Feed, header: Sequence[str], paths: list[str]
+) -> DataFrame:
+    wanted = {name.lower() for name in feed.columns}
+    names = [name if name.lower() in wanted else f"_unused{n}" for n, name in enumerate(header)]
+    spellings = {name.lower(): name for name in names}
     # Without enforceSchema=False, a part with another column order would be misread silently.
-    options = {"header": True, "enforceSchema": False}
-    return reader.format("csv").schema(ddl(dict.fromkeys(header, "string"))).options(**options)
-
-
-def _feed_columns(header: Sequence[str], feed: Feed) -> list[Column]:
-    spellings = {name.lower(): name for name in header}
-    return [F.col(quoted(spellings[name.lower()])).alias(name) for name in feed.columns]
-
-
-def _raw_lines(lines: DataFrame, folder: str, feed: Feed) -> DataFrame:
+    reader = spark.read.options(header=True, enforceSchema=False)
     # The path is percent-encoded, and url_decode would take a plus sign for a space.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return lines.select(
-        _delivery_name(lines.sparkSession, folder, path).alias("file_name"),
+    return reader.csv(paths, ddl(dict.fromkeys(names, "string"))).select(
+        _delivery_name(spark, folder, path).alias("file_name"),
         in_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
-        *_feed_columns(lines.columns, feed),
+        *(F.col(quoted(spellings[name.lower()])).alias(name) for name in feed.columns),
     )
 
 

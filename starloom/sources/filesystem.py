@@ -16,6 +16,8 @@ from starloom.model import Store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_folders: set[str] = set()
+
 
 def literal(path: str) -> str:
     """The path with its wildcard characters escaped, for readers that take patterns."""
@@ -47,14 +49,42 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def find(spark: SparkSession, folder: str, pattern: str, *, skip_empty: bool = False) -> list[str]:
-    """The paths below ``folder`` that match the glob ``pattern``, if asked without empty files."""
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use, on the same file system."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match the glob ``pattern``."""
     file_system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
-    return [
-        status.getPath().toString()
-        for status in file_system.globStatus(location) or ()
-        if not (skip_empty and status.isFile() and status.getLen() == 0)
-    ]
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def make_own_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that is not there yet, which ``remove_own_folder`` may later remove."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    _own_folders.add(file_system.makeQualified(location).toString())
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a folder only if this process has made it, and say whether it has."""
+    file_system, location = _resolve(spark, path)
+    name = file_system.makeQualified(location).toString()
+    if name not in _own_folders:
+        return False
+    _own_folders.remove(name)
+    return file_system.delete(location, True)
 
 
 def new_work_path(spark: SparkSession) -> str:
@@ -92,12 +122,11 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
     They go into a folder that is made here under a random name, and only that folder is removed.
     """
     own_folder = new_work_path(spark)
-    file_system, location = _resolve(spark, own_folder)
-    file_system.mkdirs(location)
+    make_own_folder(spark, own_folder)
     try:
         yield partial(materialize, folder=own_folder)
     finally:
-        file_system.delete(location, True)
+        remove_own_folder(spark, own_folder)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -7,7 +7,9 @@ from dataclasses import dataclass, field
 from typing import overload
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.functions.file_names import belongs_to
 from starloom.model import Columns, Dimension, DimensionRows, Fact, Feed, HistoryDimension
 from starloom.operators.star import Star
 from starloom.sources import filesystem
@@ -25,6 +27,7 @@ class Lake:
     """A raw folder and the tables made from it, in these zones below ``base_path``:
 
     ``raw``         delivered CSV files, never changed
+    ``uploads``     many small CSV files, waiting or archived
     ``silver``      typed copies of deliveries
     ``gold``        dimensions and facts
     ``marts``       tables derived for readers
@@ -50,11 +53,11 @@ class Lake:
     def raw_folder(self) -> str:
         return self.path("raw")
 
-    def listing(self) -> DataFrame:
-        """The deliveries in the raw folder."""
-        if self.inventory is not None:
-            return self.inventory
-        return list_deliveries(self.spark, self.raw_folder)
+    def listing(self, feed: Feed | None = None) -> DataFrame:
+        """The deliveries in the raw folder, or only those of one feed."""
+        if self.inventory is None:
+            return list_deliveries(self.spark, self.raw_folder, feed)
+        return self.inventory.where(belongs_to(F.col("file_name"), feed) if feed else F.lit(True))
 
     def raw(self, feed: Feed) -> DataFrame:
         """Every line that the feed has delivered, as text."""
@@ -63,7 +66,8 @@ class Lake:
     def table(
         self, zone: str, name: str, columns: Columns | None = None, partition_by: str | None = None
     ) -> Table:
-        return Table(self.spark, self.path(zone, name), columns, partition_by)
+        kind = Table if partition_by is None else PartitionedTable
+        return kind(self.spark, self.path(zone, name), columns, partition_by)
 
     def ledger(self) -> Table:
         """One row per processed file."""
@@ -84,7 +88,8 @@ class Lake:
         """The stored table of a dimension or a fact."""
         path, origin = self.path("gold", spec.name), self.origins.get(spec.name)
         if isinstance(spec, HistoryDimension):
-            return HistoryTable(self.spark, path, spec.columns, origin=origin)
+            layout = {"keys": spec.keys, "parts": spec.parts}
+            return HistoryTable(self.spark, path, spec.columns, origin=origin, **layout)
         if isinstance(spec, Fact) and spec.partition_by is not None:
             return PartitionedTable(self.spark, path, spec.columns, spec.partition_by, origin)
         return Table(self.spark, path, spec.columns, origin=origin)
@@ -102,7 +107,11 @@ class Lake:
     def tables_in(self, *zones: str) -> list[Table]:
         """Whatever is stored in these zones, as tables without declared columns."""
         return [
-            self.table(zone, path.rpartition("/")[2])
+            self.table(zone, path.rpartition("/")[2], partition_by=self._partition_column(path))
             for zone in zones
             for path in filesystem.find(self.spark, self.path(zone), "*")
         ]
+
+    def _partition_column(self, path: str) -> str | None:
+        folders = filesystem.find(self.spark, path, "load=*/*=*")
+        return folders[-1].rpartition("/")[2].partition("=")[0] if folders else None

@@ -36,10 +36,13 @@ def unprocessed(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     return listing.join(ledger.select("file_name"), "file_name", "left_anti")
 
 
-def last_loaded(ledger: DataFrame) -> Row | None:
-    """The most recent entry, not counting those taken over without a ``modified_at``."""
-    recent_first = map(F.desc, ("processed_at", *LOAD_ORDER))
-    return ledger.where(F.isnotnull("modified_at")).orderBy(*recent_first).first()
+def progress(ledger: DataFrame) -> Row:
+    """The ``last_stamp`` given, and the ``newest`` loaded file by ``LOAD_ORDER``; or two nulls.
+
+    Entries that were taken over without a ``modified_at`` do not count.
+    """
+    figures = F.max("processed_at").alias("last_stamp"), F.max(F.struct(*LOAD_ORDER)).alias("newest")
+    return ledger.where(F.isnotnull("modified_at")).agg(*figures).first()
 
 
 def with_feed(listing: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

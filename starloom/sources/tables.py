@@ -6,32 +6,36 @@ to a fresh subfolder instead, and counts once Spark has put its ``_SUCCESS`` mar
     fact_results/load=000001-replace-5f3a09c1/
     fact_results/load=000002-append-b27e44d0-<label>/
 
-A table is its last ``replace`` and the loads after it. Nothing is changed in place or deleted, so
-a job may read a table while it replaces it, and a stopped write is simply ignored. Appends may run
-side by side; anything else needs to be the table's only writer.
+A table is its last ``replace`` and the loads after it. Nothing is changed in place, so a job may
+read a table while it replaces it, and a stopped write is simply ignored. Appends may run side by
+side; anything else needs to be the table's only writer.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import ddl, quoted
 from starloom.model import Columns
 from starloom.operators.conform import union_all
 from starloom.session import local_frame
-from starloom.sources import filesystem
+from starloom.sources import filesystem, views
 
 _LOAD_FOLDER = re.compile(r".*/load=(?P<number>\d+)-(?P<mode>[a-z]+)-\w+(?:-(?P<label>[\w.-]+))?")
+_CURRENT = "/is_current=true"
+_PART = "key_part"
 
 
 class MissingTableError(LookupError):
-    """A table was read that has never been written."""
+    """A table was read that has never been written, or in a state whose files are gone."""
 
 
 @dataclass(frozen=True, order=True)
@@ -56,7 +60,7 @@ class Table:
     spark: SparkSession
     path: str
     columns: Columns | None = None
-    partition_by: str | None = None
+    partition_by: str | list[str] | None = None
     origin: str | None = None
 
     def exists(self) -> bool:
@@ -74,6 +78,22 @@ class Table:
             raise MissingTableError(f"No table at {self.path}")
         return self._rows(loads)
 
+    def read_after(self, number: int) -> DataFrame:
+        """The rows as they were after the write with this number, or for 0 before the first."""
+        live = _since([load for load in self.loads() if load.number <= number], "replace")
+        first = live[0].number if live and live[0].mode == "replace" else 1
+        if {load.number for load in live} != set(range(first, number + 1)):
+            raise MissingTableError(f"The files of {self.path} after write {number} are gone")
+        return self._rows(live)
+
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """All stored rows that can match one of ``rows``, and as few others as the layout allows."""
+        return self.read(missing_ok=True)
+
+    def replace_for(self, changes: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace what ``read_for(changes)`` gives by what ``change`` makes of it, in one write."""
+        self.replace(change(self.read(missing_ok=True)))
+
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
@@ -94,6 +114,26 @@ class Table:
         partition = [self.partition_by] if self.partition_by else []
         self.replace(self.read().hint("rebalance", *partition))
 
+    def publish(self, view: str) -> None:
+        """Show the table as ``view`` in Spark's catalog, now and after every finished write."""
+        if not re.fullmatch(r"\w+(\.\w+)*", view):
+            raise ValueError(f"Not a plain name for a view: {view}")
+        filesystem.make_folder(self.spark, f"{self.path}/_views/{view}")
+        self.refresh_views()
+
+    def refresh_views(self) -> None:
+        """Point the published views at the live folders."""
+        for marker in filesystem.find(self.spark, self.path, "_views/*"):
+            loads = self.loads()
+            sources = {filesystem.qualified(self.spark, at): c for at, c in self._origin(loads)}
+            for load, folders in self._live_folders(_since(loads, "replace")).items():
+                if folders and self._scan(folders).inputFiles():
+                    names = [folder.removeprefix(f"{load.path}/") for folder in folders]
+                    is_whole = folders == [load.path]
+                    sources[load.path] = "true" if is_whole else views.in_partitions(names)
+            columns = self.columns or dict(self._rows(loads).dtypes)
+            views.point_view_at(self.spark, marker.rpartition("/")[2], columns, sources)
+
     def written_as(self, label: str) -> DataFrame | None:
         """The rows of the finished write with this label, if there is one."""
         paths = [load.path for load in self.loads() if load.label == label]
@@ -110,10 +150,13 @@ class Table:
         loads = self.loads()
         return [load.path for load in loads[: len(loads) - len(_since(loads, "replace"))]]
 
-    def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, mode: str, label: str | None, subfolders: Sequence[str] = ()
+    ) -> DataFrame:
         loads = self.loads()
         for load in loads:
             if label is not None and load.label == label:
+                self.refresh_views()
                 return self._scan([load.path])
         number = loads[-1].number + 1 if loads else 1
         suffix = "" if label is None else f"-{label}"
@@ -124,27 +167,39 @@ class Table:
             rows = rows.selectExpr(
                 *(f"CAST({quoted(name)} AS {kind})" for name, kind in self.columns.items())
             )
-        self._store(rows, folder)
+        filesystem.make_own_folder(self.spark, folder)
+        for name in subfolders:
+            filesystem.make_folder(self.spark, f"{folder}/{name}")
+        self._store(self._arranged(rows), folder)
+        self.refresh_views()
         return self._scan([folder], dict(rows.dtypes))
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _store(self, rows: DataFrame, folder: str) -> None:
         # Some clusters switch the marker off, and without it no write would ever count.
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=self.partition_by)
+        writer.parquet(folder, "append", partitionBy=self.partition_by)
 
     def _rows(self, loads: Sequence[Load]) -> DataFrame:
-        live = _since(loads, "replace")
-        parts = [self._scan(self._folders(live))] if live else []
-        if self._reads_origin(loads):
-            reader = self.spark.read.schema(ddl(self.columns)) if self.columns else self.spark.read
-            parts.insert(0, reader.parquet(filesystem.literal(self.origin)))
-        return union_all(parts) if parts else local_frame(self.spark, self.columns)
-
-    def _reads_origin(self, loads: Sequence[Load]) -> bool:
-        return self.origin is not None and all(load.mode != "replace" for load in loads)
-
-    def _folders(self, live: Sequence[Load]) -> list[str]:
-        return [load.path for load in live]
+        layouts = defaultdict(list)
+        for load, folders in self._live_folders(_since(loads, "replace")).items():
+            for folder in folders:
+                layouts[re.sub("=[^/]*", "", folder.removeprefix(load.path))].append(folder)
+        reader = self.spark.read.schema(ddl(self.columns)) if self.columns else self.spark.read
+        parts = [reader.parquet(filesystem.literal(at)).where(c) for at, c in self._origin(loads)]
+        parts += map(self._scan, layouts.values())
+        return union_all(parts) if parts else local_frame(self.spark, self.columns or {})
+
+    def _origin(self, loads: Sequence[Load]) -> list[tuple[str, str]]:
+        """The origin, while it is read, with the SQL condition for its live rows."""
+        is_read = self.origin is not None and all(load.mode != "replace" for load in loads)
+        return [(self.origin, "true")] if is_read else []
+
+    def _live_folders(self, live: Sequence[Load]) -> dict[Load, list[str]]:
+        """Of each load its own folder, or those of its partitions that still count."""
+        return {load: [load.path] for load in live}
 
     def _scan(self, folders: Sequence[str], columns: Columns | None = None) -> DataFrame:
         columns = columns or self.columns
@@ -153,38 +208,74 @@ class Table:
             reader = reader.option("basePath", self.path)
         paths = map(filesystem.literal, folders)
         if columns is None:
-            return reader.parquet(*paths, mergeSchema=True)
+            rows = reader.parquet(*paths, mergeSchema=True)
+            return rows if self.partition_by is None else rows.drop("load")
         return reader.schema(ddl(columns)).parquet(*paths).select(*map(quoted, columns))
 
 
 class PartitionedTable(Table):
-    """A table whose partitions can be written again one by one."""
+    """A table whose partitions can be read and written again one by one."""
 
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
-        """Replace the partitions that ``rows`` has rows for, and return those rows as stored.
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        return self.read(missing_ok=True).where(self._is_in(self._partitions_of(rows)))
 
-        An ``origin`` has no partitions of its own, so the first call copies it into the table.
-        """
-        if self._reads_origin(self.loads()):
-            self.compact()
-        return self._write(rows, "partitions", None)
+    def replace_for(self, changes: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        values = self._partitions_of(changes)
+        self.replace_partitions(change(self.read(missing_ok=True).where(self._is_in(values))), values)
+
+    def replace_partitions(self, rows: DataFrame, values: Sequence[int] | None = None) -> None:
+        """Replace the partitions with these ``values``, by default those that ``rows`` has rows for.
 
-    def _folders(self, live: Sequence[Load]) -> list[str]:
-        partitions: dict[str, list[str]] = {}
-        for load in live:
-            for folder in filesystem.find(self.spark, load.path, f"{self.partition_by}=*"):
-                name = folder.rpartition("/")[2]
-                kept = [] if load.mode == "partitions" else partitions.get(name, [])
-                partitions[name] = [*kept, folder]
-        folders = [folder for partition in partitions.values() for folder in partition]
-        return folders or super()._folders(live)
+        An ``origin`` or an older load may lack the partitions. Their other rows then move into
+        partitions too, within the same write.
+        """
+        loads = self.loads()
+        live = self._live_folders(_since(loads, "replace"))
+        if self._origin(loads) or not all(map(self._is_partition, chain(*live.values()))):
+            is_replaced = self._is_in(self._partitions_of(rows) if values is None else values)
+            self.replace(union_all([self._rows(loads).where(~is_replaced), rows]))
+        else:
+            # A folder that stays without files hides the partition's earlier rows.
+            self._write(rows, "partitions", None, [f"{self.partition_by}={v}" for v in values or ()])
+
+    def _partitions_of(self, rows: DataFrame) -> list:
+        return [value for (value,) in rows.select(self.partition_by).dropna().distinct().collect()]
+
+    def _is_in(self, values: Sequence) -> Column:
+        """One literal per folder, which keeps a scan out of the other folders."""
+        return F.col(self.partition_by).isin(list(values)) & F.isnotnull(self.partition_by)
+
+    def _is_partition(self, path: str) -> bool:
+        return path.rpartition("/")[2].startswith(f"{self.partition_by}=")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """One file for a small partition instead of one per task; a large one is still split."""
+        return rows.hint("rebalance", self.partition_by)
+
+    def _live_folders(self, live: Sequence[Load]) -> dict[Load, list[str]]:
+        folders, replaced = {}, set()
+        for load in reversed(live):
+            paths = filesystem.find(self.spark, load.path, "[^_.]*")
+            names = {path.rpartition("/")[2] for path in paths}
+            if all("=" in name for name in names):
+                folders[load] = [f"{load.path}/{name}" for name in sorted(names - replaced)]
+            else:
+                folders[load] = [load.path]
+            if load.mode == "partitions":
+                replaced |= names
+        return folders
 
 
 @dataclass(frozen=True, eq=False)
 class HistoryTable(Table):
-    """A Type 2 dimension whose closed versions are written once and then left alone."""
+    """A Type 2 dimension whose closed versions are written once and then left alone.
 
-    partition_by: str | None = "is_current"
+    For small batches its current rows can be split by a hash of the ``keys`` into ``parts``.
+    """
+
+    partition_by: str | list[str] | None = "is_current"
+    keys: Sequence[str] = ()
+    parts: int = 1
 
     def advance(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace the current rows by ``rows``, which also hold the newly closed versions.
@@ -193,12 +284,59 @@ class HistoryTable(Table):
         """
         return self._write(rows, "advance", label)
 
-    def _rows(self, loads: Sequence[Load]) -> DataFrame:
-        recent = _since(loads, "advance", "replace")
-        if not recent or recent[0].mode != "advance":
-            return super()._rows(loads)
-        closed_earlier = super()._rows(loads[: -len(recent)]).where(~F.col("is_current"))
-        return closed_earlier.unionByName(self._scan(self._folders(recent)))
+    def current_for(self, rows: DataFrame) -> DataFrame:
+        """The current rows; once they are split, only the parts with a key of ``rows``."""
+        folders = self._current_parts()
+        if folders is None:
+            return self.read(missing_ok=True).where("is_current")
+        wanted = {part for (part,) in rows.select(self._part()).distinct().collect()}
+        folders = [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+        return self._scan(folders) if folders else local_frame(self.spark, self.columns)
+
+    def advance_for(
+        self, changes: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None
+    ) -> None:
+        """Advance only ``current_for(changes)``, to what ``change`` makes of it, and split it."""
+        mode = "split" if self._current_parts() is None else "parts"
+        rows = change(self.current_for(changes))
+        replace(self, partition_by=["is_current", _PART])._write(rows, mode, label)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if self.partition_by == "is_current":
+            return rows
+        part = F.when(F.col("is_current"), self._part()).otherwise("closed")
+        return rows.withColumn(_PART, part).hint("rebalance", _PART)
+
+    def _part(self) -> Column:
+        parts = F.lit(self.parts)
+        return F.concat_ws("of", F.pmod(F.xxhash64(*self.keys), parts), parts)
+
+    def _current_parts(self) -> list[str] | None:
+        """The folders of the current rows, if all of those are split into the declared parts."""
+        live = _since(self.loads(), "replace", "advance", "split")
+        if not live or live[0].mode != "split":
+            return None
+        folders = [at for at in chain(*self._live_folders(live).values()) if _CURRENT in at]
+        return folders if all(at.endswith(f"of{self.parts}") for at in folders) else None
+
+    def _origin(self, loads: Sequence[Load]) -> list[tuple[str, str]]:
+        has_advanced = any(load.mode in ("advance", "split") for load in loads)
+        condition = "NOT is_current" if has_advanced else "true"
+        return [(path, condition) for path, _ in super()._origin(loads)]
+
+    def _live_folders(self, live: Sequence[Load]) -> dict[Load, list[str]]:
+        folders, replaced, has_advanced = {}, set(), False
+        for load in reversed(live):
+            pattern = "is_current=*" + (f"/{_PART}=*" if load.mode in ("split", "parts") else "")
+            paths = filesystem.find(self.spark, load.path, pattern)
+            names = {path.removeprefix(load.path) for path in paths}
+            current = {name for name in names if name.startswith(_CURRENT)}
+            outdated = current if has_advanced else replaced
+            folders[load] = [load.path + name for name in sorted(names - outdated)]
+            has_advanced |= load.mode in ("advance", "split")
+            if load.mode == "parts":
+                replaced |= current
+        return folders
 
 
 def _since(loads: Sequence[Load], *modes: str) -> Sequence[Load]:

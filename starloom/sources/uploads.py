@@ -8,6 +8,7 @@ built-in functions and without a shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from starloom.functions import csv_text
 from starloom.functions.file_names import belongs_to
 from starloom.functions.times import in_utc
 from starloom.model import Columns, Feed
+from starloom.session import local_frame
 from starloom.sources import filesystem
 
 UPLOAD_COLUMNS: Columns = {
@@ -26,13 +28,17 @@ UPLOAD_COLUMNS: Columns = {
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The UTF-8 files of a folder, one per row."""
+    """The UTF-8 files of a folder, one per row. A file of zero bytes has no ``modified_at``."""
     files = spark.read.format("binaryFile").load(filesystem.literal(folder))
-    return files.select(
+    uploads = files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         in_utc(F.col("modificationTime")).alias("modified_at"),
         F.col("content").cast("string").alias("csv_text"),
     )
+    # Spark lists the files of zero bytes, but makes no row of them.
+    names = [unquote(path.rpartition("/")[2]) for path in files.inputFiles()]
+    listed = local_frame(spark, UPLOAD_COLUMNS, [{"file_name": n, "csv_text": ""} for n in names])
+    return uploads.union(listed.join(uploads.select("file_name"), "file_name", "left_anti"))
 
 
 def with_header(uploads: DataFrame) -> DataFrame:

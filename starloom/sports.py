@@ -47,6 +47,7 @@ FACT_RESULTS = Fact(
     dimensions=(DIM_ATHLETE, DIM_GAMES),
     details=("sport", "event"),
     values=("medal",),
+    partition_by="games_sk",
 )
 
 # A result as BI tools get it: the athlete as they were when it was loaded, the games, the outcome.

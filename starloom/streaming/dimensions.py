@@ -1,48 +1,62 @@
-"""Streams that maintain dimensions. Their only state is the stored dimension itself."""
+"""Streams that maintain dimensions. Their state lies in stored tables, not in the stream."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.model import Dimension, HistoryDimension
+from starloom.model import Columns, Dimension, HistoryDimension
 from starloom.operators import history
 from starloom.operators.conform import conform, require_keys
 from starloom.operators.joins import lookup
 from starloom.operators.members import new_members
 from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
-from starloom.streaming.runner import start_stream
+from starloom.sources.tables import HistoryTable
+from starloom.streaming.runner import Source, start_feed_stream
+
+_PROGRESS_COLUMNS: Columns = {"landed_at": "timestamp_ntz"}
 
 
 def stream_history(
-    lake: Lake, spec: HistoryDimension, raw: DataFrame, every: str | None = None
+    lake: Lake, spec: HistoryDimension, raw: Source, every: str | None = None
 ) -> StreamingQuery:
     """Merge a stream of raw lines into a Type 2 dimension, each at its ``landed_at``.
 
     The history is that of a batch load, however many deliveries a micro-batch holds, as long as
-    they come whole and in order. A line that is not newer than its member's current version cannot
-    be merged, and goes to the quarantine ``<dimension>_late`` for a restatement.
+    they come whole and in order. A known member's line that is older than a delivery already
+    applied, or not newer than the current version, cannot be merged. It goes to the quarantine
+    ``<dimension>_late`` for a restatement.
+
+    A micro-batch reads only the parts of the current rows that hold its keys, and writes only those
+    in which something changes.
     """
     table = lake.gold(spec)
     table.create_if_absent()
+    progress = lake.table("control", f"{spec.name}_progress", _PROGRESS_COLUMNS)
 
     def merge(batch: DataFrame, label: str) -> None:
-        if table.written_as(label) is not None:
+        if progress.written_as(label) is not None:
             return
         lines = require_keys(conform(batch, spec.feed), spec.keys)
-        current = history.current_rows(table.read())
-        in_time = _set_aside_late(lake, spec, lines, current, label)
-        with scratch(lake.spark) as store:
-            versions = store(history.versions_from_changes(in_time, spec, F.col("landed_at")))
-            table.advance(history.merge_versions(current, versions, spec), label)
+        applied = progress.read(missing_ok=True)
+        if table.written_as(label) is None:
+            current = table.current_for(lines)
+            in_time = _set_aside_late(lake, spec, lines, current, applied, label)
+            _merge_changes(table, spec, in_time, current, label)
+        else:
+            table.refresh_views()
+        times = applied.union(lines.select("landed_at"))
+        progress.replace(times.agg(F.max("landed_at").alias("landed_at")), label)
 
-    return start_stream(lake, spec.name, raw, merge, every=every)
+    return start_feed_stream(lake, spec.name, spec.feed, raw, merge, every)
 
 
 def stream_members(
-    lake: Lake, spec: Dimension, raw: DataFrame, every: str | None = None
+    lake: Lake, spec: Dimension, raw: Source, every: str | None = None
 ) -> StreamingQuery:
     """Append the unseen members in a stream of raw lines to an insert-only dimension."""
     table = lake.gold(spec)
@@ -51,18 +65,35 @@ def stream_members(
     def add(batch: DataFrame, label: str) -> None:
         table.append(new_members(table.read(), conform(batch, spec.feed), spec), label)
 
-    return start_stream(lake, spec.name, raw, add, every=every)
+    return start_feed_stream(lake, spec.name, spec.feed, raw, add, every)
+
+
+def _merge_changes(
+    table: HistoryTable, spec: HistoryDimension, lines: DataFrame, current: DataFrame, label: str
+) -> None:
+    with scratch(table.spark) as store:
+        versions = store(history.versions_from_changes(lines, spec, F.col("landed_at")))
+        changing = store(history.effective_versions(current, versions, spec))
+        if not changing.isEmpty():
+            merge = partial(history.merge_versions, versions=changing, spec=spec)
+            table.advance_for(changing, merge, label)
 
 
 def _set_aside_late(
-    lake: Lake, spec: HistoryDimension, lines: DataFrame, current: DataFrame, label: str
+    lake: Lake,
+    spec: HistoryDimension,
+    lines: DataFrame,
+    current: DataFrame,
+    applied: DataFrame,
+    label: str,
 ) -> DataFrame:
     """Quarantine the lines that are too old to merge, and return the others."""
     landed_at, last_start = F.col("landed_at"), F.max("effective_from")
-    if lines.where(landed_at <= current.agg(last_start).scalar()).count() == 0:
+    is_overtaken = landed_at < applied.scalar()
+    if lines.where(is_overtaken | (landed_at <= current.agg(last_start).scalar())).count() == 0:
         return lines
     opened = current.groupBy(*spec.keys).agg(last_start.alias("current_since"))
-    judged = lookup(lines, opened, spec.keys, "left")
-    is_late = F.coalesce(landed_at <= F.col("current_since"), F.lit(False))
+    judged, since = lookup(lines, opened, spec.keys, "left"), F.col("current_since")
+    is_late = F.coalesce(since.isNotNull() & (is_overtaken | (landed_at <= since)), F.lit(False))
     lake.quarantine(f"{spec.name}_late").append(judged.where(is_late), label)
     return judged.where(~is_late).drop("current_since")

@@ -16,16 +16,14 @@ from starloom.operators.joins import unseen_rows
 from starloom.session import concurrently
 from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
-from starloom.streaming.runner import start_stream
+from starloom.streaming.runner import Source, start_feed_stream
 
 
-def stream_facts(
-    lake: Lake, spec: Fact, raw: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def stream_facts(lake: Lake, spec: Fact, raw: Source, every: str | None = None) -> StreamingQuery:
     """Append each distinct resolvable record once; quarantine the rest as ``<fact>_unresolved``.
 
     Repeats are recognised by the fact table itself, so one is caught however late it comes and no
-    copy of the table has to be kept as stream state.
+    copy of the table has to be kept as stream state. A batch reads only the partitions it names.
     """
     table = lake.gold(spec)
     table.create_if_absent()
@@ -39,7 +37,7 @@ def stream_facts(
             resolved = store(resolve_keys(lines, dimensions))
             unresolved = resolved.where(~all_present(spec.surrogate_keys))
             records = require_keys(resolved, spec.surrogate_keys).select(*record)
-            stored = table.read().select(*record)
+            stored = table.read_for(records).select(*record)
             unseen = unseen_rows(records, stored, spec.surrogate_keys, distinct=True)
             concurrently(
                 lake.spark,
@@ -47,4 +45,4 @@ def stream_facts(
                 partial(quarantine.append, unresolved, label),
             )
 
-    return start_stream(lake, spec.name, raw, ingest, every=every)
+    return start_feed_stream(lake, spec.name, spec.feed, raw, ingest, every)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from starloom.model import Columns, Feed
 from starloom.operators.conform import conform, union_all
 from starloom.sources.lake import Lake
 from starloom.sources.tables import Table
-from starloom.streaming.runner import start_stream
+from starloom.streaming.runner import Source, lines_in, start_stream, streamed_rows
+
+_STREAM = "feed_figures"
 
 FIGURE_COLUMNS: Columns = {
     "feed": "string",
@@ -30,38 +32,48 @@ def figures_table(lake: Lake) -> Table:
     return lake.table("marts", "daily_feed_figures", FIGURE_COLUMNS)
 
 
-def daily_figures(raw: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Rows, and rows without a usable key, per feed and day of landing. Batch or stream."""
-    lines = union_all(
+def add_figures(figures: DataFrame, raw: Iterable[tuple[Feed, DataFrame]]) -> DataFrame:
+    """The ``figures`` with more raw lines: rows, and rows without a key, per feed and day."""
+    landed_at = F.col("landed_at")
+    lines = (
         conform(rows, feed).select(
-            F.lit(feed.name).alias("feed"), "landed_at", (~all_present(feed.keys)).alias("keyless")
+            F.lit(feed.name).alias("feed"),
+            landed_at.cast("date").alias("landed_on"),
+            F.lit(1).alias("row_count"),
+            (~all_present(feed.keys)).cast("int").alias("null_key_rows"),
+            landed_at.alias("first_landed"),
+            landed_at.alias("last_landed"),
         )
-        for feed, rows in raw.items()
+        for feed, rows in raw
     )
-    return lines.groupBy("feed", F.col("landed_at").cast("date").alias("landed_on")).agg(
-        F.count("*").alias("row_count"),
-        F.count_if("keyless").alias("null_key_rows"),
-        (F.count_if("keyless") / F.count("*")).alias("null_key_share"),
-        F.min("landed_at").alias("first_landed"),
-        F.max("landed_at").alias("last_landed"),
+    days = union_all([figures, *lines]).groupBy("feed", "landed_on")
+    return days.agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("null_key_rows").alias("null_key_rows"),
+        (F.sum("null_key_rows") / F.sum("row_count")).alias("null_key_share"),
+        F.min("first_landed").alias("first_landed"),
+        F.max("last_landed").alias("last_landed"),
     )
 
 
 def stream_feed_figures(
-    lake: Lake, raw: Mapping[Feed, DataFrame], every: str | None = None
+    lake: Lake, raw: Mapping[Feed, Source], every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``figures_table`` up to date from a stream of raw lines per feed.
+    """Keep ``figures_table`` up to date from one source per feed.
 
-    The state is one row per feed and day, so there is no watermark and no line is too late.
+    That table of one row per feed and day is all the state, so no line is ever too late.
     """
     table = figures_table(lake)
     table.create_if_absent()
 
-    def publish(figures: DataFrame, label: str) -> None:
-        # No label: a replayed batch has to be read in full for Spark to commit its state, and
-        # replacing the table twice does no harm.
-        table.replace(figures)
+    def update(batch: DataFrame, label: str) -> None:
+        shares = {feed: batch.where(F.col("_feed") == feed.name) for feed in raw}
+        lines = [
+            (feed, step)
+            for feed, source in raw.items()
+            for step in lines_in(lake, _STREAM, feed, source, shares[feed], label)
+        ]
+        table.replace(add_figures(table.read(), lines), label)
 
-    return start_stream(
-        lake, "feed_figures", daily_figures(raw), publish, every=every, output_mode="complete"
-    )
+    tagged = [streamed_rows(raw[feed]).withColumn("_feed", F.lit(feed.name)) for feed in raw]
+    return start_stream(lake, _STREAM, union_all(tagged), update, every=every)

@@ -3,16 +3,27 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
+from itertools import groupby
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.model import Columns, Feed
+from starloom.session import local_frame
+from starloom.sources import deliveries
+from starloom.sources.deliveries import Arrivals, Part
 from starloom.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
+Source = DataFrame | Arrivals
+"""A stream of a feed's raw lines, or of the CSV files that hold them."""
+
+_REFUSAL_COLUMNS: Columns = {"file_name": "string", "reason": "string"}
+
 
 def start_stream(
     lake: Lake,
@@ -21,7 +32,6 @@ def start_stream(
     handle: Callable[[DataFrame, str], object],
     *,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle(batch, label)`` for each micro-batch of ``rows``.
 
@@ -38,13 +48,73 @@ def start_stream(
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
         rows.writeStream.foreachBatch(handle_labelled)
-        .outputMode(output_mode)
         .option("checkpointLocation", lake.path("control", "streams", name))
         .trigger(**trigger)
         .start()
     )
 
 
+def start_feed_stream(
+    lake: Lake,
+    name: str,
+    feed: Feed,
+    source: Source,
+    handle: Callable[[DataFrame, str], object],
+    every: str | None = None,
+) -> StreamingQuery:
+    """``start_stream`` that hands over the feed's raw lines, in the steps of ``lines_in``."""
+
+    def handle_steps(batch: DataFrame, label: str) -> None:
+        for step, lines in enumerate(lines_in(lake, name, feed, source, batch, label)):
+            handle(lines, f"{label}.{step}" if step else label)
+
+    return start_stream(lake, name, streamed_rows(source), handle_steps, every=every)
+
+
+def streamed_rows(source: Source) -> DataFrame:
+    return source.files if isinstance(source, Arrivals) else source
+
+
+def lines_in(
+    lake: Lake, name: str, feed: Feed, source: Source, batch: DataFrame, label: str
+) -> Iterator[DataFrame]:
+    """The raw lines of a micro-batch. Files come oldest first, in steps of whole deliveries.
+
+    Each file is read by its own header. A delivery whose header does not fit is listed with the
+    reason in the quarantine ``<name>_refused_files``, and the stream goes on without it.
+    """
+    if not isinstance(source, Arrivals):
+        yield batch
+        return
+    paths = [file.path for file in batch.select("path").collect()]
+    parts = deliveries.describe_parts(lake.spark, source.folder, paths)
+    if faults := deliveries.header_faults(parts, feed):
+        refused = [dict(zip(_REFUSAL_COLUMNS, fault)) for fault in faults.items()]
+        quarantine = lake.quarantine(f"{name}_refused_files")
+        quarantine.append(local_frame(lake.spark, _REFUSAL_COLUMNS, refused), f"{label}-{feed.name}")
+    for step in _steps([p for p in parts if p.file_name not in faults], source.bytes_per_step):
+        yield deliveries.read_parts(lake.spark, source.folder, feed, step)
+
+
+def _steps(parts: Sequence[Part], size: int) -> Iterator[list[Part]]:
+    """The parts in lists of about ``size`` bytes. What has landed at one time stays together."""
+    landed = deliveries.landing_times(parts)
+
+    def landed_at(part: Part) -> datetime:
+        return landed[part.file_name]
+
+    step, held = [], 0
+    for _, together in groupby(sorted(parts, key=landed_at), landed_at):
+        for part in together:
+            step.append(part)
+            held += part.size
+        if held >= size:
+            yield step
+            step, held = [], 0
+    if step:
+        yield step
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all the streams have ended, and only then raise the first failure, if any."""
     failures = []

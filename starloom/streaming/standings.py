@@ -2,7 +2,8 @@
 
 A correction has to take back the medal that it overrides, which a streaming aggregate cannot do.
 So each micro-batch first appends its *moves*, the results whose standing medal it sets, to a log,
-and then adds their net effect to the small standings table.
+and then adds their net effect to the small standings table. The log has a folder per year, and a
+micro-batch reads only those of its own years.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from starloom.operators.joins import narrow_to
 from starloom.sources.lake import Lake
 from starloom.sources.tables import Table
 from starloom.sports import FACT_RESULTS, GAMES, MEDALS, RESULTS
-from starloom.streaming.runner import start_stream
+from starloom.streaming.runner import Source, start_feed_stream
 
 _RESULT = FACT_RESULTS.natural_grain
 _GROUP = [*GAMES.keys, "sport"]
@@ -41,18 +42,18 @@ def standings_table(lake: Lake) -> Table:
     return lake.table("marts", "medal_standings", STANDING_COLUMNS)
 
 
-def stream_standings(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_standings(lake: Lake, raw: Source, every: str | None = None) -> StreamingQuery:
     """Keep ``standings_table`` up to date from a stream of raw result lines, in any order."""
-    log = lake.table("control", "medal_moves", MOVE_COLUMNS)
+    log = lake.table("control", "medal_moves", MOVE_COLUMNS, partition_by="year")
     standings = standings_table(lake)
     standings.create_if_absent()
 
     def update(batch: DataFrame, label: str) -> None:
         lines = require_keys(conform(batch, RESULTS, keep=["landed_at"]), RESULTS.keys)
-        moves = log.append(_moves(lines, log.read(missing_ok=True)), label)
+        moves = log.append(_moves(lines, log.read_for(lines)), label)
         standings.replace(_add_moves(standings.read(), moves), label)
 
-    return start_stream(lake, "medal_standings", raw, update, every=every)
+    return start_feed_stream(lake, "medal_standings", RESULTS, raw, update, every)
 
 
 def _moves(delivered: DataFrame, log: DataFrame) -> DataFrame:

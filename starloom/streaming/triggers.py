@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.model import Dimension, Fact
 from starloom.plans.intake import LoadOptions
 from starloom.plans.star_load import load_table
-from starloom.sources.deliveries import stream_arrivals
+from starloom.sources.deliveries import stream_deliveries
 from starloom.sources.lake import Lake
 from starloom.streaming.runner import start_stream
 
@@ -30,8 +30,8 @@ def watch_raw_folder(
 ) -> list[StreamingQuery]:
     """Start one stream per feed of a star. A feed that fails does not stop the others.
 
-    Files that land between two looks are loaded as one backlog; ``options.files_per_load = 1``
-    gives each a job of its own.
+    Files that land between two looks are a backlog: each is read, counted and recorded, and the
+    tables end up as if each had had a job of its own.
     """
     options = replace(options, backlog=True)
     dimension_streams = [_watch(lake, each, options, every) for each in spec.dimensions]
@@ -50,7 +50,7 @@ def _watch(
             _let_catch_up(stream)
         load_table(lake, spec, options)
 
-    arrivals = stream_arrivals(lake.spark, lake.raw_folder, spec.feed)
+    arrivals = stream_deliveries(lake.spark, lake.raw_folder, spec.feed).files
     return start_stream(lake, f"{spec.feed.name}_arrivals", arrivals, run_job, every=every)
 
 

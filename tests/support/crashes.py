@@ -29,7 +29,7 @@ def _crash(table_path: str, finished: bool) -> Iterator[None]:
         if not table.path.endswith(table_path):
             return store(table, rows, folder)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished)
-        writer.parquet(folder, partitionBy=table.partition_by)
+        writer.parquet(folder, "append", partitionBy=table.partition_by)
         raise RuntimeError("crashed on purpose")
 
     with pytest.MonkeyPatch.context() as patch:

@@ -58,6 +58,8 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 @pytest.fixture(scope="session")
 def data_folder() -> Path:
     """The folder that holds the extracts sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with the extracts sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -23,6 +23,8 @@ def test_a_lake_is_loaded_served_and_mended(spark, lake, tmp_path, capsys):
     assert "Luge" in output_of("report", "top_medalists")
     assert starloom("export", "--view", "wide_results") == 0
     assert bag(spark.table("wide_results"), "year") == bag([(2020,)] * 3)
+    assert starloom("views", "sports") == starloom("inbox") == 0
+    assert "Ada" in output_of("report", "master_records")
     assert starloom("train", "weight") == 0
     assert lake.table("marts", "weight_predictions").read().count() == 3
     assert lake.table("marts", "fact_results_wide").read().count() == 3
@@ -45,7 +47,7 @@ def test_a_lake_is_loaded_served_and_mended(spark, lake, tmp_path, capsys):
     assert obsolete.count("silver/athletes_snapshot/") == 1
     assert starloom("check") == 0
     assert bag(athletes.read()) == sound
-    assert lake.gold(FACT_RESULTS).read().count() == 3
+    assert lake.gold(FACT_RESULTS).read().count() == spark.table("sports.fact_results").count() == 3
 
     copy = Lake(spark, str(tmp_path / "rekeyed"))
     assert starloom("rekey", copy.base_path) == 0

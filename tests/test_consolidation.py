@@ -67,14 +67,18 @@ def test_edits_reach_only_the_current_row_and_erase_nothing(spark, lake):
     assert bag(lake.gold(DIM_ATHLETE).read()) == bag([*VERSIONS[:3], edited, VERSIONS[4]])
 
 
-def test_a_placeholder_keeps_a_fact_until_its_athlete_is_delivered(spark, lake):
+@pytest.mark.parametrize("measures", ["182,80", ",-1"])
+def test_a_placeholder_keeps_a_fact_until_its_athlete_is_delivered(spark, lake, measures):
     results = [(athlete, 2021, "Winter", "Oslo", "Judo", "Open", None) for athlete in (1, 2, None)]
     rows = frame(spark, RESULTS.columns, results)
     placeholders = fact_updates.infer_members(lake, DIM_ATHLETE, rows, day(5))
     assert bag(placeholders, "athlete_id") == bag([(2,)])
     assert fact_updates.append_new_facts(lake, FACT_RESULTS, rows, day(5)).inserted == 2
 
-    deliver(lake, ATHLETES, day(6), "2,Bo,M,1991,182,80")
-    assert jobs.load_athletes(spark, lake.base_path, LoadOptions(day(6))).audit.passed
+    deliver(lake, ATHLETES, day(6), f"2,Bo,M,1991,{measures}")
+    deliver(lake, ATHLETES, day(7), "2,Bo Lind,M,1991,182,85")
+    assert jobs.load_athletes(spark, lake.base_path, LoadOptions(day(8), backlog=True)).audit.passed
     versions = lake.gold(DIM_ATHLETE).read().where("athlete_id = 2")
-    assert bag(versions, "full_name", "effective_to") == bag([(None, day(6)), ("Bo", None)])
+    assert bag(versions, "full_name", "effective_to") == bag([("Bo", day(8, 2)), ("Bo Lind", None)])
+    kept = lake.star(FACT_RESULTS).joined().where("athlete_id = 2")
+    assert bag(kept, "full_name", "sex") == bag([("Bo", "M")])

@@ -51,13 +51,35 @@ def test_a_whole_feed_is_read_with_each_file_by_its_own_header(lake):
     assert bag(lines, *GAMES.columns) == bag([("2020", "Winter", "Oslo")] * 2)
 
 
-def test_a_reordered_part_is_never_misread(lake):
+def test_a_reordered_part_is_never_misread(lake, monkeypatch):
     write_file(lake, "games_large.csv/part-0.csv", day(2), "year,season,city\n2,a,b\n")
     write_file(lake, "games_large.csv/part-1.csv", day(2), "year,city,season\n3,b,a\n")
+    assert bag(read(lake, "games_large.csv")) == bag([("2", "a", "b"), ("3", "a", "b")])
+    monkeypatch.setattr(deliveries, "SMALL_FILE_BYTES", 0)
     with pytest.raises(Exception, match="games_large"):
         read(lake, "games_large.csv").collect()
 
 
+def test_the_number_of_jobs_does_not_grow_with_the_files(spark, lake):
+    def jobs_for(files):
+        for number in range(files):
+            write_file(lake, f"games_{number}.csv", day(1), f"city,year,season\na,{number},b\n")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := f"reading {files} files")
+        try:
+            assert len(lake.raw(GAMES).collect()) == files
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(20) == jobs_for(200) < 6
+
+
+def test_a_feed_is_listed_without_the_others(lake):
+    wanted = deliver(lake, GAMES, day(1))
+    deliver(lake, RESULTS, day(1))
+    assert [path.rpartition("/")[2] for path in lake.listing(GAMES).inputFiles()] == [wanted]
+
+
 def test_a_bad_upload_does_not_stop_the_others(lake):
     good = deliver(lake, GAMES, day(1), "Oslo,2020.0,Winter,1,2", header="city,year,season,x,x")
     short = deliver(lake, GAMES, day(2), "2020,Winter", header="year,season")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starloom import jobs
+from starloom import Lake, jobs
 from starloom.plans import maintenance
 from starloom.plans.audit import IntegrityError
 from starloom.plans.intake import FactMode, LoadOptions, NothingToLoadError, StaleDeliveryError
@@ -11,7 +11,7 @@ from starloom.sources.tables import MissingTableError
 from starloom.sports import ATHLETES, DIM_ATHLETE, DIM_GAMES, FACT_RESULTS, GAMES, RESULTS
 from tests.support.crashes import crash_while_writing
 from tests.support.duck import xxh64
-from tests.support.rows import bag, day, deliver, frame
+from tests.support.rows import bag, day, deliver, frame, write_file
 from tests.support.story import VERSION_COLUMNS, land, versions_at
 
 BACKLOG = LoadOptions(run_time=day(20), backlog=True)
@@ -133,13 +133,31 @@ def test_a_stopped_member_load_adds_nothing_twice(lake):
     assert (lake.gold(DIM_GAMES).read().count(), lake.ledger().read().count()) == (2, 1)
 
 
-def test_an_older_file_is_only_loaded_on_request(lake):
-    land(lake, 2, 5)
-    assert run(jobs.load_games, lake).files[0].modified_at == day(5)
+def test_an_older_athlete_file_is_only_loaded_on_request(lake):
+    land(lake, 1, 4)
+    assert run(jobs.load_athletes, lake).files[0].modified_at == day(4)
     with pytest.raises(StaleDeliveryError):
-        run(jobs.load_games, lake)
-    assert run(jobs.load_games, lake, BACKLOG).stale_files == 1
-    assert run(jobs.load_games, lake, LoadOptions(allow_stale=True)).files[0].modified_at == day(2)
+        run(jobs.load_athletes, lake)
+    assert run(jobs.load_athletes, lake, BACKLOG).stale_files == 1
+    on_request = run(jobs.load_athletes, lake, LoadOptions(allow_stale=True))
+    assert on_request.files[0].modified_at == day(1)
+
+
+def test_a_late_games_file_is_loaded(lake):
+    land(lake, 5)
+    run(jobs.load_games, lake)
+    deliver(lake, GAMES, day(1), "2018,Winter,Lahti")
+    assert run(jobs.load_games, lake).files[0].current_rows == 3
+
+
+def test_a_load_and_a_rebuild_agree_on_a_delivery_in_parts(spark, lake, tmp_path):
+    rebuilt, header = Lake(spark, str(tmp_path / "rebuilt")), ",".join(ATHLETES.columns)
+    for each in (lake, rebuilt):
+        write_file(each, "athletes_1.csv/a.csv", day(1), f"{header}\n1,Ada,F,1990,170,70")
+        write_file(each, "athletes_1.csv/b.csv", day(2), f"{header}\n1,Ada,F,1990,170,60")
+    run(jobs.load_athletes, lake, LoadOptions(day(2)))
+    jobs.rebuild_warehouse(spark, rebuilt.base_path)
+    assert history(lake) == history(rebuilt) == bag([(1, 70.0, day(2), None, True)])
 
 
 @pytest.mark.parametrize("job", [jobs.load_athletes, jobs.load_games, jobs.load_results])

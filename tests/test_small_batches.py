@@ -38,10 +38,12 @@ def test_correcting_facts_from_a_small_batch_needs_only_broadcast_joins(large):
     batch, facts = small_batch(large, RESULTS), large.gold(FACT_RESULTS)
     assert can_narrow(large.gold(DIM_ATHLETE), batch, DIM_ATHLETE.keys)
     dimensions = narrow_dimensions(large.dimensions(FACT_RESULTS), batch, materialize)
-    delivered = fact_merge.one_per_grain(batch, FACT_RESULTS, dimensions, latest=True)
-    stored = fact_merge.with_grain(facts, dimensions)
-    corrected = fact_merge.correct_facts(stored, materialize(delivered), FACT_RESULTS, RUN_TIME)
-    assert "SortMergeJoin" not in plan_of(delivered) + plan_of(corrected)
+    delivered = fact_merge.states_per_grain(batch, FACT_RESULTS, dimensions, RUN_TIME)
+    stored = fact_merge.with_grain(facts, dimensions, "inner")
+    changes = fact_merge.changed_facts(stored, materialize(delivered), FACT_RESULTS)
+    corrected = fact_merge.apply_changes(facts, materialize(changes), FACT_RESULTS)
+    assert "SortMergeJoin" not in plan_of(delivered) + plan_of(stored) + plan_of(corrected)
+    assert "LeftSemi, BuildRight" in plan_of(changes)
 
 
 @pytest.mark.parametrize("merge", [fact_updates.append_new_facts, fact_updates.upsert_facts])

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from starloom.plans.intake import LoadOptions
 from starloom.plans.maintenance import compact_lake
@@ -17,7 +18,9 @@ from starloom.streaming.runner import await_all
 from starloom.streaming.standings import standings_table, stream_standings
 from starloom.streaming.triggers import watch_raw_folder
 from tests.support.crashes import crash_after_writing, crash_while_writing
+from tests.support.duck import xxh64
 from tests.support.rows import bag, day, deliver, frame
+from tests.support.storage import partitions_written, spoil_files
 from tests.support.story import VERSION_COLUMNS, land, versions_at
 
 
@@ -54,10 +57,61 @@ def test_the_member_stream_adds_each_member_once(lake):
     assert bag(lake.gold(DIM_GAMES).read(), "city") == bag([("Oslo",), ("Graz",)])
 
 
-def test_a_stream_never_misreads_a_reordered_file(lake):
-    deliver(lake, GAMES, day(2), "2020,Oslo,Winter", header="year,city,season")
-    with pytest.raises(StreamingQueryException, match="games_02-01-2026"):
-        await_all(stream_members(lake, DIM_GAMES, lines(lake, GAMES)))
+def test_a_stream_reads_a_reordered_file_and_sets_a_bad_one_aside(lake):
+    deliver(lake, GAMES, day(2), "2020,Oslo,Winter", header="year,CITY,season")
+    bad = deliver(lake, GAMES, day(3), "2021,Summer", header="year,season")
+    deliver(lake, GAMES, day(4), "2022,Summer,Graz")
+    await_all(stream_members(lake, DIM_GAMES, lines(lake, GAMES)))
+    assert bag(lake.gold(DIM_GAMES).read(), "city") == bag([("Oslo",), ("Graz",)])
+    refused = lake.quarantine("dim_games_refused_files").read()
+    assert bag(refused) == bag([(bad, "lacks or repeats the column city")])
+
+
+def test_a_late_line_never_becomes_current_even_if_nothing_changed_since(lake):
+    for number, weight in ((1, 60), (7, 60), (6, 99)):
+        deliver(lake, ATHLETES, day(number), f"1,Ada,F,1990,170,{weight}")
+        await_all(stream_history(lake, DIM_ATHLETE, lines(lake, ATHLETES)))
+    assert bag(lake.gold(DIM_ATHLETE).read(), "weight", "is_current") == bag([(60.0, True)])
+    assert bag(lake.quarantine("dim_athlete_late").read(), "weight") == bag([(99.0,)])
+    assert sum(map(bool, partitions_written(lake.gold(DIM_ATHLETE)))) == 1
+
+
+def test_a_large_micro_batch_is_merged_in_steps_of_whole_deliveries(spark, lake):
+    land(lake, 1, 4, 7)
+    one_by_one = stream_deliveries(spark, lake.raw_folder, ATHLETES, bytes_per_step=1)
+    await_all(stream_history(lake, DIM_ATHLETE, one_by_one))
+    table = lake.gold(DIM_ATHLETE)
+    assert bag(table.read(), *VERSION_COLUMNS) == bag(versions_at(day(1), day(4), day(7)))
+    assert sum(map(bool, partitions_written(table))) == 3
+
+
+def test_a_small_micro_batch_leaves_other_partitions_unread_and_unwritten(lake):
+    def run_results():
+        facts = stream_facts(lake, FACT_RESULTS, lines(lake, RESULTS))
+        await_all(facts, stream_standings(lake, lines(lake, RESULTS)))
+
+    athletes, facts = lake.gold(DIM_ATHLETE), lake.gold(FACT_RESULTS)
+    moves = lake.table("control", "medal_moves")
+    deliver(lake, ATHLETES, day(1), *(f"{n},Ada,F,1990,170,60" for n in range(1, 100)))
+    land(lake, 5, 6)
+    games = stream_members(lake, DIM_GAMES, lines(lake, GAMES))
+    await_all(games, stream_history(lake, DIM_ATHLETE, lines(lake, ATHLETES)))
+    run_results()
+
+    deliver(lake, RESULTS, day(8), "5,2021,Summer,Graz,Judo,Open,Gold")
+    in_oslo = f"games_sk={xxh64(['2020', 'Winter', 'Oslo'])}"
+    with spoil_files(facts, in_oslo), spoil_files(moves, "year=2020"):
+        run_results()
+    assert partitions_written(moves)[-1] == {"year=2021"}
+    assert (len(partitions_written(facts)[-1]), facts.read().count()) == (1, 4)
+
+    own_file = athletes.read().where("athlete_id = 7").select(F.input_file_name()).first()[0]
+    own_part = own_file.split("/")[-2]
+    deliver(lake, ATHLETES, day(9), "7,Ada,F,1990,170,61")
+    with spoil_files(athletes, *partitions_written(athletes)[-1] - {own_part}):
+        await_all(stream_history(lake, DIM_ATHLETE, lines(lake, ATHLETES)))
+    assert partitions_written(athletes)[-1] == {own_part, "key_part=closed"}
+    assert bag(athletes.read(), "is_current") == {(True,): 99, (False,): 1}
 
 
 def test_the_fact_stream_doubles_neither_facts_nor_orphans(spark, lake):
