@@ -3,4 +3,5 @@
 They take documents as a frame with a whole-number ``doc_id`` and a string ``text``. Unless an
 operator says otherwise, a null text counts as empty, an empty table gives an empty result, other
 columns are ignored or passed through, and a result column replaces an input column of its name.
+Most operators read their input more than once, so pass them a stored table.
 """

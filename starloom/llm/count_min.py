@@ -53,7 +53,7 @@ class CountMin:
         return self._blocks().pack(block, (cells << 1 | (counts > 1))[None])
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        """Add up the partial sketches: each ``line`` with the bits of its counters that reach two."""
+        """Add up the partial sketches: each ``line``, with a bit for each counter at two."""
 
         def add_counters(block: int, records: np.ndarray) -> Iterator[Arrays]:
             counters = np.sort(records[0])

@@ -207,7 +207,7 @@ class _Induction:
         return 2 * (self._symbols - 1 - symbols if self._falling else symbols)
 
     def _earlier_keys(self, starts: np.ndarray) -> np.ndarray:
-        """The keys one symbol earlier. A tuple induces that suffix unless its own key is greater."""
+        """The keys one symbol earlier. A tuple induces that suffix unless its key is greater."""
         keys = self._keys(starts - 1)
         keys[starts == 0] = -1
         return keys

@@ -86,8 +86,9 @@ def near_duplicate_classes(
         members = keep(group_equal_sets(docs, rule.shingle_words, keep))
         parents = _connect(keep(_ordered_sets(docs, members, rule, keep)), rule, keep)
         nodes = members.withColumn("node", F.coalesce("representative", "doc_id"))
+        placed = lookup(nodes, parents, ["node"], "left")
         component = F.coalesce("parent", "node").alias("component_id")
-        return store(lookup(nodes, parents, ["node"], "left").select("doc_id", "n_shingles", component))
+        return store(placed.select("doc_id", "n_shingles", component))
 
 
 def drop_near_duplicates(
@@ -140,7 +141,8 @@ def _postings(sets: DataFrame) -> DataFrame:
     """Each prefix ``token``, with the number of tokens ``remaining`` after it in its set."""
     prefix = F.posexplode(F.slice("tokens", 1, F.col("prefix"))).alias("place", "token")
     postings = sets.withColumn("last", F.size("tokens") - 1).select("*", prefix)
-    return postings.withColumn("remaining", F.col("last") - F.col("place")).select("token", *_POSTING)
+    postings = postings.withColumn("remaining", F.col("last") - F.col("place"))
+    return postings.select("token", *_POSTING)
 
 
 def _meet(postings: DataFrame, others: DataFrame) -> DataFrame:
@@ -222,7 +224,8 @@ def _contested(postings: DataFrame, parents: DataFrame, store: Store) -> DataFra
         .where(F.col("largest.count") < F.col("list_size"))
     )
     is_outside = F.col("component") != F.col("largest.component")
-    return store(lookup(labelled, lists, ["token"]).withColumn("outside", is_outside).drop("largest"))
+    contested = lookup(labelled, lists, ["token"])
+    return store(contested.withColumn("outside", is_outside).drop("largest"))
 
 
 def _merge(parents: DataFrame | None, links: DataFrame, store: Store) -> DataFrame:

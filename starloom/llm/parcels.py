@@ -7,6 +7,7 @@ Spark groups the parcels. Records are arrays of 64-bit numbers with one row per
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -14,6 +15,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from starloom.llm import arrays
@@ -28,7 +30,7 @@ Reducer = Callable[[int, np.ndarray], Iterable[Arrays]]
 
 @dataclass(frozen=True)
 class Buckets:
-    """``count`` buckets. Beyond ``fan_out`` records get there in hops, so that parcels stay full."""
+    """``count`` buckets. Beyond ``fan_out`` they are reached in hops, so parcels stay full."""
 
     count: int
     fan_out: int = 2_048
@@ -53,10 +55,9 @@ class Buckets:
 
     def _spans(self) -> list[int]:
         """After each hop a record is in the right block of so many buckets."""
-        spans = [1]
-        while spans[0] * self.fan_out < self.count:
-            spans.insert(0, spans[0] * self.fan_out)
-        return spans
+        hops = max(math.ceil(math.log(self.count, self.fan_out)), 1)
+        blocks = math.ceil(self.count ** (1 / hops))
+        return [blocks**hop for hop in reversed(range(hops))]
 
 
 def _forwarder(span: int) -> Reducer:
@@ -78,8 +79,8 @@ def _each_bucket(parcels: DataFrame, work: Reducer, schema: str) -> DataFrame:
 
 def _pack(buckets: np.ndarray, records: np.ndarray, span: int) -> Arrays:
     if span > 1:
-        # All records for a block go to one of its buckets, which differs from sender to sender.
-        place = arrays.spread(records.sum(keepdims=True).ravel(), span)
+        # All records for a block go to one of its buckets, which differs from task to task.
+        place = TaskContext.get().partitionId() % span
         buckets, records = buckets // span * span + place, np.vstack([records, buckets])
     narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
     order = np.argsort(narrow, kind="stable")

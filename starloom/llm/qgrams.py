@@ -40,7 +40,9 @@ class MatchRule:
             raise ValueError("The q-gram lemma needs an error rate from 0 to below 1 / q")
 
     def budget(self, length: np.ndarray | int) -> np.ndarray:
-        return np.minimum(np.floor(self.error_rate * length + 1e-9), length // self.q - 1).astype(int)
+        """The edits that a passage of this length may have."""
+        by_rate = np.floor(self.error_rate * length + 1e-9).astype(int)
+        return np.minimum(by_rate, length // self.q - 1)
 
     def passage_starts(self, length: int) -> list[int]:
         if length < self.min_length:
@@ -72,7 +74,7 @@ class PassageIndex:
         self._lengths = np.minimum(sizes[self._items], rule.passage_length)
         self._budgets = rule.budget(self._lengths)
         self._bounds = self._lengths + 1 - rule.q * (self._budgets + 1)
-        # A band is two strips of this many diagonals, and so holds any budget + 1 neighbouring ones.
+        # A band is two strips of so many diagonals, which hold any budget + 1 neighbouring ones.
         self._strip = max(int(rule.budget(rule.passage_length)), 1)
 
         counts = self._lengths - rule.q + 1

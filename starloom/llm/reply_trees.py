@@ -106,7 +106,8 @@ def _rank_leaves(messages: DataFrame, paths: DataFrame, per_tree: int | None) ->
 def _with_ancestors(steps: DataFrame, jump: DataFrame, distance: int) -> DataFrame:
     """The steps of the paths, and for each the one at this ``distance`` above it, if any."""
     own = F.struct("message_id", "turn")
-    above = F.struct(F.col("ancestor").alias("message_id"), (F.col("turn") - distance).alias("turn"))
+    above = own.withField("message_id", F.col("ancestor"))
+    above = above.withField("turn", F.col("turn") - distance)
     return (
         steps.join(jump.select(*_MESSAGE, "ancestor").dropna(), _MESSAGE, "left")
         .select("conv_id", "branch", "branch_score", F.inline(F.array(own, above)))

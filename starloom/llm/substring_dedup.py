@@ -83,7 +83,8 @@ def remove_repeated_passages(
         later = buckets.reduce(suspects, find_later_windows, PARCEL_SCHEMA)
         removals = store(spans.collect_spans(buckets, later, name))
     schema = "n_words bigint, n_removed bigint, kept_text string"
-    cleaned = annotate(with_verdicts(docs, removals), _cut_words, schema, [whole_text(), F.col(name)])
+    inputs = [whole_text(), F.col(name)]
+    cleaned = annotate(with_verdicts(docs, removals), _cut_words, schema, inputs)
     return cleaned.withColumn("removed_words", F.coalesce(name, F.array())).drop(name)
 
 
@@ -117,10 +118,12 @@ def _suspects_by_broadcast(
 ) -> DataFrame:
     counters = docs.sparkSession.sparkContext.broadcast(sketch.collect(merged))
 
+    def suspected_windows(part: TextSlice) -> np.ndarray:
+        texts = _ReadTexts(*part, windows)
+        return texts.records(sketch.may_repeat(counters.value, texts.runs.anchor))
+
     def send_suspects(parts: Iterator[TextSlice]) -> Iterator[Arrays]:
-        texts = (_ReadTexts(*part, windows) for part in parts)
-        found = (each.records(sketch.may_repeat(counters.value, each.runs.anchor)) for each in texts)
-        return _send(found, windows, buckets)
+        return _send(map(suspected_windows, parts), windows, buckets)
 
     return scan_texts(docs, send_suspects, PARCEL_SCHEMA)
 

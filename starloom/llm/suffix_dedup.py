@@ -65,7 +65,7 @@ def remove_repeated_strings(
     is another occurrence, and rows with one id lose the same ranges.
 
     The other arguments never change the result. A shard ends at the first new anchor after
-    ``shard_bytes``, and may be far larger than the memory of ``space``. An anchor of more than about
+    ``shard_bytes``, and may be far larger than the memory of ``space``. An anchor with about
     ``crowded_pieces`` different pieces is split: each of its strings is then its own anchor.
     """
     cutter = _Cutter(length, min(anchor, length))

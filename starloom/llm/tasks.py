@@ -1,4 +1,4 @@
-"""Running numpy code over documents inside Spark tasks, a bounded slice of whole texts at a time."""
+"""Running numpy code inside Spark tasks, on a bounded slice of whole texts at a time."""
 
 from __future__ import annotations
 

@@ -31,8 +31,12 @@ def split_by_verdicts(docs: DataFrame, verdicts: DataFrame) -> tuple[DataFrame,
 
 
 def only_with_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The inner join of documents and stored verdicts on ``doc_id``."""
-    return split_by_verdicts(docs, verdicts)[0].join(verdicts, "doc_id")
+    """The inner join of documents and stored verdicts on ``doc_id``.
+
+    Its partitions are ordered, so that a task that is run again routes its rows as it did before.
+    """
+    touched, _ = split_by_verdicts(docs, verdicts)
+    return touched.join(verdicts, "doc_id").sortWithinPartitions("doc_id")
 
 
 def with_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def fewest_edits(passage, text):
     letters, steps = np.array(list(text)), np.arange(len(text) + 1)
     costs = np.zeros(len(text) + 1, int)
     for letter in passage:
-        reached = np.append(costs[0] + 1, np.minimum(costs[1:] + 1, costs[:-1] + (letters != letter)))
+        aligned = costs[:-1] + (letters != letter)
+        reached = np.append(costs[0] + 1, np.minimum(costs[1:] + 1, aligned))
         costs = np.minimum.accumulate(reached - steps) + steps
     return costs.min()
 
@@ -58,7 +59,8 @@ def test_the_filter_and_the_bands_lose_no_match(monkeypatch, rule, hits_at_once)
     for number, text in enumerate(texts):
         spaced = "".join(f"{word} " for word in re.findall(r"\w+", text))
         for place, item in enumerate(items):
-            passages = [item[at : at + rule.passage_length] for at in rule.passage_starts(len(item))]
+            starts = rule.passage_starts(len(item))
+            passages = [item[start : start + rule.passage_length] for start in starts]
             edits = min(fewest_edits(passage, spaced) for passage in passages)
             if edits <= rule.budget(len(passages[0])):
                 expected[number, place] = edits

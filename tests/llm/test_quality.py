@@ -37,7 +37,8 @@ def test_unlabelled_documents_are_told_apart_and_odd_ones_scored(spark):
 def test_without_labels_or_documents_every_score_is_one_half(spark):
     model = train_quality_model(documents(spark, []), frame(spark, LABEL_COLUMNS, []))
     assert score_quality(documents(spark, []), model).isEmpty()
-    assert bag(score_quality(documents(spark, [(1, "a"), (2, None)]), model), "score") == {(0.5,): 2}
+    scored = score_quality(documents(spark, [(1, "a"), (2, None)]), model)
+    assert bag(scored, "score") == {(0.5,): 2}
 
 
 def test_words_with_the_same_neighbours_get_the_same_vector_on_any_partitioning(spark):

@@ -16,7 +16,9 @@ from tests.llm.corpus import documents, prose, repetitive_texts
 from tests.support.rows import bag
 
 FEW_SYMBOLS = st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=60).map(bytes)
-PERIODIC = st.builds(lambda unit, times, end: unit * times + end, *[FEW_SYMBOLS, st.integers(1, 6), FEW_SYMBOLS])
+PERIODIC = st.builds(
+    lambda unit, times, end: unit * times + end, FEW_SYMBOLS, st.integers(1, 6), FEW_SYMBOLS
+)
 
 
 @settings(max_examples=120, deadline=None, derandomize=True, database=None)
