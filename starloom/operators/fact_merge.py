@@ -117,7 +117,7 @@ def final_facts(changes: DataFrame, spec: Fact) -> DataFrame:
 
 
 def replaced_facts(changes: DataFrame, spec: Fact) -> DataFrame:
-    """Each other state of the ``changed_facts``, with its ``copies`` and when it is ``replaced_at``."""
+    """Each earlier state of the ``changed_facts``, with ``copies`` and ``replaced_at``."""
     earlier = F.posexplode(F.slice("states", 1, F.size("states") - 1)).alias("_place", "_state")
     replaced_at = F.get("states", F.col("_place") + 1)["load_ts"].alias("replaced_at")
     states = changes.select("*", earlier).select("*", "_state.*")
@@ -205,7 +205,10 @@ def _without_repeats(states: Column, spec: Fact) -> Column:
     def values(state: Column) -> Column:
         return F.struct(*(state[name].alias(name) for name in spec.values))
 
-    return F.filter(states, lambda each, n: (n == 0) | (values(each) != values(F.get(states, n - 1))))
+    def is_change(state: Column, place: Column) -> Column:
+        return (place == 0) | (values(state) != values(F.get(states, place - 1)))
+
+    return F.filter(states, is_change)
 
 
 def _resolve_around(

@@ -172,7 +172,9 @@ def unstored_versions(current: DataFrame, versions: DataFrame, spec: HistoryDime
     )
 
 
-def effective_versions(current: DataFrame, versions: DataFrame, spec: HistoryDimension) -> DataFrame:
+def effective_versions(
+    current: DataFrame, versions: DataFrame, spec: HistoryDimension
+) -> DataFrame:
     """``versions`` without those of the keys for which ``merge_versions`` would change nothing."""
     state = tracked_state(spec)
     is_settled = (F.min(state) == F.max(state)) & ~F.bool_or(is_placeholder(spec))

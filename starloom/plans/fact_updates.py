@@ -1,8 +1,8 @@
 """Jobs that bring typed deliveries into a stored fact table, or set aside those that do not fit.
 
 Each changes the facts in a single write and can be repeated without effect. Of a partitioned table
-it reads only the partitions that the batch names, and writes only those that change. A ``load_time``
-of None stamps each fact with the ``landed_at`` of its row, as if the deliveries came one by one.
+it reads only the partitions that the batch names, and writes only those that change. With None as
+``load_time`` each fact gets the ``landed_at`` of its row, as if the deliveries came one by one.
 """
 
 from __future__ import annotations

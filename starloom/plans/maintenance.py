@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Compaction:
-    """A table's data files before and after, and the ``obsolete`` folders left for you to remove."""
+    """A table's data files before and after, and the ``obsolete`` folders still to be removed."""
 
     files_before: int
     bytes_before: int

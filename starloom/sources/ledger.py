@@ -41,8 +41,9 @@ def progress(ledger: DataFrame) -> Row:
 
     Entries that were taken over without a ``modified_at`` do not count.
     """
-    figures = F.max("processed_at").alias("last_stamp"), F.max(F.struct(*LOAD_ORDER)).alias("newest")
-    return ledger.where(F.isnotnull("modified_at")).agg(*figures).first()
+    own = ledger.where(F.isnotnull("modified_at"))
+    newest = F.max(F.struct(*LOAD_ORDER)).alias("newest")
+    return own.agg(F.max("processed_at").alias("last_stamp"), newest).first()
 
 
 def with_feed(listing: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

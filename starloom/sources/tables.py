@@ -87,7 +87,7 @@ class Table:
         return self._rows(live)
 
     def read_for(self, rows: DataFrame) -> DataFrame:
-        """All stored rows that can match one of ``rows``, and as few others as the layout allows."""
+        """All stored rows that can match ``rows``, and as few others as the layout allows."""
         return self.read(missing_ok=True)
 
     def replace_for(self, changes: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -124,15 +124,9 @@ class Table:
     def refresh_views(self) -> None:
         """Point the published views at the live folders."""
         for marker in filesystem.find(self.spark, self.path, "_views/*"):
-            loads = self.loads()
-            sources = {filesystem.qualified(self.spark, at): c for at, c in self._origin(loads)}
-            for load, folders in self._live_folders(_since(loads, "replace")).items():
-                if folders and self._scan(folders).inputFiles():
-                    names = [folder.removeprefix(f"{load.path}/") for folder in folders]
-                    is_whole = folders == [load.path]
-                    sources[load.path] = "true" if is_whole else views.in_partitions(names)
+            loads, view = self.loads(), marker.rpartition("/")[2]
             columns = self.columns or dict(self._rows(loads).dtypes)
-            views.point_view_at(self.spark, marker.rpartition("/")[2], columns, sources)
+            views.point_view_at(self.spark, view, columns, self._sources(loads))
 
     def written_as(self, label: str) -> DataFrame | None:
         """The rows of the finished write with this label, if there is one."""
@@ -188,14 +182,23 @@ class Table:
             for folder in folders:
                 layouts[re.sub("=[^/]*", "", folder.removeprefix(load.path))].append(folder)
         reader = self.spark.read.schema(ddl(self.columns)) if self.columns else self.spark.read
-        parts = [reader.parquet(filesystem.literal(at)).where(c) for at, c in self._origin(loads)]
+        origin = self._origin(loads).items()
+        parts = [reader.parquet(filesystem.literal(path)).where(live) for path, live in origin]
         parts += map(self._scan, layouts.values())
         return union_all(parts) if parts else local_frame(self.spark, self.columns or {})
 
-    def _origin(self, loads: Sequence[Load]) -> list[tuple[str, str]]:
-        """The origin, while it is read, with the SQL condition for its live rows."""
+    def _sources(self, loads: Sequence[Load]) -> dict[str, str]:
+        """The origin and the loads that hold live rows, each with the SQL condition for those."""
+        sources = self._origin(loads)
+        for load, folders in self._live_folders(_since(loads, "replace")).items():
+            if folders and self._scan(folders).inputFiles():
+                names = [folder.removeprefix(f"{load.path}/") for folder in folders]
+                sources[load.path] = "true" if names == [load.path] else views.in_partitions(names)
+        return sources
+
+    def _origin(self, loads: Sequence[Load]) -> dict[str, str]:
         is_read = self.origin is not None and all(load.mode != "replace" for load in loads)
-        return [(self.origin, "true")] if is_read else []
+        return {self.origin: "true"} if is_read else {}
 
     def _live_folders(self, live: Sequence[Load]) -> dict[Load, list[str]]:
         """Of each load its own folder, or those of its partitions that still count."""
@@ -221,10 +224,11 @@ class PartitionedTable(Table):
 
     def replace_for(self, changes: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         values = self._partitions_of(changes)
-        self.replace_partitions(change(self.read(missing_ok=True).where(self._is_in(values))), values)
+        stored = self.read(missing_ok=True).where(self._is_in(values))
+        self.replace_partitions(change(stored), values)
 
     def replace_partitions(self, rows: DataFrame, values: Sequence[int] | None = None) -> None:
-        """Replace the partitions with these ``values``, by default those that ``rows`` has rows for.
+        """Replace the partitions with these ``values``, by default those that ``rows`` lie in.
 
         An ``origin`` or an older load may lack the partitions. Their other rows then move into
         partitions too, within the same write.
@@ -236,7 +240,8 @@ class PartitionedTable(Table):
             self.replace(union_all([self._rows(loads).where(~is_replaced), rows]))
         else:
             # A folder that stays without files hides the partition's earlier rows.
-            self._write(rows, "partitions", None, [f"{self.partition_by}={v}" for v in values or ()])
+            folders = [f"{self.partition_by}={value}" for value in values or ()]
+            self._write(rows, "partitions", None, folders)
 
     def _partitions_of(self, rows: DataFrame) -> list:
         return [value for (value,) in rows.select(self.partition_by).dropna().distinct().collect()]
@@ -319,10 +324,9 @@ class HistoryTable(Table):
         folders = [at for at in chain(*self._live_folders(live).values()) if _CURRENT in at]
         return folders if all(at.endswith(f"of{self.parts}") for at in folders) else None
 
-    def _origin(self, loads: Sequence[Load]) -> list[tuple[str, str]]:
+    def _origin(self, loads: Sequence[Load]) -> dict[str, str]:
         has_advanced = any(load.mode in ("advance", "split") for load in loads)
-        condition = "NOT is_current" if has_advanced else "true"
-        return [(path, condition) for path, _ in super()._origin(loads)]
+        return dict.fromkeys(super()._origin(loads), "NOT is_current" if has_advanced else "true")
 
     def _live_folders(self, live: Sequence[Load]) -> dict[Load, list[str]]:
         folders, replaced, has_advanced = {}, set(), False

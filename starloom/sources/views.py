@@ -26,13 +26,17 @@ def point_view_at(
         )
         return f"SELECT {', '.join(values)} {rest}"
 
-    patterns = {filesystem.literal(path): condition for path, condition in sources.items()}
-    selects = [
-        select(spark.read.parquet(path).columns, f"FROM parquet.{quoted(path)} WHERE {condition}")
-        for path, condition in patterns.items()
-    ]
+    selects = []
+    for path, condition in sources.items():
+        pattern = filesystem.literal(filesystem.qualified(spark, path))
+        source = f"FROM parquet.{quoted(pattern)} WHERE {condition}"
+        selects.append(select(spark.read.parquet(pattern).columns, source))
     query = " UNION ALL ".join(selects) or select([], "WHERE false")
-    spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(map(quoted, view.split('.')))} AS {query}")
+    *database, name = map(quoted, view.split("."))
+    if database:
+        # A catalog without a metastore starts empty in each application.
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {'.'.join(database)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {'.'.join([*database, name])} AS {query}")
 
 
 def in_partitions(folders: Sequence[str]) -> str:

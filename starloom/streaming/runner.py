@@ -89,9 +89,9 @@ def lines_in(
     paths = [file.path for file in batch.select("path").collect()]
     parts = deliveries.describe_parts(lake.spark, source.folder, paths)
     if faults := deliveries.header_faults(parts, feed):
-        refused = [dict(zip(_REFUSAL_COLUMNS, fault)) for fault in faults.items()]
-        quarantine = lake.quarantine(f"{name}_refused_files")
-        quarantine.append(local_frame(lake.spark, _REFUSAL_COLUMNS, refused), f"{label}-{feed.name}")
+        reasons = [dict(zip(_REFUSAL_COLUMNS, fault)) for fault in faults.items()]
+        refused = local_frame(lake.spark, _REFUSAL_COLUMNS, reasons)
+        lake.quarantine(f"{name}_refused_files").append(refused, f"{label}-{feed.name}")
     for step in _steps([p for p in parts if p.file_name not in faults], source.bytes_per_step):
         yield deliveries.read_parts(lake.spark, source.folder, feed, step)
 

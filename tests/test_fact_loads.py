@@ -119,7 +119,8 @@ def test_a_rebuild_whose_earlier_files_are_gone_is_not_rolled_back(lake):
 
 def test_a_batch_of_one_contest_reads_and_writes_one_partition(spark, lake, origins):
     def batch(athlete, medal):
-        return frame(spark, RESULTS.columns, [(athlete, *GAMES_ROWS[0][1:], "Luge", "Single", medal)])
+        result = (athlete, 2020, "Winter", "Oslo", "Luge", "Single", medal)
+        return frame(spark, RESULTS.columns, [result])
 
     lake = replace(lake, origins=origins)
     table = lake.gold(FACT_RESULTS)

@@ -21,7 +21,8 @@ def assert_view_is_live(lake, database, spec):
 
 def test_the_fact_view_follows_every_kind_of_write_but_no_stopped_one(spark, lake):
     def facts(*games):
-        return frame(spark, FACT_RESULTS.columns, [(1, n, "Luge", None, None, day(1)) for n in games])
+        rows = [(1, key, "Luge", None, None, day(1)) for key in games]
+        return frame(spark, FACT_RESULTS.columns, rows)
 
     table, check = lake.gold(FACT_RESULTS), partial(assert_view_is_live, lake, "live", FACT_RESULTS)
     publish_gold_tables(lake, FACT_RESULTS, "live")
