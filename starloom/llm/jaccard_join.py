@@ -161,14 +161,16 @@ def _verified(met: DataFrame, sets: DataFrame, rule: Similarity, store: Store) -
 
     # The first matches of a similar pair leave enough tokens after them for the rest.
     reachable = F.least(F.least("remaining", "other.remaining") + needed, "size", "other.size")
+    # Two documents may meet either way round, depending on the token.
+    ends = ("doc_id", "other.doc_id")
+    pair = (F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("other_id"))
     candidates = store(
         met.where(is_enough(reachable, sizes))
-        .groupBy("doc_id", F.col("other.doc_id").alias("other_id"), sizes.alias("sizes"))
+        .groupBy(*pair, sizes.alias("sizes"))
         .agg((F.count("*") >= F.min(needed)).alias("qualifies"))
         .where("qualifies")
     )
     other_sets = sets.select(F.col("doc_id").alias("other_id"), F.col("tokens").alias("theirs"))
-    # Popular partners are joined first, while the rows are narrow and their keys can be salted.
     paired = lookup(candidates, other_sets, ["other_id"])
     overlap = F.size(F.array_intersect("tokens", "theirs")).cast("bigint")
     return (
@@ -229,6 +231,5 @@ def _contested(postings: DataFrame, parents: DataFrame, store: Store) -> DataFra
 
 
 def _merge(parents: DataFrame | None, links: DataFrame, store: Store) -> DataFrame:
-    ends = ("doc_id", "other_id")
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+    edges = links.selectExpr("doc_id AS node", "other_id AS parent")
     return connected_components(edges if parents is None else edges.union(parents), store)

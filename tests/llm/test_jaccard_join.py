@@ -18,10 +18,11 @@ from tests.support.rows import bag
 
 
 def corpus():
-    """Also a chain of which only neighbours are similar, and pairs at the threshold."""
-    chain, edge = prose(7, 260).split(), [f"w{n}" for n in range(104)]
+    """Also chains of which only neighbours are similar, and pairs at the threshold."""
+    chains = {step: prose(70 + step, 320).split() for step in (3, 5, 6, 7, 8)}
+    edge = [f"w{n}" for n in range(104)]
     texts = [
-        *(" ".join(chain[start : start + 80]) for start in range(0, 180, 6)),
+        *(" ".join(chains[step][at : at + 80]) for step in chains for at in range(0, 240, step)),
         *(with_changed_words(prose(8, 150), seed % 7, seed) for seed in range(60)),
         *(" ".join(edge[:size]) for size in (104, 84, 67)),
         *("Short TEXT", "short\ttext", "short", "É b", "é b"),
