@@ -56,6 +56,9 @@ class Similarity:
         if not 0 < self.percent <= 100:
             raise ValueError("The similarity must be a percentage above 0")
 
+    def is_enough(self, overlap: Column, both_sizes: Column) -> Column:
+        return 100 * overlap >= self.percent * (both_sizes - overlap)
+
 
 def similar_pairs(
     docs: DataFrame, rule: Similarity = Similarity(), *, store: Store = materialize
@@ -101,16 +104,18 @@ def drop_near_duplicates(
     return without(docs, dropped)
 
 
-def choose_matches(frequencies: np.ndarray, least_overlap: int, most_matches: int) -> int:
+def choose_matches(frequencies: np.ndarray, overlap: int, most_matches: int) -> int:
     """How many matches a set should ask for, given the frequencies of its shared tokens in order.
 
-    Each posting of a prefix token is one match to count. At most one in m of them completes a
-    candidate that needs m, and a candidate costs a comparison of the sets.
+    The cost is estimated for partners that need this ``overlap``. Each posting of a prefix token is
+    one match to count. At most one in m of them completes a candidate that needs m, and a candidate
+    costs a comparison of the sets.
     """
-    shortest = len(frequencies) - least_overlap + 1
-    postings = np.cumsum(frequencies[: shortest + most_matches - 1] - 1)[shortest - 1 :]
-    candidates = postings / np.arange(1, len(postings) + 1)
-    return 1 + int(np.argmin(postings + candidates * len(frequencies) / _TOKENS_PER_MATCH))
+    matches = np.arange(1, most_matches + 1)
+    lengths = len(frequencies) - overlap + matches
+    postings = np.append(0, np.cumsum(frequencies - 1)).take(lengths, mode="clip")
+    costs = postings + postings / matches * len(frequencies) / _TOKENS_PER_MATCH
+    return int(matches[costs.argmin()])
 
 
 def _ordered_sets(docs: DataFrame, members: DataFrame, rule: Similarity, store: Store) -> DataFrame:
@@ -123,12 +128,16 @@ def _ordered_sets(docs: DataFrame, members: DataFrame, rule: Similarity, store:
         tokens, doc_ids, sizes = records.take(arrays.stable_order(records[1]), axis=1)
         rows = []
         for start, end in pairwise(arrays.run_offsets(doc_ids).tolist()):
-            least_overlap = -(-int(sizes[start]) * rule.percent // 100)
+            size = int(sizes[start])
+            least_overlap = -(-size * rule.percent // 100)
             if end - start >= least_overlap:
                 own = np.sort(tokens[start:end])
-                matches = choose_matches(token_frequencies(own), least_overlap, rule.most_matches)
+                # Most partners are about as large, and so need more than the least overlap.
+                usual_overlap = -(-2 * size * rule.percent // (100 + rule.percent))
+                most_matches = min(rule.most_matches, least_overlap)
+                matches = choose_matches(token_frequencies(own), usual_overlap, most_matches)
                 prefix = len(own) - least_overlap + matches
-                rows.append((doc_ids[start], sizes[start], matches, prefix, own))
+                rows.append((doc_ids[start], size, matches, prefix, own))
         if rows:
             yield list(map(list, zip(*rows)))
 
@@ -155,17 +164,13 @@ def _verified(met: DataFrame, sets: DataFrame, rule: Similarity, store: Store) -
     """The pairs that met in enough prefix tokens, and whose whole sets then prove similar."""
     needed = F.least("matches", "other.matches")
     sizes = F.col("size") + F.col("other.size")
-
-    def is_enough(overlap: Column, both_sizes: Column) -> Column:
-        return 100 * overlap >= rule.percent * (both_sizes - overlap)
-
     # The first matches of a similar pair leave enough tokens after them for the rest.
     reachable = F.least(F.least("remaining", "other.remaining") + needed, "size", "other.size")
     # Two documents may meet either way round, depending on the token.
     ends = ("doc_id", "other.doc_id")
     pair = (F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("other_id"))
     candidates = store(
-        met.where(is_enough(reachable, sizes))
+        met.where(rule.is_enough(reachable, sizes))
         .groupBy(*pair, sizes.alias("sizes"))
         .agg((F.count("*") >= F.min(needed)).alias("qualifies"))
         .where("qualifies")
@@ -177,7 +182,7 @@ def _verified(met: DataFrame, sets: DataFrame, rule: Similarity, store: Store) -
         lookup(paired, sets.select("doc_id", "tokens"), ["doc_id"], keys_from=candidates)
         # As a generator, the overlap is computed once instead of once for each use.
         .select("doc_id", "other_id", "sizes", F.explode(F.array(overlap)).alias("overlap"))
-        .where(is_enough(F.col("overlap"), F.col("sizes")))
+        .where(rule.is_enough(F.col("overlap"), F.col("sizes")))
         .selectExpr("doc_id", "other_id", "overlap / (sizes - overlap) AS similarity")
     )
 
@@ -196,7 +201,7 @@ def _connect(sets: DataFrame, rule: Similarity, store: Store) -> DataFrame:
         pivots = postings.groupBy("token").agg(*(best[name].alias(name) for name in _POSTING))
         met = _meet(postings, pivots).where(F.col("doc_id") != F.col("other.doc_id"))
         parents = _merge(parents, _verified(met, sets, rule, store), store)
-        postings = _contested(postings, parents, store)
+        postings = _contested(postings, parents, rule, store)
         size, left = postings.agg(F.count("*"), total("list_size", F.col("outside"))).first()
         if left <= _COMPARISONS_PER_POSTING * size or (left_before and 2 * left > left_before):
             break
@@ -209,25 +214,37 @@ def _connect(sets: DataFrame, rule: Similarity, store: Store) -> DataFrame:
     return _merge(parents, _verified(met, sets, rule, store), store)
 
 
-def _contested(postings: DataFrame, parents: DataFrame, store: Store) -> DataFrame:
-    """The postings of tokens in several components, marked if ``outside`` the token's largest."""
+def _contested(
+    postings: DataFrame, parents: DataFrame, rule: Similarity, store: Store
+) -> DataFrame:
+    """The postings of tokens in several components, marked if ``outside`` the token's largest.
+
+    One that comes too late in its set even for the token's smallest set can match none, and goes.
+    """
     labels = parents.withColumnRenamed("node", "doc_id")
     labelled = store(
         postings.join(labels, "doc_id", "left").select(
             "token", *_POSTING, F.coalesce("parent", "doc_id").alias("component")
         )
     )
-    largest = F.max(F.struct("count", "component"))
     lists = (
         labelled.groupBy("token", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("size").alias("smallest"))
         .groupBy("token")
-        .agg(largest.alias("largest"), F.sum("count").alias("list_size"))
+        .agg(
+            F.max(F.struct("count", "component")).alias("largest"),
+            F.sum("count").alias("list_size"),
+            F.min("smallest").alias("smallest"),
+        )
         .where(F.col("largest.count") < F.col("list_size"))
     )
-    is_outside = F.col("component") != F.col("largest.component")
-    contested = lookup(labelled, lists, ["token"])
-    return store(contested.withColumn("outside", is_outside).drop("largest"))
+    reachable = F.col("remaining") + F.col("matches")
+    return store(
+        lookup(labelled, lists, ["token"])
+        .where(rule.is_enough(reachable, F.col("size") + F.col("smallest")))
+        .withColumn("outside", F.col("component") != F.col("largest.component"))
+        .drop("largest", "smallest")
+    )
 
 
 def _merge(parents: DataFrame | None, links: DataFrame, store: Store) -> DataFrame:

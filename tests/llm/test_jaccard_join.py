@@ -79,7 +79,8 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
 def test_a_prefix_grows_only_while_its_next_token_is_cheap():
     assert choose_matches(np.full(100, 3.0), 80, 6) == 6
     assert choose_matches(np.append(np.full(22, 3.0), np.full(78, 1e6)), 80, 6) == 2
-    assert choose_matches(np.full(1, 3.0), 1, 6) == 1
+    assert choose_matches(np.full(78, 1e6), 80, 6) == 1
+    assert choose_matches(np.full(1, 3.0), 1, 1) == 1
 
 
 def test_dropping_keeps_the_first_of_each_class_and_handles_odd_rows(spark):
