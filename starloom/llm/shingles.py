@@ -71,10 +71,11 @@ def group_equal_sets(docs: DataFrame, width: int, store: Store) -> DataFrame:
         .agg(F.max(own_set).alias("set"), (F.min(own_set) == F.max(own_set)).alias("clear"))
         .select("doc_id", "set.*", (F.col("clear") & (F.col("set.n_shingles") > 0)).alias("links"))
     )
-    first = sets.where("links").groupBy("high", "low").agg(F.min("doc_id").alias("first"))
-    return lookup(sets, first, ["high", "low"], "left").select(
-        "doc_id", "n_shingles", F.when(F.col("links"), F.col("first")).alias("representative")
-    )
+    groups = sets.where("links").groupBy("high", "low")
+    groups = groups.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    representative = F.when(F.col("links"), F.coalesce("first", "doc_id")).alias("representative")
+    grouped = lookup(sets, store(groups.where("copies > 1")), ["high", "low"], "left")
+    return grouped.select("doc_id", "n_shingles", representative)
 
 
 def shared_tokens(docs: DataFrame, width: int, buckets: Buckets, crowded_docs: int) -> DataFrame:
