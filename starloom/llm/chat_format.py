@@ -72,11 +72,11 @@ def format_reply_trees(
         (body_end - F.length("body")).alias("start"),
         (F.col("end") if learn_end else body_end).alias("end"),
     )
-    in_order = F.array_sort(F.collect_list(F.struct("turn", written.alias("written"))))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", written.alias("written"))))
     return turns.groupBy("conv_id", "branch").agg(
         F.max("branch_score").alias("branch_score"),
         F.concat(F.lit(BEGIN), F.array_join(in_order["written"], "")).alias("formatted"),
-        F.array_sort(F.collect_list(F.when(role == LEARNT_ROLE, span))).alias("loss_spans"),
+        F.sort_array(F.collect_list(F.when(role == LEARNT_ROLE, span))).alias("loss_spans"),
     )
 
 
@@ -105,10 +105,17 @@ def read_turns(formatted: Column) -> Column:
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing in between."""
 
-    def masked(span: Column) -> Column:
-        return unescape(F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
+    def masked(points: Column, span: Column) -> Column:
+        # Decoding starts a character early, lest a leading U+FEFF pass for a byte order mark.
+        start, size = span["start"] - 1, span["end"] - span["start"] + 1
+        text = F.decode(F.substring(points, 4 * start + 1, 4 * size), "UTF-32")
+        return unescape(F.substr(text, F.lit(2)))
 
-    return F.array_join(F.transform(loss_spans, masked), "")
+    def all_masked(points: Column) -> Column:
+        return F.array_join(F.transform(loss_spans, lambda span: masked(points, span)), "")
+
+    # At four bytes a character, no span has to be found by counting from the start of the text.
+    return F.transform(F.array(F.encode(formatted, "UTF-32")), all_masked)[0]
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ def test_damaged_trees_have_their_defined_results(spark):
 
 def test_any_roles_and_texts_can_be_read_back(spark):
     pick = random.Random(0)
-    parts = [*MARKS, *(f"{mark[0]}\\{mark[1:]}" for mark in MARKS), *"<[\\]>/s\n🙂$", "INST]"]
+    parts = [*MARKS, *(f"{mark[0]}\\{mark[1:]}" for mark in MARKS), "INST]"]
+    parts += "<[\\]>/s\n🙂$\ufeff"
     roles = ["system", "user", "assistant", "assistant", "tool", "[TEXT]", None]
     turns = [
         (n // 4, n % 4, pick.choice(roles), "".join(pick.choices(parts, k=n % 9)) or None)
