@@ -12,6 +12,7 @@ from starloom.functions.times import microseconds, moment, never
 from starloom.model import HistoryDimension, Store
 from starloom.operators.conform import keep_greatest, require_keys, union_all
 from starloom.operators.joins import lookup, narrow_to
+from starloom.operators.skew import count_keys
 from starloom.operators.timeline import Timeline
 
 
@@ -65,13 +66,13 @@ def join_as_of(
     versions = lasting.select(
         *keys, F.struct("effective_from", *columns, version_end().alias("_end")).alias("_version")
     )
-    asked = store(timed.select(*keys, at).distinct())
-    candidates = store(_last_started(asked, versions, keys))
+    asked = store(count_keys(timed, [*keys, at]))
+    candidates = store(_last_started(asked.select(*keys, at), versions, keys))
     outlasted = candidates.where(version["_end"] <= at).drop("_version")
     answers = candidates.where(at < version["_end"])
     if not outlasted.isEmpty():
         answers = answers.unionByName(store(_last_covering(outlasted, versions, keys, store)))
-    bound = lookup(timed, answers, [*keys, "_time"], "left")
+    bound = lookup(timed, answers, [*keys, "_time"], "left", keys_from=asked)
     return bound.select(*rows.columns, "_version.*").drop("_end")
 
 

@@ -33,7 +33,8 @@ def lookup(
 
     A table within the broadcast limit is left to Spark to broadcast. For a larger one, the rows
     of each hot key are spread over all shuffle partitions and its table rows are sent to each.
-    ``keys_from`` is a cheaper frame with the same keys as ``rows`` in which to look for hot ones.
+    ``keys_from`` is a cheaper frame in which to look for hot keys: one with the same keys as
+    ``rows``, or their ``count_keys``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")

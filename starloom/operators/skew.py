@@ -21,6 +21,8 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 SAMPLED_ROWS_PER_HOT_KEY = 200
 # Only the heaviest keys are split. Any other holds under a thousandth of the rows.
 HEAVIEST_KEYS = 1_000
+# A frame with this column is a summary: each of its rows stands for so many others.
+ROW_COUNT = "_row_count"
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,6 +36,12 @@ class HotKeys:
     varied: Column | None = None
 
 
+def count_keys(rows: DataFrame, keys: Sequence[str | Column], **figures: Column) -> DataFrame:
+    """The distinct keys as a summary, in which hot ones are found without another scan."""
+    aggregates = [figure.alias(name) for name, figure in figures.items()]
+    return rows.groupBy(*keys).agg(F.count("*").alias(ROW_COUNT), *aggregates)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], distinct_by: Sequence[str] = ()) -> HotKeys:
     """The hot keys of ``rows``, where rows of a key that agree in ``distinct_by`` are repeats.
 
@@ -43,7 +51,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], distinct_by: Sequence[st
     if fits_broadcast(rows):
         return HotKeys()
     hot_key_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    rows = rows.select(*keys, *distinct_by)
+    rows = rows.select(*keys, *distinct_by, *{ROW_COUNT} & set(rows.columns))
     plan = _Plan(rows.sparkSession.sparkContext.applicationId, rows.semanticHash(), rows)
     return _search(plan, tuple(keys), tuple(distinct_by), hot_key_rows)
 
@@ -63,12 +71,15 @@ def _search(
 ) -> HotKeys:
     sampled_rows = min(SAMPLED_ROWS_PER_HOT_KEY, hot_key_rows)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    variety = F.count_distinct(F.xxhash64(*distinct_by)) if distinct_by else F.count("*")
+    weight = F.col(ROW_COUNT) if ROW_COUNT in plan.rows.columns else F.lit(1)
+    expected = weight * (sampled_rows / hot_key_rows)
+    size = F.sum(F.greatest(expected, F.lit(1.0)))
+    variety = F.count_distinct(F.xxhash64(*distinct_by)) if distinct_by else size
     heaviest = (
         # Unlike sample(), a filter moves below the expressions that compute the keys.
-        plan.rows.where(F.rand(seed=0) < sampled_rows / hot_key_rows)
+        plan.rows.where(F.rand(seed=0) < expected)
         .groupBy(F.expr(key_hash).alias("key_hash"))
-        .agg(F.count("*").alias("size"), variety.alias("variety"))
+        .agg(size.alias("size"), variety.alias("variety"))
         .where(F.col("size") >= sampled_rows)
         .orderBy(F.desc("size"))
         .take(HEAVIEST_KEYS)

@@ -15,13 +15,15 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import total
 from starloom.functions.csv_text import has_content, lines_after_header
+from starloom.functions.file_names import belongs_to
 from starloom.functions.times import moment, utc_now
-from starloom.model import Dimension, Fact, HistoryDimension
-from starloom.operators.conform import conform
+from starloom.model import Dimension, Fact, Feed, HistoryDimension
+from starloom.operators.conform import conform, union_all
 from starloom.operators.members import new_members
 from starloom.plans.fact_updates import append_new_facts
 from starloom.plans.history_load import merge_batch
@@ -54,18 +56,27 @@ def inbox_folder(lake: Lake) -> str:
 def load_inbox(lake: Lake, spec: Fact, run_time: datetime | None = None) -> list[InboxReport]:
     """Load each feed's waiting files as one batch at ``run_time``, dimensions first.
 
-    Facts are only added. A file without a usable header is refused for good and goes, with the
-    reason, to the quarantine ``<feed>_inbox``. All files are listed in ``control/<feed>_inbox``.
+    Facts are only added. A file without a usable header, or not named ``<feed>_*.csv``, is refused
+    for good and listed with the reason in the quarantine ``<feed>_inbox``. All of a feed's files
+    are listed in ``control/<feed>_inbox``. What lies outside the feeds' folders is only archived.
     """
     spark, claimed = lake.spark, lake.path("uploads", "claimed")
-    stopped = sorted(path.rpartition("/")[2] for path in filesystem.find(spark, claimed, "*"))
+    stopped = sorted(_names_in(lake, claimed))
     reports = [report for run in stopped for report in _finish(lake, spec, run)]
     run = (run_time or utc_now()).strftime(_RUN_NAME)
-    if filesystem.exists(spark, inbox_folder(lake)):
+    if run in stopped:
+        return reports
+    if waiting := _names_in(lake, inbox_folder(lake)):
+        if strays := waiting - {table.feed.name for table in spec.tables}:
+            log.warning("Not loading %d entries of the inbox, such as %s", len(strays), min(strays))
         if filesystem.exists(spark, lake.path("uploads", "archive", run)):
             raise FileExistsError(f"There has been a run at {run} already")
         filesystem.move(spark, inbox_folder(lake), f"{claimed}/{run}")
-    return reports if run in stopped else reports + _finish(lake, spec, run)
+    return reports + _finish(lake, spec, run)
+
+
+def _names_in(lake: Lake, folder: str) -> set[str]:
+    return {path.rpartition("/")[2] for path in filesystem.find(lake.spark, folder, "*")}
 
 
 def _finish(lake: Lake, spec: Fact, run: str) -> list[InboxReport]:
@@ -83,22 +94,33 @@ def _load_feed(lake: Lake, spec: Dimension | Fact, run: str) -> InboxReport:
     table.create_if_absent()
     if filesystem.exists(lake.spark, folder):
         with filesystem.scratch(lake.spark) as store:
-            files = store(feed_files(read_uploads(lake.spark, folder), feed))
-            is_accepted = F.isnull("reason")
-            rows = conform(parse_lines(files.where(is_accepted), list(feed.columns)), feed, keep=())
+            files = store(_judged_files(lake, feed, folder))
+            lines = parse_lines(files.where(F.isnull("reason")), list(feed.columns))
+            rows = conform(lines, feed, keep=())
             if isinstance(spec, Fact):
                 append_new_facts(lake, spec, store(rows), run_time)
             elif isinstance(spec, HistoryDimension):
                 merge_batch(lake, spec, rows, run_time, run)
             else:
                 table.append(new_members(table.read(), rows, spec), run)
-            refused = files.where(~is_accepted).select("file_name", "modified_at", "reason")
-            lake.quarantine(f"{feed.name}_inbox").append(refused, run)
-            lines = F.size(F.filter(lines_after_header(F.col("csv_text")), has_content))
-            outcome = {"processed_at": moment(run_time), "raw_rows": F.when(is_accepted, lines)}
-            entries = files.withColumns(outcome).drop("csv_text", "header")
-            entries = lake.table("control", f"{feed.name}_inbox").append(entries, run)
+            entries = _record(lake, feed, files.withColumn("processed_at", moment(run_time)), run)
         figures = entries.agg(F.count("*"), F.count("reason"), total("raw_rows")).first()
     report = InboxReport(run_time, feed.name, *figures, table.read().count())
     log.info("%s", report)
     return report
+
+
+def _judged_files(lake: Lake, feed: Feed, folder: str) -> DataFrame:
+    """The files of a feed's folder, each with the ``reason`` to refuse it, if there is one."""
+    uploads = read_uploads(lake.spark, folder)
+    misnamed = uploads.where(~belongs_to(F.col("file_name"), feed)).drop("csv_text")
+    return union_all([feed_files(uploads, feed), misnamed.withColumn("reason", F.lit("misnamed"))])
+
+
+def _record(lake: Lake, feed: Feed, files: DataFrame, run: str) -> DataFrame:
+    """Quarantine the refused files, and then store and return an entry for every file."""
+    lines = F.size(F.filter(lines_after_header(F.col("csv_text")), has_content))
+    entries = files.withColumn("raw_rows", F.when(F.isnull("reason"), lines))
+    entries = entries.drop("csv_text", "header")
+    lake.quarantine(f"{feed.name}_inbox").append(entries.where(F.isnotnull("reason")), run)
+    return lake.table("control", f"{feed.name}_inbox").append(entries, run)

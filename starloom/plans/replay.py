@@ -20,6 +20,7 @@ from starloom.operators.conform import keep_greatest, union_all
 from starloom.operators.facts import build_facts
 from starloom.operators.joins import lookup, sparse_lookup
 from starloom.operators.members import build_members
+from starloom.operators.skew import count_keys
 from starloom.plans.audit import Audit, audit_dimension, audit_star
 from starloom.session import concurrently, local_frame
 from starloom.sources.filesystem import scratch
@@ -118,13 +119,15 @@ def _replay_dimension(lake: Lake, spec: Dimension, deliveries: FeedRows) -> None
 
 def _first_resolvable(spec: Fact, deliveries: FeedRows, store: Store) -> DataFrame:
     """Each fact as first delivered once its members were known, with that time as ``load_ts``."""
-    rows = lines = deliveries[spec.feed]
+    rows = deliveries[spec.feed]
+    member_keys = [key for dimension in spec.dimensions for key in dimension.keys]
+    named = store(count_keys(rows, member_keys, landed_at=F.min("landed_at")))
     # For the facts, a member that came before the first of them has always been known.
-    is_late = F.min("landed_at") > moment(lines.agg(F.min("landed_at")).first()[0])
+    is_late = F.min("landed_at") > moment(named.agg(F.min("landed_at")).first()[0])
     known_since = F.when(is_late, F.min("landed_at")).otherwise(always()).alias("_known_since")
     for dimension in spec.dimensions:
         known = deliveries[dimension.feed].groupBy(*dimension.keys).agg(known_since)
-        rows = sparse_lookup(rows, known, dimension.keys, always(), store, keys_from=lines)
+        rows = sparse_lookup(rows, known, dimension.keys, always(), store, keys_from=named)
         rows = rows.where(F.col("_known_since") <= F.col("landed_at")).drop("_known_since")
     candidates = rows.select(
         *spec.natural_grain,

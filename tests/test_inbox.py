@@ -33,10 +33,12 @@ def test_each_run_takes_only_the_new_files_and_a_stopped_one_is_finished(lake):
     upload_days(lake, 1, 2, 3)
     empty = upload(lake, GAMES, "[é+%20] empty", [], header="")
     short = upload(lake, GAMES, "short", ["2030"], header="year")
+    Path(inbox_folder(lake), "games", "notes.txt").write_text("year,season,city\n2031,a,b")
     first = load_inbox(lake, FACT_RESULTS, day(10))
-    assert figures(first) == [(1, 0, 4, 3), (3, 2, 3, 1), (1, 0, 4, 3)]
+    assert figures(first) == [(1, 0, 4, 3), (4, 3, 3, 1), (1, 0, 4, 3)]
     refused = bag(lake.quarantine("games_inbox").read(), "file_name", "reason")
-    assert refused == bag([(empty, "no header"), (short, "missing: season,city")])
+    reasons = {empty: "no header", short: "missing: season,city", "notes.txt": "misnamed"}
+    assert refused == bag(reasons.items())
 
     upload_days(lake, 4, 5, 6)
     with pytest.raises(FileExistsError):

@@ -118,3 +118,14 @@ def test_balanced_histories_are_deduplicated_and_scanned_in_one_shuffle(rows):
 def test_the_repeats_of_a_heavy_key_are_merged_before_they_move(rows):
     timeline = Timeline.of(rows.withColumn("at", F.col("id") % 3), ["key"], ["at"])
     assert timeline.is_hot is None and timeline.gather(rows) is rows
+
+
+def test_a_summary_of_the_keys_has_the_same_hot_ones(rows):
+    summary = materialize(skew.count_keys(rows, ["key", "value"]))
+    is_hot = skew.find_hot_keys(summary, ["key"]).heavy
+    assert set(bag(rows.where(is_hot), "key")) == {(0,), (None,)}
+
+
+def test_the_same_keys_of_the_same_rows_are_searched_once(rows):
+    first, second = (skew.find_hot_keys(rows.where("id > 5"), ["key"]) for _ in range(2))
+    assert first is second
