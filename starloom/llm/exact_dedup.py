@@ -34,7 +34,7 @@ def find_exact_duplicates(
     of its group, and gets the same verdict each time.
 
     Only hashes are grouped at first. Rows that share theirs are then grouped by their bytes, so a
-    collision merges nothing. Large groups are reduced before each shuffle and salted in each join.
+    collision merges nothing. Large groups are reduced before each shuffle and split in each join.
     """
     content = whole_text() if content is None else F.coalesce(content, F.lit(""))
     rank = F.struct((F.lit(0) if priority is None else priority).alias("priority"), "doc_id")
@@ -49,13 +49,14 @@ def find_exact_duplicates(
 
     with scratch(docs.sparkSession) as keep:
         hashes = keep(hashed(docs).select("doc_id", "hash", "digest"))
-        shared = hashes.groupBy("hash").count().where("count > 1").select("hash")
+        shared = keep(hashes.groupBy("hash").count().where("count > 1").select("hash"))
         suspects = keep(lookup(hashes, shared, ["hash"], "left_semi").select("doc_id").distinct())
         compared = keep(hashed(only_with_verdicts(docs, suspects)))
         groups = compared.groupBy("hash", "content").agg(
             F.min("rank")["doc_id"].alias("keep_id"), F.count("*").alias("group_size")
         )
-        grouped = lookup(compared, groups.withColumnRenamed("content", "group_content"), ["hash"])
+        groups = keep(groups.withColumnRenamed("content", "group_content"))
+        grouped = lookup(compared, groups, ["hash"])
         alone = hashes.join(suspects, "doc_id", "left_anti")
         return store(
             grouped.where(F.col("content") == F.col("group_content"))
