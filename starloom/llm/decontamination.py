@@ -13,7 +13,7 @@ from starloom.functions.columns import total
 from starloom.llm import arrays
 from starloom.llm.qgrams import MatchRule, PassageIndex
 from starloom.llm.tasks import Arrays, TextSlice, scan_texts, whole_text
-from starloom.llm.verdicts import without
+from starloom.llm.findings import without
 from starloom.model import Store
 from starloom.sources.filesystem import materialize, scratch
 

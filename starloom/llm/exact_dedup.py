@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import quoted
 from starloom.llm.tasks import unused_name, whole_text
-from starloom.llm.verdicts import only_with_verdicts, split_by_verdicts
+from starloom.llm.findings import only_with_findings, split_by_findings
 from starloom.model import Store
 from starloom.operators.joins import lookup
 from starloom.sources.filesystem import materialize, scratch
@@ -31,7 +31,7 @@ def find_exact_duplicates(
     Rows are equal if their ``content``, by default the text, is. Of equal rows the one with the
     least ``priority`` stays, and then the one with the smallest id. Null content is empty, and a
     null priority comes first. Rows without an id are left out. A repeated row counts in the size
-    of its group, and gets the same verdict each time.
+    of its group, and gets the same answer each time.
 
     Only hashes are grouped at first. Rows that share theirs are then grouped by their bytes, so a
     collision merges nothing. Large groups are reduced before each shuffle and split in each join.
@@ -51,7 +51,7 @@ def find_exact_duplicates(
         hashes = keep(hashed(docs).select("doc_id", "hash", "digest"))
         shared = keep(hashes.groupBy("hash").count().where("count > 1").select("hash"))
         suspects = keep(lookup(hashes, shared, ["hash"], "left_semi").select("doc_id").distinct())
-        compared = keep(hashed(only_with_verdicts(docs, suspects)))
+        compared = keep(hashed(only_with_findings(docs, suspects)))
         groups = compared.groupBy("hash", "content").agg(
             F.min("rank")["doc_id"].alias("keep_id"), F.count("*").alias("group_size")
         )
@@ -79,8 +79,8 @@ def drop_exact_duplicates(
     with scratch(docs.sparkSession) as keep:
         copies = find_exact_duplicates(docs, content, priority, store=keep).where("group_size > 1")
         stays = unused_name(docs)
-        verdicts = store(copies.groupBy("doc_id").agg(F.bool_or("kept").alias(stays)))
-    touched, untouched = split_by_verdicts(docs.where(F.isnotnull("doc_id")), verdicts)
-    kept = touched.join(verdicts, "doc_id", "left").where(F.coalesce(stays, F.lit(True)))
+        findings = store(copies.groupBy("doc_id").agg(F.bool_or("kept").alias(stays)))
+    touched, untouched = split_by_findings(docs.where(F.isnotnull("doc_id")), findings)
+    kept = touched.join(findings, "doc_id", "left").where(F.coalesce(stays, F.lit(True)))
     kept = kept.dropDuplicates(["doc_id", "text"])
     return untouched.union(kept.select(*map(quoted, docs.columns)))

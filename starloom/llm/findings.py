@@ -1,4 +1,4 @@
-"""Bringing verdicts on some documents back to the corpus, without shuffling the other texts."""
+"""Bringing findings on some documents back to the corpus, without shuffling the other texts."""
 
 from __future__ import annotations
 
@@ -16,52 +16,52 @@ _IDS_PER_WORD = 4
 _MOST_WORDS = 1 << 21
 
 
-def split_by_verdicts(docs: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents that may have a row in the stored ``verdicts``, and those that have none.
+def split_by_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have a row in the stored ``findings``, and those that have none.
 
-    A Bloom filter of the ids tells them apart during the scan. If the verdicts are few enough for
+    A Bloom filter of the ids tells them apart during the scan. If the findings are few enough for
     Spark to broadcast, or too many for the filter, all documents are in the first part.
     """
-    if not fits_broadcast(verdicts):
-        words = verdicts.count() // _IDS_PER_WORD + 1
+    if not fits_broadcast(findings):
+        words = findings.count() // _IDS_PER_WORD + 1
         if words <= _MOST_WORDS:
-            may_have = _bloom_filter(verdicts, words)
+            may_have = _bloom_filter(findings, words)
             return docs.where(may_have), docs.where(~may_have)
     return docs, docs.limit(0)
 
 
-def only_with_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The inner join of documents and stored verdicts on ``doc_id``.
+def only_with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The inner join of documents and stored findings on ``doc_id``.
 
     Its partitions are ordered, so that a task that is run again routes its rows as it did before.
     """
-    touched, _ = split_by_verdicts(docs, verdicts)
-    return touched.join(verdicts, "doc_id").sortWithinPartitions("doc_id")
+    touched, _ = split_by_findings(docs, findings)
+    return touched.join(findings, "doc_id").sortWithinPartitions("doc_id")
 
 
-def with_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The left join of documents and stored verdicts on ``doc_id``."""
-    touched, untouched = split_by_verdicts(docs, verdicts)
-    return untouched.unionByName(touched.join(verdicts, "doc_id", "left"), allowMissingColumns=True)
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The left join of documents and stored findings on ``doc_id``."""
+    touched, untouched = split_by_findings(docs, findings)
+    return untouched.unionByName(touched.join(findings, "doc_id", "left"), allowMissingColumns=True)
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents that have an id, and not one of the stored ``dropped`` ids."""
     dropped = dropped.select("doc_id")
-    touched, untouched = split_by_verdicts(docs.where(F.isnotnull("doc_id")), dropped)
+    touched, untouched = split_by_findings(docs.where(F.isnotnull("doc_id")), dropped)
     kept = touched.join(dropped, "doc_id", "left_anti")
     return untouched.union(kept.select(*map(quoted, docs.columns)))
 
 
-def _bloom_filter(verdicts: DataFrame, words: int) -> Column:
-    """True for every id of the verdicts and about one other in a hundred."""
+def _bloom_filter(findings: DataFrame, words: int) -> Column:
+    """True for every id of the findings and about one other in a hundred."""
     hashed = "xxhash64(cast(doc_id AS bigint))"
     word = F.expr(f"cast(shiftrightunsigned({hashed}, 18) % {words} AS int)")
     bits = (f"shiftleft(1L, cast(shiftright({hashed}, {n}) & 63 AS int))" for n in (0, 6, 12))
     mask = F.expr(" | ".join(bits))
-    used = verdicts.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")).toArrow()
+    used = findings.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")).toArrow()
     table = np.zeros(words, np.int64)
     table[used["word"].to_numpy()] = used["bits"].to_numpy()
     one_row = pa.table({"words": list_array(table, np.array([0, words]))})
-    stored = F.get(verdicts.sparkSession.createDataFrame(one_row).scalar(), word)
+    stored = F.get(findings.sparkSession.createDataFrame(one_row).scalar(), word)
     return stored.bitwiseAND(mask) == mask

@@ -103,7 +103,7 @@ class _Level:
             common += self.common_prefixes(rest, other, self.limit - common)
             falling.put(np.stack([starts, np.minimum(common, self.limit)]))
             previous = numbers[-1]
-        yield from _turned_round(falling)
+        yield from _in_reverse(falling)
 
     def _sorted_names(self, valleys: np.ndarray) -> Iterator[np.ndarray]:
         """Name the stretch from each valley to the next by its rank, and sort the text of names."""
@@ -153,11 +153,11 @@ class _Level:
         slopes = Shelves(self.space)
         for tuples, _ in _Induction(self, limit, falling=False).run(valleys):
             slopes.put(tuples[_START:].compress(tuples[_KEY] & 1 == 0, axis=1))
-        for tuples, _ in _Induction(self, limit, falling=True).run(_turned_round(slopes)):
+        for tuples, _ in _Induction(self, limit, falling=True).run(_in_reverse(slopes)):
             yield tuples[_START:]
 
 
-def _turned_round(suffixes: Shelves) -> Iterator[np.ndarray]:
+def _in_reverse(suffixes: Shelves) -> Iterator[np.ndarray]:
     """Sorted suffixes in the opposite order, where each has another one before it."""
     carried = 0
     for block in suffixes.drain(backwards=True):

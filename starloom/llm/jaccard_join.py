@@ -26,7 +26,7 @@ from starloom.llm import arrays
 from starloom.llm.parcels import Buckets
 from starloom.llm.shingles import group_equal_sets, shared_tokens, token_frequencies
 from starloom.llm.tasks import Arrays, identified
-from starloom.llm.verdicts import without
+from starloom.llm.findings import without
 from starloom.model import Store
 from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup
@@ -166,7 +166,7 @@ def _verified(met: DataFrame, sets: DataFrame, rule: Similarity, store: Store) -
     sizes = F.col("size") + F.col("other.size")
     # The first matches of a similar pair leave enough tokens after them for the rest.
     reachable = F.least(F.least("remaining", "other.remaining") + needed, "size", "other.size")
-    # Two documents may meet either way round, depending on the token.
+    # Two documents may meet in either order, depending on the token.
     ends = ("doc_id", "other.doc_id")
     pair = (F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("other_id"))
     candidates = store(

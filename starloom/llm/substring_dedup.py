@@ -32,7 +32,7 @@ from starloom.llm.tasks import (
     unused_name,
     whole_text,
 )
-from starloom.llm.verdicts import only_with_verdicts, with_verdicts
+from starloom.llm.findings import only_with_findings, with_findings
 from starloom.model import Store
 from starloom.sources.filesystem import materialize, scratch
 
@@ -84,7 +84,7 @@ def remove_repeated_passages(
         removals = store(spans.collect_spans(buckets, later, name))
     schema = "n_words bigint, n_removed bigint, kept_text string"
     inputs = [whole_text(), F.col(name)]
-    cleaned = annotate(with_verdicts(docs, removals), _cut_words, schema, inputs)
+    cleaned = annotate(with_findings(docs, removals), _cut_words, schema, inputs)
     return cleaned.withColumn("removed_words", F.coalesce(name, F.array())).drop(name)
 
 
@@ -150,7 +150,7 @@ def _suspects_by_join(
     anchors = store(scan_texts(docs, list_anchors, "doc_id bigint, key bigint"))
     repeated = sketch.where_may_repeat(merged, anchors)
     by_document = store(repeated.groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
-    touched = only_with_verdicts(identified(docs), by_document)
+    touched = only_with_findings(identified(docs), by_document)
     return map_batches(touched, send_suspects, PARCEL_SCHEMA)
 
 

@@ -35,7 +35,7 @@ from starloom.llm.tasks import (
     unused_name,
     whole_text,
 )
-from starloom.llm.verdicts import only_with_verdicts, with_verdicts
+from starloom.llm.findings import only_with_findings, with_findings
 from starloom.model import Store
 from starloom.sources.filesystem import materialize, scratch
 
@@ -80,12 +80,12 @@ def remove_repeated_strings(
     with scratch(docs.sparkSession) as keep:
         crowded = find_crowded_keys(docs, cutter.variants, crowded_pieces)
         wanted = keep(_pieces_with_shared_anchors(docs, cutter, crowded, buckets))
-        pieces = map_batches(only_with_verdicts(identified(docs), wanted), _cut, _PIECE_SCHEMA)
+        pieces = map_batches(only_with_findings(identified(docs), wanted), _cut, _PIECE_SCHEMA)
         shards = pieces.repartition("anchor").sortWithinPartitions("anchor")
         repeats = map_batches(shards, sort_shards, PARCEL_SCHEMA)
         removals = store(spans.collect_spans(buckets, repeats, name))
     inputs = [whole_text(), F.col(name)]
-    cleaned = annotate(with_verdicts(docs, removals), _remove_bytes, "kept_bytes binary", inputs)
+    cleaned = annotate(with_findings(docs, removals), _remove_bytes, "kept_bytes binary", inputs)
     return cleaned.withColumn("removed_bytes", F.coalesce(name, F.array())).drop(name)
 
 

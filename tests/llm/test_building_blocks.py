@@ -1,4 +1,4 @@
-"""Hash tables, orders, parcels and verdict joins."""
+"""Hash tables, orders, parcels and joins of findings."""
 
 import numpy as np
 import pytest
@@ -8,7 +8,7 @@ from starloom.llm import arrays
 from starloom.llm.hash_table import MISSING, HashTable
 from starloom.llm.parcels import PARCEL_SCHEMA, Buckets
 from starloom.llm.tasks import map_batches
-from starloom.llm.verdicts import split_by_verdicts, with_verdicts, without
+from starloom.llm.findings import split_by_findings, with_findings, without
 from tests.llm.corpus import documents
 from tests.support.rows import bag
 
@@ -45,11 +45,11 @@ def test_every_record_reaches_its_bucket_in_one_hop_or_several(spark, fan_out):
     assert bag(arrived) == bag((n % 20, 50, n, -n << 40) for n in range(1_000))
 
 
-def test_most_documents_without_a_verdict_bypass_the_join(strained_spark):
+def test_most_documents_without_a_finding_bypass_the_join(strained_spark):
     docs = documents(strained_spark, [(None, "x"), *((n, "x") for n in range(2_000))])
-    verdicts = strained_spark.range(0, 2_000, 10).select(F.col("id").alias("doc_id"), "id")
-    touched, _ = split_by_verdicts(docs, verdicts)
+    findings = strained_spark.range(0, 2_000, 10).select(F.col("id").alias("doc_id"), "id")
+    touched, _ = split_by_findings(docs, findings)
     assert 200 <= touched.count() < 300
     expected = [(None, None), *((n, None if n % 10 else n) for n in range(2_000))]
-    assert bag(with_verdicts(docs, verdicts), "doc_id", "id") == bag(expected)
-    assert bag(without(docs, verdicts)) == bag(docs.where("doc_id % 10 > 0"))
+    assert bag(with_findings(docs, findings), "doc_id", "id") == bag(expected)
+    assert bag(without(docs, findings)) == bag(docs.where("doc_id % 10 > 0"))
