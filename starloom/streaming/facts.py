@@ -11,8 +11,8 @@ from starloom.functions.columns import all_present
 from starloom.functions.times import utc_now
 from starloom.model import Fact
 from starloom.operators.conform import conform, require_keys
-from starloom.operators.facts import as_facts, narrow_dimensions, resolve_keys
-from starloom.operators.joins import unseen_rows
+from starloom.operators.facts import as_facts, loadable_rows, resolve_keys
+from starloom.operators.joins import narrow_to, unseen_rows
 from starloom.session import concurrently
 from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
@@ -32,8 +32,11 @@ def stream_facts(lake: Lake, spec: Fact, raw: Source, every: str | None = None)
 
     def ingest(batch: DataFrame, label: str) -> None:
         lines = conform(batch, spec.feed)
+        dimensions = {
+            dimension: narrow_to(loadable_rows(rows, dimension), lines, dimension.keys)
+            for dimension, rows in lake.dimensions(spec).items()
+        }
         with scratch(lake.spark) as store:
-            dimensions = narrow_dimensions(lake.dimensions(spec), lines, store)
             resolved = store(resolve_keys(lines, dimensions))
             unresolved = resolved.where(~all_present(spec.surrogate_keys))
             records = require_keys(resolved, spec.surrogate_keys).select(*record)
