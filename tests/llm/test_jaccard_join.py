@@ -45,6 +45,7 @@ def all_links(sets, percent):
 
 
 @pytest.mark.parametrize("rule", [Similarity(), Similarity(50, 2, crowded_docs=10)])
+@pytest.mark.usefixtures("many_buckets")
 def test_classes_are_the_components_of_all_links(spark, rule):
     sets = {doc_id: shingles_of(text, rule.shingle_words) for doc_id, text in corpus().items()}
     classes = {doc_id: {doc_id} for doc_id in sets}

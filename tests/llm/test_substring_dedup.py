@@ -28,6 +28,7 @@ def kept_words(texts, window):
 @pytest.mark.parametrize(
     ("window", "options"), [(20, {}), (20, {"broadcast_bytes": 0}), (3, {}), (6, {"anchor": 1})]
 )
+@pytest.mark.usefixtures("many_buckets")
 def test_exactly_the_later_windows_go(strained_spark, window, options):
     texts = repetitive_texts()
     cleaned = remove_repeated_passages(documents(strained_spark, texts.items()), window, **options)

@@ -76,6 +76,7 @@ def kept_bytes(texts, length):
         (17, {"anchor": 12, "space": Workspace(memory=10_000, block=2_000)}),
     ],
 )
+@pytest.mark.usefixtures("many_buckets")
 def test_exactly_the_repeated_strings_go(strained_spark, length, options):
     texts = repetitive_texts()
     cleaned = remove_repeated_strings(documents(strained_spark, texts.items()), length, **options)
