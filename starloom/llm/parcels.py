@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from starloom.llm import arrays
-from starloom.llm.tasks import Arrays, map_batches
+from starloom.llm.tasks import Arrays, map_batches, python_rows
 
 PARCEL_SCHEMA = "bucket bigint, fields int, size int, records binary"
 # How many records a task packs at once, and how many a bucket is meant to hold.
@@ -69,8 +69,7 @@ def _forwarder(span: int) -> Reducer:
 
 def _each_bucket(parcels: DataFrame, work: Reducer, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-        rows = (row for batch in batches for row in zip(*map(arrays.values_of, batch.columns)))
-        for bucket, group in groupby(rows, itemgetter(0)):
+        for bucket, group in groupby(python_rows(batches), itemgetter(0)):
             yield from work(bucket, np.hstack([_unpack(*parcel[1:]) for parcel in group]))
 
     run.__name__ = work.__name__

@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import io
+import math
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.functions.columns import total
-from starloom.llm.arrays import byte_view, slices
+from starloom.llm.arrays import byte_view, slices, values_of
 from starloom.sources import filesystem
 
 SLICE_BYTES = 1 << 20
 _CELLS_PER_BLOCK = 1 << 16
+_BLOCKS_PER_SUM = 128
 
 # The ids and texts of some documents, and the columns of some result rows.
 TextSlice = tuple[np.ndarray, pa.Array]
@@ -121,31 +126,37 @@ def sum_tables(
 ) -> np.ndarray:
     """The sum of the whole-number tables of one ``shape`` that ``count`` makes of each partition.
 
-    They are added up block by block in a shuffle, so that only one table is ever collected.
+    They are added up block by block in a tree of shuffles, so that no task gets a block from very
+    many others, and only one table is ever collected.
     """
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         table = count(batches).ravel()
         for start in range(0, len(table), _CELLS_PER_BLOCK):
             if (block := table[start : start + _CELLS_PER_BLOCK]).any():
-                yield [start], [block.astype("<i8").tobytes()]
+                yield [TaskContext.get().partitionId()], [start], [block.astype("<i8").tobytes()]
 
     def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for start, cells in zip(batch["start"].to_pylist(), batch["cells"]):
-                totals[start] = totals.get(start, 0) + np.frombuffer(cells.as_buffer(), "<i8")
-        for start, block in totals.items():
-            yield [start], [block.tobytes()]
-
-    schema = "start bigint, cells binary"
-    blocks = map_batches(rows, count_blocks, schema).repartition("start")
+        for (team, start), blocks in groupby(python_rows(batches), itemgetter(0, 1)):
+            block = sum(np.frombuffer(cells, "<i8") for *_, cells in blocks)
+            yield [team], [start], [block.tobytes()]
+
+    schema, key = "team int, start bigint, cells binary", ["team", "start"]
+    blocks, partitions = map_batches(rows, count_blocks, schema), rows.rdd.getNumPartitions()
+    for _ in range(math.ceil(math.log(max(partitions, 2), _BLOCKS_PER_SUM))):
+        teams = blocks.withColumn("team", F.expr(f"int(team DIV {_BLOCKS_PER_SUM})"))
+        blocks = map_batches(teams.repartition(*key).sortWithinPartitions(key), add_blocks, schema)
     table = np.zeros(shape, np.int64)
-    for start, cells in map_batches(blocks, add_blocks, schema).collect():
-        table.ravel()[start : start + _CELLS_PER_BLOCK] = np.frombuffer(cells, "<i8")
+    for _, start, cells in blocks.collect():
+        table.ravel()[start : start + _CELLS_PER_BLOCK] += np.frombuffer(cells, "<i8")
     return table
 
 
+def python_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows one by one, for batches of few and large ones."""
+    return (row for batch in batches for row in zip(*map(values_of, batch.columns)))
+
+
 def unused_name(rows: DataFrame) -> str:
     """A column name that the frame does not have."""
     taken = {name.lower() for name in rows.columns}

@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm import arrays
+from starloom.llm import arrays, tasks
+from starloom.llm.findings import split_by_findings, with_findings, without
 from starloom.llm.hash_table import MISSING, HashTable
 from starloom.llm.parcels import PARCEL_SCHEMA, Buckets
 from starloom.llm.tasks import map_batches
-from starloom.llm.findings import split_by_findings, with_findings, without
 from tests.llm.corpus import documents
 from tests.support.rows import bag
 
@@ -45,6 +45,16 @@ def test_every_record_reaches_its_bucket_in_one_hop_or_several(spark, fan_out):
     assert bag(arrived) == bag((n % 20, 50, n, -n << 40) for n in range(1_000))
 
 
+def test_the_tables_of_many_partitions_are_added_up_in_a_tree(spark, monkeypatch):
+    def count_ids(batches):
+        ids = np.concatenate([batch["id"].to_numpy() for batch in batches])
+        return np.bincount(ids % 100_000, minlength=100_000)
+
+    monkeypatch.setattr(tasks, "_BLOCKS_PER_SUM", 2)
+    table = tasks.sum_tables(spark.range(0, 300_000, 1, 5), count_ids, (4, 25_000))
+    assert np.array_equal(table, np.full((4, 25_000), 3))
+
+
 def test_most_documents_without_a_finding_bypass_the_join(strained_spark):
     docs = documents(strained_spark, [(None, "x"), *((n, "x") for n in range(2_000))])
     findings = strained_spark.range(0, 2_000, 10).select(F.col("id").alias("doc_id"), "id")
