@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import quoted
-from starloom.llm.tasks import unused_name, whole_text
-from starloom.llm.findings import only_with_findings, split_by_findings
+from starloom.llm.findings import only_with_findings, without
+from starloom.llm.tasks import whole_text
 from starloom.model import Store
 from starloom.operators.joins import lookup
 from starloom.sources.filesystem import materialize, scratch
@@ -78,9 +78,10 @@ def drop_exact_duplicates(
     """The rows that ``find_exact_duplicates`` keeps, whole. Rows of one id and text stay once."""
     with scratch(docs.sparkSession) as keep:
         copies = find_exact_duplicates(docs, content, priority, store=keep).where("group_size > 1")
-        stays = unused_name(docs)
-        findings = store(copies.groupBy("doc_id").agg(F.bool_or("kept").alias(stays)))
-    touched, untouched = split_by_findings(docs.where(F.isnotnull("doc_id")), findings)
-    kept = touched.join(findings, "doc_id", "left").where(F.coalesce(stays, F.lit(True)))
-    kept = kept.dropDuplicates(["doc_id", "text"])
-    return untouched.union(kept.select(*map(quoted, docs.columns)))
+        kept_rows = copies.groupBy("doc_id").agg(F.count_if("kept").alias("kept_rows"))
+        irregular = store(kept_rows.where("kept_rows != 1"))
+    kept, repeated = without(docs, irregular), irregular.where("kept_rows > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = only_with_findings(docs, repeated).dropDuplicates(["doc_id", "text"])
+    return kept.union(once.select(*map(quoted, docs.columns)))
