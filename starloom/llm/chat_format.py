@@ -9,13 +9,18 @@ one more, so the escaping is reversible, and all other text stays as it is.
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.reply_trees import best_branches
+from starloom.llm.tasks import Arrays, map_batches, python_rows
 from starloom.model import Store
 from starloom.sources.filesystem import materialize
 
@@ -47,6 +52,7 @@ def format_reply_trees(
     per_tree: int | None = 1,
     *,
     learn_end: bool = False,
+    turns_per_row: int = 1_000,
     store: Store = materialize,
 ) -> DataFrame:
     """One conversation for each of the ``best_branches``, which also says how odd trees are read.
@@ -54,7 +60,13 @@ def format_reply_trees(
     A row has ``conv_id``, ``branch``, ``branch_score``, the ``formatted`` text and its loss mask:
     ``loss_spans``, ranges of code points with exclusive ends. They cover the assistant's texts, and
     with ``learn_end`` the marks that end them. A null role or text is empty.
+
+    A conversation of more than ``turns_per_row`` turns goes on in further rows, so that no task has
+    to hold it whole. Its ``n_parts`` rows are numbered by ``part`` from 0, and their texts in that
+    order are the conversation. The spans of each row count from the start of its own text.
     """
+    if turns_per_row < 1:
+        raise ValueError("turns_per_row must be at least 1")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     other_opening = F.concat(F.lit(OTHER_NAME), escape(role), F.lit(OTHER_TEXT))
     turns = best_branches(messages, per_tree, store=store).withColumns(
@@ -62,22 +74,28 @@ def format_reply_trees(
             "opening": F.coalesce(_translate(role, OPENING), other_opening),
             "body": escape(text),
             "closing": F.coalesce(_translate(role, CLOSING), F.lit(OTHER_CLOSING)),
+            "part": F.expr(f"(turn - 1) DIV {turns_per_row}"),
+            "n_parts": F.expr(f"(n_turns - 1) DIV {turns_per_row} + 1"),
         }
     )
-    written = F.concat("opening", "body", "closing")
-    so_far = Window.partitionBy("conv_id", "branch").orderBy("turn")
-    turns = turns.withColumn("end", len(BEGIN) + F.sum(F.length(written)).over(so_far))
+    key = ("conv_id", "branch", "part", "n_parts")
+    written = F.concat_ws("", F.when(F.col("turn") == 1, BEGIN), "opening", "body", "closing")
+    so_far = Window.partitionBy(*key).orderBy("turn")
+    turns = turns.withColumn("end", F.sum(F.length(written)).over(so_far))
     body_end = F.col("end") - F.length("closing")
     span = F.struct(
         (body_end - F.length("body")).alias("start"),
         (F.col("end") if learn_end else body_end).alias("end"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("turn", written.alias("written"))))
-    return turns.groupBy("conv_id", "branch").agg(
+    rows = turns.groupBy(*key).agg(
         F.max("branch_score").alias("branch_score"),
-        F.concat(F.lit(BEGIN), F.array_join(in_order["written"], "")).alias("formatted"),
+        F.array_join(in_order["written"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(role == LEARNT_ROLE, span))).alias("loss_spans"),
     )
+    return rows.select(
+        "conv_id", "branch", "branch_score", "formatted", "loss_spans", "part", "n_parts"
+    )
 
 
 def escape(text: Column) -> Column:
@@ -119,19 +137,52 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Sizes and digests of what can be read back from formatted conversations, to audit them."""
+    """Sizes and digests of what can be read back from formatted conversations, to audit them.
+
+    SHA-256 takes its input in order. So the rows of a very long conversation are read back where
+    they are, and then stream through one digest without being held together.
+    """
     formatted = F.col("formatted")
     lines = F.transform("turns", lambda each: F.concat_ws("\n", each.role, each.text, F.lit("")))
-    return conversations.withColumns(
+    read = conversations.withColumns(
         {"turns": read_turns(formatted), "loss": read_loss_text(formatted, F.col("loss_spans"))}
-    ).select(
+    ).withColumns(
+        {
+            "n_turns": F.size("turns").cast("bigint"),
+            "lines": F.array_join(lines, "").cast("binary"),
+            "loss_chars": F.length("loss").cast("bigint"),
+            "loss": F.col("loss").cast("binary"),
+            "formatted_chars": F.length(formatted).cast("bigint"),
+        }
+    )
+    in_one_row = read.where("n_parts = 1").select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        "loss_chars",
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(formatted).cast("bigint").alias("formatted_chars"),
+        "formatted_chars",
+    )
+    parts = (
+        read.where("n_parts > 1")
+        .repartition("conv_id", "branch")
+        .sortWithinPartitions("conv_id", "branch", "part")
+        .select("conv_id", "branch", "lines", "loss", "n_turns", "loss_chars", "formatted_chars")
     )
+    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in in_one_row.dtypes)
+    return in_one_row.union(map_batches(parts, _digest_parts, schema))
+
+
+def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+    for (conv_id, _), parts in groupby(python_rows(batches), itemgetter(0, 1)):
+        turns, loss, totals = hashlib.sha256(), hashlib.sha256(), (0, 0, 0)
+        for _, _, lines, learnt, *sizes in parts:
+            turns.update(lines)
+            loss.update(learnt)
+            totals = [total + size for total, size in zip(totals, sizes)]
+        n_turns, loss_chars, characters = totals
+        row = (conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), characters)
+        yield [[value] for value in row]
 
 
 def _translate(key: Column, table: dict[str, str]) -> Column:

@@ -2,32 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import all_present, finite
 from starloom.model import Store
+from starloom.operators.conform import count_copies
 from starloom.operators.joins import lookup
+from starloom.operators.timeline import Timeline
 from starloom.sources.filesystem import materialize, scratch
 
 _MESSAGE = ["conv_id", "message_id"]
 _TOTALS = ("depth", "score_sum", "scored")
+_NUMBERED_AT_ONCE = 10_000
+# The places where a very long conversation is sliced go to every task, so they hold little text.
+_CUT_POINT_CHARACTERS = 256
 
 
 def turns_as_messages(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees of one branch without scores.
 
     Every row is a message, a repeated one too. Null turns come last, and ties go by role and text.
+    Repeats are merged before they are numbered, and a very long conversation is numbered in slices.
     """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return turns.where(F.isnotnull("conv_id")).select(
-        "conv_id",
-        place.alias("message_id"),
-        F.nullif(place - 1, F.lit(0)).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(None).cast("double").alias("score"),
+    turns, text = turns.where(F.isnotnull("conv_id")), F.col("text").cast("string")
+    outlines = turns.select("conv_id", _in_order(F.substring(text, 1, _CUT_POINT_CHARACTERS)))
+    timeline = Timeline.of(outlines, ["conv_id"], ["said"])
+    distinct = count_copies(timeline.gather(turns.select("conv_id", _in_order(text))))
+    first, last = F.zeroifnull("earlier") + 1, F.zeroifnull("earlier") + F.col("copies")
+    block_end = F.least(F.col("block") + _NUMBERED_AT_ONCE - 1, last)
+    return (
+        timeline.before(distinct, F.sum, earlier=F.col("copies"))
+        .withColumn("block", F.explode(F.sequence(first, last, F.lit(_NUMBERED_AT_ONCE))))
+        .withColumn("message_id", F.explode(F.sequence("block", block_end)))
+        .select(
+            *_MESSAGE,
+            F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id"),
+            "said.role",
+            "said.text",
+            F.lit(None).cast("double").alias("score"),
+        )
     )
 
 
@@ -37,8 +51,8 @@ def best_branches(
     """The turns of the ``per_tree`` best root-to-leaf paths of each tree, or of all paths for None.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. A
-    result row has ``conv_id``, the rank of its ``branch``, that ``branch_score``, and the ``turn``
-    from 1, ``role`` and ``text``.
+    result row has ``conv_id``, the rank of its ``branch``, that ``branch_score``, the ``turn`` from
+    1, ``role``, ``text``, and the ``n_turns`` of the branch.
 
     A path scores the mean of its finite scores, and ranks last without any. In a tie the longer one
     wins, and then the one with the smaller leaf. A message whose parent is null or missing is a
@@ -58,7 +72,16 @@ def best_branches(
         for level, jump in reversed(list(enumerate(jumps))):
             steps = _with_ancestors(steps, jump, 1 << level)
         turns = lookup(keep(steps), messages.select(*_MESSAGE, "role", "text"), _MESSAGE)
-        return store(turns.select("conv_id", "branch", "branch_score", "turn", "role", "text"))
+        columns = ("conv_id", "branch", "branch_score", "turn", "role", "text", "n_turns")
+        return store(turns.select(*columns))
+
+
+def _in_order(text: Column) -> Column:
+    """A turn as one value, ``said``, that sorts by number, role and text, with nulls last."""
+    fields = []
+    for name, value in {"turn": F.col("turn"), "role": F.col("role"), "text": text}.items():
+        fields += [F.isnull(value).alias(f"no_{name}"), value.alias(name)]
+    return F.struct(*fields).alias("said")
 
 
 def _climb(messages: DataFrame, store: Store) -> list[DataFrame]:
@@ -91,16 +114,21 @@ def _climb(messages: DataFrame, store: Store) -> list[DataFrame]:
 
 def _rank_leaves(messages: DataFrame, paths: DataFrame, per_tree: int | None) -> DataFrame:
     answered = messages.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
-    order = (F.desc_nulls_last("branch_score"), F.desc("depth"), "message_id")
+    score, depth = F.col("branch_score"), F.col("depth")
     leaves = (
         paths.where(F.isnull("ancestor"))
         .join(answered, _MESSAGE, "left_anti")
         .withColumn("branch_score", F.try_divide("score_sum", "scored"))
-        .withColumn("branch", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)))
-        .select(*_MESSAGE, "branch", "branch_score", F.col("depth").alias("turn"))
+        .withColumn("place", F.struct(F.isnull(score), -score, -depth, "message_id"))
     )
-    # Spark applies this limit in each task before the shuffle, which keeps a bushy tree cheap.
-    return leaves if per_tree is None else leaves.where(F.col("branch") <= per_tree)
+    if per_tree is None:
+        ranked = Timeline.of(leaves, ["conv_id"], ["place"]).before(leaves, F.sum, ahead=F.lit(1))
+        ranked = ranked.withColumn("branch", (F.zeroifnull("ahead") + 1).cast("int"))
+    else:
+        # Spark applies this limit in each task before the shuffle, which keeps a bushy tree cheap.
+        rank = F.row_number().over(Window.partitionBy("conv_id").orderBy("place"))
+        ranked = leaves.withColumn("branch", rank).where(F.col("branch") <= per_tree)
+    return ranked.select(*_MESSAGE, "branch", score, depth.alias("n_turns"), depth.alias("turn"))
 
 
 def _with_ancestors(steps: DataFrame, jump: DataFrame, distance: int) -> DataFrame:
@@ -110,6 +138,6 @@ def _with_ancestors(steps: DataFrame, jump: DataFrame, distance: int) -> DataFra
     above = above.withField("turn", F.col("turn") - distance)
     return (
         steps.join(jump.select(*_MESSAGE, "ancestor").dropna(), _MESSAGE, "left")
-        .select("conv_id", "branch", "branch_score", F.inline(F.array(own, above)))
+        .select("conv_id", "branch", "branch_score", "n_turns", F.inline(F.array(own, above)))
         .where(F.col("turn") > 0)
     )

@@ -1,11 +1,18 @@
 """Reply trees and the chat template. All messages are made up."""
 
+import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm.chat_format import MARKS, format_reply_trees, read_loss_text, read_turns
+from starloom.llm.chat_format import (
+    MARKS,
+    conversation_digests,
+    format_reply_trees,
+    read_loss_text,
+    read_turns,
+)
 from starloom.llm.reply_trees import best_branches, turns_as_messages
 from tests.support.rows import bag, frame
 
@@ -52,7 +59,7 @@ def ranked_paths(messages):
 def test_branches_are_those_of_a_plain_walk(request, session, per_tree):
     messages = random_trees()
     expected = [
-        (tree, branch, score, turn, message[3], message[4])
+        (tree, branch, score, turn, message[3], message[4], len(path))
         for tree in (1, 2, 3)
         for branch, (score, path) in enumerate(
             ranked_paths([each for each in messages if each[0] == tree])[:per_tree], 1
@@ -105,5 +112,29 @@ def test_any_roles_and_texts_can_be_read_back(spark):
     }
 
 
+def test_a_very_long_conversation_is_sliced_and_stays_whole(strained_spark):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    long = [(1, n, ("user", "assistant")[n % 2], f"\ufeff{n} </s> 🙂") for n in range(30)]
+    long += [(1, 30, "assistant", "again")] * 12
+    long += [(1, 31, "user", "x" * 300 + end) for end in "abc"]
+    long += [(1, 31, "user", None), (1, 31, None, "no role"), (1, None, "assistant", "no turn")]
+    short = [(2, 0, "user", "hi"), (2, 1, "assistant", "hello")]
+    given = frame(strained_spark, TURN_COLUMNS, reversed(long + short))
+    formatted = format_reply_trees(turns_as_messages(given), turns_per_row=7)
+
+    rows = formatted.orderBy("conv_id", "part").collect()
+    assert [(row.part, row.n_parts) for row in rows] == [*((n, 7) for n in range(7)), (0, 1)]
+    assert [row.formatted.count("<s>") for row in rows] == [1, 0, 0, 0, 0, 0, 0, 1]
+    expected = []
+    for conv_id, turns in ((1, long), (2, short)):
+        lines = "".join(f"{role or ''}\n{said or ''}\n" for *_, role, said in turns)
+        loss = "".join(said for *_, role, said in turns if role == "assistant")
+        size = sum(len(row.formatted) for row in rows if row.conv_id == conv_id)
+        expected.append((conv_id, len(turns), digest(lines), len(loss), digest(loss), size))
+    assert bag(conversation_digests(formatted)) == bag(expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert format_reply_trees(frame(spark, MESSAGE_COLUMNS, [])).isEmpty()
