@@ -36,13 +36,13 @@ def find_exact_duplicates(
     Only hashes are grouped at first. Rows that share theirs are then grouped by their bytes, so a
     collision merges nothing. Large groups are reduced before each shuffle and split in each join.
     """
-    content = whole_text() if content is None else F.coalesce(content, F.lit(""))
-    rank = F.struct((F.lit(0) if priority is None else priority).alias("priority"), "doc_id")
+    content, priority = _or_defaults(content, priority)
+    rank = F.struct(priority.alias("priority"), "doc_id")
     docs = docs.where(F.isnotnull("doc_id"))
 
     def hashed(rows: DataFrame) -> DataFrame:
         return (
-            rows.select("doc_id", rank.alias("rank"), content.cast("binary").alias("content"))
+            rows.select("doc_id", rank.alias("rank"), content.alias("content"))
             .withColumn("digest", F.unhex(F.sha2("content", 256)))
             .withColumn("hash", F.substring("digest", 1, hash_bytes))
         )
@@ -75,13 +75,32 @@ def drop_exact_duplicates(
     *,
     store: Store = materialize,
 ) -> DataFrame:
-    """The rows that ``find_exact_duplicates`` keeps, whole. Rows of one id and text stay once."""
+    """One whole row of each content, under the id that ``find_exact_duplicates`` keeps.
+
+    Rows that share an id are each judged by their own content. If they share that too, the one with
+    the least ``priority`` stays, and in a tie the same one on every run.
+    """
     with scratch(docs.sparkSession) as keep:
-        copies = find_exact_duplicates(docs, content, priority, store=keep).where("group_size > 1")
-        kept_rows = copies.groupBy("doc_id").agg(F.count_if("kept").alias("kept_rows"))
-        irregular = store(kept_rows.where("kept_rows != 1"))
-    kept, repeated = without(docs, irregular), irregular.where("kept_rows > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    once = only_with_findings(docs, repeated).dropDuplicates(["doc_id", "text"])
-    return kept.union(once.select(*map(quoted, docs.columns)))
+        verdicts = find_exact_duplicates(docs, content, priority, store=keep)
+        ids = verdicts.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("kept").alias("kept"))
+        irregular = store(ids.where("n > 1 OR NOT kept"))
+        kept, shared_ids = without(docs, irregular), irregular.where("kept").select("doc_id")
+        if shared_ids.isEmpty():
+            return kept
+        key = ["doc_id", "content_sha256"]
+        staying = verdicts.where("kept").select(*key).distinct()
+        staying = store(staying.join(shared_ids, "doc_id", "left_semi"))
+    content, priority = _or_defaults(content, priority)
+    row = F.struct(*map(quoted, docs.columns))
+    best = (
+        only_with_findings(docs, shared_ids)
+        .groupBy("doc_id", F.sha2(content, 256).alias("content_sha256"))
+        .agg(F.min_by(row, F.struct(priority, F.to_json(row))).alias("row"))
+    )
+    return kept.union(best.join(staying, key, "left_semi").select("row.*"))
+
+
+def _or_defaults(content: Column | None, priority: Column | None) -> tuple[Column, Column]:
+    """The bytes to compare, with null as empty, and the priority."""
+    content = whole_text() if content is None else F.coalesce(content, F.lit(""))
+    return content.cast("binary"), F.lit(0) if priority is None else priority

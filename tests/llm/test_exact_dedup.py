@@ -46,5 +46,13 @@ def test_dropping_keeps_one_whole_row_of_each_text(strained_spark):
     assert bag(kept) == bag(docs.where("doc_id IN (50, 52, 5, 6, 8, 9)").distinct())
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(strained_spark):
+    rows = [(1, "a b"), (2, "ab"), (2, "only here"), (3, "ab"), (3, "c d"), (4, "cd")]
+    rows += [(5, "ef"), (5, "e f"), (5, "ef")]
+    kept = drop_exact_duplicates(documents(strained_spark, rows), *longest_layout_wins())
+    wanted = [(1, "a b"), (2, "only here"), (3, "c d"), (5, "e f")]
+    assert bag(kept, "doc_id", "text") == bag(wanted)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_exact_duplicates(documents(spark, [])).isEmpty()
