@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 from enum import Enum
 from functools import partial
-from itertools import accumulate, count
+from itertools import accumulate, count, takewhile
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from starloom.model import Feed, Store
 from starloom.operators.conform import conform
 from starloom.plans.audit import Audit
 from starloom.session import concurrently, local_frame
-from starloom.sources.deliveries import read_deliveries
+from starloom.sources.deliveries import BadHeaderError, read_deliveries
 from starloom.sources.lake import Lake
 from starloom.sources.ledger import LEDGER_COLUMNS, LOAD_ORDER, progress, unprocessed
 
@@ -109,6 +109,7 @@ def run_loads(
     """Hand the feed's waiting files to ``load``, which has to ``record`` them.
 
     The feed is listed, and the ledger read, once per run. Late files are never mixed with others.
+    A bad header fails the run at its file: those ahead of it are loaded, and the rest keep waiting.
     """
     options = replace(options, run_time=options.run_time or utc_now())
     files, stale_files = _choose_files(lake, feed, options)
@@ -116,7 +117,7 @@ def run_loads(
     for is_late in (True, False):
         alike = [file for file in files if file.is_late == is_late]
         for start in range(0, len(alike), options.files_per_load):
-            loaded = load(alike[start : start + options.files_per_load])
+            loaded = _up_to_bad_header(load, alike[start : start + options.files_per_load])
             report = replace(report, files=[*report.files, *loaded.files], audit=loaded.audit)
     refusal = f"Refused {stale_files} {feed.name} files that are older than the last one loaded"
     if not (report.files or options.backlog):
@@ -200,6 +201,19 @@ def record(
     return report
 
 
+def _up_to_bad_header(
+    load: Callable[[list[LedgerEntry]], LoadReport], files: list[LedgerEntry]
+) -> LoadReport:
+    """Headers are read before anything is stored, so a load that fails on one can start again."""
+    try:
+        return load(files)
+    except BadHeaderError as error:
+        unusable = error.file_names
+        if ahead := list(takewhile(lambda file: file.file_name not in unusable, files)):
+            load(ahead)
+        raise
+
+
 def _choose_files(lake: Lake, feed: Feed, options: LoadOptions) -> tuple[list[LedgerEntry], int]:
     """The stamped files of this run, oldest first, and the number of files refused as stale."""
     ledger = lake.ledger().read(missing_ok=True).where(belongs_to(F.col("file_name"), feed))

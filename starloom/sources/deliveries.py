@@ -7,7 +7,7 @@ parallel writers deliver large batches. It has landed when its last part has.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -42,6 +42,10 @@ _FILE_COLUMNS: Columns = {
 class BadHeaderError(ValueError):
     """A file does not name each of its feed's columns exactly once."""
 
+    def __init__(self, message: str, file_names: Collection[str] = ()) -> None:
+        super().__init__(message)
+        self.file_names = frozenset(file_names)
+
 
 @dataclass(frozen=True)
 class Part:
@@ -98,7 +102,7 @@ def read_deliveries(
         parts = describe_parts(spark, folder, [f"{folder}/{name}" for name in names])
     empty = set(names or ()) - {part.file_name for part in parts}
     if faults := dict.fromkeys(empty, "has no header") | header_faults(parts, feed):
-        raise BadHeaderError(f"{folder}/{min(faults)} {faults[min(faults)]}")
+        raise BadHeaderError(f"{folder}/{min(faults)} {faults[min(faults)]}", faults)
     return read_parts(spark, folder, feed, parts)
 
 

@@ -176,6 +176,20 @@ def test_facts_need_their_dimensions(lake):
     assert not lake.gold(FACT_RESULTS).exists() and not lake.ledger().exists()
 
 
+@pytest.mark.parametrize("files_per_load", [1, 64])
+def test_a_bad_header_stops_a_backlog_at_its_own_file(lake, files_per_load):
+    options = LoadOptions(day(20), backlog=True, files_per_load=files_per_load)
+    land(lake, 1, 4, 7)
+    deliver(lake, ATHLETES, day(5), "1,Ada", header="athlete_id,full_name")
+    with pytest.raises(BadHeaderError, match="weight"):
+        run(jobs.load_athletes, lake, options)
+    assert bag(lake.ledger().read(), "modified_at") == bag([(day(1),), (day(4),)])
+
+    deliver(lake, ATHLETES, day(5))
+    run(jobs.load_athletes, lake, options)
+    assert history(lake) == bag(versions_at(day(20, 1), day(20, 2), day(20, 4)))
+
+
 def test_a_strict_load_does_not_record_a_file_while_checks_fail(spark, lake):
     doubled = [(1, 1999, "Winter", "Lahti")] * 2
     lake.gold(DIM_GAMES).replace(frame(spark, DIM_GAMES.columns, doubled))
