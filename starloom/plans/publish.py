@@ -34,6 +34,7 @@ def publish_gold_tables(lake: Lake, spec: Fact, database: str) -> None:
 
     This is needed once. The lake remembers the views, and every finished write moves them on, so
     plain SQL in any session sees exactly the live rows. With a metastore they outlast the cluster.
+    Without one, another application finds the SQL of each view in ``gold/<table>.live``.
     """
     location = text_literal(filesystem.qualified(lake.spark, lake.path("catalog", database)))
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")

@@ -115,7 +115,11 @@ class Table:
         self.replace(self.read().hint("rebalance", *partition))
 
     def publish(self, view: str) -> None:
-        """Show the table as ``view`` in Spark's catalog, now and after every finished write."""
+        """Show the table as ``view`` in Spark's catalog, now and after every finished write.
+
+        For readers that share no catalog, the view's SQL is also kept as JSON in the folder
+        ``<path>.live``: the ``query`` with the greatest ``version`` gives the live rows.
+        """
         if not re.fullmatch(r"\w+(\.\w+)*", view):
             raise ValueError(f"Not a plain name for a view: {view}")
         filesystem.make_folder(self.spark, f"{self.path}/_views/{view}")
@@ -123,10 +127,17 @@ class Table:
 
     def refresh_views(self) -> None:
         """Point the published views at the live folders."""
-        for marker in filesystem.find(self.spark, self.path, "_views/*"):
-            loads, view = self.loads(), marker.rpartition("/")[2]
-            columns = self.columns or dict(self._rows(loads).dtypes)
-            views.point_view_at(self.spark, view, columns, self._sources(loads))
+        markers = filesystem.find(self.spark, self.path, "_views/*")
+        if not markers:
+            return
+        loads = self.loads()
+        columns = self.columns or dict(self._rows(loads).dtypes)
+        query = views.live_query(self.spark, columns, self._sources(loads))
+        # Appends that run side by side can share a number, but each one adds a live load.
+        state = f"{loads[-1].number if loads else 0:012d}.{len(_since(loads, 'replace')):012d}"
+        views.save_query(self.spark, f"{self.path}.live", state, query)
+        for marker in markers:
+            views.define_view(self.spark, marker.rpartition("/")[2], query)
 
     def written_as(self, label: str) -> DataFrame | None:
         """The rows of the finished write with this label, if there is one."""

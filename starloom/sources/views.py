@@ -1,7 +1,10 @@
-"""Catalog views that show the live folders of a table to readers with nothing but SQL."""
+"""Showing the live folders of a table to readers with nothing but SQL, by name or by path."""
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
@@ -14,10 +17,8 @@ from starloom.sources import filesystem
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def point_view_at(
-    spark: SparkSession, view: str, columns: Columns, sources: Mapping[str, str]
-) -> None:
-    """Make ``view`` the rows of each Parquet path in ``sources`` that meet its SQL condition."""
+def live_query(spark: SparkSession, columns: Columns, sources: Mapping[str, str]) -> str:
+    """The SQL for the rows of each Parquet path in ``sources`` that meet its condition."""
 
     def select(present: Sequence[str], rest: str) -> str:
         values = (
@@ -31,7 +32,23 @@ def point_view_at(
         pattern = filesystem.literal(filesystem.qualified(spark, path))
         source = f"FROM parquet.{quoted(pattern)} WHERE {condition}"
         selects.append(select(spark.read.parquet(pattern).columns, source))
-    query = " UNION ALL ".join(selects) or select([], "WHERE false")
+    return " UNION ALL ".join(selects) or select([], "WHERE false")
+
+
+def save_query(spark: SparkSession, folder: str, state: str, query: str) -> None:
+    """Add a JSON row of ``version`` and ``query`` to ``folder``, whole or not at all.
+
+    Versions sort by the table's ``state`` and then by time, so a slow writer hides no newer one.
+    """
+    version = f"{state}.{time.time_ns()}"
+    name, row = f"{version}-{uuid.uuid4().hex[:8]}.json", {"version": version, "query": query}
+    # Readers skip a name that starts with an underscore.
+    filesystem.write_bytes(spark, f"{folder}/_{name}", json.dumps(row).encode())
+    filesystem.move(spark, f"{folder}/_{name}", f"{folder}/{name}")
+
+
+def define_view(spark: SparkSession, view: str, query: str) -> None:
+    """Make ``query`` a view in Spark's catalog, in place of any earlier one."""
     *database, name = map(quoted, view.split("."))
     if database:
         # A catalog without a metastore starts empty in each application.

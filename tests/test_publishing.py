@@ -13,10 +13,14 @@ from tests.support.rows import day, frame
 
 
 def assert_view_is_live(lake, database, spec):
-    seen = lake.spark.newSession().sql(f"SELECT * FROM {database}.{spec.name}")
-    live = lake.gold(spec).read(missing_ok=True)
-    assert seen.dtypes == live.dtypes
-    assert_same_rows(seen.collect(), live.collect())
+    session, table = lake.spark.newSession(), lake.gold(spec)
+    session.sql("DECLARE live STRING")
+    session.sql(f"SET VAR live = (SELECT max_by(query, version) FROM json.`{table.path}.live`)")
+    live = table.read(missing_ok=True)
+    for statement in (f"SELECT * FROM {database}.{spec.name}", "EXECUTE IMMEDIATE live"):
+        seen = session.sql(statement)
+        assert seen.dtypes == live.dtypes
+        assert_same_rows(seen.collect(), live.collect())
 
 
 def test_the_fact_view_follows_every_kind_of_write_but_no_stopped_one(spark, lake):
