@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,15 +90,15 @@ def remove_own_folder(spark: SparkSession, path: str) -> bool:
 def new_work_path(spark: SparkSession) -> str:
     """An unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session that runs on one machine may fall back on a temporary folder.
+    Only a session that runs on one machine may fall back on a temporary folder, which lasts as
+    long as this process.
     """
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
-        shared = context.getCheckpointDir()
+        shared = f"file:{_temporary_folder().name}"
     return f"{shared.rstrip('/')}/starloom-{uuid.uuid4().hex}"
 
 
@@ -129,6 +129,11 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
         remove_own_folder(spark, own_folder)
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="starloom-", ignore_cleanup_errors=True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -1,5 +1,9 @@
 """Stored tables and scratch space."""
 
+import os
+import subprocess
+import sys
+import textwrap
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -115,11 +119,21 @@ def test_a_cluster_gets_no_local_scratch_space():
         filesystem.new_work_path(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_single_machine_without_the_setting_gets_a_folder_of_its_own(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    chosen = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
-    path = filesystem.new_work_path(SimpleNamespace(conf={}, sparkContext=context))
-    assert Path(path).parent == Path(chosen[-1]) and tmp_path in Path(path).parents
+def test_a_single_machine_without_the_setting_gets_a_folder_that_ends_with_the_process(tmp_path):
+    program = """
+        import os
+        from types import SimpleNamespace
+        from starloom.sources.filesystem import new_work_path
+
+        context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+        for _ in range(2):
+            path = new_work_path(SimpleNamespace(conf={}, sparkContext=context))
+            os.mkdir(path.removeprefix("file:"))
+            print(path.removeprefix("file:"))
+    """
+    environment = {**os.environ, "TMPDIR": str(tmp_path), "PYTHONPATH": os.pathsep.join(sys.path)}
+    command = [sys.executable, "-c", textwrap.dedent(program)]
+    printed = subprocess.check_output(command, env=environment, text=True, timeout=120)
+    first, second = map(Path, printed.splitlines())
+    assert first != second and first.parent == second.parent
+    assert first.parent.parent == tmp_path and not first.parent.exists()
