@@ -60,7 +60,8 @@ def best_branches(
     Of the rows of one message, the one with the greatest score, parent, role and text counts.
 
     Each self-join doubles the distance that a message looks up the tree, and only the chosen paths
-    are spelt out. So a tree costs its size times the logarithm of its depth.
+    are spelt out. The joins move only ids and totals, and their number is the logarithm of the
+    greatest depth.
     """
     score = finite(F.col("score").cast("double")).alias("score")
     chosen = F.max(F.struct(score, "parent_id", "role", "text")).alias("row")
