@@ -13,7 +13,7 @@ from starloom.model import Dimension, Fact, HistoryDimension
 from starloom.operators.as_of import version_end
 from starloom.operators.conform import count_copies, require_keys, union_all
 from starloom.operators.fact_merge import with_grain
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup_all
 from starloom.operators.star import Star
 from starloom.operators.timeline import Timeline
 
@@ -94,14 +94,14 @@ def referential_integrity(star: Star) -> DataFrame:
     ``passed`` needs both to be 0.
     """
     facts = star.facts.select(*(spec.surrogate_key for spec in star.dimensions))
-    matches = {}
+    tables, matches = [], {}
     for spec, dimension in star.dimensions.items():
         name = f"_{spec.role}_matches"
         members = key_counts(dimension, spec).withColumnRenamed("cnt", name)
-        facts = lookup(facts, members, [spec.surrogate_key], "left", keys_from=star.facts)
+        tables.append((members, [spec.surrogate_key]))
         matches[spec.role] = F.coalesce(name, F.lit(0))
     combinations = math.prod(matches.values())
-    counts = facts.agg(
+    counts = lookup_all(facts, tables, "left").agg(
         F.count("*").alias("fact_rows"),
         total(combinations).alias("join_rows"),
         *(F.count_if(rows == 0).alias(f"no_{role}") for role, rows in matches.items()),

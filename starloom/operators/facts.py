@@ -11,7 +11,8 @@ from starloom.functions.times import moment
 from starloom.model import Dimension, DimensionRows, Fact, HistoryDimension, Store
 from starloom.operators.conform import count_copies, require_keys
 from starloom.operators.history import current_rows
-from starloom.operators.joins import can_narrow, lookup, narrow_to
+from starloom.operators.joins import can_narrow, lookup, lookup_all, narrow_to
+from starloom.operators.skew import fits_broadcast
 
 
 def loadable_rows(dimension: DataFrame, spec: Dimension) -> DataFrame:
@@ -20,6 +21,12 @@ def loadable_rows(dimension: DataFrame, spec: Dimension) -> DataFrame:
     return current_rows(keyed) if isinstance(spec, HistoryDimension) else keyed
 
 
+def loadable_keys(dimension: DataFrame, spec: Dimension) -> DataFrame:
+    """Both keys of the ``loadable_rows``; partitioned by business key, unless they are few."""
+    members = loadable_rows(dimension, spec).select(*spec.keys, spec.surrogate_key)
+    return members if fits_broadcast(members) else members.repartition(*spec.keys)
+
+
 def current_keys(dimension: DataFrame, spec: Dimension) -> DataFrame:
     """Exactly one surrogate key per business key; of several current rows, the latest one's."""
     order = ["effective_from"] if isinstance(spec, HistoryDimension) else []
@@ -63,11 +70,8 @@ def narrow_dimensions(dimensions: DimensionRows, batch: DataFrame, store: Store)
 
 def match_members(rows: DataFrame, dimensions: DimensionRows) -> DataFrame:
     """Add surrogate keys by plain joins: a miss drops a row and a doubled member doubles it."""
-    matched = rows
-    for spec, dimension in dimensions.items():
-        members = loadable_rows(dimension, spec).select(*spec.keys, spec.surrogate_key)
-        matched = lookup(matched, members, spec.keys, keys_from=rows)
-    return matched
+    tables = [(loadable_keys(dimension, spec), spec.keys) for spec, dimension in dimensions.items()]
+    return lookup_all(rows, tables)
 
 
 def resolve_keys(

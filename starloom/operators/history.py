@@ -81,21 +81,27 @@ def is_placeholder(spec: HistoryDimension) -> Column:
     return is_blank & F.col(spec.surrogate_key).eqNullSafe(member_key(spec.keys))
 
 
-def derive_versions(sightings: DataFrame, spec: HistoryDimension, timeline: Timeline) -> DataFrame:
+def derive_versions(
+    sightings: DataFrame, spec: HistoryDimension, timeline: Timeline, *, keep_repeats: bool = False
+) -> DataFrame:
     """The versions implied by ``sightings``, which hold one row per key and ``effective_from``.
 
     A key's first row opens a version, marked ``is_first``, and so does every row whose tracked
     columns differ from those of the row before. Further columns of the opening row are kept.
+    With ``keep_repeats`` the other rows stay too, with a null ``is_first`` and surrogate key.
     """
-    state = tracked_state(spec)
-    openings = (
+    state, before, start = tracked_state(spec), F.col("_state_before"), F.col("effective_from")
+    marked = (
         timeline.previous(sightings, _state_before=state)
-        .where(~F.col("_state_before").eqNullSafe(state))
-        .withColumn("is_first", F.col("_state_before").isNull())
+        .withColumn("is_first", F.when(~before.eqNullSafe(state), before.isNull()))
         .drop("_state_before")
     )
-    versions = timeline.next(openings, effective_to=F.col("effective_from"))
-    return _with_key_and_flag(versions, spec)
+    opens = F.isnotnull("is_first")
+    if not keep_repeats:
+        return _with_key_and_flag(timeline.next(marked.where(opens), effective_to=start), spec)
+    ended = timeline.after(marked, F.min, effective_to=F.when(opens, start))
+    own_key = F.when(opens, F.col(spec.surrogate_key))
+    return _with_key_and_flag(ended, spec).withColumn(spec.surrogate_key, own_key)
 
 
 def versions_from_changes(changes: DataFrame, spec: HistoryDimension, time: Column) -> DataFrame:
@@ -138,12 +144,6 @@ def expire_changed(current: DataFrame, versions: DataFrame, spec: HistoryDimensi
     Rows of keys that were not delivered, or never differ, stay as they are. A placeholder takes the
     attributes of its key's first version, and keeps its own surrogate key and start.
     """
-    first = versions.where("is_first").select(
-        *spec.keys,
-        F.struct(*spec.attributes).alias("_new"),
-        F.col("effective_from").alias("_start"),
-        F.col("effective_to").alias("_end"),
-    )
     new, is_blank = F.col("_new"), F.col("_is_placeholder")
     stays = is_blank | (tracked_state(spec, new) == tracked_state(spec))
     closed_at = F.when(stays, F.col("_end")).otherwise(F.col("_start"))
@@ -151,7 +151,7 @@ def expire_changed(current: DataFrame, versions: DataFrame, spec: HistoryDimensi
     changes["effective_to"] = F.coalesce(closed_at, "effective_to")
     changes["is_current"] = closed_at.isNull()
     return (
-        lookup(current, first, spec.keys, "left")
+        lookup(current, _first_versions(versions, spec), spec.keys, "left")
         .withColumn("_is_placeholder", is_placeholder(spec))
         .withColumns(changes)
         .select(*spec.columns)
@@ -160,13 +160,21 @@ def expire_changed(current: DataFrame, versions: DataFrame, spec: HistoryDimensi
 
 def unstored_versions(current: DataFrame, versions: DataFrame, spec: HistoryDimension) -> DataFrame:
     """``versions`` without those first ones that repeat a ``current`` row or fill a placeholder."""
-    state = tracked_state(spec).alias("_state")
-    first = versions.where("is_first").select(*spec.columns, state)
-    stored_states = narrow_to(current, first, spec.keys).select(*spec.keys, state).distinct()
-    placeholders = current.where(is_placeholder(spec)).select(*spec.keys)
+    first = _first_versions(versions, spec)
+    stored = narrow_to(current, first, spec.keys).select(
+        *(F.col(key).alias(f"_stored_{key}") for key in spec.keys),
+        F.when(~is_placeholder(spec), tracked_state(spec)).alias("_state"),
+    )
+    same_key = [F.col(key) == F.col(f"_stored_{key}") for key in spec.keys]
+    is_covered = F.isnull("_state") | (F.col("_state") == tracked_state(spec, F.col("_new")))
+    unstored = first.join(stored.distinct(), [*same_key, is_covered], "left_anti").select(
+        *spec.keys,
+        "_new.*",
+        F.col("_start").alias("effective_from"),
+        F.col("_end").alias("effective_to"),
+    )
     return (
-        first.join(stored_states, [*spec.keys, "_state"], "left_anti")
-        .join(placeholders, spec.keys, "left_anti")
+        _with_key_and_flag(unstored, spec)
         .select(*spec.columns)
         .unionByName(versions.where(~F.col("is_first")).select(*spec.columns))
     )
@@ -199,6 +207,16 @@ def apply_batch(
     return merged.unionByName(dimension.where(~F.col("is_current")))
 
 
+def _first_versions(versions: DataFrame, spec: HistoryDimension) -> DataFrame:
+    """Both halves of a merge join these same rows by key, so Spark shuffles them once for both."""
+    return require_keys(versions.where("is_first"), spec.keys).select(
+        *spec.keys,
+        F.struct(*spec.attributes).alias("_new"),
+        F.col("effective_from").alias("_start"),
+        F.col("effective_to").alias("_end"),
+    )
+
+
 def _with_key_and_flag(versions: DataFrame, spec: HistoryDimension) -> DataFrame:
     return versions.withColumns(
         {

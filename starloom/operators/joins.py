@@ -7,7 +7,7 @@ forces a broadcast: Spark makes one only of a side whose size is within its limi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.casts import WHOLE_TYPES
 from starloom.functions.columns import all_present
 from starloom.model import Store
-from starloom.operators.skew import find_hot_keys, fits_broadcast
+from starloom.operators.skew import estimated_bytes, find_hot_keys, fits_broadcast, gather_by
 
 _SALT = "_salt"
 
@@ -39,10 +39,8 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     join = join_nulls_equal if nulls_equal else _join
-    # Equal values of different types hash differently, so they could not be salted alike.
-    same_types = rows.select(*keys).dtypes == table.select(*keys).dtypes
     is_hot = None
-    if same_types and not fits_broadcast(table):
+    if _may_need_salt(rows, table, keys):
         is_hot = find_hot_keys(rows if keys_from is None else keys_from, keys).heavy
     if is_hot is None:
         return join(rows, table, keys, how)
@@ -57,6 +55,46 @@ def lookup(
     return join(salted_rows, salted_table, [*keys, _SALT], how).drop(_SALT)
 
 
+def gathered_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup`` of ``reduce(rows)`` that moves the rows just once, by the keys alone.
+
+    ``reduce`` may group the rows within their keys any number of times, and a ``table`` that is
+    partitioned by the keys stays in place. Only the rows of hot keys are reduced and salted in
+    shuffles of their own. That takes a second scan, so ``rows`` should be cheap to read.
+    """
+    keys_from = rows if keys_from is None else keys_from
+    if not _may_need_salt(rows, table, keys):
+        return lookup(reduce(rows), table, keys, how, keys_from=keys_from)
+    is_hot = find_hot_keys(keys_from, keys).heavy
+    ordinary, *hot = map(reduce, gather_by(rows, keys, is_hot))
+    found = _join(ordinary, table, keys, how)
+    for part in hot:
+        found = found.unionByName(lookup(part, table.where(is_hot), keys, how, keys_from=keys_from))
+    return found
+
+
+def lookup_all(
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], how: str = "inner"
+) -> DataFrame:
+    """Look up stored ``rows`` in several tables, each given with its keys.
+
+    The largest comes last, when the keys of the others need not travel any more.
+    """
+    found, ordered = rows, sorted(tables, key=lambda pair: estimated_bytes(pair[0]))
+    for place, (table, keys) in enumerate(ordered, start=1):
+        join = gathered_lookup if place == len(ordered) else lookup
+        found = join(found, table, keys, how, keys_from=rows)
+    return found
+
+
 def sparse_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -121,6 +159,12 @@ def unseen_rows(
     return unseen.select("*", "_packed.*").select(*rows.columns)
 
 
+def _may_need_salt(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> bool:
+    # Equal values of different types hash differently, so they could not be salted alike.
+    same_types = rows.select(*keys).dtypes == table.select(*keys).dtypes
+    return same_types and not fits_broadcast(table)
+
+
 def _within_ranges(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """Filter by the range of each whole-number key, as literals that let the scan skip files.
 

@@ -56,6 +56,17 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], distinct_by: Sequence[st
     return _search(plan, tuple(keys), tuple(distinct_by), hot_key_rows)
 
 
+def gather_by(rows: DataFrame, keys: Sequence[str], is_hot: Column | None) -> list[DataFrame]:
+    """The rows brought together by their keys, so that all further steps per key share a shuffle.
+
+    Those of hot keys, if there are any, are a second frame. They stay where they are, for an
+    aggregate to reduce them or a join to spread them.
+    """
+    if is_hot is None:
+        return [rows.repartition(*keys)]
+    return [rows.where(~is_hot).repartition(*keys), rows.where(is_hot)]
+
+
 @dataclass(frozen=True)
 class _Plan:
     """A frame that is equal to any other with the same plan."""
@@ -98,4 +109,9 @@ def _search(
 def fits_broadcast(table: DataFrame) -> bool:
     """True if Spark's size estimate is within the session's limit for broadcast joins."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of the size, which takes no job."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -6,12 +6,17 @@ stopped run is simply started again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import functions as F
 
 from starloom.model import Fact
+from starloom.operators.checks import key_counts
+from starloom.operators.facts import loadable_keys
+from starloom.operators.skew import fits_broadcast
 from starloom.plans import fact_updates, intake
 from starloom.plans.audit import audit_facts
 from starloom.plans.intake import FactMode, LedgerEntry, LoadOptions, LoadReport
@@ -31,7 +36,25 @@ def load_facts(lake: Lake, spec: Fact, options: LoadOptions = LoadOptions()) ->
         options = replace(options, files_per_load=1)
     else:
         options = replace(options, backlog=True, allow_stale=True)
-    return intake.run_loads(lake, spec.feed, options, partial(_load, lake, spec, options))
+    is_repeated = options.backlog and options.fact_mode is FactMode.REBUILD
+    with _keeping_dimension_keys(lake, spec) if is_repeated else nullcontext():
+        return intake.run_loads(lake, spec.feed, options, partial(_load, lake, spec, options))
+
+
+@contextmanager
+def _keeping_dimension_keys(lake: Lake, spec: Fact) -> Iterator[None]:
+    """Cache what rebuilds and checks need of large dimensions, so that it is shuffled only once.
+
+    Spark finds a cached frame by its plan, which names the dimension's folders. So a dimension
+    that is written to meanwhile is read afresh.
+    """
+    with ExitStack() as cached:
+        for dimension in spec.dimensions:
+            rows = lake.gold(dimension).read(missing_ok=True)
+            for keys in (loadable_keys(rows, dimension), key_counts(rows, dimension)):
+                if not fits_broadcast(keys):
+                    cached.callback(keys.persist().unpersist)
+        yield
 
 
 def _load(lake: Lake, spec: Fact, options: LoadOptions, files: list[LedgerEntry]) -> LoadReport:

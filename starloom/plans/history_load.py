@@ -13,17 +13,18 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.model import HistoryDimension, Store
 from starloom.operators import history
-from starloom.operators.conform import keep_greatest, require_keys
+from starloom.operators.conform import keep_greatest, require_keys, union_all
+from starloom.operators.skew import find_hot_keys, gather_by
 from starloom.operators.timeline import Timeline
 from starloom.plans import intake
 from starloom.plans.audit import audit_dimension
 from starloom.plans.intake import LedgerEntry, LoadOptions, LoadReport
-from starloom.session import concurrently, observed, write_counting
+from starloom.session import observed, write_counting
 from starloom.sources.filesystem import scratch
 from starloom.sources.lake import Lake
 from starloom.sources.ledger import LEDGER_COLUMNS
@@ -79,33 +80,49 @@ def _load(
     lines = intake.read_files(lake, spec.feed, files)
     table = lake.gold(spec)
     table.create_if_absent()
-    reduced, line_counts = observed(
-        keep_greatest(lines, [*spec.keys, "landed_at"], spec.precedence, source_rows=F.count("*")),
-        **intake.line_figures(files, spec.feed),
-    )
-    members = require_keys(reduced, spec.keys).drop("source_rows")
     with scratch(lake.spark) as store:
-        members = intake.store_snapshot(lake, spec.feed, files, members, store)
+        take_in = _take_in_file if len(files) == 1 else _take_in_backlog
+        versions, line_counts = take_in(lake, spec, files, lines, store)
         files = intake.with_counts(files, **line_counts.get)
-        versions, _ = concurrently(
-            lake.spark,
-            partial(_delivered_versions, members, spec, files, store),
-            partial(_journal(lake, spec).replace, intake.entries_frame(lake, files), label),
-        )
+        _journal(lake, spec).replace(intake.entries_frame(lake, files), label)
         merged = history.merge_versions(history.current_rows(table.read()), versions, spec)
         effects = write_counting(partial(table.advance, label=label), merged, **_effects(files))
     return _finish(lake, spec, options, files, effects, label)
 
 
-def _delivered_versions(
-    members: DataFrame, spec: HistoryDimension, files: Sequence[LedgerEntry], store: Store
-) -> DataFrame:
-    if len(files) == 1:
-        return history.open_versions(members, spec, files[0].processed_at)
+def _take_in_file(
+    lake: Lake, spec: HistoryDimension, files: Sequence[LedgerEntry], lines: DataFrame, store: Store
+) -> tuple[DataFrame, Observation]:
+    """Store the snapshot of a single file; return its versions and its ``line_figures``."""
+    reduced, line_counts = observed(
+        keep_greatest(lines, [*spec.keys, "landed_at"], spec.precedence, source_rows=F.count("*")),
+        **intake.line_figures(files, spec.feed),
+    )
+    members = require_keys(reduced, spec.keys).drop("source_rows")
+    members = intake.store_snapshot(lake, spec.feed, files, members, store)
+    return history.open_versions(members, spec, files[0].processed_at), line_counts
+
+
+def _take_in_backlog(
+    lake: Lake, spec: HistoryDimension, files: Sequence[LedgerEntry], lines: DataFrame, store: Store
+) -> tuple[DataFrame, Observation]:
+    """The same for several files. Removing duplicates and finding versions share one shuffle."""
+    lines, line_counts = observed(
+        lines.withColumn("source_rows", F.lit(1)), **intake.line_figures(files, spec.feed)
+    )
+    keyed = store(require_keys(lines, spec.keys).drop("source_rows"))
     # A key has at most one row per file, so no history is long enough to need slicing.
     timeline = Timeline(spec.keys, ["effective_from"])
-    sightings = members.withColumnRenamed("landed_at", "effective_from")
-    return store(history.derive_versions(sightings, spec, timeline))
+
+    def mark_versions(rows: DataFrame) -> DataFrame:
+        members = keep_greatest(rows, [*spec.keys, "landed_at"], spec.precedence)
+        sightings = members.withColumn("effective_from", F.col("landed_at"))
+        return history.derive_versions(sightings, spec, timeline, keep_repeats=True)
+
+    parts = gather_by(keyed, spec.keys, find_hot_keys(keyed, spec.keys).heavy)
+    marked = union_all(map(mark_versions, parts))
+    marked = intake.store_snapshot(lake, spec.feed, files, marked, store)
+    return marked.where(F.isnotnull("is_first")), line_counts
 
 
 def _effects(files: Sequence[LedgerEntry]) -> dict[str, Column]:

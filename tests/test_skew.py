@@ -62,6 +62,13 @@ def test_a_lookup_spreads_a_hot_key(rows, table):
     assert largest_share(joins.lookup(rows, table, ["key"], "left")) < 0.2
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_gathered_lookup_equals_the_plain_join_and_spreads_a_hot_key(rows, table, how):
+    found = joins.gathered_lookup(rows, table, ["key"], how)
+    assert bag(found) == bag(rows.join(table, "key", how))
+    assert largest_share(found) < 0.2
+
+
 def test_a_sparse_lookup_equals_the_plain_join(session, rows):
     status = F.when(F.col("id") % 50 > 1, "usual").when(F.col("id") % 50 == 0, "rare")
     statuses = session.range(900).select(F.col("id").alias("key"), status.alias("status"))
