@@ -23,14 +23,14 @@ from starloom.functions.csv_text import has_content, lines_after_header
 from starloom.functions.file_names import belongs_to
 from starloom.functions.times import moment, utc_now
 from starloom.model import Dimension, Fact, Feed, HistoryDimension
-from starloom.operators.conform import conform, union_all
+from starloom.operators.conform import conform
 from starloom.operators.members import new_members
 from starloom.plans.fact_updates import append_new_facts
 from starloom.plans.history_load import merge_batch
 from starloom.session import concurrently
 from starloom.sources import filesystem
 from starloom.sources.lake import Lake
-from starloom.sources.uploads import feed_files, parse_lines, read_uploads
+from starloom.sources.uploads import judge_headers, parse_lines, read_uploads
 
 log = logging.getLogger(__name__)
 
@@ -112,9 +112,9 @@ def _load_feed(lake: Lake, spec: Dimension | Fact, run: str) -> InboxReport:
 
 def _judged_files(lake: Lake, feed: Feed, folder: str) -> DataFrame:
     """The files of a feed's folder, each with the ``reason`` to refuse it, if there is one."""
-    uploads = read_uploads(lake.spark, folder)
-    misnamed = uploads.where(~belongs_to(F.col("file_name"), feed)).drop("csv_text")
-    return union_all([feed_files(uploads, feed), misnamed.withColumn("reason", F.lit("misnamed"))])
+    uploads, is_own = read_uploads(lake.spark, folder), belongs_to(F.col("file_name"), feed)
+    judged = judge_headers(uploads.withColumn("csv_text", F.when(is_own, F.col("csv_text"))), feed)
+    return judged.withColumn("reason", F.when(is_own, F.col("reason")).otherwise("misnamed"))
 
 
 def _record(lake: Lake, feed: Feed, files: DataFrame, run: str) -> DataFrame:

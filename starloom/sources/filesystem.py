@@ -11,11 +11,14 @@ from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.model import Store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PATHS_PER_TASK = 4_000
+
 _own_folders: set[str] = set()
 
 
@@ -68,6 +71,22 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def input_files(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The ``path`` of each file that Spark has listed for a frame, and their number.
+
+    The paths stay in the JVM. ``DataFrame.inputFiles`` would fetch them with a call for each.
+    """
+    spark = rows.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    listed = sequences.unsafeWrapArray(rows._jdf.inputFiles())
+    count, as_text = listed.length(), getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    spread = spark._jsc.sc().parallelize(listed, count // _PATHS_PER_TASK + 1, as_text.clsTag())
+    encoded = DataFrame(spark._jsparkSession.createDataset(spread, as_text).toDF(), spark)
+    # The paths are percent-encoded, and url_decode would take a plus sign for a space.
+    path = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return encoded.select(path.alias("path")), count
+
+
 def make_own_folder(spark: SparkSession, path: str) -> None:
     """Make a folder that is not there yet, which ``remove_own_folder`` may later remove."""
     file_system, location = _resolve(spark, path)

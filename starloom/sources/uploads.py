@@ -1,14 +1,12 @@
 """Many small CSV files, each with a header of its own.
 
 Spark's CSV reader binds all files of one read by position, and one read per file does not scale to
-millions of files. So each file is a row that holds its text, and is parsed where it lies, with
-built-in functions and without a shuffle.
+millions of files. So each file is a row that holds its text, and is parsed with built-in functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +15,7 @@ from starloom.functions import csv_text
 from starloom.functions.file_names import belongs_to
 from starloom.functions.times import in_utc
 from starloom.model import Columns, Feed
-from starloom.session import local_frame
+from starloom.operators.skew import estimated_bytes
 from starloom.sources import filesystem
 
 UPLOAD_COLUMNS: Columns = {
@@ -26,19 +24,28 @@ UPLOAD_COLUMNS: Columns = {
     "csv_text": "string",
 }
 
+# Left to itself, Spark reckons 4 MB for opening a file, and starts a task for every 32 of them.
+_FILES_PER_TASK = 2_000
+_BYTES_PER_TASK = 32 << 20
+
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The UTF-8 files of a folder, one per row. A file of zero bytes has no ``modified_at``."""
     files = spark.read.format("binaryFile").load(filesystem.literal(folder))
-    uploads = files.select(
+    paths, count = filesystem.input_files(files)
+    cores = min(spark.sparkContext.defaultParallelism, count)
+    tasks = max(cores, count // _FILES_PER_TASK, estimated_bytes(files) // _BYTES_PER_TASK, 1)
+    uploads = files.coalesce(tasks).select(
         F.substring_index("path", "/", -1).alias("file_name"),
         in_utc(F.col("modificationTime")).alias("modified_at"),
         F.col("content").cast("string").alias("csv_text"),
     )
     # Spark lists the files of zero bytes, but makes no row of them.
-    names = [unquote(path.rpartition("/")[2]) for path in files.inputFiles()]
-    listed = local_frame(spark, UPLOAD_COLUMNS, [{"file_name": n, "csv_text": ""} for n in names])
-    return uploads.union(listed.join(uploads.select("file_name"), "file_name", "left_anti"))
+    listed = paths.select(F.substring_index("path", "/", -1).alias("file_name"))
+    empty = listed.join(uploads.select("file_name"), "file_name", "left_anti")
+    every = uploads.unionByName(empty.withColumn("csv_text", F.lit("")), allowMissingColumns=True)
+    # Files are read in order of size, which would leave one task to parse all the large ones.
+    return every.repartition(tasks, "file_name")
 
 
 def with_header(uploads: DataFrame) -> DataFrame:
@@ -50,7 +57,13 @@ def with_header(uploads: DataFrame) -> DataFrame:
 
 
 def feed_files(uploads: DataFrame, feed: Feed, *, keeps_extras: bool = False) -> DataFrame:
-    """The feed's uploads with their ``header`` and, if they cannot be loaded, the ``reason``.
+    """``judge_headers`` for the uploads that are named as the feed's."""
+    own = uploads.where(belongs_to(F.col("file_name"), feed))
+    return judge_headers(own, feed, keeps_extras=keeps_extras)
+
+
+def judge_headers(uploads: DataFrame, feed: Feed, *, keeps_extras: bool = False) -> DataFrame:
+    """The uploads with their ``header`` and, if it does not fit the feed, the ``reason``.
 
     A repeated name does no harm in a column that is dropped, so that depends on ``keeps_extras``.
     """
@@ -64,8 +77,7 @@ def feed_files(uploads: DataFrame, feed: Feed, *, keeps_extras: bool = False) ->
         .when(F.size(missing) > 0, F.concat(F.lit("missing: "), F.array_join(missing, ",")))
         .when(F.size(repeated) > 0, F.concat(F.lit("repeated: "), F.array_join(repeated, ",")))
     )
-    own = uploads.where(belongs_to(F.col("file_name"), feed))
-    return with_header(own).withColumn("reason", reason)
+    return with_header(uploads).withColumn("reason", reason)
 
 
 def required_names(feed: Feed) -> Column:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from starloom.plans.inbox_load import inbox_folder, load_inbox
+from starloom.sources.uploads import read_uploads
 from starloom.sports import ATHLETES, DIM_ATHLETE, FACT_RESULTS, GAMES, RESULTS
 from tests.support.crashes import crash_while_writing
 from tests.support.rows import bag, day
@@ -54,3 +55,23 @@ def test_each_run_takes_only_the_new_files_and_a_stopped_one_is_finished(lake):
     assert starts == {(day(10),): 3, (day(11),): 2}
     archived = {file.name: file for file in Path(lake.path("uploads", "archive")).rglob("*.csv")}
     assert (len(archived), archived[short].read_text()) == (8, "year\n2030")
+
+
+def test_small_files_are_read_in_a_few_tasks_and_none_is_lost(spark, tmp_path):
+    context, session = spark.sparkContext, spark.newSession()
+    # With this setting, Spark makes a partition of every file.
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    texts = {f"games_{n} +%é.csv": "x" * (n % 10) for n in range(20 * context.defaultParallelism)}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        found = bag(read_uploads(session, str(tmp_path)), "file_name", "csv_text")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert found == bag(texts.items())
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < len(texts) // 2
