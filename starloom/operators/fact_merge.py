@@ -16,8 +16,15 @@ from pyspark.sql import functions as F
 from starloom.functions.times import always, earliness
 from starloom.model import DimensionRows, Fact, HistoryDimension
 from starloom.operators.conform import count_copies, expand_copies, keep_greatest, require_keys
-from starloom.operators.facts import as_facts, key_owners, load_stamp, resolve_keys
-from starloom.operators.joins import join_nulls_equal, lookup, narrow_to, unseen_rows
+from starloom.operators.facts import as_facts, current_keys, key_owners, load_stamp, resolve_keys
+from starloom.operators.joins import (
+    gathered_lookup,
+    join_nulls_equal,
+    lookup,
+    narrow_to,
+    unseen_rows,
+)
+from starloom.operators.skew import estimated_bytes
 from starloom.operators.timeline import Timeline
 
 
@@ -214,11 +221,20 @@ def _without_repeats(states: Column, spec: Fact) -> Column:
 def _resolve_around(
     rows: DataFrame, dimensions: DimensionRows, reduce: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Look up the keys that the grain needs, ``reduce``, and look up Type 2 keys for the rest."""
+    """Look up the keys that the grain needs, ``reduce``, and look up Type 2 keys for the rest.
+
+    A grain lies within one member, so ``reduce`` shares its shuffle with the largest lookup.
+    """
     if "landed_at" not in rows.columns:
         rows = rows.withColumn("landed_at", always())
     versioned = {
         spec: members for spec, members in dimensions.items() if isinstance(spec, HistoryDimension)
     }
     fixed = {spec: members for spec, members in dimensions.items() if spec not in versioned}
-    return resolve_keys(reduce(resolve_keys(rows, fixed)), versioned, keys_from=rows)
+    keyed = resolve_keys(rows, fixed)
+    if not versioned:
+        return reduce(keyed)
+    largest = max(versioned, key=lambda spec: estimated_bytes(versioned[spec]))
+    members = current_keys(versioned.pop(largest), largest)
+    reduced = gathered_lookup(keyed, members, largest.keys, "left", reduce=reduce, keys_from=rows)
+    return resolve_keys(reduced, versioned, keys_from=rows)
