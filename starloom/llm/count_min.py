@@ -1,7 +1,7 @@
 """A count-min sketch that tells which keys may be repeated, held as a table of any size.
 
 After Cormode and Muthukrishnan (2005), in lines of 64 counters per row: all counters of a key lie
-in one line, so a key is looked up by one array access or by one join. Counters stop at two, and
+in one line, so a key is looked up by one array access or in one block. Counters stop at two, and
 the merged sketch keeps one bit of each. It can overestimate a count, but never underestimates.
 """
 
@@ -9,16 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starloom.llm.parcels import Buckets
-from starloom.llm.tasks import Arrays
-from starloom.operators.joins import lookup
+from starloom.llm.parcels import PARCEL_SCHEMA, Buckets
+from starloom.llm.tasks import Arrays, map_batches
 
 _ROWS = ("row0", "row1", "row2")
 _LINE_BITS = 6
@@ -27,6 +24,8 @@ _LINE_SHIFT = len(_ROWS) * _LINE_BITS
 # At this load about one unique key in seventy is taken for repeated.
 _KEYS_PER_LINE = 16
 _LINES_PER_BLOCK = 1 << 14
+# What meets in a block: its own counters, keys to look up, and keys that are known to repeat.
+_COUNTERS, _ASKED, _REPEATED = range(3)
 
 
 @dataclass(frozen=True)
@@ -80,12 +79,45 @@ class CountMin:
         line, columns = self._places(keys)
         return (collected.take(line, axis=0).T >> columns & 1).all(axis=0)
 
-    def where_may_repeat(self, merged: DataFrame, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose ``key`` passes ``may_repeat``, for a sketch too large to collect."""
-        lined = rows.withColumn("line", F.shiftrightunsigned("key", _LINE_SHIFT) % self.lines)
-        columns = (F.shiftright("key", n * _LINE_BITS).bitwiseAND(63) for n in range(len(_ROWS)))
-        reached = (F.getbit(name, each.cast("int")) == 1 for name, each in zip(_ROWS, columns))
-        return lookup(lined, merged, ["line"]).where(reduce(and_, reached)).select(*rows.columns)
+    def shortened(self, keys: np.ndarray) -> np.ndarray:
+        """For each key, the least one that has the same counters."""
+        return self._places(keys)[0] << _LINE_SHIFT | keys & (1 << _LINE_SHIFT) - 1
+
+    def probes(self, doc_ids: np.ndarray, keys: np.ndarray) -> Arrays:
+        """Parcels that take keys which the sketch has counted to ``where_may_repeat``.
+
+        A key that repeats among these needs no counters and goes to any block, so none gets hot.
+        """
+        blocks, keys = self._blocks(), self.shortened(keys)
+        _, which, uses = np.unique(keys, return_inverse=True, return_counts=True)
+        repeats = uses[which] > 1
+        block = np.where(repeats, blocks.of(doc_ids), (keys >> _LINE_SHIFT) // _LINES_PER_BLOCK)
+        return blocks.pack(block, np.stack([np.where(repeats, _REPEATED, _ASKED), keys, doc_ids]))
+
+    def where_may_repeat(self, merged: DataFrame, probes: DataFrame) -> DataFrame:
+        """The ``doc_id`` and ``shortened`` ``key`` of the ``probes`` that pass ``may_repeat``.
+
+        This is for a sketch too large to collect: it meets the probes block by block.
+        """
+        blocks = self._blocks()
+
+        def send_counters(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+            for batch in batches:
+                block, line = np.divmod(batch["line"].to_numpy(), _LINES_PER_BLOCK)
+                places = (line[:, None] * len(_ROWS) + np.arange(len(_ROWS))).ravel()
+                bits = np.column_stack([batch[name].to_numpy() for name in _ROWS]).ravel()
+                records = np.stack([np.full_like(places, _COUNTERS), places, bits])
+                yield blocks.pack(np.repeat(block, len(_ROWS)), records)
+
+        def look_up(_: int, records: np.ndarray) -> Iterator[Arrays]:
+            counters = np.zeros((_LINES_PER_BLOCK, len(_ROWS)), np.int64)
+            counters.put(*records[1:, records[0] == _COUNTERS])
+            kinds, keys, doc_ids = records.compress(records[0] != _COUNTERS, axis=1)
+            passes = (kinds == _REPEATED) | CountMin(_LINES_PER_BLOCK).may_repeat(counters, keys)
+            yield doc_ids[passes], keys[passes]
+
+        parcels = map_batches(merged, send_counters, PARCEL_SCHEMA).union(probes)
+        return blocks.reduce(parcels, look_up, "doc_id bigint, key bigint")
 
     def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         line = (keys.view(np.uint64) >> np.uint64(_LINE_SHIFT)).view(np.int64) % self.lines

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import quoted, total
 from starloom.llm import arrays, spans
 from starloom.llm.anchors import anchored_runs
 from starloom.llm.count_min import CountMin
@@ -38,6 +39,8 @@ from starloom.sources.filesystem import materialize, scratch
 
 # Only sizes the sketch and the buckets.
 _BYTES_PER_WORD = 6
+# What a document's removals take in a broadcast table.
+_BYTES_PER_DOCUMENT, _BYTES_PER_SPAN = 80, 32
 
 
 def remove_repeated_passages(
@@ -57,8 +60,9 @@ def remove_repeated_passages(
     A null, empty or short text loses nothing, and neither does a row without an id. Rows with one
     id are one document: they are not earlier than each other, and lose the same word numbers.
 
-    A sketch of up to ``broadcast_bytes`` is broadcast, and a larger one is joined. Neither that nor
-    the number of ``anchor`` words changes the result.
+    The sketch, and then the ranges to remove, are each broadcast up to ``broadcast_bytes``, so that
+    no text is shuffled. Larger ones are joined. Neither that nor the number of ``anchor`` words
+    changes the result.
     """
     windows = _Windows(window, min(anchor, window))
     words = text_bytes(docs) // _BYTES_PER_WORD
@@ -79,12 +83,13 @@ def remove_repeated_passages(
         if sketch.size_in_bytes <= broadcast_bytes:
             suspects = _suspects_by_broadcast(docs, windows, sketch, merged, buckets)
         else:
-            suspects = _suspects_by_join(docs, windows, sketch, keep(merged), buckets, keep)
+            suspects = _suspects_by_join(docs, windows, sketch, merged, buckets, keep)
         later = buckets.reduce(suspects, find_later_windows, PARCEL_SCHEMA)
         removals = store(spans.collect_spans(buckets, later, name))
     schema = "n_words bigint, n_removed bigint, kept_text string"
     inputs = [whole_text(), F.col(name)]
-    cleaned = annotate(with_findings(docs, removals), _cut_words, schema, inputs)
+    marked = _with_removals(docs, removals, name, broadcast_bytes)
+    cleaned = annotate(marked, _cut_words, schema, inputs)
     return cleaned.withColumn("removed_words", F.coalesce(name, F.array())).drop(name)
 
 
@@ -136,19 +141,20 @@ def _suspects_by_join(
     buckets: Buckets,
     store: Store,
 ) -> DataFrame:
-    def list_anchors(parts: Iterator[TextSlice]) -> Iterator[Arrays]:
-        for each in (_ReadTexts(*part, windows) for part in parts):
-            yield each.doc_ids[each.runs.text], each.runs.anchor
+    def send_anchors(parts: Iterator[TextSlice]) -> Iterator[Arrays]:
+        read = (_ReadTexts(*part, windows) for part in parts)
+        anchors = (np.stack([each.doc_ids[each.runs.text], each.runs.anchor]) for each in read)
+        return (sketch.probes(*some) for some in arrays.gathered(anchors, RECORDS_AT_ONCE))
 
     def listed_windows(part: pa.RecordBatch) -> np.ndarray:
         texts = _ReadTexts(part["doc_id"].to_numpy(), part["text"], windows)
-        return texts.records(np.isin(texts.runs.anchor, part["keys"].flatten().to_numpy()))
+        listed = part["keys"].flatten().to_numpy()
+        return texts.records(np.isin(sketch.shortened(texts.runs.anchor), listed))
 
     def send_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         return _send(map(listed_windows, text_slices(batches)), windows, buckets)
 
-    anchors = store(scan_texts(docs, list_anchors, "doc_id bigint, key bigint"))
-    repeated = sketch.where_may_repeat(merged, anchors)
+    repeated = sketch.where_may_repeat(merged, scan_texts(docs, send_anchors, PARCEL_SCHEMA))
     by_document = store(repeated.groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
     touched = only_with_findings(identified(docs), by_document)
     return map_batches(touched, send_suspects, PARCEL_SCHEMA)
@@ -184,6 +190,16 @@ def _split_off_later(records: np.ndarray, window: int) -> tuple[np.ndarray, np.n
     return records.compress(~is_later, axis=1), later
 
 
+def _with_removals(
+    docs: DataFrame, removals: DataFrame, name: str, broadcast_bytes: int
+) -> DataFrame:
+    size = removals.agg(total(_BYTES_PER_DOCUMENT + _BYTES_PER_SPAN * F.size(name))).first()[0]
+    if size > broadcast_bytes:
+        return with_findings(docs, removals)
+    marked = docs.join(F.broadcast(removals), "doc_id", "left")
+    return marked.select(*map(quoted, docs.columns), name)
+
+
 def _cut_words(texts: pa.Array, removed: pa.Array) -> Arrays:
     data, text_offsets = arrays.byte_view(texts)
     word_starts, _ = arrays.word_bounds(data, text_offsets)

@@ -9,6 +9,7 @@ from starloom.llm.parcels import PARCEL_SCHEMA
 from starloom.llm.substring_dedup import remove_repeated_passages
 from starloom.llm.tasks import map_batches
 from tests.llm.corpus import documents, repetitive_texts, words_of
+from tests.support.plans import shuffles
 from tests.support.rows import bag
 
 
@@ -60,3 +61,25 @@ def test_the_merged_sketch_misses_no_repeat_and_clears_most_unique_keys(spark):
     suspected = sketch.may_repeat(sketch.collect(sketch.merge(partials)), keys)
     assert suspected[:500].all()
     assert suspected[500:].mean() < 0.03
+
+
+def test_no_text_is_shuffled_to_meet_removals_that_fit_the_broadcast_limit(strained_spark):
+    docs = documents(strained_spark, [(1, "a b c"), (2, "x a b c")])
+    assert shuffles(remove_repeated_passages(docs, 3)) == shuffles(docs)
+
+
+def test_a_sketch_of_many_blocks_answers_probes_as_the_collected_one_does(spark):
+    unique = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 20_000)
+    keys = np.concatenate([unique, unique[:500], np.repeat(unique[0], 2_000)])
+    rows = pa.table({"doc_id": np.arange(len(keys)), "key": keys})
+    stream, sketch = spark.createDataFrame(rows).repartition(3), CountMin(lines=50_000)
+    partials = map_batches(
+        stream, lambda parts: (sketch.partial(p["key"].to_numpy()) for p in parts), PARCEL_SCHEMA
+    )
+    probes = map_batches(
+        stream, lambda parts: (sketch.probes(*map(np.array, p)) for p in parts), PARCEL_SCHEMA
+    )
+    merged = sketch.merge(partials)
+    wanted = np.flatnonzero(sketch.may_repeat(sketch.collect(merged), keys))
+    found = sketch.where_may_repeat(merged, probes)
+    assert bag(found) == bag(zip(wanted.tolist(), sketch.shortened(keys[wanted]).tolist()))
